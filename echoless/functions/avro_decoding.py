@@ -123,7 +123,7 @@ def _read(bodies: _Bodies, rows: np.ndarray, avro_type: AvroType) -> pa.Array:
             return _read_text(bodies, rows)
         case "enum":
             places = bodies.require(rows, bodies.varints(rows), 0, len(avro_type.symbols) - 1)
-            return pa.array([*avro_type.symbols, ""]).take(places)
+            return pa.array(avro_type.symbols).take(places)
         case "record":
             fields = [_read(bodies, rows, field.type) for field in avro_type.fields]
             return pa.StructArray.from_arrays(fields, avro_type.field_names)

@@ -1,7 +1,7 @@
 """Registry-framed Avro messages from typed columns, using only built-in functions.
 
-Spark's ``to_avro`` is in an optional module, so the expression is generated from the schema. The
-parts are written as hex text and turned into bytes once.
+Spark's ``to_avro`` is in an optional module, so a SQL expression is generated from the schema. Its
+parts yield hex text, which is turned into bytes once.
 """
 
 import struct
@@ -15,108 +15,121 @@ from echoless.functions.avro_schema import AvroType
 _FLOAT_LAYOUTS = {"float": (8, 23, "<f"), "double": (11, 52, "<d")}
 
 
-def encode_message(record: Column, schema: AvroType, schema_id: int) -> Column:
-    """A zero byte, the big-endian schema id and the body; null if a required value is null."""
+def encode_message(record: str, schema: AvroType, schema_id: int) -> Column:
+    """Encode the column named ``record``: a zero byte, the big-endian schema id and the body.
+
+    The result is null if the record, or any value that the schema requires, is null.
+    """
     if not 0 <= schema_id < 2**32:
         raise ValueError(f"a schema id must fit in four bytes, got {schema_id}")
-    body = F.when(record.isNotNull(), _encode(record, schema))
-    return F.unhex(F.concat(F.lit(f"00{schema_id:08x}"), body))
+    return F.expr(f"unhex('00{schema_id:08x}' || {_encode(f'`{record}`', schema)})")
 
 
-def _encode(value: Column, avro_type: AvroType) -> Column:
+def _encode(value: str, avro_type: AvroType) -> str:
     match avro_type.kind:
         case "boolean":
-            return _byte(value.cast("int"))
-        case "int" | "long":
-            return _varint(value)
+            return _byte(f"int({value})")
+        case "int":
+            return _small_number(value)
+        case "long":
+            return _large_number(value)
         case "float" | "double":
             return _floating(value, *_FLOAT_LAYOUTS[avro_type.kind])
         case "string" | "bytes":
             return _sized(value)
         case "fixed":
-            return F.when(F.octet_length(value) == avro_type.size, F.hex(value))
+            return f"if(octet_length({value}) = {avro_type.size}, hex({value}), NULL)"
         case "enum":
-            place = F.array_position(F.lit(list(avro_type.symbols)), value)
-            return _varint(F.when(place > 0, place - 1))
+            cases = (f"WHEN '{s}' THEN {_constant(n)}" for n, s in enumerate(avro_type.symbols))
+            return f"CASE {value} {' '.join(cases)} END"
         case "record":
-            return F.concat(*(_encode(value[f.name], f.type) for f in avro_type.fields))
+            fields = (_encode(f"{value}.`{field.name}`", field.type) for field in avro_type.fields)
+            return f"if({value} IS NULL, NULL, concat({', '.join(fields)}))"
         case "array":
-            return _block(value, F.transform(value, lambda item: _encode(item, avro_type.item)))
+            return _block(value, _encode("item", avro_type.item))
         case "map":
-            entries = F.transform(
-                F.map_entries(value),
-                lambda e: F.concat(_sized(e["key"]), _encode(e["value"], avro_type.item)),
-            )
-            return _block(value, entries)
+            entry = f"concat({_sized('item.key')}, {_encode('item.value', avro_type.item)})"
+            return _block(f"map_entries({value})", entry)
         case "union":
             return _union(value, avro_type)
-    return F.lit("")
+    return "''"
+
+
+def _byte(number: str) -> str:
+    return f"lpad(hex({number}), 2, '0')"
+
+
+def _zigzag(number: str) -> str:
+    return f"((bigint({number}) << 1) ^ (bigint({number}) >> 63))"
+
+
+def _leading_byte(bits: str, place: int | str) -> str:
+    """A varint has seven bits per byte, from the lowest up; a set top bit says that more follow."""
+    return f"hex({bits} >>> 7 * {place} & 127 | 128)"
+
+
+def _varint(bits: str, leading_bytes: str) -> str:
+    leading = f"int((length(bin({bits})) - 1) div 7)"
+    return f"left({leading_bytes}, 2 * {leading}) || {_byte(f'{bits} >>> 7 * {leading}')}"
 
 
-def _byte(number: Column) -> Column:
-    return F.lpad(F.hex(number), 2, "0")
+def _large_number(number: str) -> str:
+    bits = _zigzag(number)
+    return _varint(bits, f"concat({', '.join(_leading_byte(bits, n) for n in range(9))})")
 
 
-def _varint(number: Column) -> Column:
-    """Zigzag, then seven bits per byte from the lowest up; the top bit says that more follow."""
-    wide = number.cast("bigint")
-    zigzag = F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63))
+def _small_number(number: str) -> str:
+    """Most lengths and ints take one byte. The others go through a loop, to keep the plan small."""
+    bits = _zigzag(number)
+    leading_bytes = f"array_join(transform(sequence(0, 3), n -> {_leading_byte(bits, 'n')}), '')"
+    return f"if({bits} < 128, {_byte(bits)}, {_varint(bits, leading_bytes)})"
 
-    def group(shift: Column) -> Column:
-        rest = F.call_function("shiftrightunsigned", zigzag, shift)
-        more = F.when(F.shiftright(rest, 7) == 0, 0).otherwise(128)
-        return _byte(rest.bitwiseAND(127) + more)
 
-    shifts = F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7))
-    several_bytes = F.array_join(F.transform(shifts, group), "")
-    return F.when(F.shiftright(zigzag, 7) == 0, _byte(zigzag)).otherwise(several_bytes)
+def _constant(number: int) -> str:
+    return f"'{2 * number:02x}'" if number < 64 else _small_number(str(number))
 
 
-def _sized(data: Column) -> Column:
-    return F.concat(_varint(F.octet_length(data)), F.hex(data))
+def _sized(data: str) -> str:
+    return f"concat({_small_number(f'octet_length({data})')}, hex({data}))"
 
 
-def _block(container: Column, encoded: Column) -> Column:
-    """All items in one counted block, then the empty block that ends the container."""
-    count = F.size(container)
-    joined = F.array_join(encoded, "", null_replacement="?")
-    items = F.hex(F.unhex(joined))
-    return F.when(count == 0, "00").otherwise(F.concat(_varint(count), items, F.lit("00")))
+def _block(items: str, encoded_item: str) -> str:
+    """All items in one counted block, then the empty block that ends the container.
 
+    A missing item is written as "?", which is no hex, so that the whole message becomes null.
+    """
+    joined = f"array_join(transform({items}, item -> {encoded_item}), '', '?')"
+    return f"if(size({items}) = 0, '00', concat({_small_number(f'size({items})')}, {joined}, '00'))"
 
-def _union(value: Column, union: AvroType) -> Column:
-    def tagged(branch: AvroType, held: Column) -> Column:
-        number = next(n for n, candidate in enumerate(union.branches) if candidate is branch)
-        tag = F.lit(f"{number * 2:02x}") if number < 64 else _varint(F.lit(number))
-        return F.concat(tag, _encode(held, branch))
 
-    several = len(union.choices) > 1
-    members = [value[f"member{n}"] if several else value for n in range(len(union.choices))]
-    options = [F.when(m.isNotNull(), tagged(b, m)) for b, m in zip(union.choices, members)]
-    nulls = [F.when(value.isNull(), tagged(b, value)) for b in union.branches if b.kind == "null"]
-    return F.coalesce(*options, *nulls)
+def _union(value: str, union: AvroType) -> str:
+    cases, members = [], iter(range(len(union.choices)))
+    for tag, branch in enumerate(union.branches):
+        if branch.kind == "null":
+            cases.append(f"WHEN {value} IS NULL THEN {_constant(tag)}")
+            continue
+        held = f"{value}.member{next(members)}" if len(union.choices) > 1 else value
+        cases.append(f"WHEN {held} IS NOT NULL THEN {_constant(tag)} || {_encode(held, branch)}")
+    return f"CASE {' '.join(cases)} END"
 
 
-def _floating(value: Column, exponent_bits: int, fraction_bits: int, layout: str) -> Column:
+def _floating(value: str, exponent_bits: int, fraction_bits: int, layout: str) -> str:
     """The little-endian IEEE 754 bytes. Scaling by powers of two is exact, so no bit is lost."""
-    bias = 2 ** (exponent_bits - 1) - 1
-    size = F.abs(value.cast("double"))
-    nearest = F.rint(F.log2(size))
-    exponent = F.greatest(nearest - (F.pow(2.0, nearest) > size).cast("int"), F.lit(1.0 - bias))
+    bias, width = 2 ** (exponent_bits - 1) - 1, struct.calcsize(layout)
+    size = f"abs(double({value}))"
+    nearest = f"rint(log2({size}))"
+    exponent = f"greatest({nearest} - int(pow(2, {nearest}) > {size}), {1 - bias})"
     # The significand's leading one carries into the exponent field, which is therefore one short.
-    significand = (size / F.pow(2.0, exponent) * 2.0**fraction_bits).try_cast("bigint")
-    magnitude = F.shiftleft((exponent + (bias - 1)).try_cast("bigint"), fraction_bits) + significand
-    sign = F.shiftleft((value < 0).cast("bigint"), exponent_bits + fraction_bits)
-    width = struct.calcsize(layout)
-    big_endian = F.lpad(F.hex(magnitude.bitwiseOR(sign)), 2 * width, "0")
-    reverse_groups = "".join(f"${n}" for n in range(width, 0, -1))
-
-    special = {
-        spelling: struct.pack(layout, float(spelling)).hex()
+    significand = f"bigint({size} / pow(2, {exponent}) * {2**fraction_bits})"
+    magnitude = f"(bigint({exponent} + {bias - 1}) << {fraction_bits}) + {significand}"
+    sign = f"bigint({value} < 0) << {exponent_bits + fraction_bits}"
+    big_endian = f"lpad(hex(({magnitude}) | ({sign})), {2 * width}, '0')"
+    reversed_groups = "".join(f"${n}" for n in range(width, 0, -1))
+    ordinary = f"regexp_replace({big_endian}, '{'(..)' * width}', '{reversed_groups}')"
+
+    special = " ".join(
+        f"WHEN '{spelling}' THEN '{struct.pack(layout, float(spelling)).hex()}'"
         for spelling in ("0.0", "-0.0", "Infinity", "-Infinity", "NaN")
-    }
-    special_bytes = F.create_map(*(F.lit(part) for pair in special.items() for part in pair))
-    return F.when(
-        (size > 0) & (size < float("inf")),
-        F.regexp_replace(big_endian, "(..)" * width, reverse_groups),
-    ).otherwise(F.try_element_at(special_bytes, value.cast("string")))
+    )
+    is_ordinary = f"{size} > 0 AND {size} < double('Infinity')"
+    return f"if({is_ordinary}, {ordinary}, CASE string({value}) {special} END)"

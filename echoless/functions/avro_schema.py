@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -121,12 +122,11 @@ def _define(node: dict, named: dict[str, AvroType], namespace: str) -> AvroType:
     prefix, _, name = node["name"].rpartition(".")
     namespace = prefix or node.get("namespace", namespace)
     if node["type"] == "enum":
-        defined = AvroType("enum", symbols=tuple(node["symbols"]))
+        defined = AvroType("enum", symbols=_checked_names(node["symbols"]))
     elif node["type"] == "fixed":
         defined = AvroType("fixed", size=int(node["size"]))
-    elif not node["fields"]:
-        raise ValueError(f"record {name} has no fields")
     else:
+        _checked_names([field["name"] for field in node["fields"]])
         fields = (
             AvroField(
                 field["name"],
@@ -140,6 +140,14 @@ def _define(node: dict, named: dict[str, AvroType], namespace: str) -> AvroType:
     return defined
 
 
+def _checked_names(names: list[str]) -> tuple[str, ...]:
+    """Names become part of generated expressions, so they must be what Avro allows."""
+    valid = {name for name in names if re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name)}
+    if not names or len(valid) < len(names):
+        raise ValueError(f"expected one or more distinct Avro names, got {names}")
+    return tuple(names)
+
+
 def _takes_no_bytes(avro_type: AvroType) -> bool:
     """Such items are refused because a few corrupt bytes could announce billions of them."""
     if avro_type.kind == "record":

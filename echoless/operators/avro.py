@@ -10,9 +10,9 @@ from echoless.functions.avro_decoding import decode_message, framed_schema_id, r
 from echoless.functions.avro_encoding import encode_message
 from echoless.functions.avro_resolution import resolve
 from echoless.functions.avro_schema import AvroField, AvroType
+from echoless.functions.json_writing import to_json_text
 from echoless.model import KEY_MEMBER
 from echoless.operators.ingest import derive_key
-from echoless.operators.normalize import to_json_text
 from echoless.operators.quarantine import (
     BAD_BODY,
     MISSING_FIELD,
@@ -56,7 +56,7 @@ def align_versions(messages: DataFrame, registry: Registry, target: RegisteredSc
     A record without a field that the target requires gets a ``reason``.
     """
     decoded = compute_once(_decode(messages, registry), "record", _read_as(registry, target.schema))
-    value = encode_message(F.col("record"), target.schema, target.schema_id)
+    value = encode_message("record", target.schema, target.schema_id)
     incomplete = F.isnotnull("msg_value") & F.isnull("aligned")
     return (
         compute_once(decoded, "aligned", value)

@@ -1,6 +1,7 @@
 """Project loose JSON payloads onto a schema."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +29,8 @@ def conform(objects: DataFrame, schema: AvroType) -> DataFrame:
     such field, and ``reason`` says whether it was missing or had a bad value. Without members,
     all three are null.
     """
-    values = [(field, payload_member(field.name)) for field in schema.fields]
-    converted = F.struct(*(convert(value, field.type).alias(field.name) for field, value in values))
-    record = F.col("record")
-    bad_field = reason = F.when(record.isNull(), F.lit(None).cast("string"))
-    for field, value in values:
-        misfit = ~fits(record[field.name], value, field.type)
-        bad_field = bad_field.when(misfit, field.name)
-        reason = reason.when(misfit, F.nvl2(value.text, F.lit(BAD_VALUE), F.lit(MISSING_FIELD)))
-    typed = compute_once(objects, "record", F.when(F.isnotnull("members"), converted))
+    record, bad_field, reason = _conformance(schema)
+    typed = compute_once(objects, "record", record)
     return typed.withColumns({"bad_field": bad_field, "reason": reason})
 
 
@@ -111,6 +105,20 @@ def scalar_leaves(value: Column, data_type: T.DataType, path: Column | None = No
     return F.array(F.struct(path.alias("path"), *filled))
 
 
+@lru_cache(maxsize=32)
+def _conformance(schema: AvroType) -> tuple[Column, Column, Column]:
+    """The expressions of ``conform``. They are large, and a stream needs them for every batch."""
+    values = [(field, payload_member(field.name)) for field in schema.fields]
+    converted = F.struct(*(convert(value, field.type).alias(field.name) for field, value in values))
+    record = F.col("record")
+    bad_field = reason = F.when(record.isNull(), F.lit(None).cast("string"))
+    for field, value in values:
+        misfit = ~fits(record[field.name], value, field.type)
+        bad_field = bad_field.when(misfit, field.name)
+        reason = reason.when(misfit, F.nvl2(value.text, F.lit(BAD_VALUE), F.lit(MISSING_FIELD)))
+    return F.when(F.isnotnull("members"), converted), bad_field, reason
+
+
 def _fill_members(parsed: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     members = filled = F.col("members")
     for name, default in defaults.items():

@@ -2,17 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from echoless.functions.binary import is_readable, render_binary, try_unbase64
 from echoless.functions.wrappers import cut_at_wrappers, splice_rendered
 
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-    "timeZone": "UTC",
-}
-
 
 def normalize_payload(records: DataFrame) -> DataFrame:
     """Replace the byte wrappers in the JSON ``payload``, and count them as ``replaced``.
@@ -50,34 +43,3 @@ def explode_wrappers(records: DataFrame) -> DataFrame:
             F.coalesce(render_binary(decoded, readable), "data").alias("rendered"),
         )
     )
-
-
-def json_safe(value: Column, data_type: T.DataType) -> Column:
-    """A typed value with its binary parts rendered, map keys as text and unions unwrapped."""
-    match data_type:
-        case T.BinaryType():
-            return render_binary(value)
-        case T.ArrayType():
-            return F.transform(value, lambda item: json_safe(item, data_type.elementType))
-        case T.MapType():
-            keyed = F.transform_keys(
-                value, lambda key, _: json_safe(key, data_type.keyType).cast("string")
-            )
-            return F.transform_values(keyed, lambda _, item: json_safe(item, data_type.valueType))
-        case T.StructType() if all(field.metadata.get("branch") for field in data_type):
-            return F.coalesce(*(_as_variant(value[f.name], f.dataType) for f in data_type))
-        case T.StructType():
-            fields = (json_safe(value[f.name], f.dataType).alias(f.name) for f in data_type)
-            return F.when(value.isNotNull(), F.struct(*fields))
-    return value
-
-
-def to_json_text(record: Column, data_type: T.StructType) -> Column:
-    """A typed record as JSON. Nulls are kept, times are UTC, non-finite numbers are strings."""
-    return F.to_json(json_safe(record, data_type), _JSON_OPTIONS)
-
-
-def _as_variant(value: Column, data_type: T.DataType) -> Column:
-    safe = json_safe(value, data_type)
-    is_container = isinstance(data_type, (T.ArrayType, T.MapType, T.StructType))
-    return F.to_variant_object(safe) if is_container else safe.cast("variant")

@@ -10,7 +10,6 @@ from echoless.model import AUTHORIZATION
 from echoless.operators.conform import conform, event_record
 from echoless.operators.ingest import with_members
 from echoless.operators.normalize import normalize_payload, to_json_text
-from echoless.operators.quarantine import compute_once
 
 _ORIGIN = ("feed", "topic", "partition_id", "msg_offset")
 
@@ -44,7 +43,7 @@ def records_as_avro(records: DataFrame, schema: AvroType, schema_id: int) -> Dat
 
 def encode_conformed(checked: DataFrame, schema: AvroType, schema_id: int) -> DataFrame:
     """Replace each conformed ``record`` by ``avro``, its framed encoding."""
-    value = F.when(F.isnull("reason"), encode_message(F.col("record"), schema, schema_id))
+    value = F.when(F.isnull("reason"), encode_message("record", schema, schema_id))
     return checked.withColumn("avro", value).drop("record")
 
 
@@ -67,5 +66,5 @@ def events_as_avro(events: DataFrame, schema: AvroType, schema_id: int) -> DataF
     """
     record = resolve(event_record(F.unix_millis("event_time")), AUTHORIZATION, schema)
     complaint = F.format_string("authorization %s lacks a required value", "auth_id")
-    value = F.coalesce(encode_message(F.col("record"), schema, schema_id), F.raise_error(complaint))
-    return to_messages(compute_once(events, "record", record), F.col("auth_id"), value)
+    value = F.coalesce(encode_message("record", schema, schema_id), F.raise_error(complaint))
+    return to_messages(events.withColumn("record", record), F.col("auth_id"), value)

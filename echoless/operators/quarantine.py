@@ -56,4 +56,4 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark would copy an ordinary column's expression into every filter on it, and so parse each
     message several times. It never moves a filter through the generator that feeds it.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

@@ -14,9 +14,10 @@ from echoless.plans.inputs import (
     CUTOVER,
     FEED_RULE,
     KEYED_POSITION,
-    json_feeds,
+    feed_records,
     readable_records,
     replay_feeds,
+    stored_feeds,
 )
 from echoless.sources.folders import new_workspace
 from echoless.sources.replay import Replay
@@ -41,13 +42,12 @@ def dedup_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "go-live")
     survivors = AppendTable(work / "survivors")
     dedup = RollingDedup(FEED_RULE, work, survivors.append)
-    feeds = json_feeds(spark, data_dir)
     is_history = F.col("arrival_time") < CUTOVER
 
-    history = readable_records(feeds).where(is_history).select(*KEYED_POSITION)
+    history = feed_records(spark, data_dir, *KEYED_POSITION).where(is_history)
     dedup.process(stash_if_large(history), BEFORE_FIRST_BATCH, now=CUTOVER)
 
-    live = {name: messages.where(~is_history) for name, messages in feeds.items()}
+    live = {name: rows.where(~is_history) for name, rows in stored_feeds(spark, data_dir).items()}
     replay = Replay.in_arrival_order(live, work / "replay")
     replay.run(lambda: dedup.start(_record_stream(replay)))
 

@@ -34,9 +34,14 @@ def json_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_messages(spark, data_dir, table) for feed, table in JSON_FEEDS.items()}
 
 
+def stored_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The messages of each JSON feed as they are stored."""
+    return {feed: read_capture(spark, data_dir, table) for feed, table in JSON_FEEDS.items()}
+
+
 def raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of both JSON feeds, for plans that don't parse them."""
-    return union_feeds({f: read_capture(spark, data_dir, table) for f, table in JSON_FEEDS.items()})
+    return union_feeds(stored_feeds(spark, data_dir))
 
 
 def readable_records(feeds: Mapping[str, DataFrame], members: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +66,7 @@ def stored_records(
 def replay_feeds(
     spark: SparkSession, data_dir: str, work: Folder, pause_at: datetime | None = None
 ) -> Replay:
-    return Replay.in_arrival_order(json_feeds(spark, data_dir), work / "replay", pause_at)
+    return Replay.in_arrival_order(stored_feeds(spark, data_dir), work / "replay", pause_at)
 
 
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:

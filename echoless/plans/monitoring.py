@@ -7,9 +7,9 @@ from echoless.operators.ingest import union_feeds
 from echoless.plans.inputs import (
     FEED_RULE,
     KEYED_POSITION,
-    json_feeds,
     readable_records,
     replay_feeds,
+    stored_feeds,
 )
 from echoless.sources.folders import new_workspace
 from echoless.sources.replay import Replay
@@ -65,7 +65,7 @@ def unmirrored_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than five minutes behind the event time that their partition had reached."""
     work = new_workspace(spark, "late-events")
-    replay = Replay.in_offset_order(json_feeds(spark, data_dir), work / "replay")
+    replay = Replay.in_offset_order(stored_feeds(spark, data_dir), work / "replay")
     monitor = LateEvents(work)
     replay.run(lambda: monitor.start(union_feeds(replay.streams())))
     return monitor.late.read().select(*FEED_POSITION, "event_time", "high_water")

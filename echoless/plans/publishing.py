@@ -35,7 +35,7 @@ from echoless.plans.inputs import (
     schema_registry,
     set_aside_rejects,
 )
-from echoless.sources.captures import capture_path, read_messages
+from echoless.sources.captures import capture_path, read_capture, read_messages
 from echoless.sources.folders import Folder, new_workspace
 from echoless.sources.replay import Replay, bytes_per_batch
 from echoless.sources.topics import Topic, TopicWriter, folder_topic
@@ -129,7 +129,7 @@ def feeds_to_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_avro_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on Avro topics of mixed schema versions, publishing each survivor as JSON."""
     work = new_workspace(spark, "avro-feeds")
-    messages = read_messages(spark, data_dir, "avro_feed")
+    messages = read_capture(spark, data_dir, "avro_feed")
     replay = Replay.in_arrival_order({"avro": messages}, work / "replay")
     sink = _json_sink(work)
     config = DedupConfig(

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. None of them is needed for correctness."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -16,3 +19,17 @@ def build_session(name: str = "echoless", settings: dict[str, str] | None = None
     """Return the running session, or start one. ``settings`` override the recommended ones."""
     merged = RECOMMENDED_SETTINGS | (settings or {})
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -40,13 +40,16 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A captured topic that is about to be parsed.
+    """A captured topic that is about to be parsed."""
+    return spread_over_cores(read_capture(spark, data_dir, name))
 
-    Parsing a message costs far more than moving it, and a row group can't be split. A topic too
-    small to occupy all cores by itself is therefore spread over them; a large one isn't shuffled.
+
+def spread_over_cores(messages: DataFrame) -> DataFrame:
+    """Shuffle a stored topic that is too small to occupy all cores; leave a large one as it is.
+
+    A row group can't be split, and parsing a message costs far more than moving it.
     """
-    messages = read_capture(spark, data_dir, name)
-    size, cores = input_bytes(messages), spark.sparkContext.defaultParallelism
+    size, cores = input_bytes(messages) or 0, messages.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks > 1 and size < cores * _AMPLE_TASK_BYTES:
         return messages.repartition(tasks, "partition_id", "msg_offset")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echoless.model import MESSAGE_COLUMNS
 from echoless.operators.ingest import union_feeds
+from echoless.sources.captures import spread_over_cores
 from echoless.sources.folders import Folder, input_bytes, stash
 from echoless.sources.topics import Topic, read_from_earliest
 
@@ -64,7 +65,7 @@ class Replay:
             instant = round(pause_at.timestamp() * 1000)
             cuts = sorted({*cuts, instant})
             pause = cuts.index(instant) + 1
-        segmented = messages.withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))
+        segmented = _spread(feeds).withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))
         return cls(segmented, list(feeds), folder, pause)
 
     @classmethod
@@ -84,11 +85,11 @@ class Replay:
         if max_per_partition is not None:
             step = min(step, max_per_partition - width + 1)
 
-        in_blocks = messages.withColumn("block", F.expr(f"msg_offset div {width}"))
+        block = F.expr(f"msg_offset div {width}").alias("block")
         through_block = F.sum("count").over(Window.partitionBy(*partition).orderBy("block"))
         segment = F.floor((through_block - F.col("count")) / step).alias("segment")
-        blocks = in_blocks.groupBy(*partition, "block").count().select(*partition, "block", segment)
-        segmented = in_blocks.join(stash(blocks), [*partition, "block"])
+        blocks = messages.groupBy(*partition, block).count().select(*partition, "block", segment)
+        segmented = _spread(feeds).select("*", block).join(stash(blocks), [*partition, "block"])
         return cls(segmented, list(feeds), folder, pause=longest // step // 2 + 1)
 
     def topic(self, feed: str) -> Topic:
@@ -142,6 +143,11 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * SEGMENT_BYTES_PER_CORE
 
 
+def _spread(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each task writes a file of every segment, so this also sets a micro-batch's parallelism."""
+    return union_feeds({name: spread_over_cores(messages) for name, messages in feeds.items()})
+
+
 def _segment_count(messages: DataFrame) -> int:
     size = input_bytes(messages) or 0
     return max(MIN_SEGMENTS, math.ceil(size / bytes_per_batch(messages.sparkSession)))

@@ -1,6 +1,7 @@
 """The main job: merge redundant feeds, drop repeats of a key, and publish the survivors."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +44,15 @@ def start_dedup_job(spark: SparkSession, config: DedupConfig) -> StreamingQuery:
         checked = fail_on_rejects(checked)
     publishers = [_publisher(spark, sink, work, strict) for sink in config.sinks]
 
-    def publish(survivors: DataFrame, batch: int) -> None:
-        for publisher in publishers:
-            publisher(survivors, batch)
-
     if config.clock == "arrival":
         rule = DedupRule(("record_key",), "arrival_time", config.ttl_ms, tuple(config.tie_break))
-        return RollingDedup(rule, work, publish, config.grace_ms).start(checked, config.interval)
+        dedup = RollingDedup(rule, work, *publishers, grace_ms=config.grace_ms)
+        return dedup.start(checked, config.interval)
 
     keyed = checked.withColumn("record_key", F.when(F.isnull("reason"), F.col("record_key")))
     order = ["arrival_time", *config.tie_break]
     survivors = deduplicate_on_wall_clock(keyed, "record_key", order, config.ttl_ms, config.shards)
-    handle = quarantining(AppendTable(work / "quarantine"), publish)
+    handle = quarantining(AppendTable(work / "quarantine"), fan_out(*publishers))
     query = start_batches(survivors, handle, work, config.interval)
     return query if config.interval else stop_when_idle(query)
 
@@ -64,7 +62,11 @@ def ingest_feeds(
 ) -> DataFrame:
     """The keyed records and rejected messages of all feeds, each read in its own format."""
     readers = {"json": ingest_json, "avro": lambda rows: ingest_avro(rows, registry)}
-    return union_feeds({name: readers[formats[name]](rows) for name, rows in feeds.items()})
+    by_format = (
+        readers[wire_format](union_feeds({n: feeds[n] for n in feeds if formats[n] == wire_format}))
+        for wire_format in sorted({formats[name] for name in feeds})
+    )
+    return reduce(DataFrame.unionByName, by_format)
 
 
 def _subscribe(spark: SparkSession, feed: Feed, work: Folder) -> DataFrame:

@@ -6,20 +6,24 @@ folder topic takes a number only once, so the repeat just fills in the writes th
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.operators.quarantine import accepted, dead_letters
+from echoless.session import session_setting
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable
 
 # Takes the rows and the number of a batch. It must be safe to call twice with the same batch.
 BatchHandler = Callable[[DataFrame, int], None]
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 log = logging.getLogger(__name__)
 
 
@@ -33,25 +37,31 @@ def start_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", (work / "checkpoint").path)
-    return writer.trigger(**trigger).foreachBatch(handle).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows while the block runs. Lost parts are recomputed from their source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # Without this, a small cached batch would keep all shuffle partitions and write a file for each.
+    with session_setting(stream.sparkSession, _COALESCE_CACHED, "true"):
+        return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def fan_out(*handlers: BatchHandler) -> BatchHandler:
-    """Compute each batch once and give the same rows to all handlers."""
+    """Compute each batch once, and give the same rows to all handlers at the same time.
+
+    The rows are cached meanwhile; parts lost with an executor are recomputed. If a handler fails,
+    the others run to their end before the batch fails.
+    """
 
     def handle(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            for handler in handlers:
-                handler(rows, batch)
+        rows.persist()
+        try:
+            if len(handlers) > 1:
+                # Fill the cache first, or each handler would start to compute the rows.
+                rows.count()
+            in_this_job = inheritable_thread_target(rows.sparkSession)
+            with ThreadPoolExecutor(len(handlers)) as pool:
+                runs = [pool.submit(in_this_job(handler), rows, batch) for handler in handlers]
+            for run in runs:
+                run.result()
+        finally:
+            rows.unpersist()
 
     return handle
 

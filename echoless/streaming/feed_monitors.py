@@ -11,6 +11,7 @@ from echoless.model import FEED_POSITION, MESSAGE_COLUMNS
 from echoless.operators.ingest import with_event_time
 from echoless.operators.sketches import frequent_keys, key_counts, shrink_counts
 from echoless.operators.skew import over_earlier_rows
+from echoless.session import session_setting
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable, SnapshotTable
 from echoless.streaming.delivery import fan_out, start_batches
@@ -65,12 +66,8 @@ class RetryBursts:
             )
         )
         # Sessions are merged within each task, so a hot key reaches its state as a few rows.
-        before = spark.conf.get(_MERGE_SESSIONS_EARLY)
-        spark.conf.set(_MERGE_SESSIONS_EARLY, "true")
-        try:
+        with session_setting(spark, _MERGE_SESSIONS_EARLY, "true"):
             return start_batches(bursts, self.bursts.append, self._work, interval)
-        finally:
-            spark.conf.set(_MERGE_SESSIONS_EARLY, before)
 
     def close(self, records: DataFrame) -> None:
         """Write the open bursts, once the stream has been read and has ended for good.

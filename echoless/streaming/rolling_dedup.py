@@ -21,18 +21,18 @@ from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, sta
 
 
 class RollingDedup:
-    """Applies ``rule`` to batches that follow each other in time, and passes on the survivors.
+    """Applies ``rule`` to consecutive batches, and gives ``sinks`` the survivors.
 
     A window is evicted once the clock has passed its end by ``grace_ms``, whether or not its key
     is seen again, so the state holds about one TTL's worth of keys. No record is ever dropped for
     being late; one that comes after its window was evicted survives.
     """
 
-    def __init__(self, rule: DedupRule, work: Folder, emit: BatchHandler, grace_ms: int = 0):
+    def __init__(self, rule: DedupRule, work: Folder, *sinks: BatchHandler, grace_ms: int = 0):
         self.rule = rule
         self.windows = SnapshotTable(work / "open_windows")
         self.quarantine = AppendTable(work / "quarantine")
-        self._work, self._emit, self._grace_ms = work, emit, grace_ms
+        self._work, self._sinks, self._grace_ms = work, sinks, grace_ms
 
     def process(self, rows: DataFrame, batch: int, now: datetime | None = None) -> None:
         """Handle one batch. The clock then stands at ``now``, or else at the batch's last row."""
@@ -43,7 +43,7 @@ class RollingDedup:
         def remember(survivors: DataFrame, batch: int) -> None:
             self.windows.replace(open_windows(survivors, self.rule, as_of, carried), batch)
 
-        fan_out(self._emit, remember)(deduplicate(rows, self.rule, carried), batch)
+        fan_out(*self._sinks, remember)(deduplicate(rows, self.rule, carried), batch)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on a stream. If it still holds rejected messages, these go to ``quarantine``."""
