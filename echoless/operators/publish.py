@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from echoless.functions.avro_encoding import encode_message
 from echoless.functions.avro_resolution import resolve
 from echoless.functions.avro_schema import AvroType
+from echoless.functions.json_writing import to_json_text
 from echoless.model import AUTHORIZATION
 from echoless.operators.conform import conform, event_record
 from echoless.operators.ingest import with_members
-from echoless.operators.normalize import normalize_payload, to_json_text
+from echoless.operators.normalize import normalize_payload
 
 _ORIGIN = ("feed", "topic", "partition_id", "msg_offset")
 
