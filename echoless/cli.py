@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     load.set_defaults(run=_load)
 
     for job in (dedup, load):
-        job.add_argument("--work-dir", help="folder for checkpoint and state; overrides the settings")
+        job.add_argument("--work-dir", help="folder for checkpoint and state; overrides work_dir")
         job.add_argument("--max-failures", type=int, default=5, help="restarts without progress")
 
     plan = commands.add_parser("plan", help="run a job or report over a folder of captured data")
@@ -73,8 +73,10 @@ def _list_plans(_: argparse.Namespace) -> None:
 
 
 def _settings(options: argparse.Namespace) -> dict:
-    try:
-        given = json.loads(options.config.read_bytes()) if options.config else DEFAULT_DEDUP_SETTINGS
-    except (OSError, ValueError) as error:
-        raise ConfigError(f"can't read {options.config}: {error}") from error
+    given = DEFAULT_DEDUP_SETTINGS
+    if options.config:
+        try:
+            given = json.loads(options.config.read_bytes())
+        except (OSError, ValueError) as error:
+            raise ConfigError(f"can't read {options.config}: {error}") from error
     return given | ({"work_dir": options.work_dir} if options.work_dir else {})

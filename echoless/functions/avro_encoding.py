@@ -70,7 +70,8 @@ def _leading_byte(bits: str, place: int | str) -> str:
 
 def _varint(bits: str, leading_bytes: str) -> str:
     leading = f"int((length(bin({bits})) - 1) div 7)"
-    return f"left({leading_bytes}, 2 * {leading}) || {_byte(f'{bits} >>> 7 * {leading}')}"
+    several = f"left({leading_bytes}, 2 * {leading}) || {_byte(f'{bits} >>> 7 * {leading}')}"
+    return f"if({bits} >>> 7 = 0, {_byte(bits)}, {several})"
 
 
 def _large_number(number: str) -> str:
@@ -82,7 +83,7 @@ def _small_number(number: str) -> str:
     """Most lengths and ints take one byte. The others go through a loop, to keep the plan small."""
     bits = _zigzag(number)
     leading_bytes = f"array_join(transform(sequence(0, 3), n -> {_leading_byte(bits, 'n')}), '')"
-    return f"if({bits} < 128, {_byte(bits)}, {_varint(bits, leading_bytes)})"
+    return _varint(bits, leading_bytes)
 
 
 def _constant(number: int) -> str:

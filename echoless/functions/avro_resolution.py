@@ -43,7 +43,7 @@ def resolve(value: Column, writer: AvroType, reader: AvroType) -> Column:
         case "array":
             return F.transform(value, lambda item: resolve(item, writer.item, reader.item))
         case "map":
-            return F.transform_values(value, lambda _, item: resolve(item, writer.item, reader.item))
+            return F.transform_values(value, lambda _, v: resolve(v, writer.item, reader.item))
         case "enum":
             return F.when(value.isin(*reader.symbols), value)
         case "string":

@@ -6,7 +6,8 @@ int, long         Integers wrap; other numbers are truncated and saturate. Strin
                   optional sign and digits, in range.
 timestamp-millis  Any spelling that ``parse_event_millis`` reads.
 float, double     Numbers, and strings that hold a decimal number.
-boolean           Booleans; a string is true if it says so in any case; a number, unless its int is 0.
+boolean           Booleans; a string is true if it says so in any case; a number, unless it is 0
+                  as an int.
 bytes, fixed      The UTF-8 of a string, which must have the size of a fixed.
 enum              One of the symbols.
 array, map        Every item must fit.

@@ -24,8 +24,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "echoless:error",
 }
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
 # How ``from_json`` spells numbers beyond the range of a double.
 OVERFLOWED_NUMBERS = ('"Infinity"', '"-Infinity"')
 _MAY_BE_UNQUOTED = r'\A(?:[-0-9\[{]|(?:true|false|"-?Infinity")\z)'
@@ -75,8 +73,8 @@ def member(source: Column, members: Column, name: str) -> JsonValue:
 
     def is_string() -> Column:
         opening = F.concat(F.lit('"'), F.substring(text, 1, 1))
-        may_be_quoted = source.contains(opening) | source.contains('"\\u')
-        is_quoted = parse_members(blank_strings(source), [name])[name] == ""
+        may_be_quoted = source.contains(opening) | source.contains("\\u00")
+        is_quoted = _is_marked(parse_members(_mark_strings(source), [f" {name}"])[f" {name}"])
         ambiguous = F.when(may_be_quoted, is_quoted).otherwise(False)
         return F.when(text.rlike(_MAY_BE_UNQUOTED), ambiguous).otherwise(text.isNotNull())
 
@@ -86,42 +84,34 @@ def member(source: Column, members: Column, name: str) -> JsonValue:
 def transform_elements(source: Column, convert: Callable[[JsonValue], Column]) -> Column:
     """Apply ``convert`` to each element of a JSON array."""
     texts = F.from_json(source, "array<string>")
-    return _convert_each(texts, F.from_json(blank_strings(source), "array<string>"), convert)
+    return _convert_each(texts, F.from_json(_mark_strings(source), "array<string>"), convert)
 
 
 def transform_entries(source: Column, convert: Callable[[JsonValue], Column]) -> Column:
     """The ``(key, value)`` entries of a JSON object, with ``convert`` applied to each value."""
-    blanked = F.map_values(F.from_json(blank_strings(source), "map<string,string>"))
 
     def entries(texts: Column) -> Column:
-        values = _convert_each(F.map_values(texts), blanked, convert)
+        values = _convert_each(F.map_values(texts), _marked_values(source), convert)
         return _last_of_repeated(F.map_keys(texts), values)
 
     return let(F.from_json(source, "map<string,string>"), entries)
 
 
-def member_outlines(source: Column) -> Column:
-    """The ``(key, value)`` entries of a JSON object, with values fit for ``json_type``."""
-    return let(
-        F.from_json(blank_strings(source), "map<string,string>"),
-        lambda members: _last_of_repeated(F.map_keys(members), F.map_values(members)),
-    )
-
-
-def json_type(outline: Column) -> Column:
-    return (
-        F.when(outline.isNull(), "null")
-        .when(outline == "", "string")
-        .when(outline.startswith("{"), "object")
-        .when(outline.startswith("["), "array")
-        .when(outline.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+def member_types(source: Column) -> Column:
+    """The ``(key, value)`` entries of a JSON object, with the name of each value's JSON type."""
 
+    def json_type(marked: Column) -> Column:
+        return (
+            F.when(_is_marked(marked), "string")
+            .when(marked.isNull(), "null")
+            .when(marked.startswith("{"), "object")
+            .when(marked.startswith("["), "array")
+            .when(marked.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
 
-def blank_strings(source: Column) -> Column:
-    """The same JSON with every string value emptied, so that empty text means "was a string"."""
-    return F.regexp_replace(source, _NAME_OR_STRING, "$1$2$3")
+    types = F.transform(_marked_values(source), json_type)
+    return let(F.json_object_keys(source), lambda names: _last_of_repeated(names, types))
 
 
 def json_string(text: Column) -> Column:
@@ -155,15 +145,31 @@ def _is_complete(document: Column) -> Column:
     return document["echoless:error"].isNull() & ends_properly
 
 
-def _convert_each(texts: Column, blanked: Column, convert: Callable[[JsonValue], Column]) -> Column:
+def _mark_strings(source: Column) -> Column:
+    """The same structure, in which exactly the strings and names begin with a blank.
+
+    A blank goes behind every quote; behind a closing one it is just white space.
+    """
+    return F.replace(source, F.lit('"'), F.lit('" '))
+
+
+def _marked_values(source: Column) -> Column:
+    return F.map_values(F.from_json(_mark_strings(source), "map<string,string>"))
+
+
+def _is_marked(text: Column) -> Column:
+    return text.startswith(" ")
+
+
+def _convert_each(texts: Column, marked: Column, convert: Callable[[JsonValue], Column]) -> Column:
     return F.zip_with(
-        texts, blanked, lambda text, blank: convert(JsonValue(text, lambda: blank == ""))
+        texts, marked, lambda text, mark: convert(JsonValue(text, lambda: _is_marked(mark)))
     )
 
 
 def _last_of_repeated(keys: Column, values: Column) -> Column:
-    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    entries, count = F.arrays_zip(keys.alias("key"), values.alias("value")), F.size(keys)
     last_ones = F.filter(
-        entries, lambda entry, n: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - n
+        entries, lambda entry, n: F.array_position(F.reverse(keys), entry["key"]) == count - n
     )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
+    return F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(last_ones)

@@ -17,7 +17,7 @@ from echoless.functions.json_values import json_string, let
 # A wrapper has a string as "bytes", and no members beyond these.
 WRAPPER_MEMBERS = frozenset({"bytes", "length", "byteLength", "empty"})
 
-_CUT_SCHEMA = "struct<wrappers: array<struct<before: string, path: string, data: string>>, rest: string>"
+_CUT_SCHEMA = "wrappers array<struct<before: string, path: string, data: string>>, rest string"
 
 
 def cut_at_wrappers(payload: Column) -> Column:

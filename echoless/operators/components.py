@@ -2,9 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoless.operators.skew import look_up, stash_if_large
 from echoless.sources.folders import stash
 
 
@@ -13,27 +14,29 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     Returns each ``name`` with its group's smallest name as ``group_name``, and the ``group_size``.
 
-    In each pass every name merges into the first of itself and its neighbours, in a fresh random
-    order, and links within a merged name vanish. That about halves every chain, so the number of
-    passes is logarithmic and each is cheaper than the last. A name with many links costs only a
-    partial aggregate and a many-to-one join, both of which Spark splits.
+    In each pass every name merges into the first name within two links of it, in a fresh random
+    order, and links within a merged name vanish (Lacki, Mirrokni and Wlodarczyk, "Connected
+    Components at Scale via Local Contractions", 2018). A star collapses at once and a chain
+    shrinks to a third, so there are few passes, each cheaper than the last. A name with many links
+    costs only partial aggregates and lookups, both of which are split.
     """
     links = stash(_distinct_links(links))
-    merges = []
+    passes = []
     for seed in count():
-        merges.append(stash(_merge_targets(links, seed)))
-        links = stash(_distinct_links(_follow(_follow(links, "one", merges[-1]), "other", merges[-1])))
-        if links.isEmpty():
+        merges = stash(_merge_targets(links, seed))
+        passes.append(merges)
+        half_merged = stash_if_large(_follow(links, "one", merges))
+        links = stash(_distinct_links(_follow(half_merged, "other", merges)))
+        if not links.count():
             break
 
-    members = merges.pop()
-    while merges:
-        members = _follow(merges.pop(), "target", members)
-    members = stash(members)
+    members = passes.pop()
+    while passes:
+        members = stash(_follow(passes.pop(), "target", members))
     groups = members.groupBy("target").agg(
         F.min("name").alias("group_name"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "target").drop("target")
+    return look_up(members, stash(groups), ["target"]).drop("target")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -42,16 +45,18 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
-        for end in ("one", "other")
-    )
-    offers = links.select(F.explode(F.array("one", "other")).alias("name"), F.least(*ranked).alias("first"))
-    return offers.groupBy("name").agg(F.min("first")["target"].alias("target"))
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("target"))
+
+    neighbours = links.union(links.select("other", "one")).toDF("name", "neighbour")
+    first_nearby = F.min(F.least(ranked("name"), ranked("neighbour"))).alias("first")
+    nearby = stash(neighbours.groupBy("neighbour").agg(first_nearby))
+    two_away = look_up(neighbours, nearby, ["neighbour"])
+    return two_away.groupBy("name").agg(F.min("first")["target"].alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the names in ``column`` by those they have merged into."""
     steps = merges.select(F.col("name").alias(column), F.col("target").alias("merged"))
-    joined = rows.join(steps, column, "left")
+    joined = look_up(rows, steps, [column])
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -44,7 +44,8 @@ def conform_messages(
     """
     parsed = parse_json(messages, schema.field_names)
     if defaults:
-        parsed = _fill_members(parsed, {n: defaults[n] for n in schema.field_names if n in defaults})
+        in_field_order = {name: defaults[name] for name in schema.field_names if name in defaults}
+        parsed = _fill_members(parsed, in_field_order)
     is_object = F.isnotnull("members")
     reason = F.when(is_object, F.col("reason")).when(F.isnotnull("msg_value"), why_not_object())
     checked = compute_once(conform(parsed, schema), "reason", reason)

@@ -89,7 +89,8 @@ def count_survivors(
     positive = [ttl for ttl in dict.fromkeys(ttls_ms) if ttl > 0]
     blocks = _openings(_timelines(rows, keys, clock), keys, positive)
     counts = (F.sum(F.size(f"opened_{ttl}") if ttl > 0 else "rows") for ttl in ttls_ms)
-    return blocks.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.array(*counts).alias("survivors"))
+    totals = F.sum("rows").alias("rows"), F.array(*counts).alias("survivors")
+    return blocks.groupBy(*keys).agg(*totals)
 
 
 def open_windows(
@@ -183,7 +184,8 @@ def _scan_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
             yield labelled.append_column("is_duplicate", pa.array(~survives))
 
     ordered = _in_key_order(described, rule.keys, [clock, *rule.tie_break])
-    return ordered.mapInArrow(label, ordered.withColumnRenamed("_starts_key", "is_duplicate").schema)
+    schema = ordered.withColumnRenamed("_starts_key", "is_duplicate").schema
+    return ordered.mapInArrow(label, schema)
 
 
 def _timelines(rows: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
@@ -240,9 +242,8 @@ def _hot_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
     rows = stash(described.withColumn("_id", F.monotonically_increasing_id()))
     # A window touches two periods of one TTL at most, so a row meets two windows at most.
     periods = periods_touching(F.col(rule.clock), rule.window_end, rule.ttl_ms)
-    windows = _hot_survivors(rows, rule, None).select(
-        *rule.keys, "kept", "_id", rule.window_end.alias("_end"), F.explode(periods).alias("_period")
-    )
+    extent = rule.window_end.alias("_end"), F.explode(periods).alias("_period")
+    windows = _hot_survivors(rows, rule, None).select(*rule.keys, "kept", "_id", *extent)
     time = F.col(f"row.{rule.clock}")
     in_window = (
         same_keys(rule.keys, "row", "open")

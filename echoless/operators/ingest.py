@@ -63,9 +63,9 @@ def json_objects(messages: DataFrame, names: Sequence[str] = ()) -> DataFrame:
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
-    """The messages whose value is an object, with its ``event_time`` and that one's ``time_form``."""
-    text = F.col("members.eventTime")
-    timed = compute_once(json_objects(messages, ["eventTime"]), "event_time", parse_event_time(text))
+    """The messages whose value is an object, with its ``event_time`` and the ``time_form``."""
+    objects, text = json_objects(messages, ["eventTime"]), F.col("members.eventTime")
+    timed = compute_once(objects, "event_time", parse_event_time(text))
     form = event_time_form(text, F.col("event_time"))
     return timed.withColumn("time_form", form).drop("members", "payload")
 

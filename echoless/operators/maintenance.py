@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoless.functions.times import MINUTE_MS, parse_event_time, period_start, plus_millis
-from echoless.model import DEFAULT_RETENTION_SECONDS, OFFSET_SORT_KEY
+from echoless.model import DEFAULT_RETENTION_SECONDS, EVENT_DETAILS, OFFSET_SORT_KEY
 from echoless.operators.ingest import with_members
 from echoless.operators.quarantine import BAD_VALUE, MISSING_FIELD, compute_once
 from echoless.operators.skew import first_per_key
-from echoless.sources.tables import SnapshotTable
 
 # The archive stores retention as an unsigned 32-bit number of seconds.
 MAX_RETENTION_SECONDS = 2**32 - 1
@@ -79,12 +78,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
-def upsert_latest(
-    table: SnapshotTable, load: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Merge a load into a table that holds each key's greatest row. Loads may come in any order."""
-    batch = table.next_batch()
-    table.replace(latest_per_key(table.with_earlier(load, batch), keys, order), batch)
+def latest_events(events: DataFrame) -> DataFrame:
+    """Each authorization's latest row; the other columns break ties."""
+    return latest_per_key(events, ["auth_id"], ["event_time", *EVENT_DETAILS])
+
+
+def compact_topic(messages: DataFrame) -> DataFrame:
+    """The latest message of one topic per partition and key, unless that is a tombstone."""
+    latest = latest_per_key(messages, ["msg_key", "partition_id"], ["msg_offset"])
+    return latest.where(F.isnotnull("msg_value"))
 
 
 def missing_rows(

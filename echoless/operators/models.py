@@ -29,13 +29,17 @@ _LEVEL_DAYS = 2
 def train_decline_model(events: DataFrame) -> PipelineModel:
     """A logistic regression of decline on the risk score, currency, country and device.
 
-    Rows with equal features become one weighted row, so the history is scanned only once.
+    Rows with equal features become one weighted row, so the history is scanned only once. Each
+    outcome is counted once more at average risk (Laplace smoothing), so that the model is defined
+    even for a history that lacks one of them.
     """
     label = is_declined().cast("double").alias("label")
-    examples = stash(_with_risk(events).groupBy(*_FEATURES, label).count())
+    observed = _with_risk(events).groupBy(*_FEATURES, label).count()
+    smoothing = events.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", "0D AS risk", "0D AS risk_unknown", "1L AS count"
+    )
+    examples = stash(observed.unionByName(smoothing, allowMissingColumns=True))
     total = examples.agg(F.sum("count")).first()[0]
-    if not total:
-        raise ValueError("there are no authorizations to learn from")
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(
         family="binomial",
@@ -75,7 +79,9 @@ def forecast_day(messages: DataFrame, feeds: Sequence[str], day_start: datetime)
     hours_ahead = period_number("arrival_time", HOUR_MS) - period_number(F.lit(day_start), HOUR_MS)
     hourly = messages.groupBy("feed", hours_ahead.alias("hour")).count().where(hour < 24)
     every_hour = messages.sparkSession.range(24).select(
-        F.explode(F.lit(list(feeds))).alias("feed"), F.col("id").alias("hour"), F.lit(0).alias("count")
+        F.explode(F.lit(list(feeds))).alias("feed"),
+        F.col("id").alias("hour"),
+        F.lit(0).alias("count"),
     )
     kernel = F.create_map(*(F.lit(number) for pair in _SMOOTHING.items() for number in pair))
     own = F.col("shift") == 0

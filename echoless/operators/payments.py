@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from echoless.functions.times import millis_between, period_start, plus_millis
 from echoless.operators.dedup import DedupRule, label_duplicates
-from echoless.operators.skew import stash_if_large
+from echoless.operators.skew import look_up, stash_if_large
 
 # What makes two authorizations the same payment, whatever their ids.
 PAYMENT_CONTENT = ("merchant_id", "card_bin", "currency", "amount")
@@ -66,9 +66,8 @@ def with_recent_attempts(events: DataFrame, key: str, window_ms: int) -> DataFra
     def change(time: Column, sign: int) -> Column:
         return F.struct(time.alias("event_time"), F.lit(sign).alias("sign"))
 
-    changes = F.array(
-        change(enters, 1), change(leaves, -1), F.when(last_block != own_block, change(last_block, 1))
-    )
+    carried_over = F.when(last_block != own_block, change(last_block, 1))
+    changes = F.array(change(enters, 1), change(leaves, -1), carried_over)
     per_instant = (
         events.select(key, is_declined().alias("declined"), F.inline(F.array_compact(changes)))
         .groupBy(key, "event_time")
@@ -79,4 +78,4 @@ def with_recent_attempts(events: DataFrame, key: str, window_ms: int) -> DataFra
     )
     so_far = Window.partitionBy(key, own_block).orderBy("event_time")
     counts = per_instant.withColumns({c: F.sum(c).over(so_far) for c in ("attempts", "declines")})
-    return events.join(counts, [key, "event_time"])
+    return look_up(events, counts, [key, "event_time"])

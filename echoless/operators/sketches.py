@@ -43,7 +43,7 @@ def screen_keys(rows: DataFrame, key: str, summary: DataFrame, name: str) -> Dat
 
 
 def key_counts(rows: DataFrame, group: str, key: str) -> DataFrame:
-    """Input for ``shrink_counts``: each row counts for its key, and under a null key for the total."""
+    """Input for ``shrink_counts``: each row counts for its key, and for a total under null."""
     return rows.select(
         group,
         F.explode(F.array(key, F.lit(None))).alias(key),
@@ -87,4 +87,5 @@ def _bits(key: str) -> Column:
     choices = F.xxhash64(F.lit("bits"), key)
     places = (F.shiftright(choices, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     one = F.lit(1).cast("bigint")
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

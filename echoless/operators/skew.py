@@ -16,6 +16,8 @@ SMALL_INPUT_BYTES = "spark.echoless.smallInputBytes", 8 * 1024 * 1024
 # A key outside the most frequent 10,000 holds under 0.01% of the rows, which is no skew.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# The rows of hot keys are cut into blocks of 2**16.
+_BLOCK_BITS = 16
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -57,6 +59,19 @@ def same_keys(keys: Sequence[str], left: str, right: str) -> Column:
     return reduce(and_, (F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys))
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join the rows to a table that has at most one row per key.
+
+    The rows of hot keys aren't shuffled. Their part of the table is broadcast, which is one row
+    for each of at most 10,000 keys. Large inputs are read more than once.
+    """
+    is_hot = hot_key_filter(rows, keys)
+    if is_hot is None:
+        return rows.join(table, keys, "left")
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, "left")
+    return rows.where(~is_hot).join(table, keys, "left").unionByName(hot)
+
+
 def over_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,7 +97,8 @@ def over_earlier_rows(
     if is_hot is None:
         return valued.withColumn(name, earlier)
     ranges = valued.where(is_hot).repartitionByRange(*keys, *order)
-    blocks = stash(ranges.withColumn("_block", F.spark_partition_id()))
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    blocks = stash(ranges.sortWithinPartitions(*keys, *order).withColumn("_block", block))
     hot = _across_blocks(blocks, keys, order, name, combine)
     return valued.where(~is_hot).withColumn(name, earlier).unionByName(hot)
 

@@ -15,7 +15,8 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     """Each range of offsets that is absent between a partition's lowest and highest."""
     partition = ["topic", "partition_id"]
     block = F.expr(f"msg_offset div {_OFFSETS_PER_BLOCK}")
-    steps = with_previous(messages.select(*partition, "msg_offset"), partition, ["msg_offset"], block)
+    positions = messages.select(*partition, "msg_offset")
+    steps = with_previous(positions, partition, ["msg_offset"], block)
     offset, previous = F.col("msg_offset"), F.col("previous.msg_offset")
     return steps.select(
         *partition,
@@ -131,4 +132,5 @@ def partition_loads(messages: DataFrame) -> DataFrame:
         F.count("msg_key").alias("distinct_keys"),
         F.max(F.when(keyed, count).otherwise(0)).alias("top_key_messages"),
     )
-    return per_partition.withColumn("load_ratio", count / F.avg(count).over(Window.partitionBy("topic")))
+    mean_load = F.avg(count).over(Window.partitionBy("topic"))
+    return per_partition.withColumn("load_ratio", count / mean_load)

@@ -29,7 +29,7 @@ from echoless.streaming.rolling_dedup import DailyDedup
 MIGRATION_FORMATS = {"feed_a": "json", "avro_feed": "avro"}
 
 # The members that identify a payment when its id is missing, and their types.
-_CONTENT_TYPES = {"merchantId": "string", "cardBin": "string", "currency": "string", "amount": "double"}
+_CONTENT_TYPES = dict(merchantId="string", cardBin="string", currency="string", amount="double")
 
 
 def dedup_ttl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

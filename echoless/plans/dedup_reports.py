@@ -97,12 +97,16 @@ def hot_keys(spark: SparkSession, data_dir: str, keys: int = 20) -> DataFrame:
 
 
 def wrongly_suppressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropped records that may be other authorizations: keyless, or with another id than the kept."""
+    """Dropped records that may be other authorizations: keyless ones, and ones with another id."""
     labelled = label_duplicates(_records_with_ids(spark, data_dir), FEED_RULE, kept=["auth_id"])
     kept_id = F.col("kept.auth_id")
     reason = F.when(F.col("keyless"), "keyless").when(F.col("auth_id") != kept_id, "other_id")
     return labelled.where(F.col("is_duplicate") & reason.isNotNull()).select(
-        *FEED_POSITION, "record_key", reason.alias("reason"), "auth_id", kept_id.alias("kept_auth_id")
+        *FEED_POSITION,
+        "record_key",
+        reason.alias("reason"),
+        "auth_id",
+        kept_id.alias("kept_auth_id"),
     )
 
 
@@ -110,7 +114,8 @@ def leaked_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorizations that survived more than once, because of another key or an ended window."""
     survivors = deduplicate(_records_with_ids(spark, data_dir).drop("keyless"), FEED_RULE)
     identified = stash_if_large(survivors.where(F.col("auth_id") != ""))
-    in_order = with_previous(identified, ["auth_id"], ["arrival_time", *FEED_POSITION, "record_key"])
+    order = ["arrival_time", *FEED_POSITION, "record_key"]
+    in_order = with_previous(identified, ["auth_id"], order)
     same_key = F.col("previous.record_key") == F.col("record_key")
     return in_order.where(F.isnotnull("previous")).select(
         *FEED_POSITION,
@@ -136,4 +141,5 @@ def sample_whole_keys(spark: SparkSession, data_dir: str, share: float = 0.1) ->
 
 def _records_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     keyless = (F.col("key_source") == "default").alias("keyless")
-    return stored_records(spark, data_dir, keyless, payload_key().alias("auth_id"), members=[KEY_MEMBER])
+    auth_id = payload_key().alias("auth_id")
+    return stored_records(spark, data_dir, keyless, auth_id, members=[KEY_MEMBER])

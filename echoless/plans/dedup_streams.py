@@ -26,7 +26,7 @@ from echoless.streaming.rolling_dedup import RollingDedup
 
 
 def dedup_ttl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both feeds, emit each key's first record at once, and drop repeats for five minutes."""
+    """Stream both feeds; emit each key's first record at once and drop repeats for five minutes."""
     survivors, _ = _run_dedup(spark, data_dir)
     return survivors.read()
 
@@ -48,8 +48,8 @@ def dedup_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     dedup.process(stash_if_large(history), BEFORE_FIRST_BATCH, now=CUTOVER)
 
     live = {name: rows.where(~is_history) for name, rows in stored_feeds(spark, data_dir).items()}
-    replay = Replay.in_arrival_order(live, work / "replay")
-    replay.run(lambda: dedup.start(_record_stream(replay)))
+    with Replay.in_arrival_order(live) as replay:
+        replay.run(lambda: dedup.start(_record_stream(replay)))
 
     phase = F.when(F.col("batch") == BEFORE_FIRST_BATCH, "backfill").otherwise("stream")
     return survivors.read_with_batch().select(*FEED_POSITION, "record_key", phase.alias("phase"))
@@ -61,12 +61,11 @@ def dedup_ttl_change_on_restart(
     first_ttl_ms: int | str = DEFAULT_TTL_MS,
     second_ttl_ms: int | str = MINUTE_MS,
 ) -> DataFrame:
-    """Stop the stream at the cutover and resume it with another TTL; open windows keep their end."""
+    """Stop the stream at the cutover and resume with another TTL; open windows keep their end."""
     work = new_workspace(spark, "ttl-change")
-    replay = replay_feeds(spark, data_dir, work, pause_at=CUTOVER)
     survivors = AppendTable(work / "survivors")
 
-    def deploy(ttl_ms: int | str) -> StreamingQuery:
+    def deploy(replay: Replay, ttl_ms: int | str) -> StreamingQuery:
         rule = replace(FEED_RULE, ttl_ms=whole_number(ttl_ms))
 
         def store(rows: DataFrame, batch: int) -> None:
@@ -74,8 +73,9 @@ def dedup_ttl_change_on_restart(
 
         return RollingDedup(rule, work, store).start(_record_stream(replay))
 
-    replay.run_to_pause(lambda: deploy(first_ttl_ms))
-    replay.run(lambda: deploy(second_ttl_ms))
+    with replay_feeds(spark, data_dir, pause_at=CUTOVER) as replay:
+        replay.run_to_pause(lambda: deploy(replay, first_ttl_ms))
+        replay.run(lambda: deploy(replay, second_ttl_ms))
     return survivors.read().select(*FEED_POSITION, "record_key", "valid_until")
 
 
@@ -85,8 +85,8 @@ def _record_stream(replay: Replay) -> DataFrame:
 
 def _run_dedup(spark: SparkSession, data_dir: str) -> tuple[AppendTable, RollingDedup]:
     work = new_workspace(spark, "dedup-stream")
-    replay = replay_feeds(spark, data_dir, work)
     survivors = AppendTable(work / "survivors")
     dedup = RollingDedup(FEED_RULE, work, survivors.append)
-    replay.run(lambda: dedup.start(_record_stream(replay)))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(lambda: dedup.start(_record_stream(replay)))
     return survivors, dedup

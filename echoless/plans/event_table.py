@@ -9,11 +9,11 @@ from echoless.functions.times import millis_between
 from echoless.model import EVENT_COLUMNS, EVENT_DETAILS, EVENT_SORT_KEY
 from echoless.operators.conform import type_events
 from echoless.operators.ingest import drop_tombstones
-from echoless.operators.maintenance import missing_rows, summarize_events, upsert_latest
+from echoless.operators.maintenance import latest_events, missing_rows, summarize_events
 from echoless.plans.inputs import event_table, set_aside_rejects
 from echoless.sources.captures import read_messages
 from echoless.sources.folders import new_workspace
-from echoless.sources.tables import AppendTable, SnapshotTable
+from echoless.sources.tables import AppendTable, MergeTable
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,20 @@ def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "padded_rows": F.when(value != F.trim(value), count),
         "distinct_values": F.when(value.isNotNull(), 1),
     }
+    # A count of zero for each column gives it a row even if the table is empty.
+    zeros = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(texts)).alias("column_name"), F.lit(0).alias("count")
+    )
     return (
         events.unpivot([], texts, "column_name", "value")
         .groupBy("column_name", value)
         .count()
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("column_name", folded)
-        .agg(*(F.sum(n).alias(name) for name, n in tallies.items()), F.max(F.length(value)).alias("length"))
+        .agg(
+            *(F.sum(tally).alias(name) for name, tally in tallies.items()),
+            F.max(F.length(value)).alias("length"),
+        )
         .groupBy("column_name")
         .agg(
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies),
@@ -67,7 +75,7 @@ def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stored copies of an authorization disagree, which keeping one of them would lose."""
+    """Where the stored copies of an authorization disagree, which keeping only one would lose."""
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
@@ -91,10 +99,10 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_authorizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge one load per data centre into a table with the latest row of each authorization."""
     events = event_table(spark, data_dir)
-    table = SnapshotTable(new_workspace(spark, "latest-authorizations"), ["auth_id"])
+    table = MergeTable(new_workspace(spark, "latest-authorizations"), latest_events, ["auth_id"])
     north = F.col("dc").eqNullSafe("NORTH")
     for load in (events.where(north), events.where(~north)):
-        upsert_latest(table, load, ["auth_id"], ["event_time", *EVENT_DETAILS])
+        table.merge(load, table.next_batch())
     return table.read()
 
 

@@ -28,12 +28,13 @@ def ingest_json_feeds(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def ingest_avro_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Avro messages of mixed schema versions as one typed table; the undecodable are quarantined."""
+    """Avro messages of mixed schema versions as one typed table; the rest are quarantined."""
     messages = read_messages(spark, data_dir, "avro_feed")
     keyed = messages.withColumn("record_key", utf8_text(F.col("msg_key")))
     checked = decode_avro(keyed, schema_registry(spark, data_dir), AUTHORIZATION)
     decoded = set_aside_rejects(shed_bytes(checked), new_workspace(spark, "ingest-avro"))
-    return decoded.select(*TOPIC_POSITION, "record_key", "schema_id", *event_columns(F.col("record")))
+    fields = event_columns(F.col("record"))
+    return decoded.select(*TOPIC_POSITION, "record_key", "schema_id", *fields)
 
 
 def align_schema_versions(
@@ -43,15 +44,15 @@ def align_schema_versions(
     work = new_workspace(spark, "align-versions")
     registry = schema_registry(spark, data_dir)
     messages = read_messages(spark, data_dir, "avro_feed")
-    aligned = set_aside_rejects(align_versions(messages, registry, registry.find(subject, version)), work)
+    checked = align_versions(messages, registry, registry.find(subject, version))
+    aligned = set_aside_rejects(checked, work)
     topic = TopicWriter(spark, folder_topic(work, f"{subject}_v{version}"))
     topic.write(to_messages(aligned, F.col("msg_key"), F.col("aligned")))
 
     versions = F.create_map(*(F.lit(n) for e in registry.entries for n in (e.schema_id, e.version)))
     writer_version = F.try_element_at(versions.cast("map<bigint,int>"), "schema_id")
-    return aligned.select(
-        *TOPIC_POSITION, writer_version.alias("writer_version"), lower_hex("aligned").alias("avro_hex")
-    )
+    value = lower_hex("aligned").alias("avro_hex")
+    return aligned.select(*TOPIC_POSITION, writer_version.alias("writer_version"), value)
 
 
 def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,14 +59,12 @@ def feed_records(
 def stored_records(
     spark: SparkSession, data_dir: str, *columns: str | Column, members: Sequence[str] = ()
 ) -> DataFrame:
-    """Both feeds' keyed positions and further ``columns``, parsed once however often they are read."""
+    """Both feeds' keyed positions and further ``columns``, for plans that may read them again."""
     return stash_if_large(feed_records(spark, data_dir, *KEYED_POSITION, *columns, members=members))
 
 
-def replay_feeds(
-    spark: SparkSession, data_dir: str, work: Folder, pause_at: datetime | None = None
-) -> Replay:
-    return Replay.in_arrival_order(stored_feeds(spark, data_dir), work / "replay", pause_at)
+def replay_feeds(spark: SparkSession, data_dir: str, pause_at: datetime | None = None) -> Replay:
+    return Replay.in_arrival_order(stored_feeds(spark, data_dir), pause_at)
 
 
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from echoless.plans.inputs import (
     replay_feeds,
     stored_feeds,
 )
+from echoless.session import one_state_store_per_core
 from echoless.sources.folders import new_workspace
 from echoless.sources.replay import Replay
 from echoless.streaming.feed_monitors import HeavyKeys, LateEvents, RetryBursts, UnmirroredRecords
@@ -21,62 +22,59 @@ from echoless.streaming.rolling_dedup import RollingDedup
 def deduped_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute totals per currency, counted after dedup and across a restart."""
     work = new_workspace(spark, "window-totals")
-    replay = replay_feeds(spark, data_dir, work)
     dashboard = WindowTotals(work / "totals")
     dedup = RollingDedup(FEED_RULE, work, dashboard.add)
-    replay.run_with_restart(lambda: dedup.start(_payload_stream(replay)))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run_with_restart(lambda: dedup.start(_payload_stream(replay)))
     return dashboard.totals.read()
 
 
 def decline_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows in which, after dedup, a merchant has five declines and 80% declined."""
     work = new_workspace(spark, "decline-spikes")
-    replay = replay_feeds(spark, data_dir, work)
     monitor = DeclineSpikes(work)
-    replay.run(lambda: RollingDedup(FEED_RULE, work, monitor.add).start(_payload_stream(replay)))
+    dedup = RollingDedup(FEED_RULE, work, monitor.add)
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(lambda: dedup.start(_payload_stream(replay)))
     monitor.close()
     return monitor.alerts.read()
 
 
 def retry_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more records with one key, each within a minute of the one before."""
-    work = new_workspace(spark, "retry-bursts")
-    replay = replay_feeds(spark, data_dir, work)
-    replay.release()
-    records = readable_records(replay.streams())
-    monitor = RetryBursts(work, counted_feed="a")
-    monitor.start(records).awaitTermination()
-    monitor.close(records)
+    monitor = RetryBursts(new_workspace(spark, "retry-bursts"), counted_feed="a")
+    with replay_feeds(spark, data_dir) as replay, one_state_store_per_core(spark):
+        replay.release()
+        records = readable_records(replay.streams())
+        monitor.start(records).awaitTermination()
+        monitor.close(records)
     return monitor.bursts.read()
 
 
 def unmirrored_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose copy doesn't appear on the other feed within a minute before or after."""
-    work = new_workspace(spark, "unmirrored")
-    replay = replay_feeds(spark, data_dir, work)
-    replay.release()
-    feed_a, feed_b = (readable_records({name: rows}) for name, rows in replay.streams().items())
-    monitor = UnmirroredRecords(work)
-    monitor.start(feed_a, feed_b).awaitTermination()
+    monitor = UnmirroredRecords(new_workspace(spark, "unmirrored"))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.release()
+        feed_a, feed_b = (readable_records({name: rows}) for name, rows in replay.streams().items())
+        monitor.start(feed_a, feed_b).awaitTermination()
     monitor.close()
     return monitor.findings.read()
 
 
 def late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than five minutes behind the event time that their partition had reached."""
-    work = new_workspace(spark, "late-events")
-    replay = Replay.in_offset_order(stored_feeds(spark, data_dir), work / "replay")
-    monitor = LateEvents(work)
-    replay.run(lambda: monitor.start(union_feeds(replay.streams())))
+    monitor = LateEvents(new_workspace(spark, "late-events"))
+    with Replay.in_offset_order(stored_feeds(spark, data_dir)) as replay:
+        replay.run(lambda: monitor.start(union_feeds(replay.streams())))
     return monitor.late.read().select(*FEED_POSITION, "event_time", "high_water")
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys with about 1% or more of a feed, found in a summary of fixed size."""
-    work = new_workspace(spark, "heavy-keys")
-    replay = replay_feeds(spark, data_dir, work)
-    monitor = HeavyKeys(work)
-    replay.run(lambda: monitor.start(readable_records(replay.streams())))
+    monitor = HeavyKeys(new_workspace(spark, "heavy-keys"))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(lambda: monitor.start(readable_records(replay.streams())))
     return monitor.above(0.01).withColumnRenamed("count", "approx_records")
 
 

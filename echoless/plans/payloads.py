@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echoless.functions.avro_schema import AvroType, parse_schema
 from echoless.functions.binary import lower_hex
-from echoless.functions.json_values import json_type, member_outlines
+from echoless.functions.json_values import member_types
 from echoless.functions.times import utc_day
 from echoless.model import AUTHORIZATION, FEED_POSITION
 from echoless.operators.conform import conform, conform_messages, event_columns, scalar_leaves
@@ -131,13 +131,11 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed",
         "arrival_time",
         utc_day("arrival_time").alias("arrival_day"),
-        F.posexplode_outer(member_outlines(F.col("payload"))).alias("place", "member"),
+        F.posexplode_outer(member_types(F.col("payload"))).alias("place", "member"),
     )
-    name, kind = F.col("member.key"), json_type(F.col("member.value"))
+    name, kind = F.col("member.key").alias("member_name"), F.col("member.value").alias("json_type")
     # Every object has one first member, or one row without any, which counts it in the same pass.
-    counts = members.groupBy(
-        "feed", "arrival_day", name.alias("member_name"), kind.alias("json_type")
-    ).agg(
+    counts = members.groupBy("feed", "arrival_day", name, kind).agg(
         F.count("*").alias("messages"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
         F.min("arrival_time").alias("first_seen"),

@@ -33,7 +33,7 @@ def daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate and mean risk by country and device, with subtotals and a grand total."""
-    grain = F.when(F.grouping("country") == 1, "all").when(F.grouping("device_type") == 1, "country")
+    grain = F.when(F.grouping_id() == 3, "all").when(F.grouping_id() == 1, "country")
     figures = (
         distinct_events(spark, data_dir)
         .rollup("country", "device_type")

@@ -35,7 +35,8 @@ from echoless.plans.inputs import (
     schema_registry,
     set_aside_rejects,
 )
-from echoless.sources.captures import capture_path, read_capture, read_messages
+from echoless.session import one_state_store_per_core
+from echoless.sources.captures import capture_path, read_capture, read_messages, spread_over_cores
 from echoless.sources.folders import Folder, new_workspace
 from echoless.sources.replay import Replay, bytes_per_batch
 from echoless.sources.topics import Topic, TopicWriter, folder_topic
@@ -47,15 +48,17 @@ _UNREACHABLE = "unreachable"
 _SHARDS_PER_CORE = 8
 
 
-def dedup_and_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_and_publish_feeds(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
     """Merge both feeds, drop repeats for five minutes, and publish the rest as JSON and as Avro.
 
-    The job is stopped and resumed midway. Returns each survivor's value in both topics.
+    ``settings`` of ``DedupConfig``, such as ``ttl_ms``, replace the defaults. The job is stopped
+    and resumed midway. Returns each survivor's value in both topics.
     """
     work = new_workspace(spark, "publish-feeds")
-    replay = replay_feeds(spark, data_dir, work)
     sinks = [_json_sink(work), _avro_sink(work)]
-    replay.run_with_restart(lambda: start_dedup_job(spark, _job_config(replay, sinks, work)))
+    with replay_feeds(spark, data_dir) as replay:
+        config = _job_config(replay, sinks, work, **settings)
+        replay.run_with_restart(lambda: start_dedup_job(spark, config))
 
     as_json, as_avro = (_published(spark, sink.topic, FEED_POSITION) for sink in sinks)
     avro_values = as_avro.select(*FEED_POSITION, lower_hex("msg_value").alias("avro_hex"))
@@ -70,20 +73,20 @@ def dedup_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     again. Returns the messages of both topics, which are those of an undisturbed run.
     """
     work = new_workspace(spark, "recovery-drill")
-    replay = replay_feeds(spark, data_dir, work, pause_at=CUTOVER)
     json_sink, avro_sink = sinks = [_json_sink(work), _avro_sink(work)]
-    healthy = _job_config(replay, sinks, work, ttl_ms=MINUTE_MS)
     down = replace(avro_sink, topic=replace(avro_sink.topic, path=f"{_UNREACHABLE}:/topic"))
 
-    replay.run_to_pause(lambda: start_dedup_job(spark, healthy))
-    try:
-        replay.run(lambda: start_dedup_job(spark, replace(healthy, sinks=[json_sink, down])))
-    except StreamingQueryException as failure:
-        if _UNREACHABLE not in str(failure):
-            raise
-    else:
-        raise RuntimeError("the job should have failed while its Avro topic was down")
-    replay.run(lambda: start_dedup_job(spark, healthy))
+    with replay_feeds(spark, data_dir, pause_at=CUTOVER) as replay:
+        healthy = _job_config(replay, sinks, work, ttl_ms=MINUTE_MS)
+        replay.run_to_pause(lambda: start_dedup_job(spark, healthy))
+        try:
+            replay.run(lambda: start_dedup_job(spark, replace(healthy, sinks=[json_sink, down])))
+        except StreamingQueryException as failure:
+            if _UNREACHABLE not in str(failure):
+                raise
+        else:
+            raise RuntimeError("the job should have failed while its Avro topic was down")
+        replay.run(lambda: start_dedup_job(spark, healthy))
 
     json_rows, avro_rows = (
         _published(spark, sink.topic, FEED_POSITION).select(
@@ -100,9 +103,9 @@ def dedup_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeds_to_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate both feeds, publish JSON, load that topic, and account for every message."""
     work = new_workspace(spark, "feeds-to-table")
-    replay = replay_feeds(spark, data_dir, work)
     sink = _json_sink(work)
-    replay.run(lambda: start_dedup_job(spark, _job_config(replay, [sink], work)))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(lambda: start_dedup_job(spark, _job_config(replay, [sink], work)))
 
     prepared = replace(sink.topic, options={"maxBytesPerTrigger": bytes_per_batch(spark)})
     routes = {prepared.name: "authorizations"}
@@ -113,11 +116,12 @@ def feeds_to_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = loader.load_log.read().select(
         F.col("messages").alias("published"), "tombstones", "dead_letters"
     )
+    stored = summarize_events(loader.tables["authorizations"].read())
     figures = (
         raw_feeds(spark, data_dir)
         .agg(F.count("*").alias("messages"))
         .unionByName(logged, allowMissingColumns=True)
-        .unionByName(summarize_events(loader.tables["authorizations"].read()), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
     )
     counts = ("messages", "published", "tombstones", "dead_letters", "row_count")
     return figures.agg(
@@ -129,20 +133,19 @@ def feeds_to_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_avro_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on Avro topics of mixed schema versions, publishing each survivor as JSON."""
     work = new_workspace(spark, "avro-feeds")
-    messages = read_capture(spark, data_dir, "avro_feed")
-    replay = Replay.in_arrival_order({"avro": messages}, work / "replay")
     sink = _json_sink(work)
-    config = DedupConfig(
-        feeds=[Feed("avro", replay.topic("avro"), format="avro", start="earliest")],
-        ttl_ms=DEFAULT_TTL_MS,
-        sinks=[sink],
-        work_dir=(work / "job").path,
-        clock="arrival",
-        tie_break=TOPIC_POSITION,
-        registry_path=capture_path(data_dir, "schema_registry"),
-        interval=None,
-    )
-    replay.run_with_restart(lambda: start_dedup_job(spark, config))
+    with Replay.in_arrival_order({"avro": read_capture(spark, data_dir, "avro_feed")}) as replay:
+        config = DedupConfig(
+            feeds=[Feed("avro", replay.topic("avro"), format="avro", start="earliest")],
+            ttl_ms=DEFAULT_TTL_MS,
+            sinks=[sink],
+            work_dir=(work / "job").path,
+            clock="arrival",
+            tie_break=TOPIC_POSITION,
+            registry_path=capture_path(data_dir, "schema_registry"),
+            interval=None,
+        )
+        replay.run_with_restart(lambda: start_dedup_job(spark, config))
 
     text = F.col("msg_value").cast("string")
     members = parse_members(text, ["authId", "chipData"])
@@ -163,11 +166,11 @@ def dedup_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     five minutes that the replay takes.
     """
     work = new_workspace(spark, "wall-clock")
-    replay = replay_feeds(spark, data_dir, work)
     sink = _json_sink(work)
     shards = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
-    config = replace(_job_config(replay, [sink], work), clock="wall", shards=shards)
-    replay.run(lambda: start_dedup_job(spark, config))
+    with replay_feeds(spark, data_dir) as replay, one_state_store_per_core(spark):
+        config = _job_config(replay, [sink], work, clock="wall", shards=shards)
+        replay.run(lambda: start_dedup_job(spark, config))
     published = _published(spark, sink.topic, FEED_POSITION)
     return published.select(*FEED_POSITION, "record_key", _text("msg_value", "json_value"))
 
@@ -175,7 +178,7 @@ def dedup_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table as a keyed JSON topic, and show what a consumer reads from it."""
     writer = TopicWriter(spark, folder_topic(new_workspace(spark, "json-topic"), "auth_prepared"))
-    writer.write(events_as_json(event_table(spark, data_dir)))
+    writer.write(events_as_json(_events_to_publish(spark, data_dir)))
     text = F.col("msg_value").cast("string")
     members = parse_members(text, ["eventTime", "amount", "deviceType"])
     return (
@@ -195,7 +198,7 @@ def publish_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table as a topic of registry-framed Avro messages."""
     writer = TopicWriter(spark, _avro_sink(new_workspace(spark, "avro-topic")).topic)
-    events = event_table(spark, data_dir)
+    events = _events_to_publish(spark, data_dir)
     writer.write(events_as_avro(events, AUTHORIZATION, AUTHORIZATION_SCHEMA_ID))
     value = lower_hex("msg_value").alias("avro_hex")
     return writer.read_back().select(_text("msg_key", "record_key"), value)
@@ -237,10 +240,15 @@ def _avro_sink(work: Folder) -> Sink:
 
 
 def _job_config(
-    replay: Replay, sinks: Sequence[Sink], work: Folder, ttl_ms: int = DEFAULT_TTL_MS
+    replay: Replay, sinks: Sequence[Sink], work: Folder, **settings: object
 ) -> DedupConfig:
     feeds = [Feed(name, replay.topic(name), start="earliest") for name in JSON_FEEDS]
-    return DedupConfig(feeds, ttl_ms, sinks, (work / "job").path, clock="arrival", interval=None)
+    defaults = {"feeds": feeds, "ttl_ms": DEFAULT_TTL_MS, "clock": "arrival", "interval": None}
+    return DedupConfig(sinks=sinks, work_dir=(work / "job").path, **defaults | settings)
+
+
+def _events_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(event_table(spark, data_dir), "auth_id", "event_time")
 
 
 def _published(spark: SparkSession, topic: Topic, position: Sequence[str]) -> DataFrame:

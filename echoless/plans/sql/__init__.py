@@ -10,11 +10,11 @@ _SHARED = "shared_views"
 
 def stated_plans() -> list[str]:
     """The names of the plans that have a statement."""
-    names = (f.name.removesuffix(".sql") for f in files(__name__).iterdir() if f.name.endswith(".sql"))
-    return sorted(name for name in names if name != _SHARED)
+    names = (file.name.rpartition(".") for file in files(__name__).iterdir())
+    return sorted(stem for stem, _, suffix in names if suffix == "sql" and stem != _SHARED)
 
 
 def statement(plan: str) -> str:
     """One self-contained query, with the shared views in front."""
-    shared, query = (files(__name__).joinpath(f"{n}.sql").read_text("utf-8") for n in (_SHARED, plan))
+    shared, query = ((files(__name__) / f"{name}.sql").read_text() for name in (_SHARED, plan))
     return f"{shared}SELECT * FROM (\n{query})"

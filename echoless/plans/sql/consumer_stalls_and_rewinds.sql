@@ -1,6 +1,9 @@
 WITH
 steps AS (
-    SELECT *, lag(created_at) OVER entries AS before_at, lag(msg_offset) OVER entries AS before_offset
+    SELECT
+        *,
+        lag(created_at) OVER entries AS before_at,
+        lag(msg_offset) OVER entries AS before_offset
     FROM (SELECT DISTINCT * FROM offset_log)
     WINDOW entries AS (PARTITION BY topic_name, partition_id ORDER BY created_at, msg_offset)
 ),

@@ -7,6 +7,7 @@ SELECT
     sum(if(charged AND survives, amount, 0)) AS approved_amount,
     sum(if(charged AND NOT survives, amount, 0)) AS overstated_amount
 FROM (
-    SELECT *, status = 'APPROVED' AND amount > 0 AND isfinite(amount) AS charged FROM labelled_events
+    SELECT *, status = 'APPROVED' AND amount > 0 AND isfinite(amount) AS charged
+    FROM labelled_events
 )
 GROUP BY ALL

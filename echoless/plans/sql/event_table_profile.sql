@@ -10,6 +10,7 @@ SELECT
     max(length(text))::INTEGER AS max_length
 FROM auth_events
 UNPIVOT INCLUDE NULLS (
-    text FOR column_name IN (auth_id, dc, currency, merchant_id, country, status, card_bin, device_type)
+    text FOR column_name
+    IN (auth_id, dc, currency, merchant_id, country, status, card_bin, device_type)
 )
 GROUP BY column_name

@@ -1,2 +1,5 @@
-SELECT count(*) AS row_count, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+SELECT
+    count(*) AS row_count,
+    min(event_time) AS first_event_time,
+    max(event_time) AS last_event_time
 FROM auth_events

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from echoless.functions.avro_decoding import framed_schema_id
 from echoless.functions.times import HOUR_MS, MINUTE_MS, millis_between, period_start
-from echoless.model import OFFSET_SORT_KEY
 from echoless.operators.ingest import union_feeds, with_event_time
 from echoless.operators.percentiles import exact_percentiles
 from echoless.operators.topic_health import (
@@ -15,22 +14,18 @@ from echoless.operators.topic_health import (
     silences,
     stalls_and_rewinds,
 )
-from echoless.plans.inputs import JSON_FEEDS, json_feeds, raw_feeds
+from echoless.plans.inputs import json_feeds, raw_feeds, replay_feeds
 from echoless.sources.captures import read_capture
 from echoless.sources.folders import new_workspace
-from echoless.sources.replay import Replay
-from echoless.sources.tables import SnapshotTable
-from echoless.streaming.table_jobs import start_offset_log
+from echoless.streaming.table_jobs import OffsetLog
 
 
 def log_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into a table of how far each partition advanced, minute by minute."""
-    work = new_workspace(spark, "offset-log")
-    feeds = {feed: read_capture(spark, data_dir, table) for feed, table in JSON_FEEDS.items()}
-    replay = Replay.in_arrival_order(feeds, work / "replay")
-    offsets = SnapshotTable(work / "offsets", OFFSET_SORT_KEY)
-    replay.run_with_restart(lambda: start_offset_log(union_feeds(replay.streams()), offsets, work))
-    return offsets.read()
+    job = OffsetLog(new_workspace(spark, "offset-log"))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run_with_restart(lambda: job.start(union_feeds(replay.streams())))
+    return job.offsets.read()
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +81,5 @@ def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counts.withColumn("share", share)
         .join(read_capture(spark, data_dir, "schema_registry"), "schema_id", "left")
-        .select("topic", "hour_start", "schema_id", "subject_name", "schema_version", "messages", "share")
+        .select(*counts.columns[:-1], "subject_name", "schema_version", "messages", "share")
     )

@@ -1,7 +1,7 @@
-"""A Spark session with the settings that suit these jobs. None of them is needed for correctness."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +11,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs several large plans: keep their compiled code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(name: str = "echoless", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. ``settings`` override the recommended ones."""
@@ -33,3 +38,14 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def coalescing_caches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let what is cached in the block merge its small partitions, and so write fewer files."""
+    return session_setting(spark, _COALESCE_CACHED, "true")
+
+
+def one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For starting a stateful query, which commits every store in every batch, even if empty."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(cores))

@@ -24,7 +24,7 @@ SCHEMAS = {
 }
 
 # Parsing this many stored bytes is worth a task of its own.
-_MIN_TASK_BYTES = 512 * 1024
+MIN_TASK_BYTES = 512 * 1024
 # With this much input per core, the scan itself has enough row groups to keep every core busy.
 _AMPLE_TASK_BYTES = 32 * 1024 * 1024
 
@@ -41,16 +41,16 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured topic that is about to be parsed."""
-    return spread_over_cores(read_capture(spark, data_dir, name))
+    return spread_over_cores(read_capture(spark, data_dir, name), "partition_id", "msg_offset")
 
 
-def spread_over_cores(messages: DataFrame) -> DataFrame:
-    """Shuffle a stored topic that is too small to occupy all cores; leave a large one as it is.
+def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle a table that is too small to occupy all cores; leave a large one as it is.
 
-    A row group can't be split, and parsing a message costs far more than moving it.
+    A row group can't be split, and parsing or encoding a row costs far more than moving it.
     """
-    size, cores = input_bytes(messages) or 0, messages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
+    size, cores = input_bytes(rows) or 0, rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
     if tasks > 1 and size < cores * _AMPLE_TASK_BYTES:
-        return messages.repartition(tasks, "partition_id", "msg_offset")
-    return messages
+        return rows.repartition(tasks, *columns)
+    return rows

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Spark reports an unknown size as the largest long, or as a fraction of it.
 _UNKNOWN_SIZE = 2**56
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -25,6 +31,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def new_child(self, prefix: str) -> OwnFolder:
+        """A subfolder with a name that nothing else has."""
+        return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -43,21 +53,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def move_to(self, target: Folder) -> None:
+    def move_to(self, target: Folder) -> Self:
+        """Rename to a path that is still free, and return the folder under its new name."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
+        return type(self)(self.spark, target.path)
 
     def set_modified(self, epoch_ms: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_ms, -1)
 
-    def remove(self) -> None:
-        """Only for folders that this run has created."""
-        self._file_system.delete(self._hadoop_path, True)
-
-    def remove_at_exit(self) -> None:
-        """Only for folders that this run has created."""
-        self._file_system.deleteOnExit(self._hadoop_path)
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -67,15 +71,30 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> Folder:
+class OwnFolder(Folder):
+    """A folder that this run has made with ``new_child``. No other kind can be removed."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def new_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder of its own below the shared folder that the cluster names for checkpoints."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="echoless-"))
         root = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, root).new_child(purpose)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def stash(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -86,10 +105,26 @@ def stash(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """
     folder = new_workspace(rows.sparkSession, "stash")
     rows.write.partitionBy(*partition_by).parquet(folder.path)
-    folder.remove_at_exit()
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(folder)
+    else:
+        folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def short_lived_stashes() -> Iterator[None]:
+    """Remove what is stashed within the block at its end, so that a stream leaves no trail."""
+    folders: list[OwnFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of everything the DataFrame reads, from metadata; None if Spark doesn't know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

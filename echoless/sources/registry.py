@@ -49,7 +49,8 @@ def load_registry(table: DataFrame) -> Registry:
         except SchemaError as error:
             log.warning("skipping schema %d: %s", row.schema_id, error)
             continue
-        entries.append(RegisteredSchema(row.schema_id, row.subject_name, row.schema_version, schema))
+        entry = RegisteredSchema(row.schema_id, row.subject_name, row.schema_version, schema)
+        entries.append(entry)
     if not entries:
         raise ValueError("the registry table has no usable schema")
     return Registry(tuple(entries))

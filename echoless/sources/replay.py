@@ -1,9 +1,9 @@
 """Replay captured messages to the streaming jobs.
 
 The rows of a capture are in no order, while a topic delivers them in one. A replay therefore cuts
-the capture into segments, in a single distributed write, and publishes these as folder topics from
-which Spark's file source reads one segment per micro-batch. Segment n of every feed covers the same
-stretch, so several feeds advance together.
+the capture into segments, in one distributed write, and publishes these as folder topics from
+which Spark's file source reads one segment per micro-batch. Segment n of every feed covers the
+same stretch, so several feeds advance together. No message is added, changed or left out.
 """
 
 from __future__ import annotations
@@ -19,26 +19,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echoless.model import MESSAGE_COLUMNS
 from echoless.operators.ingest import union_feeds
-from echoless.sources.captures import spread_over_cores
-from echoless.sources.folders import Folder, input_bytes, stash
+from echoless.sources.captures import MIN_TASK_BYTES
+from echoless.sources.folders import input_bytes, new_workspace, stash
 from echoless.sources.topics import Topic, read_from_earliest
 
 MIN_SEGMENTS = 3
-SEGMENT_BYTES_PER_CORE = 64 * 1024 * 1024
+SEGMENT_BYTES_PER_CORE = 128 * 1024 * 1024
+_BLOCKS_PER_SEGMENT = 50
 
 
 class Replay:
-    """Segments that wait in ``folder`` until they are released to their topics.
+    """Segments that wait until they are released to their topics.
 
-    ``pause`` is the number of the first segment after a planned stop.
+    Make one with ``in_arrival_order`` or ``in_offset_order``, and use it in a ``with`` block, at
+    whose end its copy of the messages is removed.
     """
 
-    def __init__(self, segmented: DataFrame, feeds: Sequence[str], folder: Folder, pause: int):
-        self._folder, self._feeds, self._pause = folder, list(feeds), pause
-        waiting = folder / "waiting"
-        columns = segmented.select(*MESSAGE_COLUMNS, "segment", "feed")
-        columns.write.partitionBy("segment", "feed").parquet(waiting.path)
-        folder.remove_at_exit()
+    def __init__(self, messages: DataFrame, feeds: Sequence[str], segments: int, pause: int):
+        """``messages`` have a ``feed`` and a ``segment``. A planned stop precedes ``pause``."""
+        self._feeds, self._pause = feeds, pause
+        self._folder = new_workspace(messages.sparkSession, "replay")
+        waiting = self._folder / "waiting"
+        files = _files_per_segment(messages, segments)
+        file = F.col("segment") * files + F.pmod(F.hash("partition_id", "msg_offset"), F.lit(files))
+        (
+            messages.select(*MESSAGE_COLUMNS, "segment", "feed")
+            .repartitionById(segments * files, file.cast("int"))
+            .write.partitionBy("segment", "feed")
+            .parquet(waiting.path)
+        )
         # Both sides of the pause have a segment, if only an empty one, so every run has a batch.
         numbers = {int(name.removeprefix("segment=")) for name in waiting.names()}
         self._waiting = {
@@ -46,14 +55,23 @@ class Replay:
             for number in sorted(numbers | {pause - 1, pause})
         }
         self._files = {part: part.names() for s in self._waiting.values() for part in s.values()}
-        self._files_per_segment = max(1, *map(len, self._files.values()))
-        self._first_stamp = int(time.time()) - max(self._waiting)
+        self._files_per_batch = max(1, *map(len, self._files.values()))
+        self._first_stamp = int(time.time()) - segments
+
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
 
     @classmethod
     def in_arrival_order(
-        cls, feeds: Mapping[str, DataFrame], folder: Folder, pause_at: datetime | None = None
+        cls, feeds: Mapping[str, DataFrame], pause_at: datetime | None = None
     ) -> Replay:
-        """Cut by arrival time into segments of similar size; their number grows with the data."""
+        """Cut by arrival time into segments of similar size; their number grows with the data.
+
+        The pause comes before the messages from ``pause_at`` on, or else midway.
+        """
         messages = union_feeds(feeds)
         count = _segment_count(messages) - (pause_at is not None)
         arrival = F.unix_millis("arrival_time")
@@ -65,36 +83,40 @@ class Replay:
             instant = round(pause_at.timestamp() * 1000)
             cuts = sorted({*cuts, instant})
             pause = cuts.index(instant) + 1
-        segmented = _spread(feeds).withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))
-        return cls(segmented, list(feeds), folder, pause)
+        segmented = messages.withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))
+        return cls(segmented, list(feeds), len(cuts) + 1, pause)
 
     @classmethod
     def in_offset_order(
-        cls, feeds: Mapping[str, DataFrame], folder: Folder, max_per_partition: int | None = None
+        cls, feeds: Mapping[str, DataFrame], max_per_partition: int | None = None
     ) -> Replay:
-        """Cut each partition by offset, with at most ``max_per_partition`` messages a segment.
+        """Cut each partition by offset into equal shares of at most ``max_per_partition``.
 
         Messages are counted in short blocks of offsets, and whole blocks are dealt to segments,
         so no task has to number the messages of an entire partition.
         """
         messages = union_feeds(feeds)
         partition = ["feed", "topic", "partition_id"]
-        longest = messages.groupBy(*partition).count().agg(F.max("count")).first()[0] or 1
-        step = math.ceil(longest / _segment_count(messages))
-        width = max(1, min(step, max_per_partition or step) // 50)
+        sizes = messages.groupBy(*partition).count().agg(F.max("count"), F.avg("count"))
+        longest, mean = (size or 1 for size in sizes.first())
+        segments = _segment_count(messages)
+        width = math.ceil(min(mean / segments, max_per_partition or math.inf) / _BLOCKS_PER_SEGMENT)
         if max_per_partition is not None:
-            step = min(step, max_per_partition - width + 1)
-
-        block = F.expr(f"msg_offset div {width}").alias("block")
-        through_block = F.sum("count").over(Window.partitionBy(*partition).orderBy("block"))
-        segment = F.floor((through_block - F.col("count")) / step).alias("segment")
-        blocks = messages.groupBy(*partition, block).count().select(*partition, "block", segment)
-        segmented = _spread(feeds).select("*", block).join(stash(blocks), [*partition, "block"])
-        return cls(segmented, list(feeds), folder, pause=longest // step // 2 + 1)
+            # A segment's last block may reach up to ``width - 1`` messages beyond its share.
+            segments = max(segments, math.ceil(longest / (max_per_partition - width + 1)))
+
+        in_blocks = messages.withColumn("block", F.expr(f"msg_offset - pmod(msg_offset, {width})"))
+        in_partition = Window.partitionBy(*partition)
+        share = F.ceil(F.sum("count").over(in_partition) / segments)
+        before_block = F.sum("count").over(in_partition.orderBy("block")) - F.col("count")
+        segment = F.floor(before_block / share).alias("segment")
+        blocks = in_blocks.groupBy(*partition, "block").count().select(*partition, "block", segment)
+        segmented = in_blocks.join(stash(blocks), [*partition, "block"])
+        return cls(segmented, list(feeds), segments, pause=segments // 2 + 1)
 
     def topic(self, feed: str) -> Topic:
         options = {
-            "maxFilesPerTrigger": self._files_per_segment,
+            "maxFilesPerTrigger": self._files_per_batch,
             "maxCachedFiles": 0,
             "maxFileAge": "36500d",
         }
@@ -114,7 +136,7 @@ class Replay:
         for number in [n for n in self._waiting if n < self._pause or not until_pause]:
             for feed, part in self._waiting.pop(number).items():
                 names = self._files.pop(part)
-                for filler in range(len(names), self._files_per_segment):
+                for filler in range(len(names), self._files_per_batch):
                     names.append(f"empty-{filler}.parquet")
                     (part / names[-1]).touch()
                 for name in names:
@@ -143,20 +165,22 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * SEGMENT_BYTES_PER_CORE
 
 
-def _spread(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Each task writes a file of every segment, so this also sets a micro-batch's parallelism."""
-    return union_feeds({name: spread_over_cores(messages) for name, messages in feeds.items()})
-
-
 def _segment_count(messages: DataFrame) -> int:
     size = input_bytes(messages) or 0
     return max(MIN_SEGMENTS, math.ceil(size / bytes_per_batch(messages.sparkSession)))
 
 
+def _files_per_segment(messages: DataFrame, segments: int) -> int:
+    """One for each core, so that all share in a micro-batch, unless the files would be tiny."""
+    worthwhile = (input_bytes(messages) or 0) // segments // MIN_TASK_BYTES
+    return max(1, min(worthwhile, messages.sparkSession.sparkContext.defaultParallelism))
+
+
 def _cuts_passed(value: Column, cuts: Sequence[int], low: int, high: int) -> Column:
     """How many of the sorted cuts are at or below the value, by binary search."""
     if low == high:
         return F.lit(low)
     middle = (low + high) // 2
     below = _cuts_passed(value, cuts, low, middle)
-    return F.when(value < cuts[middle], below).otherwise(_cuts_passed(value, cuts, middle + 1, high))
+    above = _cuts_passed(value, cuts, middle + 1, high)
+    return F.when(value < cuts[middle], below).otherwise(above)

@@ -5,17 +5,21 @@ writing it again after a crash changes nothing. Like streaming checkpoints, this
 system that renames atomically, and one writer per table.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from echoless.sources.folders import Folder
+from echoless.sources.folders import Folder, OwnFolder, input_bytes
 
 # The number for rows that are there before a stream's first batch.
 BEFORE_FIRST_BATCH = -1
 
+# A ``MergeTable`` up to this size is simply rewritten by every batch.
+REWRITE_BYTES = 256 * 1024 * 1024
+_MAX_WAITING_BATCHES = 100
+
 
 class _BatchFolders:
     def __init__(self, folder: Folder, sort_key: Sequence[str] = ()):
@@ -26,29 +30,33 @@ class _BatchFolders:
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self.folder.names())
 
-    def _batch_folder(self, batch: int) -> Folder:
-        return self.folder / f"batch={batch}"
+    def next_batch(self) -> int:
+        return max(self.batches(), default=BEFORE_FIRST_BATCH) + 1
+
+    def read_batches(self, *batches: int) -> DataFrame:
+        return self._read(*(self.folder / f"batch={batch}" for batch in batches))
+
+    def _read(self, *folders: Folder) -> DataFrame:
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        if self._schema is not None:
+            reader = reader.schema(self._schema)
+        return reader.parquet(*(folder.path for folder in folders))
 
-    def _commit(self, rows: DataFrame, batch: int) -> bool:
-        """Store the rows unless the batch is there already. Says whether it wrote them."""
+    def _commit(self, rows: DataFrame, batch: int) -> OwnFolder | None:
+        """Store the rows and return their new folder; None if the batch is there already."""
         self._schema = rows.schema
-        target = self._batch_folder(batch)
+        target = self.folder / f"batch={batch}"
         if target.exists():
-            return False
+            return None
         if self.sort_key:
             rows = rows.sortWithinPartitions(*self.sort_key)
-        pending = self.folder / f".pending-{uuid.uuid4().hex}"
+        pending = self.folder.new_child(".pending")
         try:
             rows.write.parquet(pending.path)
-            pending.move_to(target)
+            return pending.move_to(target)
         except Exception:
             pending.remove()
             raise
-        return True
-
-    def _read(self, folder: Folder) -> DataFrame:
-        reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(folder.path)
 
 
 class AppendTable(_BatchFolders):
@@ -60,7 +68,7 @@ class AppendTable(_BatchFolders):
 
     def append_next(self, rows: DataFrame) -> None:
         """Add the rows as a new batch, for jobs that have no batch numbers of their own."""
-        self.append(rows, max(self.batches(), default=BEFORE_FIRST_BATCH) + 1)
+        self.append(rows, self.next_batch())
 
     def append_clustered(self, rows: DataFrame, spread_ties_by: Column | None = None) -> None:
         """Add a batch whose files cover separate ranges of the sort key, so lookups read few.
@@ -73,9 +81,6 @@ class AppendTable(_BatchFolders):
     def read(self) -> DataFrame:
         return self._read(self.folder)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._read(self._batch_folder(batch))
-
     def read_with_batch(self) -> DataFrame:
         """All rows, with the number of their batch as the column ``batch``."""
         return self.folder.spark.read.parquet(self.folder.path)
@@ -90,30 +95,79 @@ class SnapshotTable(_BatchFolders):
 
     def __init__(self, folder: Folder, sort_key: Sequence[str] = ()):
         super().__init__(folder, sort_key)
-        self._written: list[int] = []
+        self._written: list[OwnFolder] = []
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Store the table as it stands after ``batch``. A repeated batch is ignored."""
-        if self._commit(rows, batch):
-            self._written.append(batch)
+        if version := self._commit(rows, batch):
+            self._written.append(version)
         if len(self._written) > 2:
-            self._batch_folder(self._written.pop(0)).remove()
+            self._written.pop(0).remove()
 
     def before(self, batch: int) -> DataFrame | None:
         """The table as it stood before ``batch``; None if there was none yet."""
         earlier = [number for number in self.batches() if number < batch]
-        return self._read(self._batch_folder(earlier[-1])) if earlier else None
+        return self.read_batches(earlier[-1]) if earlier else None
 
     def with_earlier(self, rows: DataFrame, batch: int) -> DataFrame:
         """The given rows together with the table's rows before ``batch``."""
         earlier = self.before(batch)
         return rows if earlier is None else rows.unionByName(earlier)
 
-    def next_batch(self) -> int:
-        return max(self.batches(), default=BEFORE_FIRST_BATCH) + 1
-
     def read(self) -> DataFrame:
         latest = self.before(self.next_batch())
         if latest is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return latest
+
+
+class MergeTable:
+    """A table that is ``combine`` of all rows merged into it, such as sums or each key's latest.
+
+    Rewriting a large table for every batch would take quadratic time. Its batches therefore wait
+    beside it, where ``read`` includes them, until they are as large as the table itself.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        combine: Callable[[DataFrame], DataFrame],
+        sort_key: Sequence[str] = (),
+    ):
+        self._combine = combine
+        self._merged = SnapshotTable(folder / "merged", sort_key)
+        self._waiting = _BatchFolders(folder / "waiting", sort_key)
+        self._written: dict[int, OwnFolder] = {}
+
+    def next_batch(self) -> int:
+        return max(self._merged.next_batch(), self._waiting.next_batch())
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Apply a batch, wholly or not at all. A repeated batch is ignored."""
+        if batch < self.next_batch():
+            return
+        parts = self._stored_parts()
+        table_bytes, waiting_bytes = [*map(input_bytes, parts), 0, 0][:2]
+        has_room = len(self._waiting_batches()) < _MAX_WAITING_BATCHES
+        if has_room and table_bytes > max(REWRITE_BYTES, waiting_bytes):
+            self._written[batch] = self._waiting._commit(rows, batch)
+            return
+        # What the previous rewrite took in is no longer part of any version that is still read.
+        for number in self._written.keys() - self._waiting_batches():
+            self._written.pop(number).remove()
+        self._merged.replace(self._combine(reduce(DataFrame.unionByName, parts, rows)), batch)
+
+    def read(self) -> DataFrame:
+        if not self._waiting_batches():
+            return self._merged.read()
+        return self._combine(reduce(DataFrame.unionByName, self._stored_parts()))
+
+    def _waiting_batches(self) -> list[int]:
+        first = self._merged.next_batch()
+        return [batch for batch in self._waiting.batches() if batch >= first]
+
+    def _stored_parts(self) -> list[DataFrame]:
+        """The merged table and the waiting batches, as far as there are any."""
+        parts = [self._merged.read()] if self._merged.batches() else []
+        waiting = self._waiting_batches()
+        return [*parts, self._waiting.read_batches(*waiting)] if waiting else parts

@@ -13,20 +13,17 @@ from echoless.operators.dedup import DedupRule
 from echoless.operators.ingest import ingest_json, union_feeds
 from echoless.operators.publish import avro_messages, records_as_avro, records_as_json
 from echoless.operators.quarantine import dead_letters, fail_on_rejects
+from echoless.session import session_setting
 from echoless.sources.folders import Folder
 from echoless.sources.registry import Registry, load_registry
 from echoless.sources.tables import AppendTable
 from echoless.sources.topics import TopicWriter, read_from_earliest, read_from_latest
-from echoless.streaming.delivery import (
-    BatchHandler,
-    fan_out,
-    quarantining,
-    start_batches,
-    stop_when_idle,
-)
+from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, start_batches
 from echoless.streaming.rolling_dedup import RollingDedup
 from echoless.streaming.wall_clock import deduplicate_on_wall_clock
 
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def start_dedup_job(spark: SparkSession, config: DedupConfig) -> StreamingQuery:
     """Start the job, or resume it from the checkpoint in its ``work_dir``.
@@ -53,8 +50,9 @@ def start_dedup_job(spark: SparkSession, config: DedupConfig) -> StreamingQuery:
     order = ["arrival_time", *config.tie_break]
     survivors = deduplicate_on_wall_clock(keyed, "record_key", order, config.ttl_ms, config.shards)
     handle = quarantining(AppendTable(work / "quarantine"), fan_out(*publishers))
-    query = start_batches(survivors, handle, work, config.interval)
-    return query if config.interval else stop_when_idle(query)
+    # Batches without input serve the timeouts. They would keep a bounded run from ever ending.
+    with session_setting(spark, _IDLE_BATCHES, "true" if config.interval else "false"):
+        return start_batches(survivors, handle, work, config.interval)
 
 
 def ingest_feeds(

@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
@@ -15,15 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.operators.quarantine import accepted, dead_letters
-from echoless.session import session_setting
-from echoless.sources.folders import Folder
+from echoless.session import coalescing_caches
+from echoless.sources.folders import Folder, short_lived_stashes
 from echoless.sources.tables import AppendTable
 
 # Takes the rows and the number of a batch. It must be safe to call twice with the same batch.
 BatchHandler = Callable[[DataFrame, int], None]
 
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 log = logging.getLogger(__name__)
 
 
@@ -35,11 +34,15 @@ def start_batches(
     Without an ``interval`` it reads what is available, in as many batches as the source's limits
     ask for, and ends.
     """
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with short_lived_stashes():
+            handle(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", (work / "checkpoint").path)
-    # Without this, a small cached batch would keep all shuffle partitions and write a file for each.
-    with session_setting(stream.sparkSession, _COALESCE_CACHED, "true"):
-        return writer.trigger(**trigger).foreachBatch(handle).start()
+    with coalescing_caches(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def fan_out(*handlers: BatchHandler) -> BatchHandler:
@@ -50,14 +53,16 @@ def fan_out(*handlers: BatchHandler) -> BatchHandler:
     """
 
     def handle(rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
         rows.persist()
         try:
-            if len(handlers) > 1:
-                # Fill the cache first, or each handler would start to compute the rows.
-                rows.count()
-            in_this_job = inheritable_thread_target(rows.sparkSession)
+            # Fill the cache first, or every use of the rows would start to compute them.
+            rows.count()
             with ThreadPoolExecutor(len(handlers)) as pool:
-                runs = [pool.submit(in_this_job(handler), rows, batch) for handler in handlers]
+                runs = [
+                    pool.submit(copy_context().run, in_this_query, rows, batch)
+                    for in_this_query in (inheritable_thread_target(spark)(h) for h in handlers)
+                ]
             for run in runs:
                 run.result()
         finally:
@@ -93,15 +98,3 @@ def supervise(
                 raise
             log.warning("the job failed; restarting it from its checkpoint", exc_info=True)
             time.sleep(delay_seconds)
-
-
-def stop_when_idle(query: StreamingQuery, poll_seconds: float = 0.05) -> StreamingQuery:
-    """Wait for a batch without input, then stop the query.
-
-    A query with wall-clock timeouts never ends by itself, because a timeout could still fire.
-    """
-    while query.isActive and all(p["numInputRows"] for p in query.recentProgress):
-        time.sleep(poll_seconds)
-    query.stop()
-    query.awaitTermination()
-    return query

@@ -45,7 +45,7 @@ class RetryBursts:
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         spark, counted_feed = records.sparkSession, self._counted_feed
         self._clock.folder.create()
-        clock = spark.readStream.schema("arrival_time timestamp").option("recursiveFileLookup", True)
+        clock = spark.readStream.schema("arrival_time timestamp").options(recursiveFileLookup=True)
         ticks = clock.parquet(self._clock.folder.path).withColumn("record_key", F.lit(""))
         bursts = (
             records.select("record_key", "feed", "arrival_time")
@@ -91,7 +91,9 @@ class UnmirroredRecords:
         self.recent = SnapshotTable(work / "recent")
         self._work, self._reach_ms = work, reach_ms
 
-    def start(self, one: DataFrame, other: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, one: DataFrame, other: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Watch two streams of records that advance together in arrival time."""
         records = one.unionByName(other).select(*FEED_POSITION, "record_key", "arrival_time")
         return start_batches(records, fan_out(self._process), self._work, interval)
@@ -202,7 +204,8 @@ class HeavyKeys:
         self._work, self._counters = work, counters
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(records.select("feed", "record_key"), self._merge, self._work, interval)
+        keys = records.select("feed", "record_key")
+        return start_batches(keys, self._merge, self._work, interval)
 
     def above(self, share: float) -> DataFrame:
         """Every key with this share of its feed, and any that the summary can't tell from one."""

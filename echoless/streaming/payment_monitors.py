@@ -9,7 +9,7 @@ from echoless.operators.conform import conform, event_columns
 from echoless.operators.ingest import with_members
 from echoless.operators.payments import is_declined, sum_charged
 from echoless.sources.folders import Folder
-from echoless.sources.tables import AppendTable, SnapshotTable
+from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable
 from echoless.streaming.delivery import fan_out
 
 
@@ -20,7 +20,7 @@ class WindowTotals:
     """
 
     def __init__(self, folder: Folder, window_ms: int = 5 * MINUTE_MS):
-        self.totals = SnapshotTable(folder)
+        self.totals = MergeTable(folder, lambda parts: _add_up(parts, "window_start", "currency"))
         self._window_ms = window_ms
 
     def add(self, survivors: DataFrame, batch: int) -> None:
@@ -30,8 +30,7 @@ class WindowTotals:
             .groupBy(window_start, "currency")
             .agg(*_counts(), sum_charged().alias("approved_amount"))
         )
-        known = self.totals.with_earlier(fresh, batch)
-        self.totals.replace(_add_up(known, "window_start", "currency"), batch)
+        self.totals.merge(fresh, batch)
 
 
 class DeclineSpikes:

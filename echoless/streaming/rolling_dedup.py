@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echoless.functions.times import plus_millis
 from echoless.operators.dedup import DedupRule, deduplicate, open_windows, within_windows
+from echoless.session import coalescing_caches
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable, SnapshotTable
 from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, start_batches
@@ -43,7 +44,8 @@ class RollingDedup:
         def remember(survivors: DataFrame, batch: int) -> None:
             self.windows.replace(open_windows(survivors, self.rule, as_of, carried), batch)
 
-        fan_out(*self._sinks, remember)(deduplicate(rows, self.rule, carried), batch)
+        with coalescing_caches(rows.sparkSession):
+            fan_out(*self._sinks, remember)(deduplicate(rows, self.rule, carried), batch)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run on a stream. If it still holds rejected messages, these go to ``quarantine``."""
@@ -75,13 +77,13 @@ class DailyDedup:
         midnight = datetime.combine(day + timedelta(days=1), time(), UTC)
         self._dedup.process(rows, batch, now=midnight)
 
-        carried = windows.before(batch)
+        carried, suppressed = windows.before(batch), rows.limit(0)
+        if carried is not None:
+            suppressed = within_windows(rows, self._dedup.rule, carried)
         counted = {
             "records": rows,
-            "survivors": self.survivors.read_batch(batch),
-            "dropped_by_carried": (
-                rows.limit(0) if carried is None else within_windows(rows, self._dedup.rule, carried)
-            ),
+            "survivors": self.survivors.read_batches(batch),
+            "dropped_by_carried": suppressed,
             "open_windows": windows.read(),
         }
         labels = (part.select(F.lit(name).alias("label")) for name, part in counted.items())

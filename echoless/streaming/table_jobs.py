@@ -4,48 +4,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from echoless.model import OFFSET_SORT_KEY
 from echoless.operators.maintenance import (
     archive_rows,
     check_event_time,
+    compact_topic,
     highest_offsets,
-    latest_per_key,
     offsets_by_period,
 )
 from echoless.sources.folders import Folder
-from echoless.sources.tables import AppendTable, SnapshotTable
+from echoless.sources.tables import AppendTable, MergeTable
 from echoless.streaming.delivery import BatchHandler, quarantining, start_batches
 
 
 def archiver(archive: AppendTable, undated: AppendTable, now: Column | None = None) -> BatchHandler:
     """Appends records to ``archive``; those without a readable event time go to ``undated``."""
-    store = quarantining(undated, lambda rows, batch: archive.append(archive_rows(rows, now), batch))
-    return lambda records, batch: store(check_event_time(records), batch)
 
+    def store(dated: DataFrame, batch: int) -> None:
+        archive.append(archive_rows(dated, now), batch)
 
-def start_offset_log(
-    messages: DataFrame, offsets: SnapshotTable, work: Folder, interval: str | None = None
-) -> StreamingQuery:
-    """Record how far each partition has advanced in each minute.
+    return lambda records, batch: quarantining(undated, store)(check_event_time(records), batch)
+
+
+class OffsetLog:
+    """Records in ``offsets`` how far each partition has advanced in each minute.
 
     Minutes are merged into the table instead of being closed by a watermark, so a message counts
     however late it is.
     """
 
-    def merge(rows: DataFrame, batch: int) -> None:
-        offsets.replace(highest_offsets(offsets.with_earlier(offsets_by_period(rows), batch)), batch)
+    def __init__(self, work: Folder):
+        self.offsets = MergeTable(work / "offsets", highest_offsets, OFFSET_SORT_KEY)
+        self._work = work
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        def merge(positions: DataFrame, batch: int) -> None:
+            self.offsets.merge(offsets_by_period(positions), batch)
 
-    positions = messages.drop("msg_key", "msg_value")
-    return start_batches(positions, merge, work, interval)
+        return start_batches(messages.drop("msg_key", "msg_value"), merge, self._work, interval)
 
 
-def start_compaction(
-    messages: DataFrame, snapshot: SnapshotTable, work: Folder, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the latest message of one topic per partition and key. A tombstone deletes its key."""
+class Compaction:
+    """Keeps in ``snapshot`` a topic's latest message per key. A tombstone deletes its key."""
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        known = snapshot.with_earlier(rows, batch)
-        latest = latest_per_key(known, ["msg_key", "partition_id"], ["msg_offset"])
-        snapshot.replace(latest.where(F.isnotnull("msg_value")), batch)
+    def __init__(self, work: Folder):
+        self.snapshot = MergeTable(work / "snapshot", compact_topic)
+        self._work = work
 
-    return start_batches(messages.where(F.isnotnull("msg_key")), apply, work, interval)
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream that has each partition in offset order. Keyless messages are ignored."""
+        keyed = messages.where(F.isnotnull("msg_key"))
+        return start_batches(keyed, self.snapshot.merge, self._work, interval)

@@ -29,7 +29,7 @@ def deduplicate_on_wall_clock(
         ordered = frame.sort_values(order)
         return ordered[~ordered.duplicated(key) | ordered[key].isna()]
 
-    def admit(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def admit(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
         held_keys, window_ends = state.getOption or ([], [])
         windows = pd.Series(window_ends, index=held_keys, dtype=np.int64)

@@ -8,6 +8,8 @@ from echoless.sources.folders import Folder
 
 pytest.register_assert_rewrite("tests.support")
 
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{_SHORT_RUN_JVM} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.ui.showConsoleProgress": "false",

@@ -60,9 +60,8 @@ def approx_distinct_keys(c, rows):
 
 
 def approx_repeat_delay_quantiles(c, rows):
-    repeats = (
-        pair for seen in grouped(c.records, lambda r: r.record_key).values() for pair in pairwise(seen)
-    )
+    keys = grouped(c.records, attrgetter("record_key"))
+    repeats = (pair for seen in keys.values() for pair in pairwise(seen))
     kinds = grouped(repeats, lambda p: "same_feed" if p[0].feed == p[1].feed else "cross_feed")
     listed = [(kind, p, len(pairs)) for kind, pairs in kinds.items() for p in (500, 900, 990, 999)]
     assert_same_rows([row[:3] for row in rows], listed)

@@ -78,7 +78,8 @@ WRAPPERS = [
     '[{"in":' * 40 + '{"bytes":"aGk="}' + "}]" * 40,
 ]
 
-_KEYS = ["HOT"] * 12 + ["", "unknown", "k1 ", "K1", "ключ", "🧾", "\uffff"] + [f"k{n}" for n in range(20)]
+_ODD_KEYS = ["", "unknown", "k1 ", "K1", "ключ", "🧾", "￿"]
+_KEYS = ["HOT"] * 12 + _ODD_KEYS + [f"k{n}" for n in range(20)]
 _STEPS_MS = [0, 0, 1, 500, 999, 1_000, 20_000, 59_999, 60_000, 60_001, 299_999, 300_000]
 _MOMENTS = [
     datetime(2025, 3, 10, 9, 50, tzinfo=UTC),

@@ -78,7 +78,8 @@ def test_an_authorization_has_the_bytes_that_the_avro_library_writes(spark):
 def test_the_avro_library_reads_and_rewrites_every_type_unchanged(spark):
     avro = spark._jvm.org.apache.avro
     schema = avro.Schema.Parser().parse(json.dumps(EVERYTHING))
-    reader, writer = avro.generic.GenericDatumReader(schema), avro.generic.GenericDatumWriter(schema)
+    reader = avro.generic.GenericDatumReader(schema)
+    writer = avro.generic.GenericDatumWriter(schema)
     for sample, value in zip(SAMPLES, encode(spark, SAMPLES, parse_schema(json.dumps(EVERYTHING)))):
         datum = reader.read(None, avro.io.DecoderFactory.get().binaryDecoder(value[5:], None))
         rewritten = spark._jvm.java.io.ByteArrayOutputStream()
@@ -106,8 +107,8 @@ def test_floating_point_numbers_keep_every_bit(spark, kind, layout):
 def test_a_missing_required_value_gives_no_message(spark):
     schema = record("R", a="string", b={"type": "array", "items": "int"})
     rows = spark.sql(
-        """SELECT msg_offset, struct(a, b) AS record
-        FROM VALUES (0, NULL, array(1)), (1, '', array(1, NULL)), (2, '', NULL) AS t(msg_offset, a, b)"""
+        """SELECT col1 AS msg_offset, struct(col2 AS a, col3 AS b) AS record
+        FROM VALUES (0, NULL, array(1)), (1, '', array(1, NULL)), (2, '', NULL)"""
     )
     value = encode_message("record", parse_schema(json.dumps(schema)), 1)
     assert column(rows.withColumn("value", value), "value") == [None] * 3
@@ -115,8 +116,12 @@ def test_a_missing_required_value_gives_no_message(spark):
 
 def test_corrupted_messages_decode_or_fail_as_in_plain_python(spark):
     draw = random.Random(0)
-    intact = [rules.avro_encode(rules.coerce(s, EVERYTHING), EVERYTHING) for s in SAMPLES]
-    short = [rules.avro_encode(rules.coerce(s | {"data": ""}, EVERYTHING), EVERYTHING) for s in SAMPLES[:8]]
+
+    def body_of(sample: dict) -> bytes:
+        return rules.avro_encode(rules.coerce(sample, EVERYTHING), EVERYTHING)
+
+    intact = [body_of(sample) for sample in SAMPLES]
+    short = [body_of(sample | {"data": ""}) for sample in SAMPLES[:8]]
     bodies = intact + [short[2][:length] for length in range(len(short[2]))]
     for _ in range(3_000):
         body = bytearray(draw.choice(short))
@@ -150,7 +155,8 @@ def test_each_kind_of_bad_message_has_its_reason(spark):
 def test_older_records_are_widened_filled_and_stable(spark):
     old = record("R", dropped="string", n="int", inner=record("I", a="float"), note="string")
     new = record("R", inner=["null", record("I", a="double")], n="long", note=["int", "bytes"])
-    new["fields"].append({"name": "hits", "type": {"type": "array", "items": "int"}, "default": [7]})
+    ints = {"type": "array", "items": "int"}
+    new["fields"].append({"name": "hits", "type": ints, "default": [7]})
     registry = registry_of(old, new)
     sent = rules.avro_message({"dropped": "x", "n": -5, "inner": {"a": 0.5}, "note": "é"}, old, 1)
     wanted = {"inner": (1, {"a": 0.5}), "n": -5, "note": (1, "é"), "hits": [7]}

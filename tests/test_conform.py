@@ -54,9 +54,9 @@ def test_every_loose_value_converts_as_in_plain_python(spark, kind):
     texts = LOOSE_VALUES + (LARGE_NUMBERS if kind in NUMERIC else [])
     checked, schema = conform_texts(spark, kind, texts)
     encoded = column(encode_conformed(checked, schema, 1), "avro")
-    converted = {text: rules.try_coerce(json.loads(text), kind) for text in texts}
-    expected = {t: None if v is None else rules.avro_message(v, kind, 1) for t, v in converted.items()}
-    assert dict(zip(texts, encoded)) == expected
+    for text, message in zip(texts, encoded, strict=True):
+        value = rules.try_coerce(json.loads(text), kind)
+        assert message == (None if value is None else rules.avro_message(value, kind, 1)), text
 
 
 def test_the_first_bad_field_is_named_and_the_others_still_convert(spark):

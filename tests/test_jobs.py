@@ -1,6 +1,7 @@
 """The long-running jobs, on folder topics. All authorizations are made up for the tests."""
 
 import json
+import re
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -134,6 +135,15 @@ def test_grace_keeps_windows_for_a_lagging_feed(job, grace_ms, survivors):
     assert job.published() == survivors
 
 
+def test_a_stream_with_hot_keys_leaves_no_intermediate_tables(spark, job, as_if_large):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    job.send("a", *[("hot", "{}", n * 10_000) for n in range(40)])
+    job.run(sinks=[job.topic("json")])
+    assert job.published() == [0, 30]
+    assert set(shared.iterdir()) == before
+
+
 def test_the_wall_clock_drops_repeats_across_a_restart(job):
     job.send("a", ("k", "{}", 0), ("k", "{}", 10**9), ("bad", "{"), ("bad", "["))
     job.run(clock="wall", shards=2, sinks=[job.topic("json")])
@@ -175,3 +185,17 @@ def test_plans_can_be_listed_and_run_by_command_line(spark, data_root, tmp_path,
     assert spark.read.parquet(output).first().row_count > 0
     with pytest.raises(SystemExit):
         cli.main(["plan", "no_such_plan", "."])
+
+
+def test_the_examples_in_the_readme_run(spark, job, data_root):
+    job.send("a", ("k", "{}", 0), ("k", "{}", 1))
+    names = {
+        "spark": spark,
+        "events": spark.read.parquet(str(data_root / "sf0.001" / "auth_events.parquet")),
+        "topic_dir": str(job.folder / "a"),
+        "work_dir": str(job.folder / "work"),
+    }
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    exec("\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)), names)
+    assert names["survivors"].count() == names["audit"].where("NOT is_duplicate").count()
+    assert names["table"].read().count() == 1

@@ -54,7 +54,8 @@ def test_everything_else_keeps_its_spelling(spark):
     untouched = ['{"bytes":"aGk="}', '{ "x" : {"bytes":5}, "n":1250.00 }']
     assert normalized(spark, untouched) == untouched
     numbers = '"n":[1e400,0.1000000000000000055511,-0]'
-    assert normalized(spark, [f'{{{numbers},"x":{{"bytes":"aGk"}}}}']) == [f'{{{numbers},"x":"hi"}}']
+    [result] = normalized(spark, [f'{{{numbers},"x":{{"bytes":"aGk"}}}}'])
+    assert result == f'{{{numbers},"x":"hi"}}'
 
 
 def test_depth_and_half_surrogates_do_not_stop_the_job(spark):

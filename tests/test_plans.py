@@ -15,6 +15,41 @@ def odd_capture(tmp_path_factory) -> Capture:
     return Capture(write_odd_capture(tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="module")
+def empty_capture(tmp_path_factory) -> Capture:
+    return Capture(write_odd_capture(tmp_path_factory.mktemp("empty"), size=0))
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_brute_force(spark, odd_capture, as_if_large, name):
     check_plan(name, PLANS[name](spark, odd_capture.folder), odd_capture)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "feeds_to_table_summary",
+        "dedup_incremental_runs",
+        "ttl_sweep",
+        "hot_keys",
+        "event_table_profile",
+        "approx_seen_before",
+        "decline_model",
+        "merchant_segments",
+        "feed_volume_forecast",
+    ],
+)
+def test_plan_copes_with_empty_tables(spark, empty_capture, name):
+    check_plan(name, PLANS[name](spark, empty_capture.folder), empty_capture)
+
+
+@pytest.fixture(scope="module")
+def realistic_capture(data_root) -> Capture:
+    return Capture(data_root / "sf0.01")
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_distinct_keys", "decline_model", "merchant_segments", "feed_volume_forecast"]
+)
+def test_estimates_and_models_are_accurate_on_realistic_data(spark, realistic_capture, name):
+    check_plan(name, PLANS[name](spark, realistic_capture.folder), realistic_capture)

@@ -12,7 +12,7 @@ from echoless.operators.components import connected_groups
 from echoless.operators.dedup import DedupRule, deduplicate
 from echoless.operators.percentiles import exact_percentiles
 from echoless.operators.sketches import key_counts, membership_filter, screen_keys, shrink_counts
-from echoless.operators.skew import hot_key_filter, over_earlier_rows
+from echoless.operators.skew import hot_key_filter, look_up, over_earlier_rows
 from tests.support.rows import assert_same_rows, tuples
 
 
@@ -32,7 +32,8 @@ def test_only_the_hot_key_is_found_hot(spark, configure):
 def test_a_hot_key_is_deduplicated_exactly_with_the_default_threshold(spark, configure):
     configure({"spark.echoless.smallInputBytes": 0})
     survivors = deduplicate(a_third_on_one_key(spark, 600_000), DedupRule(("key",), "time", 1_000))
-    assert sorted(r.id for r in survivors.where("key IS NULL").collect()) == [*range(0, 600_000, 1_002)]
+    hot_ids = sorted(row.id for row in survivors.where("key IS NULL").collect())
+    assert hot_ids == list(range(0, 600_000, 1_002))
     assert survivors.where("key IS NOT NULL").count() == 150_000
 
 
@@ -40,12 +41,18 @@ def test_a_hot_key_is_deduplicated_exactly_with_the_default_threshold(spark, con
 @pytest.mark.parametrize("combine", [F.sum, F.max])
 def test_running_aggregates_equal_a_plain_window(spark, as_if_large, combine, block):
     rows = a_third_on_one_key(spark, 300)
-    value = F.expr("nullif(id * 37 % 11, 0)")
-    split = over_earlier_rows(rows, ["key"], ["id"], "so_far", combine, value, block and F.expr(block))
+    value, block = F.expr("nullif(id * 37 % 11, 0)"), F.expr(block) if block else None
+    split = over_earlier_rows(rows, ["key"], ["id"], "so_far", combine, value, block)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(tuples(split), tuples(rows.withColumn("so_far", combine(value).over(earlier))))
 
 
+def test_a_lookup_equals_a_plain_join(spark, as_if_large):
+    rows = a_third_on_one_key(spark, 300).selectExpr("id", "if(id < 150, nvl(key, 7), key) AS key")
+    table = spark.range(50).selectExpr("id AS key", "-id AS found")
+    assert_same_rows(tuples(look_up(rows, table, ["key"])), tuples(rows.join(table, "key", "left")))
+
+
 def test_percentiles_are_exact_over_any_range(spark):
     draw = random.Random(0)
     groups = {

@@ -10,10 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from echoless.operators.maintenance import upsert_latest
+from echoless.sources import tables
 from echoless.sources.database import DatabaseTable, append_rows, execute, read_rows
 from echoless.sources.folders import new_workspace
-from echoless.sources.tables import AppendTable, SnapshotTable
+from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable
 from tests.support.rows import tuples
 
 
@@ -33,13 +33,28 @@ def test_a_batch_is_appended_once_and_whole(spark, work):
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, work):
-    table = SnapshotTable(work / "table")
-    upsert_latest(table, spark.range(2), ["id"], ["id"])
+    table = MergeTable(work / "table", lambda rows: rows.distinct())
+    table.merge(spark.range(2), 0)
     with pytest.raises(PySparkException):
-        upsert_latest(table, failing(spark), ["id"], ["id"])
+        table.merge(failing(spark), 1)
     assert sorted(tuples(table.read())) == [(0,), (1,)]
 
 
+def test_a_large_merge_table_is_always_current_but_seldom_rewritten(spark, work, monkeypatch):
+    monkeypatch.setattr(tables, "REWRITE_BYTES", 0)
+    table = MergeTable(work, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    rewrites = set()
+    for batch in range(9):
+        rows = spark.range(0, 5_000, 1, 1).selectExpr(f"if(id = 0, 0, xxhash64(id, {batch})) AS id")
+        for _ in range(2):
+            table.merge(rows.selectExpr("id", "1L AS n"), batch)
+        assert tuples(table.read().where("id = 0")) == [(0, batch + 1)]
+        rewrites.update((work / "merged").names())
+    assert table.read().count() == 9 * 4_999 + 1
+    assert 3 <= len(rewrites) <= 4
+    assert "batch=1" not in (work / "waiting").names()
+
+
 def test_only_versions_written_by_the_same_run_are_removed(spark, work):
     SnapshotTable(work / "table").replace(spark.range(1), 0)
     table = SnapshotTable(work / "table")

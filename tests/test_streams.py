@@ -30,7 +30,7 @@ def test_feeds_advance_together_even_while_one_is_silent(spark, work, monkeypatc
     monkeypatch.setattr(replay_module, "MIN_SEGMENTS", 6)
     steady = messages(spark, [("k", "v", n * 7 % 100) for n in range(100)]).repartition(3)
     sparse = messages(spark, [("k", "v", 99), ("k", "v", 0)])
-    replay = Replay.in_arrival_order({"a": steady, "b": sparse}, work / "replay", pause_at=at(40))
+    replay = Replay.in_arrival_order({"a": steady, "b": sparse}, pause_at=at(40))
 
     assert len(delivered(replay, work, "arrival_time", until_pause=True)) == 41
     rows = delivered(replay, work, "arrival_time")
@@ -42,14 +42,16 @@ def test_feeds_advance_together_even_while_one_is_silent(spark, work, monkeypatc
 
 @pytest.mark.parametrize("spacing", [1, 10**9])
 def test_batches_are_bounded_and_in_offset_order(spark, work, spacing):
-    sent = messages(spark, [("k", "v", -n) for n in range(1_000)]).withColumns(
-        {"msg_offset": F.col("msg_offset") * spacing, "partition_id": F.expr("int(msg_offset % 9 = 0)")}
+    sent = (
+        messages(spark, [("k", "v", -n) for n in range(1_000)])
+        .withColumn("partition_id", F.expr("int(msg_offset % 9 = 0)"))
+        .withColumn("msg_offset", (F.col("msg_offset") - 500) * spacing)
     )
-    replay = Replay.in_offset_order({"a": sent, "b": sent.limit(0)}, work / "replay", 150)
+    replay = Replay.in_offset_order({"a": sent, "b": sent.limit(0)}, 150)
     rows = delivered(replay, work, "partition_id", "msg_offset")
     sizes = Counter(map(itemgetter(0, 2), rows))
     assert sizes.total() == 1_000
-    assert 140 <= max(sizes.values()) <= 150
+    assert 100 < max(sizes.values()) <= 150
     for partition in grouped(rows, itemgetter(0)).values():
         assert all(before[2] <= after[2] for before, after in pairwise(partition))
 
