@@ -79,7 +79,7 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
 
 
-def periods_touching(first: Column, last: Column, period_ms: int) -> Column:
+def periods_touching(first: Column | str, last: Column | str, period_ms: int) -> Column:
     """The numbers, as by ``period_number``, of all periods from ``first`` to ``last``."""
     return F.sequence(period_number(first, period_ms), period_number(last, period_ms))
 

@@ -12,13 +12,13 @@ from echoless.functions.avro_resolution import resolve
 from echoless.functions.avro_schema import AvroField, AvroType
 from echoless.functions.json_writing import to_json_text
 from echoless.model import KEY_MEMBER
+from echoless.operators.evaluation import compute_once
 from echoless.operators.ingest import derive_key
 from echoless.operators.quarantine import (
     BAD_BODY,
     MISSING_FIELD,
     NOT_FRAMED,
     UNKNOWN_SCHEMA,
-    compute_once,
     shed_bytes,
 )
 from echoless.sources.registry import RegisteredSchema, Registry

@@ -12,14 +12,9 @@ from echoless.functions.coercion import convert, fits
 from echoless.functions.json_values import pointer_token
 from echoless.functions.times import try_timestamp_millis
 from echoless.model import AUTHORIZATION, EVENT_COLUMNS
+from echoless.operators.evaluation import compute_once
 from echoless.operators.ingest import drop_tombstones, parse_json, payload_member, why_not_object
-from echoless.operators.quarantine import (
-    BAD_VALUE,
-    MISSING_FIELD,
-    accepted,
-    compute_once,
-    shed_bytes,
-)
+from echoless.operators.quarantine import BAD_VALUE, MISSING_FIELD, accepted, shed_bytes
 
 
 def conform(objects: DataFrame, schema: AvroType) -> DataFrame:
@@ -39,8 +34,8 @@ def conform_messages(
 ) -> DataFrame:
     """Parse and ``conform`` JSON messages. Values that are no objects get a ``reason`` too.
 
-    A tombstone has neither a reason nor a record.
-    ``defaults`` stand in for absent or null members; ``defaulted`` then lists those that did.
+    A tombstone has neither a reason nor a record. ``defaults`` stand in for absent or null
+    members; ``defaulted`` then lists those that did.
     """
     parsed = parse_json(messages, schema.field_names)
     if defaults:

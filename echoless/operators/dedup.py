@@ -7,27 +7,24 @@ Each survivor depends on the one before, which no built-in window or ``dropDupli
 There are two exact plans, chosen per key:
 
 * Ordinary keys are shuffled once, sorted, and scanned in Arrow batches.
-* The rows of a hot key never meet in one task. They are reduced to a timeline of distinct
-  instants, whose size is bounded by the clock however many rows there are. The timeline yields the
-  instants at which windows open, and these are joined back to the rows where they lie.
+* The rows of a hot key never meet in one task. ``window_openings`` finds, in parallel, the
+  instants at which their windows open, and these are joined back to the rows where they lie.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoless.functions.times import period_number, periods_touching, plus_millis
 from echoless.operators.skew import first_per_key, hot_key_filter, same_keys
+from echoless.operators.timelines import window_openings
+from echoless.operators.window_walk import WindowWalk, in_key_order
 from echoless.sources.folders import stash
 
-# A row of a timeline holds the distinct instants of one key within this span.
-_TIMELINE_BLOCK_MS = 10_000
-
 
 @dataclass(frozen=True)
 class DedupRule:
@@ -58,9 +55,12 @@ def deduplicate(rows: DataFrame, rule: DedupRule, carried: DataFrame | None = No
     is_hot = hot_key_filter(rows, rule.keys)
     if is_hot is None:
         return _scan_survivors(rows, rule, carried)
-    ordinary = _scan_survivors(rows.where(~is_hot), rule, carried and carried.where(~is_hot))
-    hot = _hot_survivors(rows.where(is_hot), rule, carried and carried.where(is_hot))
-    return ordinary.unionByName(hot)
+    hot_rows = rows.where(is_hot)
+    if carried is not None:
+        # There is one window per key, and the number of hot keys is bounded.
+        hot_rows = _join_windows(hot_rows, rule, F.broadcast(carried.where(is_hot)), "left_anti")
+    ordinary = _scan_survivors(rows.where(~is_hot), rule, carried)
+    return ordinary.unionByName(_hot_survivors(hot_rows, rule))
 
 
 def label_duplicates(rows: DataFrame, rule: DedupRule, kept: Sequence[str] = ()) -> DataFrame:
@@ -79,20 +79,6 @@ def label_duplicates(rows: DataFrame, rule: DedupRule, kept: Sequence[str] = ())
     return _scan_labels(described.where(~is_hot), rule).unionByName(hot)
 
 
-def count_survivors(
-    rows: DataFrame, keys: Sequence[str], clock: str, ttls_ms: Sequence[int]
-) -> DataFrame:
-    """Per key, its number of ``rows`` and an array of its ``survivors`` under each of the TTLs.
-
-    The rows are read once and reduced to timelines, however many TTLs are compared.
-    """
-    positive = [ttl for ttl in dict.fromkeys(ttls_ms) if ttl > 0]
-    blocks = _openings(_timelines(rows, keys, clock), keys, positive)
-    counts = (F.sum(F.size(f"opened_{ttl}") if ttl > 0 else "rows") for ttl in ttls_ms)
-    totals = F.sum("rows").alias("rows"), F.array(*counts).alias("survivors")
-    return blocks.groupBy(*keys).agg(*totals)
-
-
 def open_windows(
     survivors: DataFrame, rule: DedupRule, as_of: Column, carried: DataFrame | None = None
 ) -> DataFrame:
@@ -109,43 +95,11 @@ def open_windows(
 
 def within_windows(rows: DataFrame, rule: DedupRule, windows: DataFrame) -> DataFrame:
     """The rows that the given open windows suppress."""
-    return _join_windows(rows, rule, windows, "left_semi")
-
-
-class _WindowWalk:
-    """Follows the rule through one partition, sorted by key and time, a batch at a time."""
-
-    def __init__(self, ttl_ms: int):
-        self._ttl = ttl_ms * 1000
-        self._window_end = 0
-
-    def survivors(self, micros: np.ndarray, key_starts: np.ndarray) -> np.ndarray:
-        """A mask of the survivors. Rows before the first key start continue the previous batch."""
-        survives = np.zeros(len(micros), bool)
-        survives[key_starts] = True
-        starts = np.append(0, key_starts + 1)
-        stops = np.append(key_starts, len(micros))
-        window_ends = np.append(self._window_end, micros[key_starts] + self._ttl)
-        # Most keys end within their first window. In the others, jump from survivor to survivor.
-        longer = (starts < stops) & (micros[stops - 1] >= window_ends)
-        times = memoryview(micros)
-        for start, stop, end in np.column_stack([starts, stops, window_ends])[longer].tolist():
-            while (start := bisect_left(times, end, start, stop)) < stop:
-                survives[start] = True
-                end = times[start] + self._ttl
-        if survives.any():
-            self._window_end = micros[survives][-1] + self._ttl
-        return survives
-
-
-def _in_key_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Bring each key's rows together in order, and mark the first as ``_starts_key``."""
-    # Leading with the hash lets the sort compare numbers rather than long common prefixes.
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_starts_key", F.row_number().over(window) == 1)
-
-
-def _survivor_mask(walk: _WindowWalk, batch: pa.RecordBatch, clock: str) -> np.ndarray:
+    early = rows.where(F.col(rule.clock) < windows.select(F.max("expires_at")).scalar())
+    return _join_windows(early, rule, windows, "left_semi")
+
+
+def _survivor_mask(walk: WindowWalk, batch: pa.RecordBatch, clock: str) -> np.ndarray:
     key_starts = np.flatnonzero(batch["_starts_key"])
     return walk.survivors(batch[clock].cast(pa.int64()).to_numpy(), key_starts)
 
@@ -154,7 +108,7 @@ def _scan_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None)
     clock, ttl_ms, columns = rule.clock, rule.ttl_ms, rows.columns
 
     def keep_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _WindowWalk(ttl_ms)
+        walk = WindowWalk(ttl_ms)
         for batch in batches:
             keep = _survivor_mask(walk, batch, clock) & np.asarray(batch["_is_row"])
             yield batch.select(columns).filter(keep)
@@ -165,7 +119,7 @@ def _scan_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None)
         opened = plus_millis("expires_at", -ttl_ms).alias(clock)
         openers = carried.select(*rule.keys, opened, F.lit(False).alias("_is_row"))
         contenders = contenders.unionByName(openers, allowMissingColumns=True)
-    ordered = _in_key_order(contenders, rule.keys, ["_is_row", clock, *rule.tie_break])
+    ordered = in_key_order(contenders, rule.keys, ["_is_row", clock, *rule.tie_break])
     return ordered.mapInArrow(keep_survivors, ordered.select(*columns).schema)
 
 
@@ -173,7 +127,7 @@ def _scan_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
     clock, ttl_ms = rule.clock, rule.ttl_ms
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk, last_kept = _WindowWalk(ttl_ms), None
+        walk, last_kept = WindowWalk(ttl_ms), None
         for batch in batches:
             survives = _survivor_mask(walk, batch, clock)
             continued = batch["kept"][:1] if last_kept is None else last_kept
@@ -183,53 +137,13 @@ def _scan_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
             labelled = batch.drop_columns(["kept", "_starts_key"]).append_column("kept", kept)
             yield labelled.append_column("is_duplicate", pa.array(~survives))
 
-    ordered = _in_key_order(described, rule.keys, [clock, *rule.tie_break])
+    ordered = in_key_order(described, rule.keys, [clock, *rule.tie_break])
     schema = ordered.withColumnRenamed("_starts_key", "is_duplicate").schema
     return ordered.mapInArrow(label, schema)
 
 
-def _timelines(rows: DataFrame, keys: Sequence[str], clock: str) -> DataFrame:
-    block = period_number(clock, _TIMELINE_BLOCK_MS).alias("block")
-    instants = F.sort_array(F.collect_set(F.unix_micros(clock)))
-    return rows.groupBy(*keys, block).agg(instants.alias("instants"), F.count("*").alias("rows"))
-
-
-def _openings(timelines: DataFrame, keys: Sequence[str], ttls_ms: Sequence[int]) -> DataFrame:
-    """Replace each block's instants by ``opened_<ttl>``, those at which a window opens."""
-    kept = [*keys, "rows"]
-
-    def find_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walks = {ttl: _WindowWalk(ttl) for ttl in ttls_ms}
-        for batch in batches:
-            micros = batch["instants"].flatten().to_numpy()
-            offsets = np.append(0, np.cumsum(batch["instants"].value_lengths()))
-            key_starts = offsets[np.flatnonzero(batch["_starts_key"])]
-            result = batch.select(kept)
-            for ttl, walk in walks.items():
-                opens = walk.survivors(micros, key_starts)
-                bounds = np.append(0, opens.cumsum())[offsets].astype(np.int32)
-                opened = pa.ListArray.from_arrays(bounds, micros[opens])
-                result = result.append_column(f"opened_{ttl}", opened)
-            yield result
-
-    opened = (F.lit(None).cast("array<bigint>").alias(f"opened_{ttl}") for ttl in ttls_ms)
-    ordered = _in_key_order(timelines, keys, ["block"])
-    return ordered.mapInArrow(find_openings, ordered.select(*kept, *opened).schema)
-
-
-def _hot_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None) -> DataFrame:
-    timelines = _timelines(rows, rule.keys, rule.clock)
-    if carried is not None:
-        # A carried window is a block without a number, which sorts ahead of the key's others.
-        opened = F.array(F.unix_micros(plus_millis("expires_at", -rule.ttl_ms)))
-        openers = carried.select(*rule.keys, opened.alias("instants"))
-        timelines = timelines.unionByName(openers, allowMissingColumns=True)
-    openings = (
-        _openings(timelines, rule.keys, [rule.ttl_ms])
-        .where(F.isnotnull("rows"))
-        .select(*rule.keys, F.explode(f"opened_{rule.ttl_ms}").alias(rule.clock))
-        .withColumn(rule.clock, F.timestamp_micros(rule.clock))
-    )
+def _hot_survivors(rows: DataFrame, rule: DedupRule) -> DataFrame:
+    openings = window_openings(rows, rule.keys, rule.clock, rule.ttl_ms)
     instant = [*rule.keys, rule.clock]
     on_time = rows.alias("row").join(
         stash(openings).alias("opening"), same_keys(instant, "row", "opening"), "left_semi"
@@ -243,7 +157,7 @@ def _hot_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
     # A window touches two periods of one TTL at most, so a row meets two windows at most.
     periods = periods_touching(F.col(rule.clock), rule.window_end, rule.ttl_ms)
     extent = rule.window_end.alias("_end"), F.explode(periods).alias("_period")
-    windows = _hot_survivors(rows, rule, None).select(*rule.keys, "kept", "_id", *extent)
+    windows = _hot_survivors(rows, rule).select(*rule.keys, "kept", "_id", *extent)
     time = F.col(f"row.{rule.clock}")
     in_window = (
         same_keys(rule.keys, "row", "open")

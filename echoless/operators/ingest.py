@@ -18,7 +18,8 @@ from echoless.functions.json_values import (
 )
 from echoless.functions.times import event_time_form, parse_event_time
 from echoless.model import DEFAULT_KEY, KEY_MEMBER
-from echoless.operators.quarantine import BAD_KEY, MALFORMED, NOT_OBJECT, compute_once, shed_bytes
+from echoless.operators.evaluation import compute_once
+from echoless.operators.quarantine import BAD_KEY, MALFORMED, NOT_OBJECT, shed_bytes
 
 
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:

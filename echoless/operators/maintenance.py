@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from echoless.functions.times import MINUTE_MS, parse_event_time, period_start, plus_millis
 from echoless.model import DEFAULT_RETENTION_SECONDS, EVENT_DETAILS, OFFSET_SORT_KEY
+from echoless.operators.evaluation import compute_once
 from echoless.operators.ingest import with_members
-from echoless.operators.quarantine import BAD_VALUE, MISSING_FIELD, compute_once
+from echoless.operators.quarantine import BAD_VALUE, MISSING_FIELD
 from echoless.operators.skew import first_per_key
 
 # The archive stores retention as an unsigned 32-bit number of seconds.

@@ -1,5 +1,7 @@
 """Deduplicating stored history in batch."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from echoless.functions.coercion import convert
 from echoless.functions.times import DAY_MS, local_as_utc, plus_millis, utc_day
 from echoless.model import DEFAULT_TTL_MS, EVENT_SORT_KEY, FEED_POSITION, TOPIC_POSITION
 from echoless.operators.dedup import DedupRule, deduplicate, label_duplicates
+from echoless.operators.formats import ingest_feeds
 from echoless.operators.ingest import payload_member
 from echoless.operators.skew import stash_if_large
 from echoless.plans.inputs import (
@@ -22,7 +25,6 @@ from echoless.plans.inputs import (
 from echoless.sources.captures import read_capture, read_messages
 from echoless.sources.folders import new_workspace, stash
 from echoless.sources.tables import AppendTable
-from echoless.streaming.dedup_job import ingest_feeds
 from echoless.streaming.rolling_dedup import DailyDedup
 
 # The captured feeds that take part in a migration between formats, and the format of each.
@@ -76,15 +78,17 @@ def dedup_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_log()
 
 
-def dedup_mixed_format_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_mixed_format_feeds(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, str] = MIGRATION_FORMATS
+) -> DataFrame:
     """Deduplicate across a JSON feed and Avro feeds, while senders move from one to the other."""
-    messages = {name: read_messages(spark, data_dir, name) for name in MIGRATION_FORMATS}
-    checked = ingest_feeds(messages, MIGRATION_FORMATS, schema_registry(spark, data_dir))
+    messages = {name: read_messages(spark, data_dir, name) for name in formats}
+    checked = ingest_feeds(messages, formats, schema_registry(spark, data_dir))
     records = set_aside_rejects(checked.drop("payload"), new_workspace(spark, "mixed-formats"))
     position = ("wire_format", *TOPIC_POSITION)
     keyed = (
         records.withColumn("wire_format", F.col("feed"))
-        .replace(MIGRATION_FORMATS, subset="wire_format")
+        .replace(dict(formats), subset="wire_format")
         .select(*position, "record_key", "arrival_time")
     )
     return deduplicate(keyed, DedupRule(("record_key",), "arrival_time", DEFAULT_TTL_MS, position))

@@ -14,9 +14,10 @@ from echoless.functions.times import (
 )
 from echoless.model import FEED_POSITION, KEY_MEMBER
 from echoless.operators.components import connected_groups
-from echoless.operators.dedup import count_survivors, deduplicate, label_duplicates
+from echoless.operators.dedup import deduplicate, label_duplicates
 from echoless.operators.ingest import payload_key
 from echoless.operators.skew import stash_if_large, with_previous
+from echoless.operators.timelines import count_survivors
 from echoless.plans.inputs import FEED_RULE, KEYED_POSITION, feed_records, stored_records
 
 SWEEP_TTL_SECONDS = (0, 1, 60, 300, 3_600, 86_400)

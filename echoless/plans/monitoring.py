@@ -44,10 +44,8 @@ def retry_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more records with one key, each within a minute of the one before."""
     monitor = RetryBursts(new_workspace(spark, "retry-bursts"), counted_feed="a")
     with replay_feeds(spark, data_dir) as replay, one_state_store_per_core(spark):
-        replay.release()
-        records = readable_records(replay.streams())
-        monitor.start(records).awaitTermination()
-        monitor.close(records)
+        replay.run(lambda: monitor.start(readable_records(replay.streams())))
+        monitor.close(readable_records(replay.streams()))
     return monitor.bursts.read()
 
 
@@ -55,9 +53,7 @@ def unmirrored_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose copy doesn't appear on the other feed within a minute before or after."""
     monitor = UnmirroredRecords(new_workspace(spark, "unmirrored"))
     with replay_feeds(spark, data_dir) as replay:
-        replay.release()
-        feed_a, feed_b = (readable_records({name: rows}) for name, rows in replay.streams().items())
-        monitor.start(feed_a, feed_b).awaitTermination()
+        replay.run(lambda: monitor.start(*_stream_per_feed(replay)))
     monitor.close()
     return monitor.findings.read()
 
@@ -80,3 +76,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payload_stream(replay: Replay) -> DataFrame:
     return readable_records(replay.streams()).select(*KEYED_POSITION, "payload")
+
+
+def _stream_per_feed(replay: Replay) -> list[DataFrame]:
+    return [readable_records({feed: messages}) for feed, messages in replay.streams().items()]

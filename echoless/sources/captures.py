@@ -1,6 +1,7 @@
 """A capture: a folder with one Parquet file or dataset for each recorded topic and table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echoless.model import (
     ARCHIVE_SCHEMA,
@@ -25,8 +26,8 @@ SCHEMAS = {
 
 # Parsing this many stored bytes is worth a task of its own.
 MIN_TASK_BYTES = 512 * 1024
-# With this much input per core, the scan itself has enough row groups to keep every core busy.
-_AMPLE_TASK_BYTES = 32 * 1024 * 1024
+# Between these sizes per core, it pays to check whether a scan keeps all cores busy by itself.
+_SCANT_TASK_BYTES, _AMPLE_TASK_BYTES = 4 * 1024 * 1024, 128 * 1024 * 1024
 
 
 def capture_path(data_dir: str, name: str) -> str:
@@ -45,12 +46,20 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle a table that is too small to occupy all cores; leave a large one as it is.
+    """Shuffle a table with too few row groups to occupy all cores; leave any other as it is.
 
     A row group can't be split, and parsing or encoding a row costs far more than moving it.
     """
     size, cores = input_bytes(rows) or 0, rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks > 1 and size < cores * _AMPLE_TASK_BYTES:
-        return rows.repartition(tasks, *columns)
-    return rows
+    if tasks < 2 or size > cores * _AMPLE_TASK_BYTES:
+        return rows
+    if size > cores * _SCANT_TASK_BYTES and _largest_task_share(rows) * cores < 1.5:
+        return rows
+    return rows.repartition(tasks, *columns)
+
+
+def _largest_task_share(rows: DataFrame) -> float:
+    """Counting reads only the files' metadata."""
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    return per_task.agg(F.max("count") / F.sum("count")).first()[0] or 0.0

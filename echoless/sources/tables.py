@@ -70,6 +70,15 @@ class AppendTable(_BatchFolders):
         """Add the rows as a new batch, for jobs that have no batch numbers of their own."""
         self.append(rows, self.next_batch())
 
+    def first_batch_of(self, bookmark: Folder) -> int:
+        """What a stream must add to its batch numbers, which start at 0 whatever the table holds.
+
+        The first call fixes the answer in ``bookmark``, a folder beside the stream's checkpoint.
+        """
+        if not bookmark.names():
+            (bookmark / str(self.next_batch())).create()
+        return int(bookmark.names()[0])
+
     def append_clustered(self, rows: DataFrame, spread_ties_by: Column | None = None) -> None:
         """Add a batch whose files cover separate ranges of the sort key, so lookups read few.
 

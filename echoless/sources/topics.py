@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoless.model import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from echoless.sources.folders import Folder
+from echoless.sources.folders import Folder, OwnFolder
 from echoless.sources.tables import BEFORE_FIRST_BATCH, AppendTable
 
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
@@ -67,37 +67,53 @@ def read_from_latest(spark: SparkSession, topic: Topic, positions: Folder) -> Da
 class TopicWriter:
     """Writes batches of ``msg_key``, ``msg_value`` and ``origin``, the input message's position.
 
-    A folder takes each batch exactly once. Kafka may get a batch twice after a failure; consumers
-    can tell from the ``origin`` header.
+    A stream passes a ``bookmark``, a folder beside its checkpoint in which the writer keeps its
+    place. A folder topic takes each batch exactly once. Kafka may get messages twice if their own
+    write is interrupted; consumers can tell from the ``origin`` header.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic):
-        self.topic = topic
+    def __init__(self, spark: SparkSession, topic: Topic, bookmark: Folder | None = None):
+        self.topic, self._bookmark = topic, bookmark
         self._table = AppendTable(Folder(spark, topic.path)) if topic.path else None
+        self._last_receipt: OwnFolder | None = None
 
     def write(self, messages: DataFrame, batch: int = 0) -> None:
         if self._table is None:
-            to_kafka(messages).write.format("kafka").options(**producer_options(self.topic)).save()
+            self._send(messages, batch)
+        else:
+            first = self._table.first_batch_of(self._bookmark) if self._bookmark else 0
+            self._store(messages, first + batch)
+
+    def read_back(self) -> DataFrame:
+        """Everything written to a folder topic so far."""
+        if self._table is None:
+            raise ValueError(f"topic {self.topic.name} is not a folder")
+        return self._table.read()
+
+    def _send(self, messages: DataFrame, batch: int) -> None:
+        receipt = self._bookmark and self._bookmark / f"sent-{batch}"
+        if receipt and receipt.exists():
             return
-        # Each task is a partition whose offsets rise from batch to batch.
+        to_kafka(messages).write.format("kafka").options(**producer_options(self.topic)).save()
+        if receipt:
+            pending = self._bookmark.new_child(".pending")
+            pending.create()
+            earlier, self._last_receipt = self._last_receipt, pending.move_to(receipt)
+            if earlier:
+                earlier.remove()
+
+    def _store(self, messages: DataFrame, batch: int) -> None:
+        """Each task is a partition whose offsets rise from batch to batch."""
         row_number = F.monotonically_increasing_id() % 2**_ROW_BITS
         positioned = messages.select(
             F.lit(self.topic.name).alias("topic"),
             F.spark_partition_id().alias("partition_id"),
             (row_number + (batch << _ROW_BITS)).alias("msg_offset"),
             F.current_timestamp().alias("arrival_time"),
-            "msg_key",
-            "msg_value",
-            *(["origin"] if "origin" in messages.columns else []),
+            "*",
         )
         self._table.append(positioned, batch)
 
-    def read_back(self) -> DataFrame:
-        """Everything written to a folder topic so far."""
-        if self._table is None:
-            raise ValueError(f"topic {self.topic.name} is not a folder")
-        return self._table.read()
-
 
 def folder_topic(parent: Folder, name: str) -> Topic:
     return Topic(name, path=(parent / name).path)

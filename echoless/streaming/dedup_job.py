@@ -1,21 +1,17 @@
 """The main job: merge redundant feeds, drop repeats of a key, and publish the survivors."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.config import DedupConfig, Feed, Sink
-from echoless.operators.avro import ingest_avro
 from echoless.operators.dedup import DedupRule
-from echoless.operators.ingest import ingest_json, union_feeds
+from echoless.operators.formats import ingest_feeds
 from echoless.operators.publish import avro_messages, records_as_avro, records_as_json
 from echoless.operators.quarantine import dead_letters, fail_on_rejects
 from echoless.session import session_setting
 from echoless.sources.folders import Folder
-from echoless.sources.registry import Registry, load_registry
+from echoless.sources.registry import load_registry
 from echoless.sources.tables import AppendTable
 from echoless.sources.topics import TopicWriter, read_from_earliest, read_from_latest
 from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, start_batches
@@ -55,18 +51,6 @@ def start_dedup_job(spark: SparkSession, config: DedupConfig) -> StreamingQuery:
         return start_batches(survivors, handle, work, config.interval)
 
 
-def ingest_feeds(
-    feeds: Mapping[str, DataFrame], formats: Mapping[str, str], registry: Registry | None = None
-) -> DataFrame:
-    """The keyed records and rejected messages of all feeds, each read in its own format."""
-    readers = {"json": ingest_json, "avro": lambda rows: ingest_avro(rows, registry)}
-    by_format = (
-        readers[wire_format](union_feeds({n: feeds[n] for n in feeds if formats[n] == wire_format}))
-        for wire_format in sorted({formats[name] for name in feeds})
-    )
-    return reduce(DataFrame.unionByName, by_format)
-
-
 def _subscribe(spark: SparkSession, feed: Feed, work: Folder) -> DataFrame:
     if feed.start == "earliest":
         return read_from_earliest(spark, feed.topic)
@@ -74,7 +58,7 @@ def _subscribe(spark: SparkSession, feed: Feed, work: Folder) -> DataFrame:
 
 
 def _publisher(spark: SparkSession, sink: Sink, work: Folder, strict: bool) -> BatchHandler:
-    topic = TopicWriter(spark, sink.topic)
+    topic = TopicWriter(spark, sink.topic, bookmark=work / "bookmarks" / sink.topic.name)
     if sink.format == "json":
         return lambda survivors, batch: topic.write(records_as_json(survivors), batch)
     unfit = AppendTable(work / "unfit" / sink.topic.name)

@@ -9,10 +9,11 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.operators.quarantine import accepted, dead_letters
@@ -59,10 +60,7 @@ def fan_out(*handlers: BatchHandler) -> BatchHandler:
             # Fill the cache first, or every use of the rows would start to compute them.
             rows.count()
             with ThreadPoolExecutor(len(handlers)) as pool:
-                runs = [
-                    pool.submit(copy_context().run, in_this_query, rows, batch)
-                    for in_this_query in (inheritable_thread_target(spark)(h) for h in handlers)
-                ]
+                runs = [pool.submit(_as_part_of_query(spark, h), rows, batch) for h in handlers]
             for run in runs:
                 run.result()
         finally:
@@ -98,3 +96,8 @@ def supervise(
                 raise
             log.warning("the job failed; restarting it from its checkpoint", exc_info=True)
             time.sleep(delay_seconds)
+
+
+def _as_part_of_query(spark: SparkSession, handler: BatchHandler) -> BatchHandler:
+    """For another thread: its jobs stop with the query, and its stashes end with the batch."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(handler))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echoless.functions.times import MINUTE_MS, period_number, periods_touching, plus_millis
+from echoless.functions.times import MINUTE_MS, plus_millis
 from echoless.model import FEED_POSITION, MESSAGE_COLUMNS
 from echoless.operators.ingest import with_event_time
+from echoless.operators.mirrors import without_mirror
 from echoless.operators.sketches import frequent_keys, key_counts, shrink_counts
 from echoless.operators.skew import over_earlier_rows
 from echoless.session import session_setting
@@ -18,7 +19,6 @@ from echoless.streaming.delivery import fan_out, start_batches
 
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _OFFSETS_PER_BLOCK = 65_536
-_REACHES_PER_BLOCK = 8
 
 
 class RetryBursts:
@@ -67,7 +67,7 @@ class RetryBursts:
         )
         # Sessions are merged within each task, so a hot key reaches its state as a few rows.
         with session_setting(spark, _MERGE_SESSIONS_EARLY, "true"):
-            return start_batches(bursts, self.bursts.append, self._work, interval)
+            return start_batches(bursts, fan_out(self.bursts.append), self._work, interval)
 
     def close(self, records: DataFrame) -> None:
         """Write the open bursts, once the stream has been read and has ended for good.
@@ -102,7 +102,7 @@ class UnmirroredRecords:
         """Report the records that are still waiting, once the input has ended for good."""
         batch, recent = self.recent.next_batch(), self.recent.read()
         self.findings.append(recent.where("waiting").drop("waiting"), batch)
-        self.recent.replace(recent.limit(0), batch)
+        self.recent.replace(recent.where("false"), batch)
 
     def _process(self, records: DataFrame, batch: int) -> None:
         def pooled(waiting: bool) -> DataFrame:
@@ -119,31 +119,8 @@ class UnmirroredRecords:
         def remember(alone: DataFrame, batch: int) -> None:
             self.recent.replace(alone.unionByName(mirrors).where(~decided), batch)
 
-        fan_out(report, remember)(self._without_mirror(pooled(waiting=True), mirrors), batch)
-
-    def _without_mirror(self, records: DataFrame, mirrors: DataFrame) -> DataFrame:
-        """Joins to stretches of time, not to records, so a hot key forms no pairs.
-
-        A key's mirrors within one period of ``reach_ms`` cover a single unbroken stretch.
-        """
-        reach, block_ms = self._reach_ms, self._reach_ms * _REACHES_PER_BLOCK
-        first, last = F.col("first"), F.col("last")
-        covered = (
-            mirrors.groupBy("record_key", "feed", period_number("arrival_time", reach))
-            .agg(
-                plus_millis(F.min("arrival_time"), -reach).alias("first"),
-                plus_millis(F.max("arrival_time"), reach).alias("last"),
-            )
-            .withColumn("block", F.explode(periods_touching(first, last, block_ms)))
-            .withColumnsRenamed({"record_key": "mirror_key", "feed": "mirror_feed"})
-        )
-        mirrored = (
-            (F.col("record_key") == F.col("mirror_key"))
-            & (period_number("arrival_time", block_ms) == F.col("block"))
-            & (F.col("feed") != F.col("mirror_feed"))
-            & F.col("arrival_time").between(first, last)
-        )
-        return records.join(covered, mirrored, "left_anti")
+        unmatched = without_mirror(pooled(waiting=True), mirrors, self._reach_ms)
+        fan_out(report, remember)(unmatched, batch)
 
 
 class LateEvents:

@@ -76,7 +76,7 @@ class DeclineSpikes:
         """Decide the windows that are still open, once the input has ended for good."""
         batch, counts = self.open_counts.next_batch(), self.open_counts.read()
         self.alerts.append(counts.where(self._is_spike), batch)
-        self.open_counts.replace(counts.limit(0), batch)
+        self.open_counts.replace(counts.where("false"), batch)
 
 
 def _authorizations(records: DataFrame) -> DataFrame:

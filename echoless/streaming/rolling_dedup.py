@@ -77,7 +77,7 @@ class DailyDedup:
         midnight = datetime.combine(day + timedelta(days=1), time(), UTC)
         self._dedup.process(rows, batch, now=midnight)
 
-        carried, suppressed = windows.before(batch), rows.limit(0)
+        carried, suppressed = windows.before(batch), rows.where("false")
         if carried is not None:
             suppressed = within_windows(rows, self._dedup.rule, carried)
         counted = {

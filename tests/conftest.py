@@ -5,10 +5,9 @@ import pytest
 
 from echoless.session import build_session
 from echoless.sources.folders import Folder
+from tests.support.checking import AS_IF_LARGE
 
-pytest.register_assert_rewrite("tests.support")
-
-_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -61,14 +60,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small inputs take the plans for large ones: hot keys, blocks and many Arrow batches."""
-    configure(
-        {
-            "spark.echoless.smallInputBytes": 0,
-            "spark.echoless.hotKeyRows": 12,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "large"])

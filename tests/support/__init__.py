@@ -1 +1 @@
-"""Test inputs, and plain Python versions of the rules that share no code with the library."""
+"""Test inputs, and plain Python versions of the rules to compare the library with."""

@@ -1,13 +1,25 @@
 """Check any plan against the brute-force results and laws."""
 
 import json
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
 
+from echoless.plans.catalog import all_plans
 from tests.support import expected, laws
 from tests.support.capture import Capture
 from tests.support.rows import assert_same_rows, tuples
 
+# Makes small inputs take the plans for large ones: hot keys, blocks and many Arrow batches.
+AS_IF_LARGE = {
+    "spark.echoless.smallInputBytes": 0,
+    "spark.echoless.hotKeyRows": 12,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
+
 # Columns of JSON text whose value is fixed but whose spelling is not.
 _JSON_COLUMNS = {"normalize_payloads": "payload"}
 
@@ -19,13 +31,37 @@ _TOLERANCES = {
 }
 
 
-def check_plan(name: str, result: DataFrame, capture: Capture) -> None:
+@contextmanager
+def plans_in_background(
+    request: pytest.FixtureRequest, data_dir: str, settings: Mapping[str, object]
+) -> Iterator[dict[str, Future]]:
+    """Start the plans that the selected tests of a fixture name, each in a session of its own.
+
+    On small tables a plan mostly waits for Spark's scheduling, so several run at a time.
+    """
+    spark, plans = request.getfixturevalue("spark"), all_plans()
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return plans[name](session, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def check_plan(name: str, result: pa.Table, capture: Capture) -> None:
     rows = tuples(result)
     if hasattr(laws, name):
         getattr(laws, name)(capture, rows)
         return
     json_column = _JSON_COLUMNS.get(name, "json_value")
-    if json_column in result.columns:
-        n = result.columns.index(json_column)
+    if json_column in result.column_names:
+        n = result.column_names.index(json_column)
         rows = [(*row[:n], row[n] and json.loads(row[n]), *row[n + 1 :]) for row in rows]
     assert_same_rows(rows, getattr(expected, name)(capture), _TOLERANCES.get(name, 0.0))

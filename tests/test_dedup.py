@@ -1,4 +1,5 @@
 import math
+import random
 from dataclasses import replace
 from datetime import timedelta
 from operator import itemgetter
@@ -9,15 +10,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from echoless.operators.dedup import (
-    DedupRule,
-    count_survivors,
-    deduplicate,
-    label_duplicates,
-    open_windows,
-)
+from echoless.operators import timelines
+from echoless.operators.dedup import DedupRule, deduplicate, label_duplicates, open_windows
+from echoless.operators.timelines import count_survivors, window_openings
 from tests.support.rows import INSTANT, assert_same_rows, at, table_of, tuples
-from tests.support.rules import follow_windows
+from tests.support.rules import EPOCH, follow_windows
 
 RULE = DedupRule(("key",), "time", 300_000, ("id",))
 
@@ -117,6 +114,34 @@ def test_an_ended_window_never_evicts_a_newer_one(spark):
     assert tuples(open_windows(renewed, RULE, F.lit(at(300_000)), carried)) == [("k", at(600_000))]
 
 
+@pytest.mark.parametrize("ttl_ms", [700, 7_000, 64_001, 900_000])
+def test_bands_find_the_same_openings_at_any_density(spark, as_if_large, ttl_ms):
+    draw, rows = random.Random(ttl_ms), []
+    for key, rows_per_ttl in {"sparse": 2, "busy": 40, "dense": 600}.items():
+        time = EPOCH - timedelta(milliseconds=3 * ttl_ms)
+        for _ in range(rows_per_ttl * 25):
+            pause = draw.expovariate(rows_per_ttl / ttl_ms) * draw.choices([1, 200], [999, 1])[0]
+            time += timedelta(milliseconds=pause)
+            rows.append((key, time, 0))
+    expected = [row[:2] for row, kept in brute_force(rows, ttl_ms) if row is kept]
+    assert_same_rows(tuples(window_openings(frame(spark, rows), ["key"], "time", ttl_ms)), expected)
+
+
+def test_few_instants_of_a_hot_key_reach_its_sequential_step(spark, monkeypatch):
+    reached, walk = [], timelines._openings
+
+    def counting_walk(candidates, *arguments):
+        reached.append(candidates.agg(F.sum(F.size("_instants"))).first()[0])
+        return walk(candidates, *arguments)
+
+    monkeypatch.setattr(timelines, "_openings", counting_walk)
+    hour = spark.range(1_000_000).selectExpr(
+        "'hot' AS key", "timestamp_micros(pmod(xxhash64(id), 3600000000)) AS time"
+    )
+    assert window_openings(hour, ["key"], "time", 300_000).count() == 12
+    assert reached[0] < 3_000
+
+
 def test_survivors_are_counted_for_several_ttls_at_once(spark, either_size):
     rows = frame(spark, numbered([("k", seconds) for seconds in range(200)] * 2))
     counted = count_survivors(rows, ["key"], "time", [0, 1_000, 1_001, 60_000, 1_000])

@@ -103,6 +103,14 @@ def test_a_crash_between_the_sinks_loses_and_repeats_nothing(job):
     assert job.published("json") == job.published("avro") == [0, 2]
 
 
+def test_a_new_job_appends_to_a_topic_that_an_earlier_one_has_written(job):
+    job.send("a", ("k", "{}"))
+    job.run(sinks=[job.topic("json")])
+    for _ in range(2):
+        job.run(sinks=[job.topic("json")], work_dir=str(job.folder / "new"))
+    assert job.published() == [0, 0]
+
+
 def test_strict_mode_fails_and_the_supervisor_gives_up(job):
     job.send("a", ("k", "{cut"))
     starts = []

@@ -4,7 +4,7 @@ import pytest
 
 from echoless.plans.catalog import all_plans
 from tests.support.capture import Capture
-from tests.support.checking import check_plan
+from tests.support.checking import AS_IF_LARGE, check_plan, plans_in_background
 from tests.support.odd_capture import write_odd_capture
 
 PLANS = all_plans()
@@ -20,9 +20,15 @@ def empty_capture(tmp_path_factory) -> Capture:
     return Capture(write_odd_capture(tmp_path_factory.mktemp("empty"), size=0))
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, odd_capture):
+    with plans_in_background(request, odd_capture.folder, AS_IF_LARGE) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_brute_force(spark, odd_capture, as_if_large, name):
-    check_plan(name, PLANS[name](spark, odd_capture.folder), odd_capture)
+def test_plan_matches_brute_force(odd_results, odd_capture, name):
+    check_plan(name, odd_results[name].result(), odd_capture)
 
 
 @pytest.mark.parametrize(
@@ -40,7 +46,7 @@ def test_plan_matches_brute_force(spark, odd_capture, as_if_large, name):
     ],
 )
 def test_plan_copes_with_empty_tables(spark, empty_capture, name):
-    check_plan(name, PLANS[name](spark, empty_capture.folder), empty_capture)
+    check_plan(name, PLANS[name](spark, empty_capture.folder).toArrow(), empty_capture)
 
 
 @pytest.fixture(scope="module")
@@ -52,4 +58,4 @@ def realistic_capture(data_root) -> Capture:
     "name", ["approx_distinct_keys", "decline_model", "merchant_segments", "feed_volume_forecast"]
 )
 def test_estimates_and_models_are_accurate_on_realistic_data(spark, realistic_capture, name):
-    check_plan(name, PLANS[name](spark, realistic_capture.folder), realistic_capture)
+    check_plan(name, PLANS[name](spark, realistic_capture.folder).toArrow(), realistic_capture)

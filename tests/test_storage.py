@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from echoless.sources import tables
+from echoless.sources import captures, tables
 from echoless.sources.database import DatabaseTable, append_rows, execute, read_rows
 from echoless.sources.folders import new_workspace
 from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable
@@ -71,6 +71,16 @@ def test_a_mass_of_equal_rows_spans_several_sorted_files(spark, work, configure)
     assert len(table.read().inputFiles()) > 1
 
 
+@pytest.mark.parametrize(("files_per_core", "is_shuffled"), [(0, True), (1, False)])
+def test_only_a_lopsided_scan_is_spread(spark, work, monkeypatch, files_per_core, is_shuffled):
+    monkeypatch.setattr(captures, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(captures, "_SCANT_TASK_BYTES", 1)
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 10_000, 1, max(1, files_per_core * cores)).write.parquet((work / "t").path)
+    rows = spark.read.parquet((work / "t").path)
+    assert (captures.spread_over_cores(rows, "id") is not rows) == (is_shuffled and cores > 1)
+
+
 def test_workspaces_lie_in_the_shared_folder(spark):
     one, other = (new_workspace(spark, "job").path for _ in range(2))
     assert one != other

@@ -5,10 +5,13 @@ from itertools import pairwise
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from echoless.plans.catalog import all_plans
 from echoless.sources import replay as replay_module
+from echoless.sources import tables
 from echoless.sources.replay import Replay
 from echoless.sources.tables import AppendTable
 from echoless.streaming.delivery import start_batches
@@ -59,15 +62,37 @@ def test_batches_are_bounded_and_in_offset_order(spark, work, spacing):
 @pytest.mark.parametrize(
     "name",
     [
-        "dedup_ttl_stream",
+        "deduped_window_totals_stream",
         "decline_spike_alerts_stream",
+        "dedup_wall_clock_stream",
         "retry_bursts_stream",
         "unmirrored_messages_stream",
         "late_events_stream",
         "compact_feed_by_key",
+        "approx_heavy_keys",
     ],
 )
-def test_results_are_the_same_with_more_batches(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(replay_module, "MIN_SEGMENTS", 7)
+def test_results_survive_more_batches_and_a_repeated_one(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(replay_module, "MIN_SEGMENTS", 5)
+    monkeypatch.setattr(tables, "REWRITE_BYTES", 0)
+    for_each_batch, run, crashed = DataStreamWriter.foreachBatch, Replay.run, []
+
+    def crashing_once(writer, handle):
+        def handle_then_crash(rows, batch):
+            handle(rows, batch)
+            if batch == 2 and not crashed:
+                crashed.append(batch)
+                raise OSError("made up failure after all writes, before the checkpoint")
+
+        return for_each_batch(writer, handle_then_crash)
+
+    def run_twice(replay, start_job):
+        with pytest.raises(StreamingQueryException, match="made up failure"):
+            run(replay, start_job)
+        run(replay, start_job)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_once)
+    monkeypatch.setattr(Replay, "run", run_twice)
+    monkeypatch.setattr(Replay, "run_with_restart", run_twice)
     capture = Capture(write_odd_capture(tmp_path, seed=1))
-    check_plan(name, all_plans()[name](spark, capture.folder), capture)
+    check_plan(name, all_plans()[name](spark, capture.folder).toArrow(), capture)
