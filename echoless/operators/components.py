@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.operators.skew import look_up, stash_if_large
+from echoless.operators.skew import look_up
 from echoless.sources.folders import stash
 
 
@@ -25,7 +25,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     for seed in count():
         merges = stash(_merge_targets(links, seed))
         passes.append(merges)
-        half_merged = stash_if_large(_follow(links, "one", merges))
+        half_merged = stash(_follow(links, "one", merges))
         links = stash(_distinct_links(_follow(half_merged, "other", merges)))
         if not links.count():
             break

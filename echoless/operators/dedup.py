@@ -47,8 +47,8 @@ class DedupRule:
 def deduplicate(rows: DataFrame, rule: DedupRule, carried: DataFrame | None = None) -> DataFrame:
     """The surviving rows, unchanged.
 
-    ``carried`` holds the windows that earlier rows left open, as made by ``open_windows``. Large
-    inputs are read more than once, so pass computed rows through ``stash_if_large``.
+    ``carried`` holds the windows that earlier rows left open, as made by ``open_windows``. The
+    rows are read more than once, so ``stash`` them if they are costly to compute.
     """
     if rule.ttl_ms <= 0:
         return rows if carried is None else _join_windows(rows, rule, carried, "left_anti")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from echoless.functions.times import millis_between, period_start, plus_millis
 from echoless.operators.dedup import DedupRule, label_duplicates
-from echoless.operators.skew import look_up, stash_if_large
+from echoless.operators.skew import look_up
+from echoless.sources.folders import stash
 
 # What makes two authorizations the same payment, whatever their ids.
 PAYMENT_CONTENT = ("merchant_id", "card_bin", "currency", "amount")
@@ -39,7 +40,7 @@ def sum_charged(only: Column | None = None) -> Column:
 def repeated_charges(events: DataFrame, window_ms: int) -> DataFrame:
     """Charges that repeat a payment's content under a new id, each with the original it repeats."""
     charges = events.where(is_charge()).groupBy(*PAYMENT_CONTENT, "auth_id")
-    firsts = stash_if_large(charges.agg(F.min("event_time").alias("event_time")))
+    firsts = stash(charges.agg(F.min("event_time").alias("event_time")))
     rule = DedupRule(PAYMENT_CONTENT, "event_time", window_ms, ("auth_id",))
     return (
         label_duplicates(firsts, rule, kept=["auth_id"])

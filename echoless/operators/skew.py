@@ -1,4 +1,8 @@
-"""Per-key work that stays parallel when one key holds a large share of the rows."""
+"""Per-key work that stays parallel when one key holds a large share of the rows.
+
+The operators that look for hot keys read their input more than once. Give them a table, a cached
+micro-batch or a ``stash``.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -7,44 +11,33 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoless.sources.folders import input_bytes, stash
-
-# Session settings, with their defaults. They choose between exact plans and never change a result.
-HOT_KEY_ROWS = "spark.echoless.hotKeyRows", 100_000
-SMALL_INPUT_BYTES = "spark.echoless.smallInputBytes", 8 * 1024 * 1024
+from echoless.sources.folders import stash
 
-# A key outside the most frequent 10,000 holds under 0.01% of the rows, which is no skew.
-_MAX_HOT_KEYS = 10_000
+# The session setting for the number of rows from which a key is split, and its default.
+HOT_KEY_ROWS = "spark.echoless.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 100_000
+# A hot key must also hold this share of all rows, so there are at most about 10,000 of them.
+_MIN_HOT_SHARE = 0.0001
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # The rows of hot keys are cut into blocks of 2**16.
 _BLOCK_BITS = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything the DataFrame reads would be a light load even for a single task."""
-    size = input_bytes(rows)
-    return size is not None and size < _setting(rows, *SMALL_INPUT_BYTES)
-
-
-def stash_if_large(rows: DataFrame) -> DataFrame:
-    """Prepare computed rows for the operators that look for hot keys, and so read them again."""
-    return rows if is_small(rows) else stash(rows)
-
-
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of the hot keys; None if there are none.
 
-    Hot keys are estimated from a sample and known by their hash. The condition only picks the
-    plan for a key, so a miss or a collision can't change a result.
+    Hot keys are estimated from a sample of at most about a million keys, and known by their hash.
+    The condition only chooses between exact plans, so a miss or a collision can't change a result.
     """
-    if is_small(rows):
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    total = rows.count()
+    if total < min_rows:
         return None
-    threshold = _setting(rows, *HOT_KEY_ROWS)
+    threshold = max(min_rows, total * _MIN_HOT_SHARE)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     key_hash = F.xxhash64(*keys)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    frequent = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    hashes = [row.hash for row in frequent.take(_MAX_HOT_KEYS)]
+    hashes = [row.hash for row in counts.where(F.col("count") >= threshold * fraction).collect()]
     return key_hash.isin(hashes) if hashes else None
 
 
@@ -63,7 +56,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join the rows to a table that has at most one row per key.
 
     The rows of hot keys aren't shuffled. Their part of the table is broadcast, which is one row
-    for each of at most 10,000 keys. Large inputs are read more than once.
+    for each of the bounded number of hot keys.
     """
     is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
@@ -87,10 +80,10 @@ def over_earlier_rows(
     into one task. Instead, its rows are cut into consecutive blocks, and each block starts from
     the total of the blocks before it. Pass ``block`` if an expression is known that never falls
     along ``order`` and bounds the rows per block. Otherwise hot keys are found and cut by
-    sampling, which needs few ties in ``order``. Large inputs are read more than once.
+    sampling, which needs few ties in ``order``.
     """
     valued = rows.withColumn(name, value)
-    if block is not None and not is_small(rows):
+    if block is not None:
         return _across_blocks(valued.withColumn("_block", block), keys, order, name, combine)
     is_hot = hot_key_filter(rows, keys)
     earlier = combine(name).over(_earlier_rows(keys, order))
@@ -134,7 +127,3 @@ def _across_blocks(
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoless.functions.times import MINUTE_MS, millis_between, period_number, periods_touching
-from echoless.operators.skew import over_earlier_rows, stash_if_large, with_previous
+from echoless.operators.skew import over_earlier_rows, with_previous
+from echoless.sources.folders import stash
 
 _OFFSETS_PER_BLOCK = 65_536
 _BLOCK_MS = 10 * MINUTE_MS
@@ -56,8 +57,8 @@ def stalls_and_rewinds(offset_log: DataFrame, min_stall_ms: int) -> DataFrame:
     """When a consumer's offset fell, and when it stood still for at least ``min_stall_ms``."""
     order = ["created_at", "msg_offset"]
     offset, previous = F.col("msg_offset"), F.col("previous.msg_offset")
-    entries = stash_if_large(offset_log.distinct())
-    steps = stash_if_large(with_previous(entries, _LOGGED_PARTITION, order))
+    entries = stash(offset_log.distinct())
+    steps = stash(with_previous(entries, _LOGGED_PARTITION, order))
     moved = (~offset.eqNullSafe(previous)).cast("bigint")
     # A run of entries with one offset is known by the number of moves up to it.
     runs = (
@@ -100,9 +101,8 @@ def silences(messages: DataFrame, min_silence_ms: int) -> DataFrame:
         .select("feed", start, end, millis_between(start, end).alias("silent_ms"))
         .where(F.col("silent_ms") >= min_silence_ms)
     )
-    by_period = stash_if_large(
-        gaps.withColumn("period", F.explode(periods_touching(start, end, min_silence_ms)))
-    )
+    periods = F.explode(periods_touching(start, end, min_silence_ms))
+    by_period = stash(gaps.withColumn("period", periods))
     meanwhile = (F.col("arrival_time") > start) & (F.col("arrival_time") < end)
     heard = (
         arrivals.withColumnRenamed("feed", "sender")

@@ -12,7 +12,6 @@ from echoless.model import DEFAULT_TTL_MS, EVENT_SORT_KEY, FEED_POSITION, TOPIC_
 from echoless.operators.dedup import DedupRule, deduplicate, label_duplicates
 from echoless.operators.formats import ingest_feeds
 from echoless.operators.ingest import payload_member
-from echoless.operators.skew import stash_if_large
 from echoless.plans.inputs import (
     FEED_RULE,
     KEYED_POSITION,
@@ -102,7 +101,7 @@ def dedup_keyless_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, kind in _CONTENT_TYPES.items()
     )
     columns = (*KEYED_POSITION, by_content.alias("by_content"), *content)
-    records = stash_if_large(feed_records(spark, data_dir, *columns, members=list(_CONTENT_TYPES)))
+    records = stash(feed_records(spark, data_dir, *columns, members=list(_CONTENT_TYPES)))
     keys = ("record_key", "by_content", *_CONTENT_TYPES)
     survivors = deduplicate(records, DedupRule(keys, "arrival_time", DEFAULT_TTL_MS, FEED_POSITION))
     return survivors.select(*FEED_POSITION, "arrival_time", "by_content")

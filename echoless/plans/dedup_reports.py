@@ -16,9 +16,10 @@ from echoless.model import FEED_POSITION, KEY_MEMBER
 from echoless.operators.components import connected_groups
 from echoless.operators.dedup import deduplicate, label_duplicates
 from echoless.operators.ingest import payload_key
-from echoless.operators.skew import stash_if_large, with_previous
+from echoless.operators.skew import with_previous
 from echoless.operators.timelines import count_survivors
 from echoless.plans.inputs import FEED_RULE, KEYED_POSITION, feed_records, stored_records
+from echoless.sources.folders import stash
 
 SWEEP_TTL_SECONDS = (0, 1, 60, 300, 3_600, 86_400)
 
@@ -114,7 +115,7 @@ def wrongly_suppressed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorizations that survived more than once, because of another key or an ended window."""
     survivors = deduplicate(_records_with_ids(spark, data_dir).drop("keyless"), FEED_RULE)
-    identified = stash_if_large(survivors.where(F.col("auth_id") != ""))
+    identified = stash(survivors.where(F.col("auth_id") != ""))
     order = ["arrival_time", *FEED_POSITION, "record_key"]
     in_order = with_previous(identified, ["auth_id"], order)
     same_key = F.col("previous.record_key") == F.col("record_key")

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from echoless.config import whole_number
 from echoless.functions.times import MINUTE_MS
 from echoless.model import DEFAULT_TTL_MS, FEED_POSITION
-from echoless.operators.skew import stash_if_large
 from echoless.plans.inputs import (
     CUTOVER,
     FEED_RULE,
@@ -19,7 +18,7 @@ from echoless.plans.inputs import (
     replay_feeds,
     stored_feeds,
 )
-from echoless.sources.folders import new_workspace
+from echoless.sources.folders import new_workspace, stash
 from echoless.sources.replay import Replay
 from echoless.sources.tables import BEFORE_FIRST_BATCH, AppendTable
 from echoless.streaming.rolling_dedup import RollingDedup
@@ -45,7 +44,7 @@ def dedup_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     is_history = F.col("arrival_time") < CUTOVER
 
     history = feed_records(spark, data_dir, *KEYED_POSITION).where(is_history)
-    dedup.process(stash_if_large(history), BEFORE_FIRST_BATCH, now=CUTOVER)
+    dedup.process(stash(history), BEFORE_FIRST_BATCH, now=CUTOVER)
 
     live = {name: rows.where(~is_history) for name, rows in stored_feeds(spark, data_dir).items()}
     with Replay.in_arrival_order(live) as replay:

@@ -9,7 +9,6 @@ from echoless.model import DEFAULT_TTL_MS, EVENT_DETAILS, FEED_POSITION
 from echoless.operators.dedup import DedupRule, deduplicate
 from echoless.operators.ingest import ingest_json, union_feeds
 from echoless.operators.quarantine import accepted, dead_letters
-from echoless.operators.skew import stash_if_large
 from echoless.sources.captures import read_capture, read_messages
 from echoless.sources.folders import Folder, stash
 from echoless.sources.registry import Registry, load_registry
@@ -60,7 +59,7 @@ def stored_records(
     spark: SparkSession, data_dir: str, *columns: str | Column, members: Sequence[str] = ()
 ) -> DataFrame:
     """Both feeds' keyed positions and further ``columns``, for plans that may read them again."""
-    return stash_if_large(feed_records(spark, data_dir, *KEYED_POSITION, *columns, members=members))
+    return stash(feed_records(spark, data_dir, *KEYED_POSITION, *columns, members=members))
 
 
 def replay_feeds(spark: SparkSession, data_dir: str, pause_at: datetime | None = None) -> Replay:

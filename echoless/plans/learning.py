@@ -11,16 +11,15 @@ from echoless.operators.models import (
     train_decline_model,
 )
 from echoless.operators.payments import has_finite_amount, is_approved, is_declined
-from echoless.operators.skew import stash_if_large
 from echoless.plans.inputs import CUTOVER, JSON_FEEDS, distinct_events, raw_feeds
-from echoless.sources.folders import new_workspace
+from echoless.sources.folders import new_workspace, stash
 
 _MIN_AUTHORIZATIONS = 5
 
 
 def decline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of a decline before the cutover, save the model, and score what follows."""
-    decided = stash_if_large(distinct_events(spark, data_dir).where(is_approved() | is_declined()))
+    decided = stash(distinct_events(spark, data_dir).where(is_approved() | is_declined()))
     is_history = F.col("event_time") < CUTOVER
     model_path = new_workspace(spark, "decline-model").path
     train_decline_model(decided.where(is_history)).save(model_path)

@@ -12,8 +12,8 @@ from echoless.operators.payments import (
     sum_charged,
     with_recent_attempts,
 )
-from echoless.operators.skew import stash_if_large
 from echoless.plans.inputs import EVENT_RULE, distinct_events, event_table
+from echoless.sources.folders import stash
 
 
 def daily_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_bin_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authorization with its card prefix's attempts and declines of the last five minutes."""
     events = distinct_events(spark, data_dir).select("auth_id", "event_time", "card_bin", "status")
-    counted = with_recent_attempts(stash_if_large(events), "card_bin", 5 * MINUTE_MS)
+    counted = with_recent_attempts(stash(events), "card_bin", 5 * MINUTE_MS)
     return counted.select("auth_id", "event_time", "card_bin", "attempts", "declines")

@@ -178,7 +178,7 @@ def dedup_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table as a keyed JSON topic, and show what a consumer reads from it."""
     writer = TopicWriter(spark, folder_topic(new_workspace(spark, "json-topic"), "auth_prepared"))
-    writer.write(events_as_json(_events_to_publish(spark, data_dir)))
+    writer.write(events_as_json(spread_over_cores(event_table(spark, data_dir))))
     text = F.col("msg_value").cast("string")
     members = parse_members(text, ["eventTime", "amount", "deviceType"])
     return (
@@ -198,7 +198,7 @@ def publish_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table as a topic of registry-framed Avro messages."""
     writer = TopicWriter(spark, _avro_sink(new_workspace(spark, "avro-topic")).topic)
-    events = _events_to_publish(spark, data_dir)
+    events = spread_over_cores(event_table(spark, data_dir))
     writer.write(events_as_avro(events, AUTHORIZATION, AUTHORIZATION_SCHEMA_ID))
     value = lower_hex("msg_value").alias("avro_hex")
     return writer.read_back().select(_text("msg_key", "record_key"), value)
@@ -247,10 +247,6 @@ def _job_config(
     return DedupConfig(sinks=sinks, work_dir=(work / "job").path, **defaults | settings)
 
 
-def _events_to_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(event_table(spark, data_dir), "auth_id", "event_time")
-
-
 def _published(spark: SparkSession, topic: Topic, position: Sequence[str]) -> DataFrame:
     """A written topic's keys and values, under the positions of the messages they came from."""
     origin = (F.col("origin")[name].alias(name) for name in position)

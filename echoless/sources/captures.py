@@ -42,10 +42,10 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured topic that is about to be parsed."""
-    return spread_over_cores(read_capture(spark, data_dir, name), "partition_id", "msg_offset")
+    return spread_over_cores(read_capture(spark, data_dir, name))
 
 
-def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Shuffle a table with too few row groups to occupy all cores; leave any other as it is.
 
     A row group can't be split, and parsing or encoding a row costs far more than moving it.
@@ -56,7 +56,7 @@ def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
         return rows
     if size > cores * _SCANT_TASK_BYTES and _largest_task_share(rows) * cores < 1.5:
         return rows
-    return rows.repartition(tasks, *columns)
+    return rows.repartition(tasks, "_metadata.row_index")
 
 
 def _largest_task_share(rows: DataFrame) -> float:

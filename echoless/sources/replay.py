@@ -80,7 +80,7 @@ class Replay:
         cuts = sorted(set(quantiles or []))
         pause = len(cuts) // 2 + 1
         if pause_at is not None:
-            instant = round(pause_at.timestamp() * 1000)
+            instant = int(pause_at.timestamp()) * 1000 + pause_at.microsecond // 1000
             cuts = sorted({*cuts, instant})
             pause = cuts.index(instant) + 1
         segmented = messages.withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))

@@ -13,9 +13,8 @@ from tests.support import expected, laws
 from tests.support.capture import Capture
 from tests.support.rows import assert_same_rows, tuples
 
-# Makes small inputs take the plans for large ones: hot keys, blocks and many Arrow batches.
+# Makes small inputs take the plans for large ones: hot keys and many Arrow batches.
 AS_IF_LARGE = {
-    "spark.echoless.smallInputBytes": 0,
     "spark.echoless.hotKeyRows": 12,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
 }

@@ -78,7 +78,7 @@ WRAPPERS = [
     '[{"in":' * 40 + '{"bytes":"aGk="}' + "}]" * 40,
 ]
 
-_ODD_KEYS = ["", "unknown", "k1 ", "K1", "ключ", "🧾", "￿"]
+_ODD_KEYS = ["", "unknown", "k1 ", "K1", "k\0a", "k\0b", "ключ", "🧾", "\uffff"]
 _KEYS = ["HOT"] * 12 + _ODD_KEYS + [f"k{n}" for n in range(20)]
 _STEPS_MS = [0, 0, 1, 500, 999, 1_000, 20_000, 59_999, 60_000, 60_001, 299_999, 300_000]
 _MOMENTS = [

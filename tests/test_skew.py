@@ -22,15 +22,13 @@ def a_third_on_one_key(spark, rows: int):
     )
 
 
-def test_only_the_hot_key_is_found_hot(spark, configure):
-    configure({"spark.echoless.smallInputBytes": 0})
+def test_only_the_hot_key_is_found_hot(spark):
     rows = a_third_on_one_key(spark, 600_000)
     assert tuples(rows.where(hot_key_filter(rows, ["key"])).select("key").distinct()) == [(None,)]
     assert hot_key_filter(rows, ["id"]) is None
 
 
-def test_a_hot_key_is_deduplicated_exactly_with_the_default_threshold(spark, configure):
-    configure({"spark.echoless.smallInputBytes": 0})
+def test_a_hot_key_is_deduplicated_exactly_with_the_default_threshold(spark):
     survivors = deduplicate(a_third_on_one_key(spark, 600_000), DedupRule(("key",), "time", 1_000))
     hot_ids = sorted(row.id for row in survivors.where("key IS NULL").collect())
     assert hot_ids == list(range(0, 600_000, 1_002))

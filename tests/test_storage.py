@@ -78,7 +78,7 @@ def test_only_a_lopsided_scan_is_spread(spark, work, monkeypatch, files_per_core
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 10_000, 1, max(1, files_per_core * cores)).write.parquet((work / "t").path)
     rows = spark.read.parquet((work / "t").path)
-    assert (captures.spread_over_cores(rows, "id") is not rows) == (is_shuffled and cores > 1)
+    assert (captures.spread_over_cores(rows) is not rows) == (is_shuffled and cores > 1)
 
 
 def test_workspaces_lie_in_the_shared_folder(spark):
