@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from echoless.functions.times import period_number, periods_touching, plus_millis
 from echoless.operators.skew import first_per_key, hot_key_filter, same_keys
 from echoless.operators.timelines import window_openings
-from echoless.operators.window_walk import WindowWalk, in_key_order
+from echoless.operators.window_walk import WindowWalk, in_key_order, refuse_missing_times
 from echoless.sources.folders import stash
 
 
@@ -50,6 +50,7 @@ def deduplicate(rows: DataFrame, rule: DedupRule, carried: DataFrame | None = No
     ``carried`` holds the windows that earlier rows left open, as made by ``open_windows``. The
     rows are read more than once, so ``stash`` them if they are costly to compute.
     """
+    _require_instants(rows, rule)
     if rule.ttl_ms <= 0:
         return rows if carried is None else _join_windows(rows, rule, carried, "left_anti")
     is_hot = hot_key_filter(rows, rule.keys)
@@ -69,6 +70,7 @@ def label_duplicates(rows: DataFrame, rule: DedupRule, kept: Sequence[str] = ())
     ``kept`` is a struct with the clock and the named columns of the survivor in whose window the
     row lies; a survivor describes itself. Of identical rows, at most one survives.
     """
+    _require_instants(rows, rule)
     described = rows.withColumn("kept", F.struct(rule.clock, *kept))
     if rule.ttl_ms <= 0:
         return described.withColumn("is_duplicate", F.lit(False))
@@ -99,7 +101,13 @@ def within_windows(rows: DataFrame, rule: DedupRule, windows: DataFrame) -> Data
     return _join_windows(early, rule, windows, "left_semi")
 
 
+def _require_instants(rows: DataFrame, rule: DedupRule) -> None:
+    if (found := dict(rows.dtypes).get(rule.clock)) != "timestamp":
+        raise TypeError(f"the clock {rule.clock} must be a timestamp column, not {found}")
+
+
 def _survivor_mask(walk: WindowWalk, batch: pa.RecordBatch, clock: str) -> np.ndarray:
+    refuse_missing_times(batch[clock])
     key_starts = np.flatnonzero(batch["_starts_key"])
     return walk.survivors(batch[clock].cast(pa.int64()).to_numpy(), key_starts)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoless.functions.times import SECOND_MS, period_number
-from echoless.operators.window_walk import WindowWalk, in_key_order
+from echoless.operators.window_walk import WindowWalk, in_key_order, refuse_missing_times
 
 _BANDS = 32
 _MIN_BLOCK_MS, _MAX_BLOCK_MS = SECOND_MS, 10 * SECOND_MS
@@ -112,6 +112,7 @@ def _openings(timelines: DataFrame, keys: Sequence[str], ttls_ms: Sequence[int])
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All instants of a batch in a row, the bounds of its blocks, and where its keys start."""
+    refuse_missing_times(batch["_block"])
     offsets = np.append(0, np.cumsum(batch["_instants"].value_lengths()))
     key_starts = offsets[np.flatnonzero(batch["_starts_key"])]
     return batch["_instants"].flatten().to_numpy(), offsets, key_starts

@@ -4,6 +4,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_starts_key", F.row_number().over(window) == 1)
 
 
+def refuse_missing_times(times: pa.Array) -> None:
+    if times.null_count:
+        raise ValueError("the clock of a dedup must not be null; filter or fill such rows first")
+
+
 class WindowWalk:
     """Follows the rule through one partition of ``in_key_order``, holding one batch at a time."""
 

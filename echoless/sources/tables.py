@@ -156,7 +156,8 @@ class MergeTable:
         if batch < self.next_batch():
             return
         parts = self._stored_parts()
-        table_bytes, waiting_bytes = [*map(input_bytes, parts), 0, 0][:2]
+        sizes = [input_bytes(part) for part in parts]
+        table_bytes, waiting_bytes = sum(sizes[:1]), sum(sizes[1:])
         has_room = len(self._waiting_batches()) < _MAX_WAITING_BATCHES
         if has_room and table_bytes > max(REWRITE_BYTES, waiting_bytes):
             self._written[batch] = self._waiting._commit(rows, batch)

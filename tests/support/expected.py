@@ -388,9 +388,12 @@ def link_key_aliases(c):
         if r.record_key and r.auth_id and r.record_key != r.auth_id:
             ends = (groups.setdefault(name, {name}) for name in (r.record_key, r.auth_id))
             smaller, larger = sorted(ends, key=len)
-            larger |= smaller
-            groups.update(dict.fromkeys(smaller, larger))
-    return [(name, min(group), len(group)) for name, group in groups.items()]
+            if smaller is not larger:
+                larger |= smaller
+                groups.update(dict.fromkeys(smaller, larger))
+    for group in {id(group): group for group in groups.values()}.values():
+        first = min(group)
+        yield from ((name, first, len(group)) for name in group)
 
 
 # Stored tables

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from echoless.operators import timelines
@@ -108,6 +109,21 @@ def test_null_nan_and_zero_are_one_key_each(spark, either_size):
     assert sorted(row.id for row in deduplicate(rows, RULE).collect()) == [0, 1, 2]
 
 
+def test_a_clock_with_nulls_or_without_a_zone_is_refused(spark, either_size):
+    rows = frame(spark, [("k", at(n), n) for n in range(20)] + [("k", None, 20)])
+    with pytest.raises(PySparkException, match="must not be null"):
+        deduplicate(rows, RULE).count()
+    with pytest.raises(TypeError, match="timestamp_ntz"):
+        deduplicate(rows.withColumn("time", F.col("time").cast("timestamp_ntz")), RULE)
+
+
+def test_other_columns_pass_unchanged_whatever_their_type(spark, either_size):
+    rows = frame(spark, [("k", at(n), n) for n in range(20)]).selectExpr(
+        "*", "array(struct(id, X'ff' AS raw)) AS nested", "map('a', 1.50) AS m", "int(NULL) AS gap"
+    )
+    assert tuples(deduplicate(rows, RULE).drop("time")) == tuples(rows.where("id = 0").drop("time"))
+
+
 def test_an_ended_window_never_evicts_a_newer_one(spark):
     carried = open_windows(frame(spark, [("k", at(0), 0), ("gone", at(0), 1)]), RULE, F.lit(at(0)))
     renewed = frame(spark, [("k", at(300_000), 2)])
