@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from echoless import cli
 from echoless.config import DedupConfig
 from echoless.model import AUTHORIZATION, AUTHORIZATION_SCHEMA_TEXT
+from echoless.sources.topics import TopicWriter
 from echoless.streaming.dedup_job import start_dedup_job
 from echoless.streaming.delivery import supervise
 from tests.support.rows import message_table, tuples
@@ -103,6 +104,24 @@ def test_a_crash_between_the_sinks_loses_and_repeats_nothing(job):
     assert job.published("json") == job.published("avro") == [0, 2]
 
 
+@pytest.mark.parametrize("clock", ["arrival", "wall"])
+def test_cached_rows_that_are_lost_mid_batch_are_recomputed(job, as_if_large, monkeypatch, clock):
+    context, write, lost = job.spark.sparkContext._jsc, TopicWriter.write, []
+
+    def lose_caches_then_write(writer, messages, batch):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        write(writer, messages, batch)
+
+    monkeypatch.setattr(TopicWriter, "write", lose_caches_then_write)
+    for feed in "ab":
+        job.send(feed, *[("hot", "{}", n) for n in range(20)], (feed, "{}"))
+        job.run(clock=clock, shards=2, sinks=[job.topic("json")])
+    assert lost
+    assert job.published() == [0, 20, 41]
+
+
 def test_a_new_job_appends_to_a_topic_that_an_earlier_one_has_written(job):
     job.send("a", ("k", "{}"))
     job.run(sinks=[job.topic("json")])
