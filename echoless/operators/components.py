@@ -1,12 +1,15 @@
 """Connected groups of linked names."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.operators.skew import look_up
-from echoless.sources.folders import stash
+from echoless.operators.skew import look_up, rows_per_task
+from echoless.sources.folders import short_lived_stashes, stash
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -18,25 +21,50 @@ def connected_groups(links: DataFrame) -> DataFrame:
     order, and links within a merged name vanish (Lacki, Mirrokni and Wlodarczyk, "Connected
     Components at Scale via Local Contractions", 2018). A star collapses at once and a chain
     shrinks to a third, so there are few passes, each cheaper than the last. A name with many links
-    costs only partial aggregates and lookups, both of which are split.
+    costs only partial aggregates and lookups, both of which are split. Passes end when the links
+    that are left have been counted and fit into one task, which merges them at once.
     """
-    links = stash(_distinct_links(links))
-    passes = []
-    for seed in count():
-        merges = stash(_merge_targets(links, seed))
-        passes.append(merges)
-        half_merged = stash(_follow(links, "one", merges))
-        links = stash(_distinct_links(_follow(half_merged, "other", merges)))
-        if not links.count():
-            break
-
-    members = passes.pop()
-    while passes:
-        members = stash(_follow(passes.pop(), "target", members))
-    groups = members.groupBy("target").agg(
-        F.min("name").alias("group_name"), F.count("*").alias("group_size")
-    )
-    return look_up(members, stash(groups), ["target"]).drop("target")
+    with short_lived_stashes() as outlast:
+        links = stash(_distinct_links(links))
+        passes = []
+        for seed in count():
+            if links.count() < rows_per_task(links):
+                break
+            merges = stash(_merge_targets(links, seed))
+            passes.append(merges)
+            half_merged = stash(_follow(links, "one", merges))
+            links = stash(_distinct_links(_follow(half_merged, "other", merges)))
+
+        members = stash(_merge_at_once(links))
+        while passes:
+            members = stash(_follow(passes.pop(), "target", members))
+        groups = members.groupBy("target").agg(
+            F.min("name").alias("group_name"), F.count("*").alias("group_size")
+        )
+        return outlast(look_up(members, stash(groups), ["target"]).drop("target"))
+
+
+def smallest_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``nodes``, the smallest that a chain of the links connects it to."""
+    root = np.arange(nodes)
+    while (apart := root[one] != root[other]).any():
+        one, other = np.sort([root[one[apart]], root[other[apart]]], axis=0)
+        np.minimum.at(root, other, one)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _merge_at_once(links: DataFrame) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in ("one", "other") for batch in batches])
+            coded = ends.dictionary_encode()
+            names = coded.dictionary
+            root = smallest_connected(len(names), *coded.indices.to_numpy().reshape(2, -1))
+            yield pa.record_batch({"name": names, "target": names.take(root)})
+
+    return links.coalesce(1).mapInArrow(merge, links.toDF("name", "target").schema)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -23,13 +23,18 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BLOCK_BITS = 16
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """The number of rows from which work that would meet in one task is split."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of the hot keys; None if there are none.
 
     Hot keys are estimated from a sample of at most about a million keys, and known by their hash.
     The condition only chooses between exact plans, so a miss or a collision can't change a result.
     """
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    min_rows = rows_per_task(rows)
     total = rows.count()
     if total < min_rows:
         return None

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,28 +103,38 @@ def stash(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Spark also learns the true size,
     so it broadcasts the result in a join exactly if it is small enough.
     """
-    folder = new_workspace(rows.sparkSession, "stash")
-    rows.write.partitionBy(*partition_by).parquet(folder.path)
-    if (short_lived := _short_lived.get()) is not None:
-        short_lived.append(folder)
-    else:
-        folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _stash_among(_short_lived.get(), rows, partition_by)
 
 
 @contextmanager
-def short_lived_stashes() -> Iterator[None]:
-    """Remove what is stashed within the block at its end, so that a stream leaves no trail."""
+def short_lived_stashes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is stashed within the block at its end, so that a stream leaves no trail.
+
+    Gives a form of ``stash`` for a result that is to outlast the block.
+    """
     folders: list[OwnFolder] = []
+    outlast = partial(_stash_among, _short_lived.get())
     token = _short_lived.set(folders)
     try:
-        yield
+        yield outlast
     finally:
         _short_lived.reset(token)
         for folder in folders:
             folder.remove()
 
 
+def _stash_among(
+    short_lived: list[OwnFolder] | None, rows: DataFrame, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
+    folder = new_workspace(rows.sparkSession, "stash")
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    if short_lived is not None:
+        short_lived.append(folder)
+    else:
+        folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def input_bytes(rows: DataFrame) -> int | None:
     """The size of everything the DataFrame reads, from metadata; None if Spark doesn't know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
