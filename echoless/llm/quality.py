@@ -48,7 +48,7 @@ _FIRST_BIN = 1 << _WORD_BITS
 _FIRST_METADATA = _FIRST_BIN + _STATISTICS * (_BINS + 1)
 _FEATURES = _FIRST_METADATA + _METADATA_BUCKETS
 
-_BATCH, _STEPS, _DECAY = 64, 300, 0.003
+_BATCH, _STEPS, _L2_PENALTY = 64, 300, 1e-3
 
 
 @dataclass(frozen=True)
@@ -203,10 +203,11 @@ def _fit(rows: SparseRows, labels: np.ndarray, rank: int) -> FactorizationMachin
     seen = np.bincount(rows.features, minlength=_FEATURES) > 0
     factors = (random.normal(0, 0.05, (rank, _FEATURES)) * seen).astype(np.float32)
     machine = FactorizationMachine(np.zeros((), np.float32), np.zeros(_FEATURES, np.float32), factors)
-    optimizer = Adam([machine.bias, machine.weights, machine.factors])
+    parameters = machine.bias, machine.weights, machine.factors
+    optimizer = Adam(parameters)
     for step in range(_STEPS if len(labels) else 0):
-        batch, remaining = random.integers(len(labels), size=_BATCH), 1 - step / _STEPS
-        optimizer.step(machine.gradients(rows.take(batch), labels[batch]), rate=0.03 * remaining)
-        for parameter in (machine.weights, machine.factors):
-            parameter *= 1 - _DECAY * remaining
+        batch = random.integers(len(labels), size=_BATCH)
+        gradients = machine.gradients(rows.take(batch), labels[batch])
+        penalized = [gradient + _L2_PENALTY * p for gradient, p in zip(gradients, parameters)]
+        optimizer.step(penalized, rate=0.03 * (1 - step / _STEPS))
     return machine

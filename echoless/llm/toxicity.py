@@ -32,8 +32,8 @@ from echoless.llm.training import Adam, SampleBound, labelled_sample, sigmoid
 from echoless.llm.words import Words
 
 _STEM_BYTES = (4, 6)
-# A cue is this many times as common among toxic documents, and passes a G-test at p = 0.001.
-_MIN_LIFT, _MIN_EVIDENCE = 4.0, 10.83
+# A cue is this many times as common among toxic documents, and passes a G-test at p = 0.01.
+_MIN_LIFT, _MIN_EVIDENCE = 3.0, 6.63
 _STEPS = 300
 
 
@@ -50,7 +50,7 @@ def train_toxicity(
     labels: DataFrame,
     sample: SampleBound = SampleBound(),
     max_cues: int = 20_000,
-    sparsity: float = 0.5,
+    sparsity: float = 0.25,
 ) -> ToxicityModel:
     """Fit on a bounded sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
