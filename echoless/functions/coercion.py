@@ -1,7 +1,7 @@
 """Convert loose JSON values to the types of an Avro schema.
 
 ================  ==================================================================================
-string            Any value; other kinds as their compact JSON.
+string            Any value; other kinds as their compact JSON, in which numbers keep their value.
 int, long         Integers wrap; other numbers are truncated and saturate. Strings must be an
                   optional sign and digits, in range.
 timestamp-millis  Any spelling that ``parse_event_millis`` reads.
@@ -45,7 +45,7 @@ def convert(value: JsonValue, target: AvroType) -> Column:
     """The value as ``target.spark_type``; null if it is absent, null or can't be converted."""
     match target.kind:
         case "string":
-            return value.text
+            return value.exact_text()
         case "long" if target.logical == "timestamp-millis":
             return parse_event_millis(value.text)
         case "int":
@@ -66,11 +66,11 @@ def convert(value: JsonValue, target: AvroType) -> Column:
         case "enum":
             return F.when(value.text.isin(*target.symbols), value.text)
         case "array":
-            return _if_container(value, "[", _to_array(value.text, target.item))
+            return _if_container(value, "[", _to_array(_source(value, target), target.item))
         case "map":
-            return _if_container(value, "{", _to_map(value.text, target.item))
+            return _if_container(value, "{", _to_map(_source(value, target), target.item))
         case "record":
-            return _if_container(value, "{", _to_record(value.text, target))
+            return _if_container(value, "{", _to_record(_source(value, target), target))
         case "union":
             return _to_union(value, target)
     return F.lit(None).cast(target.spark_type)
@@ -136,6 +136,16 @@ def _to_boolean(value: JsonValue) -> Column:
     )
 
 
+def _source(value: JsonValue, container: AvroType) -> Column:
+    """The JSON text of a container. Rounded numbers do unless one of them may become a string."""
+
+    def holds_text(avro_type: AvroType) -> bool:
+        inner = (avro_type.item, *avro_type.branches, *(field.type for field in avro_type.fields))
+        return avro_type.kind == "string" or any(holds_text(each) for each in inner if each)
+
+    return value.exact_text() if holds_text(container) else value.text
+
+
 def _if_container(value: JsonValue, opening: str, converted: Column) -> Column:
     return F.when(value.text.startswith(opening) & ~value.is_string(), converted)
 

@@ -6,6 +6,7 @@ conversion. Only when it matters whether ``42`` was written with quotes is the e
 looked at a second time, and only for the rows concerned.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # ``from_json`` stops after the first value and would accept anything behind it. The text is
-# therefore parsed as the first element of a list that must end with a marker object.
+# therefore parsed as the first element of a list that must end with a marker object. Its value is
+# drawn anew in every process, so that no message can bring the marker itself.
+_SEAL = secrets.token_hex(16)
 _END = "echoless:end"
 _BEFORE = '{"echoless:values":['
-_AFTER = ',{"echoless:end":""}]}'
+_AFTER = f',{{"{_END}":"{_SEAL}"}}]}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,13 +31,27 @@ _STRICT = {
 OVERFLOWED_NUMBERS = ('"Infinity"', '"-Infinity"')
 _MAY_BE_UNQUOTED = r'\A(?:[-0-9\[{]|(?:true|false|"-?Infinity")\z)'
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# A fraction or exponent that a double may not hold; all up to the next such number, and the number.
+_INEXACT = r"-?(?=\d++[.eE])(?:[.\d]{16}|[.\d]++[eE][+-]?\d{3})"
+_NUMBER = r"[-\d][-+.\deE]*+"
+_UP_TO_INEXACT = rf'\G((?:{_STRING}|[^-"\d]++|(?!{_INEXACT}){_NUMBER})*+)({_NUMBER})'
+_MAY_BE_ROUNDED = r'(?s)\A[-0-9\[{"].*?(?:\.|Infinity)'
+
+# The depth from which the parser refuses a text, given the list in which it is parsed.
+_TOO_DEEP = 999
+
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A JSON value: its ``text``, null if it is absent or null, and a way to ask its kind."""
+    """A JSON value: its ``text``, null if it is absent or null, and a way to ask its kind.
+
+    Fractions in the text are rounded to doubles. In ``exact_text``, all numbers keep their value.
+    """
 
     text: Column
     is_string: Callable[[], Column]
+    exact_text: Callable[[], Column]
 
 
 def parse_document(text: Column, names: Sequence[str]) -> Column:
@@ -58,10 +75,31 @@ def is_json(text: Column) -> Column:
     """Whether the text is strict JSON of any kind."""
     document = _parse_whole(text, T.StringType())
     values = document["echoless:values"]
-    complete = (F.size(values) == 2) & F.get(values, 1).contains(_END)
+    complete = (F.size(values) == 2) & F.get(values, 1).contains(_SEAL)
     return document["echoless:error"].isNull() & complete.eqNullSafe(True)
 
 
+def exceeds_parser(text: Column) -> Column:
+    """For a text that ``is_json`` refuses, whether the parser's limits are to blame.
+
+    It takes no number of over 1,000 digits, no name of over 50,000 characters, and no nesting 999
+    levels deep. The first two are shortened for a second look. The last need only be balanced.
+    """
+    bare = F.regexp_replace(F.regexp_replace(text, _STRING, '""'), r"(\d\d)\d++", "$1")
+
+    def follow(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state["most"]).alias("most"))
+
+    too_deep = F.aggregate(
+        F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("most")),
+        follow,
+        lambda state: (state["depth"] == 0) & (state["most"] >= _TOO_DEEP),
+    )
+    return F.when(F.octet_length(text) > 1_000, is_json(bare) | too_deep).otherwise(False)
+
+
 def parse_members(source: Column, names: Sequence[str]) -> Column:
     """A struct with the text of the named members of an object that is known to be valid."""
     return F.from_json(source, _text_struct(names))
@@ -78,12 +116,16 @@ def member(source: Column, members: Column, name: str) -> JsonValue:
         ambiguous = F.when(may_be_quoted, is_quoted).otherwise(False)
         return F.when(text.rlike(_MAY_BE_UNQUOTED), ambiguous).otherwise(text.isNotNull())
 
-    return JsonValue(text, is_string)
+    def exact_text() -> Column:
+        literal = _unseal(parse_members(_seal_numbers(source), [name])[name])
+        return F.when(text.rlike(_MAY_BE_ROUNDED), literal).otherwise(text)
+
+    return JsonValue(text, is_string, exact_text)
 
 
 def transform_elements(source: Column, convert: Callable[[JsonValue], Column]) -> Column:
     """Apply ``convert`` to each element of a JSON array."""
-    texts = F.from_json(source, "array<string>")
+    texts = F.from_json(_seal_numbers(source), "array<string>")
     return _convert_each(texts, F.from_json(_mark_strings(source), "array<string>"), convert)
 
 
@@ -94,7 +136,7 @@ def transform_entries(source: Column, convert: Callable[[JsonValue], Column]) ->
         values = _convert_each(F.map_values(texts), _marked_values(source), convert)
         return _last_of_repeated(F.map_keys(texts), values)
 
-    return let(F.from_json(source, "map<string,string>"), entries)
+    return let(F.from_json(_seal_numbers(source), "map<string,string>"), entries)
 
 
 def member_types(source: Column) -> Column:
@@ -141,7 +183,7 @@ def _parse_whole(text: Column, value_type: T.DataType) -> Column:
 
 def _is_complete(document: Column) -> Column:
     values = document["echoless:values"]
-    ends_properly = F.get(values, 1)[_END].isNotNull() & (F.size(values) == 2)
+    ends_properly = F.get(values, 1)[_END].eqNullSafe(_SEAL) & (F.size(values) == 2)
     return document["echoless:error"].isNull() & ends_properly
 
 
@@ -161,10 +203,20 @@ def _is_marked(text: Column) -> Column:
     return text.startswith(" ")
 
 
-def _convert_each(texts: Column, marked: Column, convert: Callable[[JsonValue], Column]) -> Column:
-    return F.zip_with(
-        texts, marked, lambda text, mark: convert(JsonValue(text, lambda: _is_marked(mark)))
-    )
+def _seal_numbers(source: Column) -> Column:
+    """The same structure, in which numbers that parsing would round are marked strings."""
+    return F.regexp_replace(source, _UP_TO_INEXACT, f'$1"<{_SEAL}>$2<{_SEAL}>"')
+
+
+def _unseal(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?<{_SEAL}>"?', "")
+
+
+def _convert_each(sealed: Column, marked: Column, convert: Callable[[JsonValue], Column]) -> Column:
+    def convert_one(text: Column, mark: Column) -> Column:
+        return convert(JsonValue(text, lambda: _is_marked(mark), lambda: text))
+
+    return F.zip_with(F.transform(sealed, _unseal), marked, convert_one)
 
 
 def _last_of_repeated(keys: Column, values: Column) -> Column:

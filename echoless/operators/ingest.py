@@ -1,7 +1,7 @@
 """From topic messages to keyed records."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from echoless.functions.binary import utf8_text
 from echoless.functions.json_values import (
     JsonValue,
     document_members,
+    exceeds_parser,
     is_json,
     is_null_document,
     member,
@@ -19,7 +20,7 @@ from echoless.functions.json_values import (
 from echoless.functions.times import event_time_form, parse_event_time
 from echoless.model import DEFAULT_KEY, KEY_MEMBER
 from echoless.operators.evaluation import compute_once
-from echoless.operators.quarantine import BAD_KEY, MALFORMED, NOT_OBJECT, shed_bytes
+from echoless.operators.quarantine import BAD_KEY, BEYOND_LIMITS, MALFORMED, NOT_OBJECT, shed_bytes
 
 
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,8 +82,11 @@ def payload_member(name: str) -> JsonValue:
     return member(F.col("payload"), F.col("members"), name)
 
 
+@cache
 def why_not_object() -> Column:
-    return F.when(is_json(utf8_text(F.col("msg_value"))), NOT_OBJECT).otherwise(MALFORMED)
+    text = utf8_text(F.col("msg_value"))
+    unread = F.when(exceeds_parser(text), BEYOND_LIMITS).otherwise(MALFORMED)
+    return F.when(is_json(text), NOT_OBJECT).otherwise(unread)
 
 
 def derive_key(payload_key: Column) -> dict[str, Column]:

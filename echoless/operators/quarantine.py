@@ -11,11 +11,13 @@ from echoless.model import MESSAGE_COLUMNS
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
+BEYOND_LIMITS = "beyond_limits"
 BAD_KEY = "bad_key"
 MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 NOT_FRAMED = "not_framed"
 UNKNOWN_SCHEMA = "unknown_schema"
+UNSUPPORTED_SCHEMA = "unsupported_schema"
 BAD_BODY = "bad_body"
 
 
@@ -27,9 +29,9 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def dead_letters(checked: DataFrame) -> DataFrame:
     """The rejected messages, with their position, their original bytes and the reason."""
-    feed = ["feed"] if "feed" in checked.columns else []
+    source = [name for name in ("feed", "origin") if name in checked.columns]
     rejected = checked.where(F.isnotnull("reason"))
-    return rejected.select(*feed, *MESSAGE_COLUMNS, "reason", "bad_field")
+    return rejected.select(*source, *MESSAGE_COLUMNS, "reason", "bad_field")
 
 
 def fail_on_rejects(checked: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
 import json
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -59,6 +61,17 @@ def test_every_loose_value_converts_as_in_plain_python(spark, kind):
         assert message == (None if value is None else rules.avro_message(value, kind, 1)), text
 
 
+def test_numbers_keep_their_value_as_text(spark):
+    numbers = [*LARGE_NUMBERS, "12345678901234567890.5", "-0.10000000000000000001", "1.50"]
+    texts = [*numbers, f'{{"a\\"1e999":[{",".join(numbers)},"1e999",true]}}']
+    nested = record("Inner", one="string", many={"type": "array", "items": "string"})
+    flat, _ = conform_texts(spark, "string", texts)
+    inner, _ = conform_texts(spark, nested, [f'{{"one":{t},"many":[{t}]}}' for t in texts])
+    value = partial(json.loads, parse_float=Decimal)
+    for text, top, held in zip(texts, column(flat, "record.x"), column(inner, "record.x")):
+        assert value(top) == value(held["one"]) == value(held["many"][0]) == value(text)
+
+
 def test_the_first_bad_field_is_named_and_the_others_still_convert(spark):
     schema = parse_schema(json.dumps(record("R", a="int", b="int", c="int")))
     sent = ['{"c":3,"b":"x"}', '{"a":1,"b":"x"}', "[]", None]
