@@ -28,14 +28,15 @@ def rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_filter(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> Column | None:
     """A condition that holds for all rows of the hot keys; None if there are none.
 
     Hot keys are estimated from a sample of at most about a million keys, and known by their hash.
     The condition only chooses between exact plans, so a miss or a collision can't change a result.
+    A caller that knows the ``total`` of rows, if only roughly, saves counting them.
     """
     min_rows = rows_per_task(rows)
-    total = rows.count()
+    total = rows.count() if total is None else total
     if total < min_rows:
         return None
     threshold = max(min_rows, total * _MIN_HOT_SHARE)

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.functions.times import SECOND_MS, period_number
+from echoless.functions.times import SECOND_MS
+from echoless.operators.skew import hot_key_filter
 from echoless.operators.window_walk import WindowWalk, in_key_order, refuse_missing_times
 
 _BANDS = 32
@@ -35,7 +36,7 @@ def window_openings(rows: DataFrame, keys: Sequence[str], clock: str, ttl_ms: in
     band = (phase - phase % width_ms).alias("_band")
     block = (F.unix_millis(clock) - phase % width_ms).alias("_block")
     candidates = _candidates(_timelines(rows, keys, clock, band, block), keys, ttl_ms)
-    opened = _openings(candidates, keys, [ttl_ms]).select(*keys, F.explode(f"_opened_{ttl_ms}"))
+    opened = _openings(candidates, keys, ttl_ms).select(*keys, F.explode("_instants"))
     return opened.toDF(*keys, clock).withColumn(clock, F.timestamp_micros(clock))
 
 
@@ -44,20 +45,60 @@ def count_survivors(
 ) -> DataFrame:
     """Per key, its number of ``rows`` and an array of its ``survivors`` under each of the TTLs.
 
-    The rows are read once, however many TTLs are compared. Bands depend on the TTL, so a key's
-    timeline isn't split; it is bounded by the ticks of the clock rather than by the rows.
+    One walk serves all TTLs of an ordinary key. Bands depend on the TTL, so hot keys are split
+    anew for each. The rows are read more than once.
     """
-    positive = [ttl for ttl in dict.fromkeys(ttls_ms) if ttl > 0]
-    block = period_number(clock, _MAX_BLOCK_MS).alias("_block")
-    blocks = _openings(_timelines(rows, keys, clock, block), keys, positive)
-    counts = (F.sum(F.size(f"_opened_{ttl}") if ttl > 0 else "_rows") for ttl in ttls_ms)
-    totals = F.sum("_rows").alias("rows"), F.array(*counts).alias("survivors")
-    return blocks.groupBy(*keys).agg(*totals)
+    is_hot = hot_key_filter(rows, keys)
+    if is_hot is None:
+        return _walk_totals(rows, keys, clock, ttls_ms)
+    hot = rows.where(is_hot)
+    marked = hot.select(*keys, F.lit(0).alias("_ttl"))
+    for ttl in {ttl for ttl in ttls_ms if ttl > 0}:
+        marked = marked.union(window_openings(hot, keys, clock, ttl).select(*keys, F.lit(ttl)))
+    total, *counts = (F.count_if(F.col("_ttl") == max(ttl, 0)) for ttl in [0, *ttls_ms])
+    hot_totals = marked.groupBy(*keys).agg(total, F.array(*counts))
+    return _walk_totals(rows.where(~is_hot), keys, clock, ttls_ms).union(hot_totals)
+
+
+def _walk_totals(
+    rows: DataFrame, keys: Sequence[str], clock: str, ttls_ms: Sequence[int]
+) -> DataFrame:
+    keys, ttls_ms = list(keys), [0, *ttls_ms]
+
+    def described(firsts: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
+        bounds = np.arange(len(totals) + 1, dtype=np.int32) * (len(ttls_ms) - 1)
+        survivors = pa.ListArray.from_arrays(bounds, totals[:, 1:].ravel())
+        counted = firsts.append_column("rows", pa.array(totals[:, 0]))
+        return counted.append_column("survivors", survivors)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walks = {n: WindowWalk(ttl) for n, ttl in enumerate(ttls_ms) if ttl > 0}
+        last_key, last_totals = None, np.zeros((1, len(ttls_ms)), np.int64)
+        for batch in batches:
+            refuse_missing_times(batch[clock])
+            micros = batch[clock].cast(pa.int64()).to_numpy()
+            key_starts = np.flatnonzero(batch["_starts_key"])
+            # The first row stands for what the previous batch had of its last key.
+            counts = np.vstack([last_totals, np.ones((len(batch), len(ttls_ms)), np.int64)])
+            for column, walk in walks.items():
+                counts[1:, column] = walk.survivors(micros, key_starts)
+            totals = np.add.reduceat(counts, np.append(0, key_starts + 1))
+            firsts = batch.select(keys).take(key_starts)
+            if last_key is not None:
+                firsts = pa.concat_batches([last_key, firsts])
+            yield described(firsts[:-1], totals[-len(firsts) : -1])
+            last_key, last_totals = firsts[-1:], totals[-1:]
+        if last_key is not None:
+            yield described(last_key, last_totals)
+
+    ordered = in_key_order(rows.select(*keys, clock), keys, [clock])
+    totals = F.expr("bigint(NULL) AS rows"), F.lit(None).cast("array<bigint>").alias("survivors")
+    return ordered.mapInArrow(add_up, ordered.select(*keys, *totals).schema)
 
 
 def _timelines(rows: DataFrame, keys: Sequence[str], clock: str, *block: Column) -> DataFrame:
     instants = F.sort_array(F.collect_set(F.unix_micros(clock)))
-    return rows.groupBy(*keys, *block).agg(F.count("*").alias("_rows"), instants.alias("_instants"))
+    return rows.groupBy(*keys, *block).agg(instants.alias("_instants"))
 
 
 def _candidates(timelines: DataFrame, keys: Sequence[str], ttl_ms: int) -> DataFrame:
@@ -91,23 +132,19 @@ def _mark_successors(times: np.ndarray, marks: np.ndarray, open_ends: np.ndarray
         marks[following] = True
 
 
-def _openings(timelines: DataFrame, keys: Sequence[str], ttls_ms: Sequence[int]) -> DataFrame:
-    """Replace each block's instants by ``_opened_<ttl>``, those at which a window opens."""
-    kept = [*keys, "_rows"]
+def _openings(timelines: DataFrame, keys: Sequence[str], ttl_ms: int) -> DataFrame:
+    """The keys of the blocks, with only the ``_instants`` at which a window opens."""
+    keys = list(keys)
 
     def find_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walks = {ttl: WindowWalk(ttl) for ttl in ttls_ms}
+        walk = WindowWalk(ttl_ms)
         for batch in batches:
             micros, offsets, key_starts = _unpack(batch)
-            result = batch.select(kept)
-            for ttl, walk in walks.items():
-                opened = _pack(micros, offsets, walk.survivors(micros, key_starts))
-                result = result.append_column(f"_opened_{ttl}", opened)
-            yield result
+            opened = _pack(micros, offsets, walk.survivors(micros, key_starts))
+            yield batch.select(keys).append_column("_instants", opened)
 
-    opened = (F.lit(None).cast("array<bigint>").alias(f"_opened_{ttl}") for ttl in ttls_ms)
     ordered = in_key_order(timelines, keys, ["_block"])
-    return ordered.mapInArrow(find_openings, ordered.select(*kept, *opened).schema)
+    return ordered.mapInArrow(find_openings, ordered.select(*keys, "_instants").schema)
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

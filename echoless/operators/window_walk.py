@@ -5,15 +5,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leading with a hash lets the sort compare numbers rather than long common prefixes."""
+    return rows if "_key_hash" in rows.columns else rows.withColumn("_key_hash", F.xxhash64(*keys))
+
+
+def key_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """For rows ``with_key_hash``. All uses of one such window share a shuffle and a sort."""
+    return Window.partitionBy("_key_hash", *keys).orderBy(*order)
+
+
 def in_key_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Bring each key's rows together in order, and mark the first as ``_starts_key``."""
-    # Leading with the hash lets the sort compare numbers rather than long common prefixes.
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_starts_key", F.row_number().over(window) == 1)
+    starts_key = F.row_number().over(key_window(keys, order)) == 1
+    return with_key_hash(rows, keys).withColumn("_starts_key", starts_key).drop("_key_hash")
 
 
 def refuse_missing_times(times: pa.Array) -> None:

@@ -39,7 +39,7 @@ def duplicate_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dedup would let through on the same history under each of several TTLs."""
-    records = feed_records(spark, data_dir, "record_key", "arrival_time")
+    records = stash(feed_records(spark, data_dir, "record_key", "arrival_time"))
     ttls_ms = [seconds * SECOND_MS for seconds in SWEEP_TTL_SECONDS]
     per_key = count_survivors(records, ["record_key"], "arrival_time", ttls_ms)
 
