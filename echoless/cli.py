@@ -9,7 +9,7 @@ from pathlib import Path
 from echoless.config import DEFAULT_DEDUP_SETTINGS, ConfigError, DedupConfig, LoaderConfig
 from echoless.plans.catalog import all_plans
 from echoless.session import build_session
-from echoless.streaming.dedup_job import start_dedup_job
+from echoless.streaming.dedup_job import DedupJob
 from echoless.streaming.delivery import supervise
 from echoless.streaming.loader_job import LoaderJob
 
@@ -20,6 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     dedup = commands.add_parser("dedup", help="merge feeds, drop repeats, publish the survivors")
     dedup.add_argument("config", nargs="?", type=Path, help="JSON settings; default: local broker")
+    dedup.add_argument("--final", action="store_true", help="the feeds have ended for good")
     dedup.set_defaults(run=_dedup)
 
     load = commands.add_parser("load", help="append JSON topics to event tables")
@@ -47,8 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _dedup(options: argparse.Namespace) -> None:
     config = DedupConfig.from_settings(_settings(options))
-    spark = build_session("echoless-dedup")
-    supervise(lambda: start_dedup_job(spark, config), options.max_failures)
+    job = DedupJob(build_session("echoless-dedup"), config)
+    supervise(job.start, options.max_failures)
+    if options.final and config.clock == "aligned":
+        job.dedup.close()
 
 
 def _load(options: argparse.Namespace) -> None:

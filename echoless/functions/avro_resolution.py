@@ -5,7 +5,8 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from echoless.functions.avro_schema import AvroType
+from echoless.functions.avro_schema import AvroField, AvroType
+from echoless.functions.structs import field_values
 
 # The writer types that each reader type takes besides its own, from the Avro specification.
 _PROMOTED_FROM = {
@@ -51,19 +52,31 @@ def resolve(value: Column, writer: AvroType, reader: AvroType) -> Column:
     return value.cast(reader.spark_type)
 
 
+def default_of(field: AvroField) -> Column:
+    """The field's declared default, or null."""
+    return _default(json.loads(field.default_json or "null"), field.type)
+
+
+def holds(reader: AvroType, writer: AvroType) -> bool:
+    """Whether a column of the reader's type is sure to keep every value of the writer's."""
+    reader, writer = (t.choices[0] if len(t.choices) == 1 else t for t in (reader, writer))
+    return reader == writer or (writer.kind, reader.kind) in {("int", "long"), ("float", "double")}
+
+
 def _takes(reader: AvroType, writer: AvroType) -> bool:
     same = (reader.kind, reader.size) == (writer.kind, writer.size)
     return same or writer.kind in _PROMOTED_FROM.get(reader.kind, ())
 
 
 def _resolve_fields(record: Column, writer: AvroType, reader: AvroType) -> Column:
-    written = {field.name: field.type for field in writer.fields}
+    values = field_values(record, writer.spark_type)
+    written = {field.name: (value, field.type) for field, value in zip(writer.fields, values)}
     fields = []
     for field in reader.fields:
         if field.name in written:
-            value = resolve(record[field.name], written[field.name], field.type)
+            value = resolve(*written[field.name], field.type)
         else:
-            value = _default(json.loads(field.default_json or "null"), field.type)
+            value = default_of(field)
         fields.append(value.alias(field.name))
     return F.struct(*fields)
 

@@ -31,6 +31,11 @@ class AvroField:
     type: AvroType
     default_json: str | None = None
 
+    @property
+    def column_name(self) -> str:
+        """The name in lower case with underscores: ``auth_id`` for ``authId``."""
+        return re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", self.name).lower()
+
 
 @dataclass(frozen=True)
 class AvroType:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from echoless.functions.binary import render_binary
 from echoless.functions.json_values import json_string
+from echoless.functions.structs import field_values
 
 _OPTIONS = {
     "ignoreNullFields": "false",
@@ -41,8 +42,9 @@ def to_json_text(value: Column, data_type: T.DataType) -> Column:
         case _ if _is_union(data_type):
             return F.coalesce(*(to_json_text(value[f.name], f.dataType) for f in data_type))
         case _:
-            fields = (item(value[f.name], f.dataType, F.lit(f.name)) for f in data_type)
-            brackets, items = "{%s}", F.array(*fields)
+            fields = zip(data_type, field_values(value, data_type))
+            members = (item(held, f.dataType, F.lit(f.name)) for f, held in fields)
+            brackets, items = "{%s}", F.array(*members)
     return F.when(value.isNotNull(), F.format_string(brackets, F.array_join(items, ",")))
 
 
@@ -58,8 +60,9 @@ def _json_safe(value: Column, data_type: T.DataType) -> Column:
             )
             return F.transform_values(keyed, lambda _, item: _json_safe(item, data_type.valueType))
         case T.StructType():
-            fields = (_json_safe(value[f.name], f.dataType).alias(f.name) for f in data_type)
-            return F.when(value.isNotNull(), F.struct(*fields))
+            fields = zip(data_type, field_values(value, data_type))
+            safe = (_json_safe(held, f.dataType).alias(f.name) for f, held in fields)
+            return F.when(value.isNotNull(), F.struct(*safe))
     return value
 
 

@@ -11,6 +11,9 @@ MESSAGE_SCHEMA = (
 )
 MESSAGE_COLUMNS = ("topic", "partition_id", "msg_offset", "arrival_time", "msg_key", "msg_value")
 
+# The position of the message from which a published one was made.
+ORIGIN_TYPE = "struct<feed: string, topic: string, partition_id: int, msg_offset: bigint>"
+
 # What identifies a message: among several feeds of one topic each, or among several topics.
 FEED_POSITION = ("feed", "partition_id", "msg_offset")
 TOPIC_POSITION = ("topic", "partition_id", "msg_offset")

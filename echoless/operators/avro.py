@@ -19,6 +19,7 @@ from echoless.operators.quarantine import (
     MISSING_FIELD,
     NOT_FRAMED,
     UNKNOWN_SCHEMA,
+    UNSUPPORTED_SCHEMA,
     shed_bytes,
 )
 from echoless.sources.registry import RegisteredSchema, Registry
@@ -42,7 +43,7 @@ def ingest_avro(messages: DataFrame, registry: Registry) -> DataFrame:
     """
     as_json = (
         to_json_text(F.col("written")[record_name(schema_id)], schema.spark_type)
-        for schema_id, schema in registry.schemas.items()
+        for schema_id, schema in _writers(registry).items()
     )
     payload = F.when(F.isnull("msg_value"), "{}").otherwise(F.coalesce(*as_json))
     key = derive_key(_read_as(registry, _KEY_ONLY)[KEY_MEMBER])
@@ -65,23 +66,30 @@ def align_versions(messages: DataFrame, registry: Registry, target: RegisteredSc
     )
 
 
+def _writers(registry: Registry) -> dict[int, AvroType]:
+    """Expressions need at least one schema. No message can name an id beyond four bytes."""
+    return registry.schemas or {2**32: _KEY_ONLY}
+
+
 def _decode(messages: DataFrame, registry: Registry) -> DataFrame:
     value, schema_id, written = F.col("msg_value"), F.col("schema_id"), F.col("written")
-    undecoded = reduce(and_, (written[record_name(known)].isNull() for known in registry.schemas))
+    writers = _writers(registry)
+    undecoded = reduce(and_, (written[record_name(known)].isNull() for known in writers))
     reason = (
         F.when(value.isNull(), None)
         .when(schema_id.isNull(), NOT_FRAMED)
-        .when(~schema_id.isin(*registry.schemas), UNKNOWN_SCHEMA)
+        .when(schema_id.isin(*registry.unsupported), UNSUPPORTED_SCHEMA)
+        .when(~schema_id.isin(*writers), UNKNOWN_SCHEMA)
         .when(undecoded, BAD_BODY)
     )
     framed = messages.withColumn("schema_id", framed_schema_id(value))
-    decoded = compute_once(framed, "written", decode_message(value, schema_id, registry.schemas))
+    decoded = compute_once(framed, "written", decode_message(value, schema_id, writers))
     return decoded.withColumns({"reason": reason, "bad_field": F.lit(None).cast("string")})
 
 
 def _read_as(registry: Registry, reader: AvroType) -> Column:
     candidates = (
         resolve(F.col("written")[record_name(schema_id)], writer, reader)
-        for schema_id, writer in registry.schemas.items()
+        for schema_id, writer in _writers(registry).items()
     )
     return F.coalesce(*candidates)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from echoless.functions.avro_schema import AvroType
+from echoless.functions.avro_schema import AvroField, AvroType
 from echoless.functions.coercion import convert, fits
 from echoless.functions.json_values import pointer_token
 from echoless.functions.times import try_timestamp_millis
@@ -60,12 +60,18 @@ def loadable_events(messages: DataFrame) -> DataFrame:
 
 def event_columns(record: Column) -> list[Column]:
     """The columns of the event table, from an authorization record."""
-    columns = []
-    for field, name in zip(AUTHORIZATION.fields, EVENT_COLUMNS):
-        value = record[field.name]
-        is_time = field.type.logical == "timestamp-millis"
-        columns.append((try_timestamp_millis(value) if is_time else value).alias(name))
-    return columns
+    return table_columns(record, AUTHORIZATION)
+
+
+def table_columns(record: Column, schema: AvroType) -> list[Column]:
+    return [table_column(record[field.name], field) for field in schema.fields]
+
+
+def table_column(value: Column, field: AvroField) -> Column:
+    """A field as tables store it: under its ``column_name``, and an instant as a timestamp."""
+    only_type = field.type.choices[0] if len(field.type.choices) == 1 else field.type
+    is_time = only_type.logical == "timestamp-millis"
+    return (try_timestamp_millis(value) if is_time else value).alias(field.column_name)
 
 
 def event_record(event_time: Column) -> Column:

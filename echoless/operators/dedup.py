@@ -16,13 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoless.functions.times import period_number, periods_touching, plus_millis
 from echoless.operators.skew import first_per_key, hot_key_filter, same_keys
 from echoless.operators.timelines import window_openings
-from echoless.operators.window_walk import WindowWalk, in_key_order, refuse_missing_times
+from echoless.operators.window_walk import (
+    WindowWalk,
+    in_key_order,
+    key_window,
+    refuse_missing_times,
+    with_key_hash,
+)
 from echoless.sources.folders import stash
 
 
@@ -44,24 +50,27 @@ class DedupRule:
         return plus_millis(self.clock, self.ttl_ms)
 
 
-def deduplicate(rows: DataFrame, rule: DedupRule, carried: DataFrame | None = None) -> DataFrame:
-    """The surviving rows, unchanged.
+def deduplicate(
+    rows: DataFrame, rule: DedupRule, carried: DataFrame | None = None, total: int | None = None
+) -> DataFrame:
+    """The surviving rows, unchanged, and those of a key in order of time.
 
-    ``carried`` holds the windows that earlier rows left open, as made by ``open_windows``. The
-    rows are read more than once, so ``stash`` them if they are costly to compute.
+    ``carried`` holds the windows of earlier survivors, as made by ``open_windows``. A row from
+    before such a survivor is dropped only if it is less than one TTL older. The rows are read more
+    than once, so ``stash`` them if they are costly to compute. ``total`` is about their number.
     """
     _require_instants(rows, rule)
     if rule.ttl_ms <= 0:
         return rows if carried is None else _join_windows(rows, rule, carried, "left_anti")
-    is_hot = hot_key_filter(rows, rule.keys)
+    is_hot = hot_key_filter(rows, rule.keys, total)
     if is_hot is None:
         return _scan_survivors(rows, rule, carried)
     hot_rows = rows.where(is_hot)
     if carried is not None:
-        # There is one window per key, and the number of hot keys is bounded.
-        hot_rows = _join_windows(hot_rows, rule, F.broadcast(carried.where(is_hot)), "left_anti")
+        # The few windows of the hot keys are stored, so that Spark can see it may broadcast them.
+        hot_rows = _join_windows(hot_rows, rule, stash(carried.where(is_hot)), "left_anti")
     ordinary = _scan_survivors(rows.where(~is_hot), rule, carried)
-    return ordinary.unionByName(_hot_survivors(hot_rows, rule))
+    return ordinary.unionByName(_hot_survivors(hot_rows, rule).orderBy(rule.clock))
 
 
 def label_duplicates(rows: DataFrame, rule: DedupRule, kept: Sequence[str] = ()) -> DataFrame:
@@ -84,15 +93,15 @@ def label_duplicates(rows: DataFrame, rule: DedupRule, kept: Sequence[str] = ())
 def open_windows(
     survivors: DataFrame, rule: DedupRule, as_of: Column, carried: DataFrame | None = None
 ) -> DataFrame:
-    """The keys and ``expires_at`` of the new and carried windows that end after ``as_of``.
+    """The keys, ``opened_at`` and ``expires_at`` of all windows that end after ``as_of``.
 
-    A null ``as_of``, the clock of an empty batch, ends none.
+    A null ``as_of``, a clock that hasn't started, ends none.
     """
-    windows = survivors.select(*rule.keys, rule.window_end.alias("expires_at"))
+    opened_at = F.col(rule.clock).alias("opened_at")
+    windows = survivors.select(*rule.keys, opened_at, rule.window_end.alias("expires_at"))
     if carried is not None:
         windows = windows.unionByName(carried)
-    still_open = windows.where(F.coalesce(F.col("expires_at") > as_of, F.lit(True)))
-    return still_open.groupBy(*rule.keys).agg(F.max("expires_at").alias("expires_at"))
+    return windows.where(F.coalesce(F.col("expires_at") > as_of, F.lit(True)))
 
 
 def within_windows(rows: DataFrame, rule: DedupRule, windows: DataFrame) -> DataFrame:
@@ -118,16 +127,22 @@ def _scan_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None)
     def keep_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walk = WindowWalk(ttl_ms)
         for batch in batches:
-            keep = _survivor_mask(walk, batch, clock) & np.asarray(batch["_is_row"])
-            yield batch.select(columns).filter(keep)
+            yield batch.select(columns).filter(_survivor_mask(walk, batch, clock))
 
-    # A carried window acts as a survivor that came one TTL before its end and ahead of all rows.
-    contenders = rows.withColumn("_is_row", F.lit(True))
+    order = [clock, *rule.tie_break]
     if carried is not None:
-        opened = plus_millis("expires_at", -ttl_ms).alias(clock)
-        openers = carried.select(*rule.keys, opened, F.lit(False).alias("_is_row"))
-        contenders = contenders.unionByName(openers, allowMissingColumns=True)
-    ordered = in_key_order(contenders, rule.keys, ["_is_row", clock, *rule.tie_break])
+        # Windows are sorted in among the rows, which saves shuffling these again for a join.
+        first, end = _reach_start(rule).alias(clock), F.col("expires_at").alias("_closed_until")
+        both = rows.unionByName(carried.select(*rule.keys, first, end), allowMissingColumns=True)
+        order.insert(1, "_is_row")
+        so_far = key_window(rule.keys, order).rowsBetween(Window.unboundedPreceding, 0)
+        rows = (
+            both.withColumn("_is_row", F.isnull("_closed_until"))
+            .transform(with_key_hash, rule.keys)
+            .withColumn("_closed_until", F.max("_closed_until").over(so_far))
+            .where(F.col("_is_row") & ~(F.col(clock) < F.col("_closed_until")).eqNullSafe(True))
+        )
+    ordered = in_key_order(rows, rule.keys, order).select(*columns, "_starts_key")
     return ordered.mapInArrow(keep_survivors, ordered.select(*columns).schema)
 
 
@@ -178,8 +193,13 @@ def _hot_labels(described: DataFrame, rule: DedupRule) -> DataFrame:
     return joined.select("row.*", "open.kept", is_duplicate).drop("_id")
 
 
+def _reach_start(rule: DedupRule, opened_at: str = "opened_at") -> Column:
+    """The first instant whose own window would overlap a carried one."""
+    return F.timestamp_micros(F.unix_micros(opened_at) - max(0, rule.ttl_ms * 1000 - 1))
+
+
 def _join_windows(rows: DataFrame, rule: DedupRule, windows: DataFrame, how: str) -> DataFrame:
-    suppressed = same_keys(rule.keys, "row", "open") & (
-        F.col(f"row.{rule.clock}") < F.col("open.expires_at")
-    )
+    time = F.col(f"row.{rule.clock}")
+    in_reach = (time >= _reach_start(rule, "open.opened_at")) & (time < F.col("open.expires_at"))
+    suppressed = same_keys(rule.keys, "row", "open") & in_reach
     return rows.alias("row").join(windows.alias("open"), suppressed, how)

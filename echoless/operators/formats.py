@@ -1,22 +1,26 @@
 """Feeds in different wire formats as one set of records."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from echoless.operators.avro import ingest_avro
-from echoless.operators.ingest import ingest_json, union_feeds
-from echoless.sources.registry import Registry
+from echoless.operators.ingest import ingest_json
+from echoless.sources.registry import schemas_in_use
 
 
 def ingest_feeds(
-    feeds: Mapping[str, DataFrame], formats: Mapping[str, str], registry: Registry | None = None
+    messages: DataFrame, formats: Mapping[str, str], registry: DataFrame | None = None
 ) -> DataFrame:
-    """The keyed records and rejected messages of all feeds, each read as "json" or as "avro"."""
-    readers = {"json": ingest_json, "avro": partial(ingest_avro, registry=registry)}
-    by_format: dict[str, dict[str, DataFrame]] = {}
-    for name, messages in feeds.items():
-        by_format.setdefault(formats[name], {})[name] = messages
-    records = (readers[wire_format](union_feeds(alike)) for wire_format, alike in by_format.items())
-    return reduce(DataFrame.unionByName, records)
+    """The keyed records and rejects of stored messages, each ``feed`` read as "json" or "avro"."""
+
+    def read(wire_format: str) -> DataFrame:
+        feeds = [feed for feed in formats if formats[feed] == wire_format]
+        alike = messages.where(F.col("feed").isin(feeds))
+        if wire_format == "json":
+            return ingest_json(alike)
+        return ingest_avro(alike, schemas_in_use(registry, alike))
+
+    return reduce(DataFrame.unionByName, map(read, dict.fromkeys(formats.values())))

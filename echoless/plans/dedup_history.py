@@ -11,7 +11,7 @@ from echoless.functions.times import DAY_MS, local_as_utc, plus_millis, utc_day
 from echoless.model import DEFAULT_TTL_MS, EVENT_SORT_KEY, FEED_POSITION, TOPIC_POSITION
 from echoless.operators.dedup import DedupRule, deduplicate, label_duplicates
 from echoless.operators.formats import ingest_feeds
-from echoless.operators.ingest import payload_member
+from echoless.operators.ingest import payload_member, union_feeds
 from echoless.plans.inputs import (
     FEED_RULE,
     KEYED_POSITION,
@@ -82,7 +82,7 @@ def dedup_mixed_format_feeds(
 ) -> DataFrame:
     """Deduplicate across a JSON feed and Avro feeds, while senders move from one to the other."""
     messages = {name: read_messages(spark, data_dir, name) for name in formats}
-    checked = ingest_feeds(messages, formats, schema_registry(spark, data_dir))
+    checked = ingest_feeds(union_feeds(messages), formats, schema_registry(spark, data_dir))
     records = set_aside_rejects(checked.drop("payload"), new_workspace(spark, "mixed-formats"))
     position = ("wire_format", *TOPIC_POSITION)
     keyed = (

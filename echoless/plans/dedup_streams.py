@@ -1,6 +1,7 @@
 """The streaming dedup on its own: its state, going live, and changing the TTL."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from echoless.config import whole_number
 from echoless.functions.times import MINUTE_MS
 from echoless.model import DEFAULT_TTL_MS, FEED_POSITION
+from echoless.operators.ingest import ingest_json, union_feeds
 from echoless.plans.inputs import (
     CUTOVER,
     FEED_RULE,
@@ -21,19 +23,51 @@ from echoless.plans.inputs import (
 from echoless.sources.folders import new_workspace, stash
 from echoless.sources.replay import Replay
 from echoless.sources.tables import BEFORE_FIRST_BATCH, AppendTable
-from echoless.streaming.rolling_dedup import RollingDedup
+from echoless.streaming.delivery import in_turn, start_batches
+from echoless.streaming.rolling_dedup import AlignedDedup, RollingDedup
 
 
 def dedup_ttl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds; emit each key's first record at once and drop repeats for five minutes."""
-    survivors, _ = _run_dedup(spark, data_dir)
+    work = new_workspace(spark, "dedup-stream")
+    survivors = AppendTable(work / "survivors")
+    dedup = RollingDedup(FEED_RULE, work, survivors.append)
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(partial(dedup.start, _record_stream(replay)))
     return survivors.read()
 
 
+def dedup_lagging_partitions(
+    spark: SparkSession, data_dir: str, lag_ms: int = 10 * MINUTE_MS
+) -> DataFrame:
+    """The survivors of ``dedup_ttl_stream``, although feed b is delivered ten minutes behind.
+
+    The dedup knows how many partitions there are, but not how far any of them lags.
+    """
+    work, feeds = new_workspace(spark, "lagging"), stored_feeds(spark, data_dir)
+    survivors = AppendTable(work / "survivors")
+    partitions = union_feeds(feeds).select("feed", "topic", "partition_id").distinct().count()
+    dedup = AlignedDedup(FEED_RULE, work, survivors.append, partitions=partitions)
+    with Replay.in_arrival_order(feeds, delays_ms={"b": lag_ms}) as replay:
+        checked = ingest_json(union_feeds(replay.streams())).drop("payload", "key_source")
+        replay.run(partial(dedup.start, checked))
+    dedup.close()
+    return survivors.read().select(*KEYED_POSITION)
+
+
 def dedup_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that the streaming dedup still holds when both feeds have been read."""
-    _, dedup = _run_dedup(spark, data_dir)
-    return dedup.windows.read()
+    """The windows that the streaming dedup still holds when both feeds have been read.
+
+    No partition can lag any more by then, so the clock moves on to the latest record of all.
+    """
+    work = new_workspace(spark, "dedup-state")
+    dedup, latest = RollingDedup(FEED_RULE, work), AppendTable(work / "latest_arrivals")
+    last_arrival = F.max("arrival_time").alias("arrival_time")
+    handle = in_turn(lambda rows, n: latest.append(rows.agg(last_arrival), n), dedup.process)
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(partial(start_batches, _record_stream(replay), handle, work))
+    dedup.expire(latest.read().agg(last_arrival).scalar())
+    return dedup.windows.read().select("record_key", "expires_at")
 
 
 def dedup_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +114,3 @@ def dedup_ttl_change_on_restart(
 
 def _record_stream(replay: Replay) -> DataFrame:
     return readable_records(replay.streams()).select(*KEYED_POSITION)
-
-
-def _run_dedup(spark: SparkSession, data_dir: str) -> tuple[AppendTable, RollingDedup]:
-    work = new_workspace(spark, "dedup-stream")
-    survivors = AppendTable(work / "survivors")
-    dedup = RollingDedup(FEED_RULE, work, survivors.append)
-    with replay_feeds(spark, data_dir) as replay:
-        replay.run(lambda: dedup.start(_record_stream(replay)))
-    return survivors, dedup

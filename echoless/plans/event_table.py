@@ -1,18 +1,19 @@
 """Inspecting and maintaining the stored event table."""
 
+from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.functions.times import millis_between
+from echoless.functions.times import HOUR_MS, millis_between, period_number
 from echoless.model import EVENT_COLUMNS, EVENT_DETAILS, EVENT_SORT_KEY
 from echoless.operators.conform import type_events
 from echoless.operators.ingest import drop_tombstones
 from echoless.operators.maintenance import latest_events, missing_rows, summarize_events
 from echoless.plans.inputs import event_table, set_aside_rejects
 from echoless.sources.captures import read_messages
-from echoless.sources.folders import new_workspace
+from echoless.sources.folders import new_workspace, short_lived_stashes, stash
 from echoless.sources.tables import AppendTable, MergeTable
 
 
@@ -35,8 +36,31 @@ def write_sorted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event table in sort-key order, and show in which file and place each row lies."""
     table = AppendTable(new_workspace(spark, "sorted-table"), EVENT_SORT_KEY)
     table.append_clustered(event_table(spark, data_dir), F.col("_metadata.row_index"))
-    place = F.col("_metadata.row_index").alias("row_no")
-    return table.read().select(*EVENT_COLUMNS, "_metadata.file_name", place)
+    return _with_places(table)
+
+
+def recluster_event_table(
+    spark: SparkSession, data_dir: str, file_bytes: int = 128 * 1024 * 1024
+) -> DataFrame:
+    """Append a batch per hour of the day, and merge them into separate key ranges twice a day.
+
+    The last batch is then replayed, which adds nothing. Each row comes with its file and place.
+    """
+    table = AppendTable(new_workspace(spark, "reclustered"), EVENT_SORT_KEY)
+    hour_of_day = F.pmod(period_number("event_time", HOUR_MS), F.lit(24))
+    with short_lived_stashes():
+        events = stash(event_table(spark, data_dir).withColumn("hour", hour_of_day), ("hour",))
+        hours = sorted(hour for (hour,) in events.select("hour").distinct().collect()) or [0]
+
+        def load(hour: int) -> None:
+            table.append(events.where(F.col("hour") == hour).drop("hour"), hour)
+
+        for _, half_day in groupby(hours, lambda hour: hour < 12):
+            for hour in half_day:
+                load(hour)
+            table.recluster(file_bytes)
+        load(hours[-1])
+    return _with_places(table)
 
 
 def event_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +142,8 @@ def merge_missing_authorizations(spark: SparkSession, data_dir: str) -> DataFram
     missing = missing_rows(candidates, table.read(), ["auth_id"], arrival_order)
     table.append_next(missing.select(*EVENT_COLUMNS))
     return table.read_with_batch().select(*EVENT_COLUMNS, (F.col("batch") > 0).alias("inserted"))
+
+
+def _with_places(table: AppendTable) -> DataFrame:
+    place = F.col("_metadata.row_index").alias("row_no")
+    return table.read().select(*EVENT_COLUMNS, "_metadata.file_name", place)

@@ -10,9 +10,10 @@ from echoless.operators.conform import event_columns
 from echoless.operators.ingest import ingest_json, union_feeds, with_event_time
 from echoless.operators.publish import to_messages
 from echoless.operators.quarantine import fail_on_rejects, shed_bytes
-from echoless.plans.inputs import json_feeds, schema_registry, set_aside_rejects
+from echoless.plans.inputs import avro_feed_schemas, json_feeds, schema_registry, set_aside_rejects
 from echoless.sources.captures import read_messages
 from echoless.sources.folders import new_workspace
+from echoless.sources.registry import find_schema
 from echoless.sources.topics import TopicWriter, folder_topic
 
 
@@ -31,7 +32,7 @@ def ingest_avro_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Avro messages of mixed schema versions as one typed table; the rest are quarantined."""
     messages = read_messages(spark, data_dir, "avro_feed")
     keyed = messages.withColumn("record_key", utf8_text(F.col("msg_key")))
-    checked = decode_avro(keyed, schema_registry(spark, data_dir), AUTHORIZATION)
+    checked = decode_avro(keyed, avro_feed_schemas(spark, data_dir), AUTHORIZATION)
     decoded = set_aside_rejects(shed_bytes(checked), new_workspace(spark, "ingest-avro"))
     fields = event_columns(F.col("record"))
     return decoded.select(*TOPIC_POSITION, "record_key", "schema_id", *fields)
@@ -42,12 +43,14 @@ def align_schema_versions(
 ) -> DataFrame:
     """Rewrite the Avro topics under one schema version, so that consumers need only that one."""
     work = new_workspace(spark, "align-versions")
-    registry = schema_registry(spark, data_dir)
+    registry = avro_feed_schemas(spark, data_dir)
+    target = find_schema(schema_registry(spark, data_dir), subject, version)
     messages = read_messages(spark, data_dir, "avro_feed")
-    checked = align_versions(messages, registry, registry.find(subject, version))
+    checked = align_versions(messages, registry, target)
     aligned = set_aside_rejects(checked, work)
     topic = TopicWriter(spark, folder_topic(work, f"{subject}_v{version}"))
-    topic.write(to_messages(aligned, F.col("msg_key"), F.col("aligned")))
+    in_order = aligned.orderBy("arrival_time", *TOPIC_POSITION)
+    topic.write(to_messages(in_order, F.col("msg_key"), F.col("aligned")))
 
     versions = F.create_map(*(F.lit(n) for e in registry.entries for n in (e.schema_id, e.version)))
     writer_version = F.try_element_at(versions.cast("map<bigint,int>"), "schema_id")

@@ -1,19 +1,26 @@
 """The inputs and rules that the plans share."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from echoless.config import LoaderConfig
 from echoless.model import DEFAULT_TTL_MS, EVENT_DETAILS, FEED_POSITION
 from echoless.operators.dedup import DedupRule, deduplicate
 from echoless.operators.ingest import ingest_json, union_feeds
 from echoless.operators.quarantine import accepted, dead_letters
 from echoless.sources.captures import read_capture, read_messages
-from echoless.sources.folders import Folder, stash
-from echoless.sources.registry import Registry, load_registry
-from echoless.sources.replay import Replay
+from echoless.sources.database import DatabaseTable, execute
+from echoless.sources.folders import Folder, is_local, stash
+from echoless.sources.registry import Registry, schemas_in_use
+from echoless.sources.replay import Replay, bytes_per_batch
 from echoless.sources.tables import AppendTable
+from echoless.sources.topics import Topic
+from echoless.streaming.batch_limits import BatchLimits
 
 # The two redundant JSON feeds, and their tables in a capture.
 JSON_FEEDS = {"a": "feed_a", "b": "feed_b"}
@@ -27,6 +34,16 @@ EVENT_RULE = DedupRule(("auth_id",), "event_time", DEFAULT_TTL_MS, EVENT_DETAILS
 # All that the dedup needs to know of a record.
 KEYED_POSITION = (*FEED_POSITION, "record_key", "arrival_time")
 
+# No file system has this scheme, so whatever writes there is down.
+UNREACHABLE = "unreachable:/folder"
+
+# The session setting with the JDBC URL of the database.
+DATABASE_URL = "spark.echoless.databaseUrl"
+# In local mode, a database inside Spark's own process stands in if that is unset.
+_EMBEDDED_DATABASE = "jdbc:derby:memory:echoless;create=true"
+
+_SMALL_MESSAGE_BYTES = 100
+
 
 def json_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The messages of each JSON feed, for plans that parse them."""
@@ -75,8 +92,13 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(event_table(spark, data_dir), EVENT_RULE)
 
 
-def schema_registry(spark: SparkSession, data_dir: str) -> Registry:
-    return load_registry(read_capture(spark, data_dir, "schema_registry"))
+def schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_capture(spark, data_dir, "schema_registry")
+
+
+def avro_feed_schemas(spark: SparkSession, data_dir: str) -> Registry:
+    messages = read_capture(spark, data_dir, "avro_feed")
+    return schemas_in_use(schema_registry(spark, data_dir), messages)
 
 
 def set_aside_rejects(checked: DataFrame, work: Folder) -> DataFrame:
@@ -87,3 +109,38 @@ def set_aside_rejects(checked: DataFrame, work: Folder) -> DataFrame:
     stored = stash(checked)
     AppendTable(work / "quarantine").append_next(dead_letters(stored))
     return stored.where("reason IS NULL")
+
+
+def loader_config(
+    sources: Sequence[Topic], routes: Mapping[str, str], work: Folder, **settings: object
+) -> LoaderConfig:
+    """A loader that works off a backlog in batches as large as the cluster holds, and ends."""
+    size = bytes_per_batch(work.spark)
+    defaults = {
+        "tables_dir": (work / "tables").path,
+        "work_dir": (work / "loader").path,
+        "limits": BatchLimits(size // _SMALL_MESSAGE_BYTES, size),
+    }
+    return LoaderConfig(sources, routes, interval=None, **defaults | settings)
+
+
+def new_database_table(spark: SparkSession, purpose: str, columns: str) -> DatabaseTable:
+    """An empty table in the database of ``spark.echoless.databaseUrl``."""
+    url = spark.conf.get(DATABASE_URL, _EMBEDDED_DATABASE if is_local(spark) else None)
+    if url is None:
+        raise ValueError(f"set {DATABASE_URL} to a database that all executors can reach")
+    table = DatabaseTable(url, f"{purpose}_{uuid.uuid4().hex[:12]}")
+    execute(spark, table, f"CREATE TABLE {table.table} ({columns})")
+    return table
+
+
+@contextmanager
+def failing_on_unreachable() -> Iterator[None]:
+    """For recovery drills: the block must fail because a stream writes to ``UNREACHABLE``."""
+    try:
+        yield
+    except StreamingQueryException as failure:
+        if UNREACHABLE.partition(":")[0] not in str(failure):
+            raise
+    else:
+        raise RuntimeError("the job should have failed while one of its outputs was down")

@@ -11,7 +11,6 @@ from echoless.plans.inputs import (
     replay_feeds,
     stored_feeds,
 )
-from echoless.session import one_state_store_per_core
 from echoless.sources.folders import new_workspace
 from echoless.sources.replay import Replay
 from echoless.streaming.feed_monitors import HeavyKeys, LateEvents, RetryBursts, UnmirroredRecords
@@ -25,7 +24,7 @@ def deduped_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFram
     dashboard = WindowTotals(work / "totals")
     dedup = RollingDedup(FEED_RULE, work, dashboard.add)
     with replay_feeds(spark, data_dir) as replay:
-        replay.run_with_restart(lambda: dedup.start(_payload_stream(replay)))
+        replay.run(lambda: dedup.start(_payload_stream(replay)))
     return dashboard.totals.read()
 
 
@@ -43,9 +42,9 @@ def decline_spike_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def retry_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more records with one key, each within a minute of the one before."""
     monitor = RetryBursts(new_workspace(spark, "retry-bursts"), counted_feed="a")
-    with replay_feeds(spark, data_dir) as replay, one_state_store_per_core(spark):
+    with replay_feeds(spark, data_dir) as replay:
         replay.run(lambda: monitor.start(readable_records(replay.streams())))
-        monitor.close(readable_records(replay.streams()))
+    monitor.close()
     return monitor.bursts.read()
 
 

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.config import DedupConfig, Feed, LoaderConfig, Sink
+from echoless.config import DedupConfig, Feed, Sink
 from echoless.functions.binary import lower_hex
 from echoless.functions.json_values import parse_members
 from echoless.functions.times import MINUTE_MS
@@ -19,6 +18,7 @@ from echoless.model import (
     TOPIC_POSITION,
 )
 from echoless.operators.conform import conform_messages
+from echoless.operators.ingest import union_feeds
 from echoless.operators.maintenance import summarize_events
 from echoless.operators.publish import (
     avro_messages,
@@ -26,26 +26,27 @@ from echoless.operators.publish import (
     events_as_avro,
     events_as_json,
 )
+from echoless.operators.skew import over_earlier_rows
 from echoless.plans.inputs import (
     CUTOVER,
     JSON_FEEDS,
+    UNREACHABLE,
     event_table,
+    failing_on_unreachable,
+    loader_config,
     raw_feeds,
     replay_feeds,
     schema_registry,
     set_aside_rejects,
 )
-from echoless.session import one_state_store_per_core
 from echoless.sources.captures import capture_path, read_capture, read_messages, spread_over_cores
 from echoless.sources.folders import Folder, new_workspace
-from echoless.sources.replay import Replay, bytes_per_batch
+from echoless.sources.registry import find_schema
+from echoless.sources.replay import Replay
 from echoless.sources.topics import Topic, TopicWriter, folder_topic
-from echoless.streaming.dedup_job import start_dedup_job
+from echoless.streaming.dedup_job import DedupJob
 from echoless.streaming.loader_job import LoaderJob
-
-# No file system has this scheme, so a sink that points to it is down.
-_UNREACHABLE = "unreachable"
-_SHARDS_PER_CORE = 8
+from echoless.streaming.table_jobs import Repartitioning
 
 
 def dedup_and_publish_feeds(spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
@@ -58,7 +59,7 @@ def dedup_and_publish_feeds(spark: SparkSession, data_dir: str, **settings: obje
     sinks = [_json_sink(work), _avro_sink(work)]
     with replay_feeds(spark, data_dir) as replay:
         config = _job_config(replay, sinks, work, **settings)
-        replay.run_with_restart(lambda: start_dedup_job(spark, config))
+        replay.run(DedupJob(spark, config).start)
 
     as_json, as_avro = (_published(spark, sink.topic, FEED_POSITION) for sink in sinks)
     avro_values = as_avro.select(*FEED_POSITION, lower_hex("msg_value").alias("avro_hex"))
@@ -74,19 +75,14 @@ def dedup_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_workspace(spark, "recovery-drill")
     json_sink, avro_sink = sinks = [_json_sink(work), _avro_sink(work)]
-    down = replace(avro_sink, topic=replace(avro_sink.topic, path=f"{_UNREACHABLE}:/topic"))
+    down = replace(avro_sink, topic=replace(avro_sink.topic, path=UNREACHABLE))
 
     with replay_feeds(spark, data_dir, pause_at=CUTOVER) as replay:
         healthy = _job_config(replay, sinks, work, ttl_ms=MINUTE_MS)
-        replay.run_to_pause(lambda: start_dedup_job(spark, healthy))
-        try:
-            replay.run(lambda: start_dedup_job(spark, replace(healthy, sinks=[json_sink, down])))
-        except StreamingQueryException as failure:
-            if _UNREACHABLE not in str(failure):
-                raise
-        else:
-            raise RuntimeError("the job should have failed while its Avro topic was down")
-        replay.run(lambda: start_dedup_job(spark, healthy))
+        replay.run_to_pause(DedupJob(spark, healthy).start)
+        with failing_on_unreachable():
+            replay.run(DedupJob(spark, replace(healthy, sinks=[json_sink, down])).start)
+        replay.run(DedupJob(spark, healthy).start)
 
     json_rows, avro_rows = (
         _published(spark, sink.topic, FEED_POSITION).select(
@@ -105,12 +101,10 @@ def feeds_to_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "feeds-to-table")
     sink = _json_sink(work)
     with replay_feeds(spark, data_dir) as replay:
-        replay.run(lambda: start_dedup_job(spark, _job_config(replay, [sink], work)))
+        replay.run(DedupJob(spark, _job_config(replay, [sink], work)).start)
 
-    prepared = replace(sink.topic, options={"maxBytesPerTrigger": bytes_per_batch(spark)})
-    routes = {prepared.name: "authorizations"}
-    folders = (work / "tables").path, (work / "loader").path
-    loader = LoaderJob(spark, LoaderConfig([prepared], routes, *folders, interval=None))
+    routes = {sink.topic.name: "authorizations"}
+    loader = LoaderJob(spark, loader_config([sink.topic], routes, work))
     loader.start().awaitTermination()
 
     logged = loader.load_log.read().select(
@@ -145,7 +139,7 @@ def dedup_avro_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             registry_path=capture_path(data_dir, "schema_registry"),
             interval=None,
         )
-        replay.run_with_restart(lambda: start_dedup_job(spark, config))
+        replay.run(DedupJob(spark, config).start)
 
     text = F.col("msg_value").cast("string")
     members = parse_members(text, ["authId", "chipData"])
@@ -167,14 +161,33 @@ def dedup_wall_clock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_workspace(spark, "wall-clock")
     sink = _json_sink(work)
-    shards = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
-    with replay_feeds(spark, data_dir) as replay, one_state_store_per_core(spark):
-        config = _job_config(replay, [sink], work, clock="wall", shards=shards)
-        replay.run(lambda: start_dedup_job(spark, config))
+    with replay_feeds(spark, data_dir) as replay:
+        config = _job_config(replay, [sink], work, clock="wall")
+        replay.run(DedupJob(spark, config).start)
     published = _published(spark, sink.topic, FEED_POSITION)
     return published.select(*FEED_POSITION, "record_key", _text("msg_value", "json_value"))
 
 
+def repartition_topic_by_key(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+    """Republish both feeds as one topic in which a key's records lie in one partition, in order.
+
+    Returns each message with its new position and its place among those of its key.
+    """
+    work = new_workspace(spark, "repartition")
+    job = Repartitioning(work, replace(folder_topic(work, "auth_by_key"), partitions=partitions))
+    with replay_feeds(spark, data_dir) as replay:
+        replay.run(lambda: job.start(union_feeds(replay.streams())))
+    written = job.topic.read_back().select(
+        *(F.col("origin")[name].alias(name) for name in FEED_POSITION),
+        _text("msg_key", "record_key"),
+        F.length("msg_value").cast("bigint").alias("value_bytes"),
+        F.col("partition_id").alias("out_partition"),
+        F.col("msg_offset").alias("out_offset"),
+    )
+    counted = over_earlier_rows(written, ["record_key"], ["out_offset"], "key_seq", F.sum, F.lit(1))
+    return counted.withColumn("key_seq", F.zeroifnull("key_seq") + 1)
+
+
 def publish_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table as a keyed JSON topic, and show what a consumer reads from it."""
     writer = TopicWriter(spark, folder_topic(new_workspace(spark, "json-topic"), "auth_prepared"))
@@ -212,7 +225,7 @@ def publish_avro_any_schema(
     Returns every input message with its published value, or with why it was quarantined.
     """
     work = new_workspace(spark, "avro-any-schema")
-    target = schema_registry(spark, data_dir).find(subject)
+    target = find_schema(schema_registry(spark, data_dir), subject)
     checked = conform_messages(read_messages(spark, data_dir, "detail_feed"), target.schema)
     encoded = set_aside_rejects(encode_conformed(checked, target.schema, target.schema_id), work)
     writer = TopicWriter(spark, folder_topic(work, f"{subject}_avro"))

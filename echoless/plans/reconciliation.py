@@ -9,7 +9,7 @@ from echoless.operators.avro import decode_avro
 from echoless.operators.conform import event_columns, loadable_events
 from echoless.operators.ingest import json_objects, payload_key, union_feeds
 from echoless.operators.skew import first_per_key
-from echoless.plans.inputs import event_table, feed_records, json_feeds, schema_registry
+from echoless.plans.inputs import avro_feed_schemas, event_table, feed_records, json_feeds
 from echoless.sources.captures import read_messages
 
 
@@ -58,7 +58,7 @@ def json_avro_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         firsts = first_per_key(events.where(F.isnotnull("auth_id")), ["auth_id"], order)
         return firsts.select("auth_id", F.struct(*compared).alias(side))
 
-    registry = schema_registry(spark, data_dir)
+    registry = avro_feed_schemas(spark, data_dir)
     decoded = decode_avro(read_messages(spark, data_dir, "avro_feed"), registry, AUTHORIZATION)
     avro_side = first_messages(decoded.select(*order, *event_columns(F.col("record"))), "avro")
     json_side = first_messages(loadable_events(read_messages(spark, data_dir, "feed_a")), "json")

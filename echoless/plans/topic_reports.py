@@ -24,7 +24,7 @@ def log_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into a table of how far each partition advanced, minute by minute."""
     job = OffsetLog(new_workspace(spark, "offset-log"))
     with replay_feeds(spark, data_dir) as replay:
-        replay.run_with_restart(lambda: job.start(union_feeds(replay.streams())))
+        replay.run(lambda: job.start(union_feeds(replay.streams())))
     return job.offsets.read()
 
 

@@ -43,9 +43,3 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def coalescing_caches(spark: SparkSession) -> AbstractContextManager[None]:
     """Let what is cached in the block merge its small partitions, and so write fewer files."""
     return session_setting(spark, _COALESCE_CACHED, "true")
-
-
-def one_state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """For starting a stateful query, which commits every store in every batch, even if empty."""
-    cores = spark.sparkContext.defaultParallelism
-    return session_setting(spark, "spark.sql.shuffle.partitions", str(cores))

@@ -59,8 +59,9 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
         return type(self)(self.spark, target.path)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, epoch_ms, -1)
+    def count(self, pattern: str) -> int:
+        """How many paths below this one match a glob pattern."""
+        return len(self._file_system.globStatus((self / pattern)._hadoop_path))
 
     @cached_property
     def _hadoop_path(self):

@@ -1,15 +1,14 @@
-"""Avro schemas from a registry table."""
+"""Avro schemas from a registry table. Only those that a job needs are read from it."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from echoless.functions.avro_decoding import framed_schema_id
 from echoless.functions.avro_schema import AvroType, SchemaError, parse_schema
 
-# Each schema becomes part of the query plan, which has room for only so many.
-MAX_SCHEMAS = 1_000
-
 log = logging.getLogger(__name__)
 
 
@@ -20,37 +19,42 @@ class RegisteredSchema:
     version: int
     schema: AvroType
 
+    @classmethod
+    def of(cls, row: Row) -> "RegisteredSchema":
+        schema = parse_schema(row.schema_text)
+        return cls(row.schema_id, row.subject_name, row.schema_version, schema)
+
 
 @dataclass(frozen=True)
 class Registry:
+    """Some registered schemas, and the ids of those that no Spark type can hold."""
+
     entries: tuple[RegisteredSchema, ...]
+    unsupported: tuple[int, ...] = ()
 
     @property
     def schemas(self) -> dict[int, AvroType]:
         return {entry.schema_id: entry.schema for entry in self.entries}
 
-    def find(self, subject: str, version: int | None = None) -> RegisteredSchema:
-        """The given version of a subject, or its latest."""
-        found = [e for e in self.entries if e.subject == subject and version in (None, e.version)]
-        if not found:
-            raise LookupError(f"no schema for subject {subject!r}, version {version or 'any'}")
-        return max(found, key=lambda entry: entry.version)
-
-
-def load_registry(table: DataFrame) -> Registry:
-    """Read the registry. Unusable schemas are left out, so their messages are quarantined."""
-    rows = table.orderBy("schema_id").take(MAX_SCHEMAS + 1)
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"over {MAX_SCHEMAS} schemas; filter the table to the subjects in use")
-    entries = []
-    for row in rows:
+
+def schemas_in_use(table: DataFrame, messages: DataFrame) -> Registry:
+    """The schemas that the stored messages name, however many others the table has."""
+    named = messages.select(framed_schema_id(F.col("msg_value")).alias("schema_id")).distinct()
+    entries, unsupported = [], []
+    for row in sorted(table.join(named, "schema_id", "left_semi").collect()):
         try:
-            schema = parse_schema(row.schema_text)
+            entries.append(RegisteredSchema.of(row))
         except SchemaError as error:
-            log.warning("skipping schema %d: %s", row.schema_id, error)
-            continue
-        entry = RegisteredSchema(row.schema_id, row.subject_name, row.schema_version, schema)
-        entries.append(entry)
-    if not entries:
-        raise ValueError("the registry table has no usable schema")
-    return Registry(tuple(entries))
+            log.warning("messages of schema %d will be quarantined: %s", row.schema_id, error)
+            unsupported.append(row.schema_id)
+    return Registry(tuple(entries), tuple(unsupported))
+
+
+def find_schema(table: DataFrame, subject: str, version: int | None = None) -> RegisteredSchema:
+    """The given version of a subject, or its latest."""
+    versions = table.where(F.col("subject_name") == subject)
+    if version is not None:
+        versions = versions.where(F.col("schema_version") == version)
+    if (row := versions.orderBy(F.desc("schema_version"), "schema_id").first()) is None:
+        raise LookupError(f"no schema for subject {subject!r}, version {version or 'any'}")
+    return RegisteredSchema.of(row)

@@ -1,15 +1,14 @@
 """Replay captured messages to the streaming jobs.
 
 The rows of a capture are in no order, while a topic delivers them in one. A replay therefore cuts
-the capture into segments, in one distributed write, and publishes these as folder topics from
-which Spark's file source reads one segment per micro-batch. Segment n of every feed covers the
-same stretch, so several feeds advance together. No message is added, changed or left out.
+the capture into segments, in one distributed write, and releases one at a time to folder topics.
+After each release the job resumes from its checkpoint and reads what is new. Segment n of every
+feed covers the same stretch, so feeds advance together. No message is added, changed or left out.
 """
 
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
@@ -26,37 +25,35 @@ from echoless.sources.topics import Topic, read_from_earliest
 MIN_SEGMENTS = 3
 SEGMENT_BYTES_PER_CORE = 128 * 1024 * 1024
 _BLOCKS_PER_SEGMENT = 50
+_PARTITION = ["feed", "topic", "partition_id"]
 
 
 class Replay:
     """Segments that wait until they are released to their topics.
 
-    Make one with ``in_arrival_order`` or ``in_offset_order``, and use it in a ``with`` block, at
-    whose end its copy of the messages is removed.
+    Make one with a class method, and use it in a ``with`` block, at whose end its copy of the
+    messages is removed.
     """
 
     def __init__(self, messages: DataFrame, feeds: Sequence[str], segments: int, pause: int):
         """``messages`` have a ``feed`` and a ``segment``. A planned stop precedes ``pause``."""
         self._feeds, self._pause = feeds, pause
         self._folder = new_workspace(messages.sparkSession, "replay")
-        waiting = self._folder / "waiting"
         files = _files_per_segment(messages, segments)
         file = F.col("segment") * files + F.pmod(F.hash("partition_id", "msg_offset"), F.lit(files))
         (
             messages.select(*MESSAGE_COLUMNS, "segment", "feed")
             .repartitionById(segments * files, file.cast("int"))
             .write.partitionBy("segment", "feed")
-            .parquet(waiting.path)
+            .parquet((self._folder / "waiting").path)
         )
         # Both sides of the pause have a segment, if only an empty one, so every run has a batch.
-        numbers = {int(name.removeprefix("segment=")) for name in waiting.names()}
-        self._waiting = {
-            number: {feed: waiting / f"segment={number}" / f"feed={feed}" for feed in feeds}
-            for number in sorted(numbers | {pause - 1, pause})
-        }
-        self._files = {part: part.names() for s in self._waiting.values() for part in s.values()}
-        self._files_per_batch = max(1, *map(len, self._files.values()))
-        self._first_stamp = int(time.time()) - segments
+        filled = {int(name.removeprefix("segment=")) for name in (self._folder / "waiting").names()}
+        for number in {pause - 1, pause} - filled:
+            (self._folder / f"waiting/segment={number}/feed={feeds[0]}/empty.parquet").touch()
+        self._waiting = sorted(filled | {pause - 1, pause})
+        for feed in feeds:
+            (self._folder / "topics" / feed).create()
 
     def __enter__(self) -> Replay:
         return self
@@ -66,98 +63,87 @@ class Replay:
 
     @classmethod
     def in_arrival_order(
-        cls, feeds: Mapping[str, DataFrame], pause_at: datetime | None = None
+        cls,
+        feeds: Mapping[str, DataFrame],
+        pause_at: datetime | None = None,
+        delays_ms: Mapping[str, int] | None = None,
     ) -> Replay:
-        """Cut by arrival time into segments of similar size; their number grows with the data.
+        """Cut by time of delivery into segments of similar size; their number grows with the data.
 
-        The pause comes before the messages from ``pause_at`` on, or else midway.
+        A message is delivered on arrival, or later by its feed's delay. The pause comes before the
+        deliveries from ``pause_at`` on, or else midway.
         """
         messages = union_feeds(feeds)
         count = _segment_count(messages) - (pause_at is not None)
-        arrival = F.unix_millis("arrival_time")
+        delivery = F.unix_millis("arrival_time")
+        for feed, delay_ms in (delays_ms or {}).items():
+            delivery += F.when(F.col("feed") == feed, delay_ms).otherwise(0)
         shares = [n / count for n in range(1, count)]
-        quantiles = messages.agg(F.percentile_approx(arrival, shares, 20 * count)).first()[0]
+        quantiles = messages.agg(F.percentile_approx(delivery, shares, 20 * count)).first()[0]
         cuts = sorted(set(quantiles or []))
         pause = len(cuts) // 2 + 1
         if pause_at is not None:
             instant = int(pause_at.timestamp()) * 1000 + pause_at.microsecond // 1000
             cuts = sorted({*cuts, instant})
             pause = cuts.index(instant) + 1
-        segmented = messages.withColumn("segment", _cuts_passed(arrival, cuts, 0, len(cuts)))
+        segmented = messages.withColumn("segment", _cuts_passed(delivery, cuts, 0, len(cuts)))
         return cls(segmented, list(feeds), len(cuts) + 1, pause)
 
     @classmethod
-    def in_offset_order(
-        cls, feeds: Mapping[str, DataFrame], max_per_partition: int | None = None
-    ) -> Replay:
-        """Cut each partition by offset into equal shares of at most ``max_per_partition``.
+    def in_offset_order(cls, feeds: Mapping[str, DataFrame]) -> Replay:
+        """Cut each partition by offset into equal shares.
 
         Messages are counted in short blocks of offsets, and whole blocks are dealt to segments,
         so no task has to number the messages of an entire partition.
         """
         messages = union_feeds(feeds)
-        partition = ["feed", "topic", "partition_id"]
-        sizes = messages.groupBy(*partition).count().agg(F.max("count"), F.avg("count"))
-        longest, mean = (size or 1 for size in sizes.first())
+        mean = messages.groupBy(*_PARTITION).count().agg(F.avg("count")).first()[0] or 1
         segments = _segment_count(messages)
-        width = math.ceil(min(mean / segments, max_per_partition or math.inf) / _BLOCKS_PER_SEGMENT)
-        if max_per_partition is not None:
-            # A segment's last block may reach up to ``width - 1`` messages beyond its share.
-            segments = max(segments, math.ceil(longest / (max_per_partition - width + 1)))
+        width = math.ceil(mean / segments / _BLOCKS_PER_SEGMENT)
 
         in_blocks = messages.withColumn("block", F.expr(f"msg_offset - pmod(msg_offset, {width})"))
-        in_partition = Window.partitionBy(*partition)
+        in_partition = Window.partitionBy(*_PARTITION)
         share = F.ceil(F.sum("count").over(in_partition) / segments)
         before_block = F.sum("count").over(in_partition.orderBy("block")) - F.col("count")
-        segment = F.floor(before_block / share).alias("segment")
-        blocks = in_blocks.groupBy(*partition, "block").count().select(*partition, "block", segment)
-        segmented = in_blocks.join(stash(blocks), [*partition, "block"])
+        block, segment = [*_PARTITION, "block"], F.floor(before_block / share).alias("segment")
+        blocks = in_blocks.groupBy(*block).count().select(*block, segment)
+        segmented = in_blocks.join(stash(blocks), block)
         return cls(segmented, list(feeds), segments, pause=segments // 2 + 1)
 
+    @classmethod
+    def as_two_backlogs(cls, feeds: Mapping[str, DataFrame], pause_at: datetime) -> Replay:
+        """Cut each partition once, after the highest offset that arrived before ``pause_at``."""
+        messages = union_feeds(feeds)
+        earlier = messages.where(F.col("arrival_time") < pause_at).groupBy(*_PARTITION)
+        heads = stash(earlier.agg(F.max("msg_offset").alias("head")))
+        segment = F.when(F.col("msg_offset") <= F.col("head"), 0).otherwise(1)
+        segmented = messages.join(heads, _PARTITION, "left").withColumn("segment", segment)
+        return cls(segmented, list(feeds), segments=2, pause=1)
+
     def topic(self, feed: str) -> Topic:
-        options = {
-            "maxFilesPerTrigger": self._files_per_batch,
-            "maxCachedFiles": 0,
-            "maxFileAge": "36500d",
-        }
-        return Topic(feed, path=(self._folder / "topics" / feed).path, options=options)
+        return Topic(feed, path=(self._folder / "topics" / feed).path)
 
     def streams(self) -> dict[str, DataFrame]:
-        """One stream of messages per feed. Call ``release`` first."""
+        """One stream of messages per feed."""
         spark = self._folder.spark
         return {feed: read_from_earliest(spark, self.topic(feed)) for feed in self._feeds}
 
-    def release(self, until_pause: bool = False) -> None:
-        """Publish the waiting segments, or only those before the pause.
-
-        The file source takes a fixed number of files per batch, oldest first. Each segment is
-        therefore filled up to that number with empty files and given its own modification time.
-        """
-        for number in [n for n in self._waiting if n < self._pause or not until_pause]:
-            for feed, part in self._waiting.pop(number).items():
-                names = self._files.pop(part)
-                for filler in range(len(names), self._files_per_batch):
-                    names.append(f"empty-{filler}.parquet")
-                    (part / names[-1]).touch()
-                for name in names:
-                    (part / name).set_modified((self._first_stamp + number) * 1000)
-                topic = self._folder / "topics" / feed
-                topic.create()
-                part.move_to(topic / f"segment-{number:09d}")
-
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
-        """Release everything, and run a job that ends when it has read what is available."""
-        self.release()
-        start_job().awaitTermination()
+        """Release every segment that waits, and run the job, which must end by itself, on each."""
+        self._run_before(math.inf, start_job)
 
     def run_to_pause(self, start_job: Callable[[], StreamingQuery]) -> None:
-        self.release(until_pause=True)
-        start_job().awaitTermination()
+        self._run_before(self._pause, start_job)
 
-    def run_with_restart(self, start_job: Callable[[], StreamingQuery]) -> None:
-        """Run the job up to the pause, then again from its checkpoint over the rest."""
-        self.run_to_pause(start_job)
-        self.run(start_job)
+    def _run_before(self, stop: float, start_job: Callable[[], StreamingQuery]) -> None:
+        while self._waiting and self._waiting[0] < stop:
+            number = self._waiting[0]
+            for feed in self._feeds:
+                part = self._folder / f"waiting/segment={number}/feed={feed}"
+                if part.exists():
+                    part.move_to(self._folder / f"topics/{feed}/segment-{number:09d}")
+            start_job().awaitTermination()
+            self._waiting.pop(0)
 
 
 def bytes_per_batch(spark: SparkSession) -> int:
@@ -171,9 +157,10 @@ def _segment_count(messages: DataFrame) -> int:
 
 
 def _files_per_segment(messages: DataFrame, segments: int) -> int:
-    """One for each core, so that all share in a micro-batch, unless the files would be tiny."""
-    worthwhile = (input_bytes(messages) or 0) // segments // MIN_TASK_BYTES
-    return max(1, min(worthwhile, messages.sparkSession.sparkContext.defaultParallelism))
+    """One for each core, so that all share in a micro-batch, unless files would be tiny or huge."""
+    size = (input_bytes(messages) or 0) // segments
+    busy_cores = min(size // MIN_TASK_BYTES, messages.sparkSession.sparkContext.defaultParallelism)
+    return max(1, busy_cores, size // SEGMENT_BYTES_PER_CORE)
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int], low: int, high: int) -> Column:

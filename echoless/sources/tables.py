@@ -2,10 +2,13 @@
 
 A batch is written under a hidden name and then renamed, so readers see all of it or none, and
 writing it again after a crash changes nothing. Like streaming checkpoints, this needs a file
-system that renames atomically, and one writer per table.
+system that renames atomically.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,19 @@ BEFORE_FIRST_BATCH = -1
 REWRITE_BYTES = 256 * 1024 * 1024
 _MAX_WAITING_BATCHES = 100
 
+_UPKEEP = "upkeep"
+_writer: ContextVar[str] = ContextVar("writer", default="main")
+
+
+@contextmanager
+def writing_as(writer: str) -> Iterator[None]:
+    """Within the block, the numbers of appended batches are those of this writer."""
+    token = _writer.set(writer)
+    try:
+        yield
+    finally:
+        _writer.reset(token)
+
 
 class _BatchFolders:
     def __init__(self, folder: Folder, sort_key: Sequence[str] = ()):
@@ -28,31 +44,37 @@ class _BatchFolders:
         self._schema: StructType | None = None
 
     def batches(self) -> list[int]:
-        return sorted(int(name.removeprefix("batch=")) for name in self.folder.names())
+        return _numbers(self._home)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=BEFORE_FIRST_BATCH) + 1
 
     def read_batches(self, *batches: int) -> DataFrame:
-        return self._read(*(self.folder / f"batch={batch}" for batch in batches))
+        return self._read(*(self._home / f"batch={batch}" for batch in batches))
 
-    def _read(self, *folders: Folder) -> DataFrame:
+    @property
+    def _home(self) -> Folder:
+        return self.folder
+
+    def _read(self, *folders: Folder, schema: StructType | None = None) -> DataFrame:
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
+        if schema := schema or self._schema:
+            reader = reader.schema(schema)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _commit(self, rows: DataFrame, batch: int) -> OwnFolder | None:
-        """Store the rows and return their new folder; None if the batch is there already."""
+    def _commit(self, rows: DataFrame, batch: int, marks: Sequence[str] = ()) -> OwnFolder | None:
+        """Store the rows and empty ``marks`` in a new folder; None if the batch is there."""
         self._schema = rows.schema
-        target = self.folder / f"batch={batch}"
+        target = self._home / f"batch={batch}"
         if target.exists():
             return None
         if self.sort_key:
             rows = rows.sortWithinPartitions(*self.sort_key)
-        pending = self.folder.new_child(".pending")
+        pending = self._home.new_child(".pending")
         try:
             rows.write.parquet(pending.path)
+            for mark in marks:
+                (pending / mark).touch()
             return pending.move_to(target)
         except Exception:
             pending.remove()
@@ -60,24 +82,24 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """A table that grows by one subfolder per batch. Files are sorted by ``sort_key``."""
+    """A table that grows by one subfolder per writer and batch. Files are sorted by ``sort_key``.
+
+    Every stream is a writer of its own, named in its checkpoint, so any number can share a table.
+    """
+
+    def __init__(self, folder: Folder, sort_key: Sequence[str] = ()):
+        super().__init__(folder, sort_key)
+        self._written: dict[tuple[str, int], OwnFolder] = {}
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, creating the table if it is missing. A repeated batch is ignored."""
-        self._commit(rows, batch)
+        """Add a batch, creating the table if it is missing. A writer's repeat of one is ignored."""
+        if not _is_among(self._replaced(), _writer.get(), batch):
+            self._add(rows, batch)
 
     def append_next(self, rows: DataFrame) -> None:
         """Add the rows as a new batch, for jobs that have no batch numbers of their own."""
-        self.append(rows, self.next_batch())
-
-    def first_batch_of(self, bookmark: Folder) -> int:
-        """What a stream must add to its batch numbers, which start at 0 whatever the table holds.
-
-        The first call fixes the answer in ``bookmark``, a folder beside the stream's checkpoint.
-        """
-        if not bookmark.names():
-            (bookmark / str(self.next_batch())).create()
-        return int(bookmark.names()[0])
+        if not self._add(rows, self.next_batch()):
+            raise OSError(f"another job is appending to {self.folder.path}")
 
     def append_clustered(self, rows: DataFrame, spread_ties_by: Column | None = None) -> None:
         """Add a batch whose files cover separate ranges of the sort key, so lookups read few.
@@ -87,19 +109,78 @@ class AppendTable(_BatchFolders):
         tie_break = [] if spread_ties_by is None else [spread_ties_by]
         self.append_next(rows.repartitionByRange(*self.sort_key, *tie_break))
 
-    def read(self) -> DataFrame:
-        return self._read(self.folder)
+    def next_batch(self) -> int:
+        replaced = (last + 1 for writer, _, last in self._replaced() if writer == _writer.get())
+        return max([super().next_batch(), *replaced])
+
+    def batch_count(self) -> int:
+        """How many batches of all writers are stored."""
+        return self.folder.count("writer=*/batch=*")
+
+    def recluster(self, file_bytes: int = 128 * 1024 * 1024) -> list[str]:
+        """Merge all batches into files of about this size with separate ranges of the sort key.
+
+        The merged batch names those it replaces, so ``read`` sees each row once at any time and a
+        replaced batch can't be appended again. Replaced batches are removed if this object wrote
+        them. The paths of the others are returned, for their owner to remove.
+        """
+        current = self._current()
+        if all(writer == _UPKEEP for writer, _ in current):
+            return []
+        rows = self._read(*current.values())
+        files = max(1, math.ceil(input_bytes(rows) / file_bytes))
+        ranges = _joined([*self._replaced(), *((writer, n, n) for writer, n in current)])
+        with writing_as(_UPKEEP):
+            clustered = rows.repartitionByRange(files, *self.sort_key, "_metadata.row_index")
+            marks = [f"_replaces/{writer},{first},{last}" for writer, first, last in ranges]
+            if not self._add(clustered, self.next_batch(), marks):
+                raise OSError(f"another job is merging {self.folder.path}")
+        for own in current.keys() & self._written.keys():
+            self._written.pop(own).remove()
+            del current[own]
+        return [folder.path for folder in current.values()]
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All rows. Columns of a given ``schema`` are null where a file lacks them."""
+        folders = self._current().values() if self._replaced() else [self.folder]
+        return self._read(*folders, schema=schema)
 
     def read_with_batch(self) -> DataFrame:
-        """All rows, with the number of their batch as the column ``batch``."""
-        return self.folder.spark.read.parquet(self.folder.path)
+        """All rows, with their ``writer`` and the number of their ``batch``."""
+        reader = self.folder.spark.read.option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in self._current().values()))
+
+    @property
+    def _home(self) -> Folder:
+        return self.folder / f"writer={_writer.get()}"
+
+    def _add(self, rows: DataFrame, batch: int, marks: Sequence[str] = ()) -> bool:
+        if folder := self._commit(rows, batch, marks):
+            self._written[_writer.get(), batch] = folder
+        return folder is not None
+
+    def _replaced(self) -> list[tuple[str, int, int]]:
+        """Writers with the first and last of consecutive batches that have been merged."""
+        merges = self.folder / f"writer={_UPKEEP}"
+        latest = _numbers(merges)[-1:]
+        marks = (m.split(",") for n in latest for m in (merges / f"batch={n}/_replaces").names())
+        return [(writer, int(first), int(last)) for writer, first, last in marks]
+
+    def _current(self) -> dict[tuple[str, int], Folder]:
+        replaced = self._replaced()
+        return {
+            (writer, batch): self.folder / f"writer={writer}/batch={batch}"
+            for writer in (name.removeprefix("writer=") for name in self.folder.names())
+            for batch in _numbers(self.folder / f"writer={writer}")
+            if not _is_among(replaced, writer, batch)
+        }
 
 
 class SnapshotTable(_BatchFolders):
     """A table that each batch replaces as a whole; a failed write leaves the last version intact.
 
     Of the versions that this object has written, it keeps the latest two: one to read, and one
-    from which a stream can repeat its last batch. It never removes any other.
+    from which a stream can repeat its last batch. It never removes any other. It has one writer.
     """
 
     def __init__(self, folder: Folder, sort_key: Sequence[str] = ()):
@@ -181,3 +262,20 @@ class MergeTable:
         parts = [self._merged.read()] if self._merged.batches() else []
         waiting = self._waiting_batches()
         return [*parts, self._waiting.read_batches(*waiting)] if waiting else parts
+
+
+def _numbers(batches: Folder) -> list[int]:
+    return sorted(int(name.removeprefix("batch=")) for name in batches.names())
+
+
+def _is_among(ranges: Sequence[tuple[str, int, int]], writer: str, batch: int) -> bool:
+    return any(name == writer and first <= batch <= last for name, first, last in ranges)
+
+
+def _joined(ranges: Sequence[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    joined: list[tuple[str, int, int]] = []
+    for writer, first, last in sorted(ranges):
+        if joined and (joined[-1][0], joined[-1][2] + 1) == (writer, first):
+            first = joined.pop()[1]
+        joined.append((writer, first, last))
+    return joined

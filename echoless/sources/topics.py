@@ -9,12 +9,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.model import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from echoless.model import MESSAGE_COLUMNS, MESSAGE_SCHEMA, ORIGIN_TYPE
 from echoless.sources.folders import Folder, OwnFolder
 from echoless.sources.tables import BEFORE_FIRST_BATCH, AppendTable
 
+DEFAULT_PARTITIONS = 12
+
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
+_ID_ROW_BITS = 33
+# An offset in a folder topic consists of the numbers of the batch, the task and the row.
+_TASK_BITS, _ROW_BITS = 18, 25
 
 
 @dataclass(frozen=True)
@@ -23,25 +27,33 @@ class Topic:
 
     ``name`` may list several topics to read, separated by commas. ``options`` go to Spark's reader
     or writer as they are, such as ``kafka.security.protocol`` or ``maxFilesPerTrigger``.
+    ``partitions`` is how many it has; a folder that is written without saying so gets twelve.
     """
 
     name: str
     bootstrap_servers: str | None = None
     path: str | None = None
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
+    partitions: int | None = None
 
     def __post_init__(self):
         if not self.name:
             raise ValueError("a topic needs a name")
         if bool(self.bootstrap_servers) == bool(self.path):
             raise ValueError(f"topic {self.name} needs either bootstrap_servers or a path")
+        if self.partitions is not None and self.partitions not in range(1, 100_001):
+            raise ValueError(f"topic {self.name} can't have {self.partitions!r} partitions")
+
 
+def read_from_earliest(spark: SparkSession, topic: Topic, with_origin: bool = False) -> DataFrame:
+    """Stream everything that the topic still holds, and then whatever arrives.
 
-def read_from_earliest(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Stream everything that the topic still holds, and then whatever arrives."""
+    ``with_origin`` adds the ``origin`` that a ``TopicWriter`` gave each message, or null.
+    """
     if topic.bootstrap_servers:
-        return _read_kafka(spark, topic, "earliest")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        return _read_kafka(spark, topic, "earliest", with_origin)
+    schema = f"{MESSAGE_SCHEMA}, origin {ORIGIN_TYPE}" if with_origin else MESSAGE_SCHEMA
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.options(**topic.options).parquet(topic.path)
 
 
@@ -67,9 +79,9 @@ def read_from_latest(spark: SparkSession, topic: Topic, positions: Folder) -> Da
 class TopicWriter:
     """Writes batches of ``msg_key``, ``msg_value`` and ``origin``, the input message's position.
 
-    A stream passes a ``bookmark``, a folder beside its checkpoint in which the writer keeps its
-    place. A folder topic takes each batch exactly once. Kafka may get messages twice if their own
-    write is interrupted; consumers can tell from the ``origin`` header.
+    A message's key decides its partition. A folder topic takes each batch exactly once. Kafka may
+    get messages twice if their own write is interrupted, which the loader can tell from ``origin``.
+    A stream passes a ``bookmark``, a folder in which the batches sent to Kafka are noted.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, bookmark: Folder | None = None):
@@ -77,12 +89,14 @@ class TopicWriter:
         self._table = AppendTable(Folder(spark, topic.path)) if topic.path else None
         self._last_receipt: OwnFolder | None = None
 
-    def write(self, messages: DataFrame, batch: int = 0) -> None:
+    def write(self, messages: DataFrame, batch: int | None = None) -> None:
+        """Write a stream's numbered batch unless it was written before, or else a new batch."""
         if self._table is None:
             self._send(messages, batch)
+        elif batch is None:
+            self._table.append_next(self._positioned(messages))
         else:
-            first = self._table.first_batch_of(self._bookmark) if self._bookmark else 0
-            self._store(messages, first + batch)
+            self._table.append(self._positioned(messages), batch)
 
     def read_back(self) -> DataFrame:
         """Everything written to a folder topic so far."""
@@ -90,8 +104,8 @@ class TopicWriter:
             raise ValueError(f"topic {self.topic.name} is not a folder")
         return self._table.read()
 
-    def _send(self, messages: DataFrame, batch: int) -> None:
-        receipt = self._bookmark and self._bookmark / f"sent-{batch}"
+    def _send(self, messages: DataFrame, batch: int | None) -> None:
+        receipt = batch is not None and self._bookmark and self._bookmark / f"sent-{batch}"
         if receipt and receipt.exists():
             return
         to_kafka(messages).write.format("kafka").options(**producer_options(self.topic)).save()
@@ -102,17 +116,23 @@ class TopicWriter:
             if earlier:
                 earlier.remove()
 
-    def _store(self, messages: DataFrame, batch: int) -> None:
-        """Each task is a partition whose offsets rise from batch to batch."""
-        row_number = F.monotonically_increasing_id() % 2**_ROW_BITS
-        positioned = messages.select(
+    def _positioned(self, messages: DataFrame) -> DataFrame:
+        """Offsets rise in the order of the rows, with gaps, so that no shuffle is needed."""
+        task, row = F.spark_partition_id(), F.monotonically_increasing_id() % 2**_ID_ROW_BITS
+        first = self._table.batch_count() << _TASK_BITS + _ROW_BITS
+        offset = F.when(
+            (task < 2**_TASK_BITS) & (F.col("row") < 2**_ROW_BITS),
+            F.shiftleft(task.cast("bigint"), _ROW_BITS) + F.col("row") + first,
+        ).otherwise(F.raise_error(F.lit("too large for one batch of a folder topic")))
+        spread = F.nvl2("msg_key", F.xxhash64("msg_key"), "row")
+        partitions = F.lit(self.topic.partitions or DEFAULT_PARTITIONS)
+        return messages.withColumn("row", row).select(
             F.lit(self.topic.name).alias("topic"),
-            F.spark_partition_id().alias("partition_id"),
-            (row_number + (batch << _ROW_BITS)).alias("msg_offset"),
+            F.pmod(spread, partitions).cast("int").alias("partition_id"),
+            offset.alias("msg_offset"),
             F.current_timestamp().alias("arrival_time"),
-            "*",
+            *messages.columns,
         )
-        self._table.append(positioned, batch)
 
 
 def folder_topic(parent: Folder, name: str) -> Topic:
@@ -139,9 +159,13 @@ def producer_options(topic: Topic) -> dict[str, object]:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """The Kafka source's columns under the names of the message schema."""
-    wanted = rows.select("topic", "partition", "offset", "timestamp", "key", "value")
-    return wanted.toDF(*MESSAGE_COLUMNS)
+    """The Kafka source's columns under the names of the message schema; ``origin`` from headers."""
+    wanted = "topic", "partition", "offset", "timestamp", "key", "value"
+    columns = [F.col(old).alias(new) for old, new in zip(wanted, MESSAGE_COLUMNS)]
+    if "headers" in rows.columns:
+        header = F.get(F.filter("headers", lambda header: header["key"] == "origin"), 0)
+        columns.append(F.from_json(header["value"].cast("string"), ORIGIN_TYPE).alias("origin"))
+    return rows.select(*columns)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -153,6 +177,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select(*columns)
 
 
-def _read_kafka(spark: SparkSession, topic: Topic, starting_offsets: str) -> DataFrame:
-    options = consumer_options(topic, starting_offsets)
+def _read_kafka(
+    spark: SparkSession, topic: Topic, starting_offsets: str, with_origin: bool = False
+) -> DataFrame:
+    options = consumer_options(topic, starting_offsets) | {"includeHeaders": with_origin}
     return from_kafka(spark.readStream.format("kafka").options(**options).load())

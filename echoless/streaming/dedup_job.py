@@ -1,54 +1,56 @@
 """The main job: merge redundant feeds, drop repeats of a key, and publish the survivors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.config import DedupConfig, Feed, Sink
+from echoless.model import REGISTRY_SCHEMA
 from echoless.operators.dedup import DedupRule
 from echoless.operators.formats import ingest_feeds
+from echoless.operators.ingest import union_feeds
 from echoless.operators.publish import avro_messages, records_as_avro, records_as_json
 from echoless.operators.quarantine import dead_letters, fail_on_rejects
-from echoless.session import session_setting
 from echoless.sources.folders import Folder
-from echoless.sources.registry import load_registry
 from echoless.sources.tables import AppendTable
 from echoless.sources.topics import TopicWriter, read_from_earliest, read_from_latest
-from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, start_batches
-from echoless.streaming.rolling_dedup import RollingDedup
-from echoless.streaming.wall_clock import deduplicate_on_wall_clock
+from echoless.streaming.delivery import BatchHandler, in_turn
+from echoless.streaming.rolling_dedup import AlignedDedup, RollingDedup
+from echoless.streaming.wall_clock import WallClockDedup
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+class DedupJob:
+    """Deduplicates the records once for all sinks.
 
-def start_dedup_job(spark: SparkSession, config: DedupConfig) -> StreamingQuery:
-    """Start the job, or resume it from the checkpoint in its ``work_dir``.
-
-    Records are deduplicated once for all sinks. Unreadable messages go to ``quarantine`` in the
-    work folder. A survivor that doesn't fit an Avro sink's schema still holds its window and goes
-    to the other sinks; for that sink it goes to ``unfit/<topic>``.
+    Unreadable messages go to ``quarantine`` in the work folder. A survivor that doesn't fit an Avro
+    sink's schema still holds its window and goes to the other sinks; for that sink it goes to
+    ``unfit/<topic>``. Writer schemas are looked up for each batch, so new ones need no restart.
     """
-    work = Folder(spark, config.work_dir)
-    registry = config.registry_path and load_registry(spark.read.parquet(config.registry_path))
-    streams = {feed.name: _subscribe(spark, feed, work) for feed in config.feeds}
-    checked = ingest_feeds(streams, {feed.name: feed.format for feed in config.feeds}, registry)
-    strict = config.on_bad_message == "fail"
-    if strict:
-        checked = fail_on_rejects(checked)
-    publishers = [_publisher(spark, sink, work, strict) for sink in config.sinks]
 
-    if config.clock == "arrival":
+    def __init__(self, spark: SparkSession, config: DedupConfig):
+        self._spark, self._config = spark, config
+        self._work = work = Folder(spark, config.work_dir)
+        self._strict = config.on_bad_message == "fail"
+        sinks = [_publisher(spark, sink, work, self._strict) for sink in config.sinks]
         rule = DedupRule(("record_key",), "arrival_time", config.ttl_ms, tuple(config.tie_break))
-        dedup = RollingDedup(rule, work, *publishers, grace_ms=config.grace_ms)
-        return dedup.start(checked, config.interval)
+        if config.clock == "wall":
+            self.dedup = WallClockDedup(rule, work, *sinks)
+        elif config.clock == "arrival":
+            self.dedup = RollingDedup(rule, work, *sinks, grace_ms=config.grace_ms)
+        else:
+            partitions = sum(feed.topic.partitions for feed in config.feeds)
+            self.dedup = AlignedDedup(rule, work, *sinks, partitions=partitions)
+
+    def start(self) -> StreamingQuery:
+        """Start the job, or resume it from the checkpoint in its ``work_dir``."""
+        feeds = self._config.feeds
+        streams = {feed.name: _subscribe(self._spark, feed, self._work) for feed in feeds}
+        return self.dedup.start(union_feeds(streams), self._config.trigger_interval, self._ingest)
 
-    keyed = checked.withColumn("record_key", F.when(F.isnull("reason"), F.col("record_key")))
-    order = ["arrival_time", *config.tie_break]
-    survivors = deduplicate_on_wall_clock(keyed, "record_key", order, config.ttl_ms, config.shards)
-    handle = quarantining(AppendTable(work / "quarantine"), fan_out(*publishers))
-    # Batches without input serve the timeouts. They would keep a bounded run from ever ending.
-    with session_setting(spark, _IDLE_BATCHES, "true" if config.interval else "false"):
-        return start_batches(survivors, handle, work, config.interval)
+    def _ingest(self, messages: DataFrame) -> DataFrame:
+        formats, path = {f.name: f.format for f in self._config.feeds}, self._config.registry_path
+        registry = self._spark.read.schema(REGISTRY_SCHEMA).parquet(path) if path else None
+        checked = ingest_feeds(messages, formats, registry)
+        return fail_on_rejects(checked) if self._strict else checked
 
 
 def _subscribe(spark: SparkSession, feed: Feed, work: Folder) -> DataFrame:
@@ -62,7 +64,7 @@ def _publisher(spark: SparkSession, sink: Sink, work: Folder, strict: bool) -> B
     if sink.format == "json":
         return lambda survivors, batch: topic.write(records_as_json(survivors), batch)
     unfit = AppendTable(work / "unfit" / sink.topic.name)
-    write = fan_out(
+    write = in_turn(
         lambda encoded, batch: topic.write(avro_messages(encoded), batch),
         lambda encoded, batch: unfit.append(dead_letters(encoded), batch),
     )

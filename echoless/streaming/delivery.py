@@ -1,13 +1,14 @@
 """Deliver the micro-batches of a stream without loss or repeats.
 
 After a failure Spark repeats the unfinished batch with the same rows and number. Every table and
-folder topic takes a number only once, so the repeat just fills in the writes that were missing.
+folder topic takes a job's number only once, so the repeat just fills in the missing writes.
 """
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from echoless.operators.quarantine import accepted, dead_letters
 from echoless.session import coalescing_caches
 from echoless.sources.folders import Folder, short_lived_stashes
-from echoless.sources.tables import AppendTable
+from echoless.sources.tables import AppendTable, writing_as
 
 # Takes the rows and the number of a batch. It must be safe to call twice with the same batch.
 BatchHandler = Callable[[DataFrame, int], None]
@@ -35,43 +36,70 @@ def start_batches(
     Without an ``interval`` it reads what is available, in as many batches as the source's limits
     ask for, and ends.
     """
+    writer = writer_id(work)
 
     def run(rows: DataFrame, batch: int) -> None:
-        with short_lived_stashes():
+        with writing_as(writer), short_lived_stashes():
             handle(rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", (work / "checkpoint").path)
+    query = stream.writeStream.option("checkpointLocation", (work / "checkpoint").path)
     with coalescing_caches(stream.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(run).start()
+        return query.trigger(**trigger).foreachBatch(run).start()
 
 
-def fan_out(*handlers: BatchHandler) -> BatchHandler:
-    """Compute each batch once, and give the same rows to all handlers at the same time.
+def writer_id(work: Folder) -> str:
+    """The name under which a job appends to tables. It lives as long as the job's checkpoint."""
+    names = work / "checkpoint" / "writer"
+    if not names.names():
+        names.new_child("job").create()
+    return names.names()[0]
 
-    The rows are cached meanwhile; parts lost with an executor are recomputed. If a handler fails,
-    the others run to their end before the batch fails.
-    """
+
+def fan_out(*handlers: BatchHandler) -> BatchHandler:
+    """Compute each batch once, and give the same rows to all handlers at the same time."""
 
     def handle(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        rows.persist()
-        try:
+        with cached(rows):
             # Fill the cache first, or every use of the rows would start to compute them.
-            rows.count()
-            with ThreadPoolExecutor(len(handlers)) as pool:
-                runs = [pool.submit(_as_part_of_query(spark, h), rows, batch) for h in handlers]
-            for run in runs:
-                run.result()
-        finally:
-            rows.unpersist()
+            rows.select().write.format("noop").mode("append").save()
+            side_by_side(rows.sparkSession, [partial(each, rows, batch) for each in handlers])
 
     return handle
 
 
+def in_turn(*handlers: BatchHandler) -> BatchHandler:
+    """Like ``fan_out``, one handler after the other. The first fills the cache as it goes."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            for handler in handlers:
+                handler(rows, batch)
+
+    return handle
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows for the length of the block. Parts lost with an executor are recomputed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], None]]) -> None:
+    """Run steps of a batch at the same time. If one fails, the others first run to their end."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        runs = [pool.submit(_as_part_of_query(spark, step)) for step in steps]
+    for run in runs:
+        run.result()
+
+
 def quarantining(quarantine: AppendTable, handle: BatchHandler) -> BatchHandler:
     """Append each batch's rejected messages to ``quarantine``, and pass the other rows on."""
-    return fan_out(
+    return in_turn(
         lambda checked, batch: quarantine.append(dead_letters(checked), batch),
         lambda checked, batch: handle(accepted(checked), batch),
     )
@@ -98,6 +126,6 @@ def supervise(
             time.sleep(delay_seconds)
 
 
-def _as_part_of_query(spark: SparkSession, handler: BatchHandler) -> BatchHandler:
-    """For another thread: its jobs stop with the query, and its stashes end with the batch."""
-    return partial(copy_context().run, inheritable_thread_target(spark)(handler))
+def _as_part_of_query(spark: SparkSession, step: Callable[[], None]) -> Callable[[], None]:
+    """For another thread: its jobs stop with the query, and it writes in the query's name."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(step))

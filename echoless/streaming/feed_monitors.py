@@ -1,32 +1,29 @@
 """Streams that watch the feeds: retry storms, missing copies, late events and dominant keys."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echoless.functions.times import MINUTE_MS, plus_millis
+from echoless.functions.times import MINUTE_MS, period_number, plus_millis
 from echoless.model import FEED_POSITION, MESSAGE_COLUMNS
 from echoless.operators.ingest import with_event_time
 from echoless.operators.mirrors import without_mirror
 from echoless.operators.sketches import frequent_keys, key_counts, shrink_counts
 from echoless.operators.skew import over_earlier_rows
-from echoless.session import session_setting
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable, SnapshotTable
-from echoless.streaming.delivery import fan_out, start_batches
+from echoless.streaming.delivery import fan_out, in_turn, start_batches
+from echoless.streaming.partition_clock import PartitionClock
 
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _OFFSETS_PER_BLOCK = 65_536
 
 
 class RetryBursts:
     """Runs of at least ``min_records`` records of one key, each within ``gap_ms`` of the last.
 
-    They are session windows, written once and released when the watermark passes their end.
-    Records more than ``max_delay_ms`` behind an earlier batch may be left out. Each burst also
-    says how many of its records came on ``counted_feed``.
+    Open runs are carried in a table. One is written and released when the slowest partition has
+    left it behind, so no lag loses a record. Say how many ``partitions`` there are if one of them
+    may begin late. Each burst also says how many of its records came on ``counted_feed``.
     """
 
     def __init__(
@@ -35,66 +32,74 @@ class RetryBursts:
         counted_feed: str,
         gap_ms: int = MINUTE_MS,
         min_records: int = 3,
-        max_delay_ms: int = MINUTE_MS,
+        partitions: int = 1,
     ):
         self.bursts = AppendTable(work / "bursts")
-        self._clock = AppendTable(work / "clock")
+        self.open_runs = SnapshotTable(work / "open_runs")
+        self._clock = PartitionClock(work, partitions=partitions)
         self._work, self._counted_feed, self._gap_ms = work, counted_feed, gap_ms
-        self._min_records, self._max_delay_ms = min_records, max_delay_ms
+        self._is_burst = F.col("records") >= min_records
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        spark, counted_feed = records.sparkSession, self._counted_feed
-        self._clock.folder.create()
-        clock = spark.readStream.schema("arrival_time timestamp").options(recursiveFileLookup=True)
-        ticks = clock.parquet(self._clock.folder.path).withColumn("record_key", F.lit(""))
-        bursts = (
-            records.select("record_key", "feed", "arrival_time")
-            .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("arrival_time", f"{self._max_delay_ms + 1} milliseconds")
-            .groupBy("record_key", F.session_window("arrival_time", f"{self._gap_ms} milliseconds"))
-            .agg(
-                F.count("feed").alias("records"),
-                F.count_if(F.col("feed") == counted_feed).alias(f"{counted_feed}_records"),
-            )
-            .where(F.col("records") >= self._min_records)
-            .select(
-                "record_key",
-                F.col("session_window.start").alias("started_at"),
-                plus_millis("session_window.end", -self._gap_ms).alias("ended_at"),
-                "records",
-                f"{counted_feed}_records",
-            )
-        )
-        # Sessions are merged within each task, so a hot key reaches its state as a few rows.
-        with session_setting(spark, _MERGE_SESSIONS_EARLY, "true"):
-            return start_batches(bursts, fan_out(self.bursts.append), self._work, interval)
+        keyed = records.select(*FEED_POSITION, "record_key", "arrival_time")
+        return start_batches(keyed, in_turn(self._process), self._work, interval)
 
-    def close(self, records: DataFrame) -> None:
-        """Write the open bursts, once the stream has been read and has ended for good.
+    def close(self) -> None:
+        """Write the open bursts, once the input has ended for good."""
+        batch, runs = self.open_runs.next_batch(), self.open_runs.read()
+        self.bursts.append(runs.where(self._is_burst), batch)
+        self.open_runs.replace(runs.where("false"), batch)
 
-        A watermark moves only with its input, so the query has a second input just for the clock.
-        """
-        end_of_time = F.lit(datetime(9999, 1, 1, tzinfo=UTC)).alias("arrival_time")
-        self._clock.append_next(records.sparkSession.range(1, numPartitions=1).select(end_of_time))
-        self.start(records).awaitTermination()
+    def _process(self, records: DataFrame, batch: int) -> None:
+        now = self._clock.advance(records, batch)
+        is_over = (plus_millis("ended_at", self._gap_ms) < now).eqNullSafe(True)
+        in_turn(
+            lambda runs, batch: self.bursts.append(runs.where(is_over & self._is_burst), batch),
+            lambda runs, batch: self.open_runs.replace(runs.where(~is_over), batch),
+        )(self._runs(records, batch), batch)
+
+    def _runs(self, records: DataFrame, batch: int) -> DataFrame:
+        """What begins within one period of the gap is merged first, which shrinks a hot key."""
+        counted = f"{self._counted_feed}_records"
+        singles = records.select(
+            "record_key",
+            *(F.col("arrival_time").alias(end) for end in ("started_at", "ended_at")),
+            F.lit(1).cast("bigint").alias("records"),
+            (F.col("feed") == self._counted_feed).cast("bigint").alias(counted),
+        )
+        merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+        merged += [F.sum(name).alias(name) for name in ("records", counted)]
+        in_order = Window.partitionBy("record_key").orderBy("started_at")
+        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            self.open_runs.with_earlier(singles, batch)
+            .groupBy("record_key", period_number("started_at", self._gap_ms))
+            .agg(*merged)
+            .withColumn("after_gap", F.col("started_at") > plus_millis(reached, self._gap_ms))
+            .withColumn("run", F.count_if("after_gap").over(in_order))
+            .groupBy("record_key", "run")
+            .agg(*merged)
+            .drop("run")
+        )
 
 
 class UnmirroredRecords:
     """Records whose key doesn't appear on the other feed within ``reach_ms`` before or after.
 
-    Only the records of the last ``reach_ms`` are carried between batches: as possible mirrors of
-    what comes next, and once more as ``waiting`` if they have no mirror yet.
+    Only records that the slowest partition can still reach are carried between batches: as possible
+    mirrors of what comes next, and once more as ``waiting`` if they have no mirror yet.
     """
 
     def __init__(self, work: Folder, reach_ms: int = MINUTE_MS):
         self.findings = AppendTable(work / "unmirrored")
         self.recent = SnapshotTable(work / "recent")
+        self._clock = PartitionClock(work)
         self._work, self._reach_ms = work, reach_ms
 
     def start(
         self, one: DataFrame, other: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Watch two streams of records that advance together in arrival time."""
+        """Watch two streams of records whose partitions each come in arrival order."""
         records = one.unionByName(other).select(*FEED_POSITION, "record_key", "arrival_time")
         return start_batches(records, fan_out(self._process), self._work, interval)
 
@@ -110,7 +115,7 @@ class UnmirroredRecords:
             return self.recent.with_earlier(marked, batch).where(F.col("waiting") == waiting)
 
         mirrors = pooled(waiting=False)
-        clock = records.select(F.max("arrival_time")).scalar()
+        clock = self._clock.advance(records, batch)
         decided = (plus_millis("arrival_time", self._reach_ms) < clock).eqNullSafe(True)
 
         def report(alone: DataFrame, batch: int) -> None:

@@ -6,54 +6,124 @@ which splits hot keys. The same table serves streams and scheduled batch runs, s
 over from the other, and neither the TTL nor the parallelism is fixed by a checkpoint.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.functions.times import plus_millis
 from echoless.operators.dedup import DedupRule, deduplicate, open_windows, within_windows
+from echoless.operators.quarantine import accepted, dead_letters
 from echoless.session import coalescing_caches
-from echoless.sources.folders import Folder
-from echoless.sources.tables import AppendTable, SnapshotTable
-from echoless.streaming.delivery import BatchHandler, fan_out, quarantining, start_batches
+from echoless.sources.folders import Folder, short_lived_stashes
+from echoless.sources.tables import AppendTable, SnapshotTable, writing_as
+from echoless.streaming.delivery import (
+    BatchHandler,
+    cached,
+    side_by_side,
+    start_batches,
+    writer_id,
+)
+from echoless.streaming.partition_clock import PartitionClock
+
+# Turns the rows of a micro-batch into records.
+Ingest = Callable[[DataFrame], DataFrame]
 
 
 class RollingDedup:
-    """Applies ``rule`` to consecutive batches, and gives ``sinks`` the survivors.
+    """Applies ``rule`` to consecutive batches, and gives ``sinks`` each survivor at once.
 
-    A window is evicted once the clock has passed its end by ``grace_ms``, whether or not its key
-    is seen again, so the state holds about one TTL's worth of keys. No record is ever dropped for
-    being late; one that comes after its window was evicted survives.
+    A record that comes late is dropped only if a survivor lies less than one TTL from it. A window
+    is evicted when the slowest partition seen so far has passed its end by ``grace_ms``, whether or
+    not its key returns. So the state holds the keys of one TTL plus the largest lag.
     """
 
     def __init__(self, rule: DedupRule, work: Folder, *sinks: BatchHandler, grace_ms: int = 0):
         self.rule = rule
         self.windows = SnapshotTable(work / "open_windows")
         self.quarantine = AppendTable(work / "quarantine")
+        self._clock = PartitionClock(work, rule.clock)
         self._work, self._sinks, self._grace_ms = work, sinks, grace_ms
 
-    def process(self, rows: DataFrame, batch: int, now: datetime | None = None) -> None:
-        """Handle one batch. The clock then stands at ``now``, or else at the batch's last row."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, ingest: Ingest = lambda rows: rows
+    ) -> StreamingQuery:
+        """Run on a stream. Rejected messages among the records go to ``quarantine``."""
+        return start_batches(
+            stream, lambda rows, batch: self._handle(ingest(rows), batch), self._work, interval
+        )
+
+    def process(
+        self,
+        rows: DataFrame,
+        batch: int,
+        now: Column | datetime | None = None,
+        total: int | None = None,
+    ) -> None:
+        """Handle a batch of about ``total`` rows. A given ``now`` overrides the partition clock."""
         carried = self.windows.before(batch)
-        clock = F.lit(now) if now else rows.select(F.max(self.rule.clock)).scalar()
+        clock = self._clock.advance(rows, batch) if now is None else F.lit(now)
+        survivors = deduplicate(rows, self.rule, carried, total)
         as_of = plus_millis(clock, -self._grace_ms)
+        self._deliver(survivors, open_windows(survivors, self.rule, as_of, carried), batch)
+
+    def expire(self, now: Column) -> None:
+        """Evict the windows that have ended by ``now``, once the input has ended for good."""
+        still_open = self.windows.read().where(F.col("expires_at") > now)
+        self.windows.replace(still_open, self.windows.next_batch())
+
+    def _handle(self, checked: DataFrame, batch: int, now: Column | None = None) -> None:
+        with cached(checked):
+            process = partial(self.process, batch=batch, now=now, total=checked.count())
+            if "reason" in checked.columns:
+                set_aside = partial(self.quarantine.append, dead_letters(checked), batch)
+                side_by_side(checked.sparkSession, [set_aside, partial(process, accepted(checked))])
+            else:
+                process(checked)
+
+    def _deliver(self, survivors: DataFrame, windows: DataFrame, batch: int) -> None:
+        """Storing the windows computes the survivors, once for all sinks."""
+        spark = survivors.sparkSession
+        with coalescing_caches(spark), cached(survivors):
+            self.windows.replace(windows, batch)
+            side_by_side(spark, [partial(sink, survivors, batch) for sink in self._sinks])
+
+
+class AlignedDedup(RollingDedup):
+    """Holds records back until all ``partitions`` have passed their time.
+
+    Each partition must come in order of time. The survivors are then those of a run in perfect
+    order, however far any partition lags, and they appear as late as the slowest one is.
+    """
 
-        def remember(survivors: DataFrame, batch: int) -> None:
-            self.windows.replace(open_windows(survivors, self.rule, as_of, carried), batch)
-
-        with coalescing_caches(rows.sparkSession):
-            fan_out(*self._sinks, remember)(deduplicate(rows, self.rule, carried), batch)
-
-    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run on a stream. If it still holds rejected messages, these go to ``quarantine``."""
-        if "reason" in records.columns:
-            handle = quarantining(self.quarantine, self.process)
-        else:
-            handle = fan_out(self.process)
-        return start_batches(records, handle, self._work, interval)
+    def __init__(self, rule: DedupRule, work: Folder, *sinks: BatchHandler, partitions: int):
+        super().__init__(rule, work, *sinks)
+        self.undecided = SnapshotTable(work / "undecided")
+        self._clock = PartitionClock(work, rule.clock, partitions)
+
+    def process(
+        self,
+        rows: DataFrame,
+        batch: int,
+        now: Column | datetime | None = None,
+        total: int | None = None,
+    ) -> None:
+        now = self._clock.advance(rows, batch) if now is None else F.lit(now)
+        pooled = self.undecided.with_earlier(rows, batch)
+        is_due = (F.col(self.rule.clock) < now).eqNullSafe(True)
+        super().process(pooled.where(is_due), batch, now)
+        self.undecided.replace(pooled.where(~is_due), batch)
+
+    def close(self) -> None:
+        """Decide the records that are still held, once the input has ended for good."""
+        if self.undecided.batches():
+            batch, held = self.undecided.next_batch(), self.undecided.read()
+            with writing_as(writer_id(self._work)), short_lived_stashes():
+                super().process(held, batch, held.select(F.max(self.rule.clock)).scalar())
+            self.undecided.replace(held.where("false"), batch)
 
 
 class DailyDedup:

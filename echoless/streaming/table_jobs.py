@@ -1,10 +1,11 @@
-"""Streams that keep a table up to date: the archive, the offset table and a compacted snapshot."""
+"""Streams that keep a table up to date: archive, offsets, snapshot and a re-keyed topic."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from echoless.model import OFFSET_SORT_KEY
+from echoless.model import FEED_POSITION, OFFSET_SORT_KEY
+from echoless.operators.ingest import ingest_json
 from echoless.operators.maintenance import (
     archive_rows,
     check_event_time,
@@ -12,8 +13,10 @@ from echoless.operators.maintenance import (
     highest_offsets,
     offsets_by_period,
 )
+from echoless.operators.publish import to_messages
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable, MergeTable
+from echoless.sources.topics import Topic, TopicWriter
 from echoless.streaming.delivery import BatchHandler, quarantining, start_batches
 
 
@@ -55,3 +58,25 @@ class Compaction:
         """Follow a stream that has each partition in offset order. Keyless messages are ignored."""
         keyed = messages.where(F.isnotnull("msg_key"))
         return start_batches(keyed, self.snapshot.merge, self._work, interval)
+
+
+class Repartitioning:
+    """Republishes JSON feeds as one ``topic`` in which each record key has a single partition.
+
+    Values keep their bytes, and nothing is deduplicated. Bad messages go to ``quarantine``.
+    """
+
+    def __init__(self, work: Folder, topic: Topic):
+        self.topic = TopicWriter(work.spark, topic, bookmark=work / "bookmark")
+        self.quarantine = AppendTable(work / "quarantine")
+        self._work = work
+
+    def start(self, feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Each batch is sorted by ranges of time, which orders a hot key without gathering it."""
+
+        def publish(records: DataFrame, batch: int) -> None:
+            in_order = records.orderBy("arrival_time", *FEED_POSITION)
+            self.topic.write(to_messages(in_order, F.col("record_key"), F.col("value")), batch)
+
+        checked = ingest_json(feeds.withColumn("value", F.col("msg_value"))).drop("payload")
+        return start_batches(checked, quarantining(self.quarantine, publish), self._work, interval)

@@ -1,61 +1,52 @@
-"""Deduplicate a live stream by processing time, in Spark's state store."""
+"""Deduplicate a live stream by processing time."""
 
-from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from echoless.operators.dedup import open_windows
+from echoless.operators.skew import first_per_key, same_keys
+from echoless.streaming.delivery import start_batches
+from echoless.streaming.rolling_dedup import Ingest, RollingDedup
 
-def deduplicate_on_wall_clock(
-    records: DataFrame, key: str, order: Sequence[str], ttl_ms: int, shards: int
-) -> DataFrame:
-    """A stream with each key's first record, at once, and none of its repeats for ``ttl_ms``.
 
-    All rows of a micro-batch share one processing time, so only a key's first row by ``order`` can
-    survive. Every task discards the others before the shuffle, which takes the weight off hot
-    keys. Rows whose ``key``, a string, is null pass untouched.
+class WallClockDedup(RollingDedup):
+    """Emits each key's first record at once, and none of its repeats for one TTL of real time.
 
-    State is kept per shard of keys, because a call into Python per key would cost far more than
-    the check. A checkpoint fixes ``shards`` for good; allow one for every 50,000 keys in a TTL.
+    All rows of a micro-batch share the time that its checkpoint records, so a repeated batch has
+    the same survivors. Only a key's first row by the rule's order can be one. Every task discards
+    the others before the shuffle, which takes the weight off hot keys. The state is a table with
+    one row per open window, and no row passes through Python.
     """
-    if ttl_ms <= 0:
-        return records
-    order = list(order)
-
-    def first_rows(frame: pd.DataFrame) -> pd.DataFrame:
-        ordered = frame.sort_values(order)
-        return ordered[~ordered.duplicated(key) | ordered[key].isna()]
-
-    def admit(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        held_keys, window_ends = state.getOption or ([], [])
-        windows = pd.Series(window_ends, index=held_keys, dtype=np.int64)
-        windows = windows[windows > now]
-        if not state.hasTimedOut:
-            firsts = first_rows(pd.concat(map(first_rows, frames)))
-            survivors = firsts[~firsts[key].isin(windows.index)]
-            opened = pd.Series(now + ttl_ms, index=survivors[key].dropna(), dtype=np.int64)
-            windows = pd.concat([windows, opened])
-            yield survivors.drop(columns="_shard")
-        if windows.empty:
-            state.remove()
-        else:
-            state.update((windows.index.tolist(), windows.tolist()))
-            state.setTimeoutDuration(int(windows.min()) - now)
-
-    spread = F.when(F.isnull(key), F.xxhash64(*order)).otherwise(F.xxhash64(key))
-    return (
-        records.mapInPandas(lambda frames: map(first_rows, frames), records.schema)
-        .withColumn("_shard", F.pmod(spread, F.lit(shards)))
-        .groupBy("_shard")
-        .applyInPandasWithState(
-            admit,
-            records.schema,
-            "held_keys array<string>, window_ends array<bigint>",
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
+
+    def start(
+        self, stream: DataFrame, interval: str | None = None, ingest: Ingest = lambda rows: rows
+    ) -> StreamingQuery:
+        """A second input ticks once per batch, so that windows also end while feeds are idle."""
+        ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1)
+        stamped = ticks.load(numPartitions=1).select(F.current_timestamp().alias("_now"))
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            [(micros,)] = rows.where("_now IS NOT NULL").select(F.unix_micros("_now")).collect()
+            messages = rows.where("_now IS NULL").drop("_now")
+            self._handle(ingest(messages), batch, F.timestamp_micros(F.lit(micros)))
+
+        both = stream.unionByName(stamped, allowMissingColumns=True)
+        return start_batches(both, handle, self._work, interval)
+
+    def process(
+        self,
+        rows: DataFrame,
+        batch: int,
+        now: Column | datetime | None = None,
+        total: int | None = None,
+    ) -> None:
+        rule, now, held = self.rule, F.lit(now), self.windows.before(batch)
+        if rule.ttl_ms > 0:
+            rows = first_per_key(rows, rule.keys, [rule.clock, *rule.tie_break])
+        if held is not None:
+            still_open = held.where(F.col("expires_at") > now).alias("open")
+            rows = rows.alias("row").join(still_open, same_keys(rule.keys, "row", "open"), "anti")
+        self._deliver(rows, open_windows(rows.withColumn(rule.clock, now), rule, now, held), batch)

@@ -7,7 +7,7 @@ from echoless.session import build_session
 from echoless.sources.folders import Folder
 from tests.support.checking import AS_IF_LARGE
 
-_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,11 +4,13 @@ import json
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from echoless.plans.catalog import all_plans
+from echoless.sources.folders import CHECKPOINT_DIR
 from tests.support import expected, laws
 from tests.support.capture import Capture
 from tests.support.rows import assert_same_rows, tuples
@@ -32,17 +34,19 @@ _TOLERANCES = {
 
 @contextmanager
 def plans_in_background(
-    request: pytest.FixtureRequest, data_dir: str, settings: Mapping[str, object]
+    request: pytest.FixtureRequest, data_dir: str, settings: Mapping[str, object], outputs: Path
 ) -> Iterator[dict[str, Future]]:
     """Start the plans that the selected tests of a fixture name, each in a session of its own.
 
-    On small tables a plan mostly waits for Spark's scheduling, so several run at a time.
+    On small tables a plan mostly waits for Spark's scheduling, so several run at a time. Each has
+    a shared folder of its name in ``outputs``.
     """
     spark, plans = request.getfixturevalue("spark"), all_plans()
 
     def run(name: str) -> pa.Table:
         session = spark.newSession()
-        for setting, value in settings.items():
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+        for setting, value in {**settings, CHECKPOINT_DIR: str(outputs / name)}.items():
             session.conf.set(setting, value)
         return plans[name](session, data_dir).toArrow()
 

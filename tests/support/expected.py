@@ -137,6 +137,41 @@ def load_routed_topics(c):
         yield *partition, "authorizations", *counts, *extremes
 
 
+load_topic_to_database = load_prepared_topic
+
+
+def load_shared_table(c):
+    raw = (m.event for m in c.json_topic("feed_a") if m.topic == "auth_north" and m.passes)
+    return [*raw, *load_prepared_topic(c)]
+
+
+def load_resent_topic_once(c):
+    for m in c.json_topic("load_feed"):
+        deliveries = 1 + (CUTOVER - DAY <= m.arrival_time < CUTOVER)
+        if m.passes:
+            yield *m.place, "loaded", deliveries, *m.event
+        elif m.msg_value is not None:
+            yield *m.place, "dead_letter", deliveries, *[None] * len(FIELDS)
+
+
+def load_topics_to_own_tables(c):
+    for e in load_prepared_topic(c):
+        yield "authorizations", e.auth_id, e.event_time, e.amount, *[None] * 4
+    names = "authId traceNo channel terminal ruleHits attempt fxRate fee recurring memo token"
+    for m in c.details:
+        fields = _detail_fields(c, m, *names.split(), "counters", "splits")
+        if m.topic == "auth_detail" and None not in fields:
+            auth_id, trace_no, channel, terminal, hits, *_ = fields
+            yield "details", auth_id, None, None, trace_no, channel, terminal["id"], len(hits)
+
+
+def load_evolving_table(c):
+    for r in c.avro_records:
+        if r.msg_value is not None:
+            hits = ",".join(map(str, r.record.get("ruleHits", [])))
+            yield *r.place, *r.event, _hex(r.record.get("chipData")), hits
+
+
 def dead_letter_messages(c):
     for m in c.json_topic("load_feed"):
         original = _hex(m.msg_key), _hex(m.msg_value)
@@ -268,6 +303,9 @@ def dedup_ttl_stream(c):
     return [(*r.position, r.record_key, r.arrival_time) for r in c.survivors]
 
 
+dedup_lagging_partitions = dedup_ttl_stream
+
+
 def dedup_state_expiry(c):
     ends = {r.record_key: r.arrival_time + TTL for r in c.survivors}
     return [(key, end) for key, end in ends.items() if end > c.records[-1].arrival_time]

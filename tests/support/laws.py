@@ -33,6 +33,22 @@ def write_sorted_table(c, rows):
     assert all(before[1] <= after[0] for before, after in pairwise(sorted(ranges)))
 
 
+recluster_event_table = write_sorted_table
+
+
+def repartition_topic_by_key(c, rows):
+    by_key = grouped(c.records, attrgetter("record_key")).values()
+    numbered = (pair for records in by_key for pair in enumerate(records, 1))
+    sent = [(*r.position, r.record_key, len(r.msg_value), n) for n, r in numbered]
+    assert_same_rows([(*row[:5], row[7]) for row in rows], sent)
+    assert len({row[5:7] for row in rows}) == len(rows)
+    assert all(0 <= row[5] < 12 and row[6] >= 0 for row in rows)
+    for of_key in grouped(sorted(rows, key=itemgetter(7)), itemgetter(3)).values():
+        assert all(one[5] == other[5] and one[6] < other[6] for one, other in pairwise(of_key))
+    keys = Counter(partition for _, partition in set(map(itemgetter(3, 5), rows)))
+    assert keys.total() < 1_000 or max(keys.values()) <= keys.total() / 6
+
+
 def replay_topic_in_batches(c, rows):
     sent = c.json_topic("feed_a")
     sizes = [(*m.place[1:], None if m.msg_value is None else len(m.msg_value)) for m in sent]

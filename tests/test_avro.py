@@ -15,7 +15,7 @@ from echoless.model import AUTHORIZATION, REGISTRY_SCHEMA
 from echoless.operators.avro import align_versions, decode_avro, ingest_avro
 from echoless.operators.conform import conform_messages
 from echoless.operators.publish import encode_conformed
-from echoless.sources.registry import RegisteredSchema, Registry, load_registry
+from echoless.sources.registry import RegisteredSchema, Registry, find_schema, schemas_in_use
 from tests.support import rules
 from tests.support.odd_capture import record
 from tests.support.rows import column, is_same, values
@@ -63,7 +63,7 @@ def encode(spark, payloads, schema, schema_id=1):
 
 def decode(spark, sent, *schemas):
     registry = registry_of(*schemas)
-    return decode_avro(values(spark, sent), registry, registry.find("s").schema)
+    return decode_avro(values(spark, sent), registry, registry.entries[-1].schema)
 
 
 def test_an_authorization_has_the_bytes_that_the_avro_library_writes(spark):
@@ -162,9 +162,9 @@ def test_older_records_are_widened_filled_and_stable(spark):
     wanted = {"inner": (1, {"a": 0.5}), "n": -5, "note": (1, "é"), "hits": [7]}
     rewritten = rules.avro_message(wanted, new, 2)
     both = values(spark, [sent, rewritten, None])
-    upgraded = align_versions(both, registry, registry.find("s"))
+    upgraded = align_versions(both, registry, registry.entries[-1])
     assert column(upgraded, "aligned") == [rewritten, rewritten, None]
-    downgraded = align_versions(both, registry, registry.find("s", 1))
+    downgraded = align_versions(both, registry, registry.entries[0])
     assert column(downgraded, "reason") == [None, "missing_field", None]
 
 
@@ -189,9 +189,21 @@ def test_unusable_schemas_are_refused(schema):
         parse_schema(json.dumps(schema))
 
 
-def test_the_registry_skips_unusable_schemas(spark):
-    rows = [(1, "s", 1, json.dumps(POINT)), (2, "s", 2, "{")]
-    registry = load_registry(spark.createDataFrame(rows, REGISTRY_SCHEMA))
-    assert registry.find("s").schema_id == 1
+def test_only_the_schemas_in_use_are_loaded_from_a_large_registry(spark):
+    twins, recursive = record("R", id="int", ID="string"), record("R", next=["null", "R"])
+    schemas = [POINT] * 2_000 + [twins, recursive]
+    rows = [(n, "s", n, json.dumps(schema)) for n, schema in enumerate(schemas)]
+    table = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    framed = [rules.avro_message({"id": 1, "ID": "x"}, twins, n) for n in (2_000, 2_001, 2_002)]
+    registry = schemas_in_use(table, values(spark, framed))
+    assert list(registry.schemas) == [2_000]
+    checked = ingest_avro(values(spark, framed), registry)
+    assert column(checked, "payload") == ['{"id":1,"ID":"x"}', None, None]
+    assert column(checked, "reason") == [None, "unsupported_schema", "unknown_schema"]
+    nothing_known = values(spark, framed[2:])
+    checked = ingest_avro(nothing_known, schemas_in_use(table, nothing_known))
+    assert column(checked, "reason") == ["unknown_schema"]
+
+    assert find_schema(table, "s", 7).schema_id == 7
     with pytest.raises(LookupError):
-        registry.find("s", 2)
+        find_schema(table, "other")

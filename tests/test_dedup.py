@@ -127,7 +127,8 @@ def test_other_columns_pass_unchanged_whatever_their_type(spark, either_size):
 def test_an_ended_window_never_evicts_a_newer_one(spark):
     carried = open_windows(frame(spark, [("k", at(0), 0), ("gone", at(0), 1)]), RULE, F.lit(at(0)))
     renewed = frame(spark, [("k", at(300_000), 2)])
-    assert tuples(open_windows(renewed, RULE, F.lit(at(300_000)), carried)) == [("k", at(600_000))]
+    still_open = open_windows(renewed, RULE, F.lit(at(300_000)), carried)
+    assert tuples(still_open) == [("k", at(300_000), at(600_000))]
 
 
 @pytest.mark.parametrize("ttl_ms", [700, 7_000, 64_001, 900_000])

@@ -3,7 +3,7 @@
 import json
 import re
 import time
-from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from echoless import cli
-from echoless.config import DedupConfig
+from echoless.config import DedupConfig, LoaderConfig
 from echoless.model import AUTHORIZATION, AUTHORIZATION_SCHEMA_TEXT
-from echoless.sources.topics import TopicWriter
-from echoless.streaming.dedup_job import start_dedup_job
-from echoless.streaming.delivery import supervise
+from echoless.operators.ingest import ingest_json
+from echoless.operators.quarantine import accepted
+from echoless.sources.tables import AppendTable, SnapshotTable
+from echoless.sources.topics import TopicWriter, folder_topic, read_from_earliest
+from echoless.streaming.dedup_job import DedupJob
+from echoless.streaming.delivery import start_batches, supervise
+from echoless.streaming.loader_job import LoaderJob
+from echoless.streaming.table_jobs import archiver
 from tests.support.rows import message_table, tuples
 
 
@@ -54,7 +59,7 @@ class Deployment:
         self._sent += len(sent)
 
     def run(self, **changes) -> None:
-        start_dedup_job(self.spark, self.config(**changes)).awaitTermination()
+        DedupJob(self.spark, self.config(**changes)).start().awaitTermination()
 
     def read(self, name: str, *columns: str) -> list[tuple]:
         return sorted(tuples(self.spark.read.parquet(str(self.folder / name)).selectExpr(*columns)))
@@ -117,7 +122,7 @@ def test_cached_rows_that_are_lost_mid_batch_are_recomputed(job, as_if_large, mo
     monkeypatch.setattr(TopicWriter, "write", lose_caches_then_write)
     for feed in "ab":
         job.send(feed, *[("hot", "{}", n) for n in range(20)], (feed, "{}"))
-        job.run(clock=clock, shards=2, sinks=[job.topic("json")])
+        job.run(clock=clock, sinks=[job.topic("json")])
     assert lost
     assert job.published() == [0, 20, 41]
 
@@ -135,7 +140,7 @@ def test_strict_mode_fails_and_the_supervisor_gives_up(job):
     starts = []
 
     def start():
-        starts.append(start_dedup_job(job.spark, job.config(on_bad_message="fail")))
+        starts.append(DedupJob(job.spark, job.config(on_bad_message="fail")).start())
         return starts[-1]
 
     with pytest.raises(StreamingQueryException, match="bad message"):
@@ -153,15 +158,65 @@ def test_a_first_start_skips_history_but_a_restart_skips_nothing(job):
     assert job.published() == [1, 2]
 
 
-@pytest.mark.parametrize(("grace_ms", "survivors"), [(0, [0, 1, 2]), (200_000, [0, 1])])
-def test_grace_keeps_windows_for_a_lagging_feed(job, grace_ms, survivors):
-    job.send("a", ("k", "{}", 0), ("clock", "{}", 400_000))
+@pytest.mark.parametrize(("grace_ms", "survivors"), [(0, [0, 1, 3]), (200_000, [0, 1])])
+def test_grace_keeps_windows_for_a_feed_that_has_not_begun(job, grace_ms, survivors):
+    job.send("a", ("k", "{}", 0), *[("clock", "{}", 400_000)] * 2)
     job.run(grace_ms=grace_ms, sinks=[job.topic("json")])
     job.send("b", ("k", "{}", 500))
     job.run(grace_ms=grace_ms, sinks=[job.topic("json")])
     assert job.published() == survivors
 
 
+def test_a_window_far_ahead_swallows_no_earlier_record(job, either_size):
+    job.send("a", ("k", "{}", 3_600_000))
+    job.run(sinks=[job.topic("json")])
+    job.send("b", *(("k", "{}", s * 1_000) for s in [0, 1_000, 2_000, 3_300, *range(3_590, 3_610)]))
+    job.run(sinks=[job.topic("json")])
+    assert job.published() == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize(("feed", "stamps"), [("a", 1), ("b", 5)])
+def test_neither_one_future_time_nor_a_feed_running_ahead_evicts(job, feed, stamps):
+    job.send("a", ("k", "{}", 0))
+    job.send(feed, *[("future", "{}", 10**10)] * stamps)
+    job.run(sinks=[job.topic("json")])
+    job.send("a", ("k", "{}", 500))
+    job.run(sinks=[job.topic("json")])
+    assert job.published() == [0, 1]
+
+
+def test_the_aligned_clock_waits_for_a_feed_that_has_not_begun(job):
+    feeds = [feed | {"partitions": 1} for feed in job.settings["feeds"]]
+    job.settings |= {"clock": "aligned", "feeds": feeds, "sinks": [job.topic("json")]}
+    job.send("a", ("k", "{}", 500), *[("later", "{}", 900_000)] * 2)
+    job.run()
+    job.send("b", ("k", "{}", 0), *[("next", "{}", 1_000)] * 2)
+    job.run()
+    assert job.published() == [3]
+    (job.folder / "dedup.json").write_text(json.dumps(job.settings))
+    cli.main(["dedup", str(job.folder / "dedup.json"), "--final"])
+    assert job.published() == [1, 3, 4]
+
+
+def test_two_archivers_take_turns_at_one_archive(spark, work, job):
+    for feed in "aba":
+        job.send(feed, (feed, authorization("A1")))
+        store = archiver(AppendTable(work / "archive"), AppendTable(work / "undated"))
+        records = accepted(ingest_json(read_from_earliest(spark, folder_topic(work, feed))))
+        start_batches(records, store, work / f"archiver-{feed}").awaitTermination()
+    assert AppendTable(work / "archive").read().count() == 3
+
+
+def test_a_default_loader_takes_a_backlog_in_bounded_batches(spark, work, job):
+    job.send("a", *[("k", authorization("A1"))] * 5_001)
+    folders = {"tables_dir": work.path, "work_dir": (work / "loader").path}
+    settings = {"sources": [job.topic("a")], "routes": {"a": "events"}, "interval": None}
+    loader = LoaderJob(spark, LoaderConfig.from_settings(settings | folders))
+    loader.start().awaitTermination()
+    assert sorted(tuples(loader.load_log.read().select("loaded"))) == [(1,), (5_000,)]
+    assert loader.tables["events"].read().count() == 5_001
+
+
 def test_a_stream_with_hot_keys_leaves_no_intermediate_tables(spark, job, as_if_large):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
@@ -173,24 +228,28 @@ def test_a_stream_with_hot_keys_leaves_no_intermediate_tables(spark, job, as_if_
 
 def test_the_wall_clock_drops_repeats_across_a_restart(job):
     job.send("a", ("k", "{}", 0), ("k", "{}", 10**9), ("bad", "{"), ("bad", "["))
-    job.run(clock="wall", shards=2, sinks=[job.topic("json")])
+    job.run(clock="wall", sinks=[job.topic("json")])
     job.send("b", ("k", "{}", 2 * 10**9), ("bad", "{}"))
-    job.run(clock="wall", shards=2, sinks=[job.topic("json")])
+    job.run(clock="wall", sinks=[job.topic("json")])
     assert job.published() == [0, 5]
     assert job.read("work/quarantine", "msg_value") == [(b"[",), (b"{",)]
 
 
-def test_the_wall_clock_clears_idle_state_and_then_emits_again(job):
-    config = job.config(clock="wall", shards=2, ttl_ms=500, sinks=[job.topic("json")])
+def test_the_wall_clock_clears_idle_state_and_then_emits_again(job, monkeypatch):
+    held, store = [], SnapshotTable.replace
+
+    def store_and_count(table, rows, batch):
+        store(table, rows, batch)
+        held.append(table.read().count())
+
+    monkeypatch.setattr(SnapshotTable, "replace", store_and_count)
+    config = job.config(clock="wall", ttl_ms=500, interval="auto", sinks=[job.topic("json")])
     job.send("a", ("k", "{}"), ("k", "{}"))
-    query = start_dedup_job(job.spark, replace(config, interval="100 milliseconds"))
+    query = DedupJob(job.spark, config).start()
 
     def wait_until_cleared(times: int) -> None:
         deadline = time.monotonic() + 60
-        while True:
-            held = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
-            if list(zip(held, held[1:])).count((1, 0)) == times:
-                return
+        while list(pairwise(held)).count((1, 0)) < times:
             assert query.isActive and time.monotonic() < deadline
             time.sleep(0.1)
 

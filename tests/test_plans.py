@@ -6,6 +6,7 @@ from echoless.plans.catalog import all_plans
 from tests.support.capture import Capture
 from tests.support.checking import AS_IF_LARGE, check_plan, plans_in_background
 from tests.support.odd_capture import write_odd_capture
+from tests.support.side_outputs import check_side_outputs
 
 PLANS = all_plans()
 
@@ -21,14 +22,20 @@ def empty_capture(tmp_path_factory) -> Capture:
 
 
 @pytest.fixture(scope="module")
-def odd_results(request, odd_capture):
-    with plans_in_background(request, odd_capture.folder, AS_IF_LARGE) as results:
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, odd_capture, outputs):
+    with plans_in_background(request, odd_capture.folder, AS_IF_LARGE, outputs) as results:
         yield results
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_matches_brute_force(odd_results, odd_capture, name):
+def test_plan_matches_brute_force(odd_results, odd_capture, outputs, name):
     check_plan(name, odd_results[name].result(), odd_capture)
+    check_side_outputs(name, outputs / name, odd_capture)
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from echoless.sources import captures, tables
 from echoless.sources.database import DatabaseTable, append_rows, execute, read_rows
-from echoless.sources.folders import new_workspace
-from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable
+from echoless.sources.folders import Folder, new_workspace
+from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable, writing_as
 from tests.support.rows import tuples
 
 
@@ -29,7 +30,32 @@ def test_a_batch_is_appended_once_and_whole(spark, work):
     AppendTable(table.folder).append(spark.range(100), 0)
     assert table.read().count() == 2
     table.append(spark.range(3), 1)
-    assert sorted(tuples(table.read_with_batch())) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+    stored = tuples(table.read_with_batch().select("id", "batch"))
+    assert sorted(stored) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 1)]
+
+
+def test_reclustering_keeps_each_row_once_in_separate_ranges(spark, work, monkeypatch):
+    table, other_job = (AppendTable(work / "table", ["id"]) for _ in range(2))
+    for batch in (0, 2):
+        table.append(spark.range(batch, 3_000, 3, 1), batch)
+    with writing_as("other"):
+        other_job.append(spark.range(1, 3_000, 3, 1), 0)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Folder, "move_to", lambda *_: 1 / 0)
+        table.recluster()
+    assert table.read().count() == 3_000
+
+    [left_over] = table.recluster(file_bytes=4_000)
+    assert "writer=other" in left_over and Path(left_over).exists() and table.batches() == []
+    files = table.read().inputFiles()
+    by_file = table.read().groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"))
+    ranges = sorted(row[1:] for row in tuples(by_file))
+    assert len(ranges) > 1 and all(one[1] < other[0] for one, other in pairwise(ranges))
+    other_job.append(spark.range(5), 2)
+    assert table.recluster() == [] and table.read().inputFiles() == files
+    other_job.append(spark.range(1), 1)
+    other_job.append_next(spark.range(1))
+    assert other_job.read().count() == 3_002
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, work):
@@ -130,3 +156,23 @@ def test_nothing_is_inserted_when_the_retries_run_out(spark, target, tmp_path):
         append_rows(failing_at_first(spark, tmp_path, 2), replace(target, max_retries=1))
     assert read_rows(spark, target).count() == 0
     assert user_tables(spark, target) == [("NUMBERS",)]
+
+
+def test_a_load_resumes_after_failed_chunks_and_a_replay_adds_nothing(spark, target, monkeypatch):
+    outcomes, sizes = iter([True, False, True, False, False, True, True]), []
+
+    def insert_or_break_off(_, statement, sql):
+        sizes.append(statement.executeUpdate(sql))
+        if not next(outcomes):
+            raise OSError("made up failure")
+
+    monkeypatch.setattr(DatabaseTable, "insert", insert_or_break_off)
+    rows, target = spark.range(7, numPartitions=1), replace(target, max_retries=1)
+    with pytest.raises(OSError):
+        append_rows(rows, target, load_id="it's one")
+    assert read_rows(spark, target).count() == 4
+    for _ in range(2):
+        append_rows(rows, target, load_id="it's one")
+    assert sorted(tuples(read_rows(spark, target).select("id"))) == [(n,) for n in range(7)]
+    assert max(sizes) == target.batch_size
+    assert sorted(user_tables(spark, target)) == [("NUMBERS",), ("NUMBERS_LOADS",)]

@@ -10,23 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from echoless.plans.catalog import all_plans
+from echoless.plans.inputs import readable_records
 from echoless.sources import replay as replay_module
 from echoless.sources import tables
 from echoless.sources.replay import Replay
 from echoless.sources.tables import AppendTable
+from echoless.streaming.batch_limits import BatchLimits
 from echoless.streaming.delivery import start_batches
+from echoless.streaming.feed_monitors import RetryBursts
 from tests.support.capture import Capture, grouped
 from tests.support.checking import check_plan
 from tests.support.odd_capture import write_odd_capture
-from tests.support.rows import at, messages, tuples
+from tests.support.rows import at, column, messages, tuples, values
 
 
-def delivered(replay: Replay, work, *columns: str, until_pause: bool = False) -> list[tuple]:
+def delivered(replay: Replay, work, *columns: str, until_pause=False, limits=None) -> list[tuple]:
     table = AppendTable(work / "delivered")
-    replay.release(until_pause)
     one, other = replay.streams().values()
-    start_batches(one.union(other), table.append, work).awaitTermination()
-    return sorted(tuples(table.read_with_batch().select(*columns, "batch")))
+    handle = limits.apply_to(table.append) if limits else table.append
+    run = replay.run_to_pause if until_pause else replay.run
+    run(lambda: start_batches(one.union(other), handle, work))
+    return sorted(tuples(table.read_with_batch().selectExpr(*columns, "batch")))
 
 
 def test_feeds_advance_together_even_while_one_is_silent(spark, work, monkeypatch):
@@ -50,8 +54,8 @@ def test_batches_are_bounded_and_in_offset_order(spark, work, spacing):
         .withColumn("partition_id", F.expr("int(msg_offset % 9 = 0)"))
         .withColumn("msg_offset", (F.col("msg_offset") - 500) * spacing)
     )
-    replay = Replay.in_offset_order({"a": sent, "b": sent.limit(0)}, 150)
-    rows = delivered(replay, work, "partition_id", "msg_offset")
+    replay = Replay.in_offset_order({"a": sent, "b": sent.limit(0)})
+    rows = delivered(replay, work, "partition_id", "msg_offset", limits=BatchLimits(150))
     sizes = Counter(map(itemgetter(0, 2), rows))
     assert sizes.total() == 1_000
     assert 100 < max(sizes.values()) <= 150
@@ -59,12 +63,37 @@ def test_batches_are_bounded_and_in_offset_order(spark, work, spacing):
         assert all(before[2] <= after[2] for before, after in pairwise(partition))
 
 
+def test_batches_are_bounded_in_bytes_and_a_larger_message_goes_alone(spark, as_if_large):
+    sizes, batches = [10, 40, 50, 50, 101, 0, 300, 60, 30, 30, 30, 0, 49], []
+
+    def note(rows, batch):
+        batches.append([len(value) for value in column(rows, "msg_value")])
+
+    BatchLimits(100, 100).apply_to(note)(values(spark, ["x" * size for size in sizes]), 0)
+    assert [size for batch in batches for size in batch] == sizes
+    assert len(batches) < len(sizes) and all(sum(b) <= 100 or len(b) == 1 for b in batches)
+
+
+def test_bursts_on_a_feed_that_is_ten_minutes_behind(spark, work, monkeypatch):
+    monkeypatch.setattr(replay_module, "MIN_SEGMENTS", 4)
+    steady = [("k", "{}", 30_000), *((f"other{n}", "{}", n * 60_000) for n in range(1, 20))]
+    lagging = [("k", "{}", n * 1_000) for n in range(4)] + [("next", "{}", 200_000)] * 2
+    feeds = {"a": messages(spark, steady), "b": messages(spark, lagging)}
+    monitor = RetryBursts(work, counted_feed="a", partitions=2)
+    with Replay.in_arrival_order(feeds, delays_ms={"b": 600_000}) as replay:
+        replay.run(lambda: monitor.start(readable_records(replay.streams())))
+    assert tuples(monitor.bursts.read()) == [("k", at(0), at(30_000), 5, 1)]
+    assert monitor.open_runs.read().where("record_key = 'k'").isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "deduped_window_totals_stream",
         "decline_spike_alerts_stream",
         "dedup_wall_clock_stream",
+        "dedup_lagging_partitions",
+        "load_evolving_table",
         "retry_bursts_stream",
         "unmirrored_messages_stream",
         "late_events_stream",
@@ -93,6 +122,5 @@ def test_results_survive_more_batches_and_a_repeated_one(spark, tmp_path, monkey
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_once)
     monkeypatch.setattr(Replay, "run", run_twice)
-    monkeypatch.setattr(Replay, "run_with_restart", run_twice)
     capture = Capture(write_odd_capture(tmp_path, seed=1))
     check_plan(name, all_plans()[name](spark, capture.folder).toArrow(), capture)

@@ -1,4 +1,4 @@
-"""The wiring of Kafka topics, as far as it can be tested without a broker."""
+"""Folder topics, and the wiring of Kafka topics as far as it can be tested without a broker."""
 
 from pyspark.sql import DataFrameWriter
 
@@ -7,11 +7,12 @@ from echoless.sources.topics import (
     Topic,
     TopicWriter,
     consumer_options,
+    folder_topic,
     from_kafka,
     producer_options,
     to_kafka,
 )
-from tests.support.rows import tuples, values
+from tests.support.rows import messages, tuples, values
 
 
 def test_broker_options_pass_through_and_override_the_defaults():
@@ -35,6 +36,20 @@ def test_messages_map_to_and_from_the_connector_columns(spark):
     origin = {"key": "origin", "value": b'{"topic":"t","partition_id":0,"msg_offset":0}'}
     produced = to_kafka(to_messages(sent, sent.msg_key, sent.msg_value))
     assert tuples(produced) == [(b"k", b"v", [origin])]
+    consumed = from_kafka(as_read.withColumn("headers", produced.select("headers").scalar()))
+    assert tuple(consumed.first().origin) == (None, "t", 0, 0)
+
+
+def test_a_folder_topic_keeps_each_key_in_one_partition_and_in_order(spark, work):
+    for sending in range(2):
+        sent = messages(spark, [(f"k{n % 20}", f"{sending}-{n:02}") for n in range(60)])
+        writer = TopicWriter(spark, folder_topic(work, "t"))
+        writer.write(sent.select("msg_key", "msg_value"))
+    stored = writer.read_back().orderBy("msg_offset").collect()
+    assert len({row.msg_offset for row in stored}) == 120
+    assert [row.msg_value for row in stored] == sorted(row.msg_value for row in stored)
+    assert len({(row.msg_key, row.partition_id) for row in stored}) == 20
+    assert len({row.partition_id for row in stored}) > 5
 
 
 def test_a_batch_that_was_sent_in_full_is_not_sent_again(spark, work, monkeypatch):
