@@ -114,7 +114,7 @@ def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(FOLDED_WORD), 0).alias("words")
     size = F.size("words")
-    length, width = F.least(size, F.lit(rule.window_words)), F.least(size, F.lit(rule.shingle_words))
+    length, width = (F.least(size, F.lit(n)) for n in (rule.window_words, rule.shingle_words))
     shingles = F.transform(
         F.sequence(F.lit(1), size - width + 1),
         lambda first: F.array_join(F.slice("words", first, width), " "),
@@ -194,8 +194,9 @@ def _scan(documents: DataFrame, bloom: np.ndarray, widths: list[int]) -> DataFra
 def _prefixes(windows: DataFrame, hits: DataFrame) -> DataFrame:
     """The rarest shingles of each window, one of which every match must have."""
     rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "place")
+    each_shingle = F.posexplode("shingles").alias("place", "shingle")
     return (
-        windows.select("window", "n", "required", F.posexplode("shingles").alias("place", "shingle"))
+        windows.select("window", "n", "required", each_shingle)
         .join(hits.groupBy("shingle").count(), "shingle", "left")
         .withColumn("rank", F.row_number().over(rarity))
         .where("rank <= n - required + 1 AND count IS NOT NULL")

@@ -8,12 +8,13 @@ import re
 import zlib
 from collections import Counter
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that begin a new block, and those among all elements that have no content.
-_BLOCK_TAGS = """address article aside blockquote body br button caption center dd details dialog div
-    dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li
-    main menu nav ol p pre section summary table td th tr ul""".split()
+_BLOCK_TAGS = """address article aside blockquote body br button caption center dd details dialog
+    div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend
+    li main menu nav ol p pre section summary table td th tr ul""".split()
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is neither markup nor shown, and those whose content is only not shown.
 _RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
@@ -33,10 +34,16 @@ FURNITURE_NAMES = """ad ads adsbygoogle advert advertisement advertising alert b
     topbar widget""".split()
 CONTENT_TAGS = ["article", "main"]
 CONTENT_NAMES = ["article", "content", "entry", "main", "post", "story"]
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_LANDMARK_TAGS = {*FURNITURE_TAGS, *CONTENT_TAGS}
+# What follows one of these words, as in "has-sidebar", doesn't say what the element is.
+_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 
 FURNITURE, CONTENT, ARTICLE, HEADING, HEADER, LINK, UNSHOWN = (1 << n for n in range(7))
 _TAG_FLAGS = {tag: 1 << n for n, tag in enumerate(_BLOCK_TAGS, 7)}
 _FIRST_HASHED, PATH_FLAGS = 7 + len(_BLOCK_TAGS), 96
+_FLAGS_OF_TAG = _TAG_FLAGS | dict.fromkeys(_UNSHOWN_TAGS, UNSHOWN) | {"a": LINK}
+_FLAGS_OF_TAG |= {f"h{level}": _TAG_FLAGS[f"h{level}"] | HEADING for level in range(1, 7)}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
@@ -46,7 +53,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|hidden|style", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OPEN_SIBLING_DEPTH = 16
@@ -115,37 +122,31 @@ def _open_sibling(tags: list[str], tag: str) -> str:
 
 def _descend(path: int, tag: str, attributes: str) -> int:
     """The path inside an element, given the path around it."""
+    path |= _FLAGS_OF_TAG.get(tag, 0)
     names = set()
     if _TELLING_ATTRIBUTE.search(attributes) and tag not in ("html", "body"):
         for key, value in _ATTRIBUTE.findall(attributes):
             if (key := key.lower()) in ("class", "id", "role", "itemprop"):
-                names.update(part.lower() for part in _NAME_PART.findall(value))
+                for name in value.split():
+                    parts = map(str.lower, _NAME_PART.findall(name))
+                    names.update(takewhile(lambda part: part not in _QUALIFIERS, parts))
             elif key == "hidden" or (key == "style" and _HIDING_STYLE.search(value)):
                 path |= UNSHOWN
-    elif tag not in _PLAIN_FLAGS:
+    elif tag not in _LANDMARK_TAGS:
         return path
-    elif tag not in CONTENT_TAGS and tag not in FURNITURE_TAGS:
-        return path | _PLAIN_FLAGS[tag]
 
-    path |= _PLAIN_FLAGS.get(tag, 0)
     furniture = names.intersection(FURNITURE_NAMES) | {tag}.intersection(FURNITURE_TAGS)
+    names_article = tag == "article" or not names.isdisjoint(_ARTICLE_NAMES)
     if tag == "main":
         path = path & ~FURNITURE | CONTENT
-    elif furniture == {"header"} and (path & ARTICLE or not names.isdisjoint(_ARTICLE_NAMES)):
+    elif furniture == {"header"} and (path & ARTICLE or names_article):
         path |= HEADER
-    elif furniture and names.isdisjoint(_LAYOUT_NAMES):
+    elif furniture:
         path |= FURNITURE
-    elif tag == "article" or not names.isdisjoint(CONTENT_NAMES):
+    elif names_article and not path & FURNITURE:
+        path |= CONTENT | ARTICLE
+    elif names_article or not names.isdisjoint(CONTENT_NAMES):
         path |= CONTENT
-        if not path & FURNITURE and (tag == "article" or not names.isdisjoint(_ARTICLE_NAMES)):
-            path |= ARTICLE
     for name in names:
         path |= 1 << _FIRST_HASHED + zlib.crc32(name.encode()) % (PATH_FLAGS - _FIRST_HASHED)
     return path
-
-
-# Names that mean the article itself, and names like "has-sidebar" that only describe a layout.
-_ARTICLE_NAMES = {"article", "entry", "post", "story"}
-_LAYOUT_NAMES = {"has", "no", "with"}
-_PLAIN_FLAGS = _TAG_FLAGS | dict.fromkeys(_UNSHOWN_TAGS, UNSHOWN) | {"a": LINK}
-_PLAIN_FLAGS |= {f"h{level}": _TAG_FLAGS[f"h{level}"] | HEADING for level in range(1, 7)}

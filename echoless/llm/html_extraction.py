@@ -9,7 +9,8 @@ says where the article is, and from their prose set in other layouts. Extraction
 pages and shuffles nothing.
 """
 
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from echoless.llm.words import Words
 _WORD_BUCKETS, _MEASURES = 64, 4
 _WIDTH, _STATE = 24, 16
 _BLOCKS_AT_ONCE = 1 << 14
+# Longer paragraphs aren't reused in layouts, which bounds the size of these.
+_MAX_PROSE_CHARS = 2000
 # Training takes this many stretches of pages at a time, each of this many blocks at most.
 _BATCH, _STRETCH = 24, 48
 
@@ -53,11 +56,12 @@ def train_block_labeller(
     """
     drawn = pages.select(text_of("html").alias("text")).withColumn("draw", F.xxhash64("text"))
     table = within(drawn, sample).dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    crawled = [(blocks, _as_marked(blocks)) for blocks in map(page_blocks, table["text"].to_pylist())]
-    examples = [(blocks, labels) for blocks, labels in crawled if any(labels)]
-    prose = [b.text for blocks, labels in examples for b, is_main in zip(blocks, labels) if is_main]
-    generator = Layouts([text for text in prose if len(text) < 2000])
-    examples += [(page_blocks(html), labels) for html, labels in (generator.page() for _ in range(layouts))]
+    crawled = map(page_blocks, table["text"].to_pylist())
+    examples = [(blocks, labels) for blocks in crawled if any(labels := _as_marked(blocks))]
+    prose = [block.text for blocks, labels in examples for block in compress(blocks, labels)]
+    generator = Layouts([text for text in prose if len(text) < _MAX_PROSE_CHARS])
+    for html, labels in (generator.page() for _ in range(layouts)):
+        examples.append((page_blocks(html), labels))
 
     blocks = [block for page, _ in examples for block in page]
     inputs = np.concatenate([part.astype(np.float16) for part in _vectors(blocks)])
@@ -90,12 +94,13 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 def _as_marked(blocks: list[Block]) -> list[bool]:
     """Which blocks are main text according to the page's own markup; none if it doesn't say."""
-    paths = [0 if b.path & FURNITURE or b.path & (HEADER | HEADING) == HEADER else b.path for b in blocks]
+    paths = [block.path for block in blocks]
+    paths = [0 if p & FURNITURE or p & (HEADER | HEADING) == HEADER else p for p in paths]
     mark = ARTICLE if any(path & ARTICLE for path in paths) else CONTENT
     return [bool(path & mark) for path in paths]
 
 
-def _vectors(blocks: list[Block]):
+def _vectors(blocks: list[Block]) -> Iterator[np.ndarray]:
     """The blocks' inputs, a matrix at a time: path flags, shares of hashed words, and measures."""
     yield np.empty((0, PATH_FLAGS + _WORD_BUCKETS + _MEASURES), np.float32)
     for start in range(0, len(blocks), _BLOCKS_AT_ONCE):

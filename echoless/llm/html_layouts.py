@@ -6,6 +6,7 @@ may lack, such as comments inside the article or nothing but unnamed ``div`` ele
 
 import random
 import string
+from collections.abc import Callable, Sequence
 from html import escape
 
 from echoless.llm.html_blocks import CONTENT_NAMES, CONTENT_TAGS, FURNITURE_NAMES, FURNITURE_TAGS
@@ -36,7 +37,9 @@ class Layouts:
         parts = [*furniture(3), *middle, *furniture(4)]
         if self._chance(0.3):
             parts = [self._inside(self._unnamed(), *parts)]
-        return self._inside("html", self._inside("body", *parts)) if self._chance(0.9) else _joined(parts)
+        if self._chance(0.9):
+            parts = [self._inside("html", self._inside("body", *parts))]
+        return _joined(parts)
 
     def _article(self, names_furniture: bool, names_content: bool) -> Fragment:
         parts = [self._passage() for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 14]))]
@@ -59,8 +62,9 @@ class Layouts:
             case 0 | 1:
                 return self._leaf(f"h{self._random.randint(2, 6)}", self._words(8), True)
             case 2 | 3:
-                outer, inner = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("dl", "dt")])
-                return self._inside(outer, *self._several(lambda: self._leaf(inner, self._words(20), True)))
+                outer, inner = self._random.choice(["ul li", "ol li", "dl dd", "dl dt"]).split()
+                items = self._several(lambda: self._leaf(inner, self._words(20), True))
+                return self._inside(outer, *items)
             case 4:
                 cell = self._random.choice(["td", "th"])
                 cells = self._several(lambda: self._leaf(cell, self._words(4), True))
@@ -116,7 +120,7 @@ class Layouts:
     def _unnamed(self) -> str:
         return self._random.choice(["div", "section", f'div class="{self._name()} {self._name()}"'])
 
-    def _several(self, make) -> list:
+    def _several(self, make: Callable) -> list:
         return [make() for _ in range(self._random.randint(1, 4))]
 
     def _chance(self, probability: float) -> bool:
@@ -131,5 +135,5 @@ class Layouts:
         return f"<{tag}>{markup}</{tag.split()[0]}>", labels
 
 
-def _joined(parts) -> Fragment:
-    return "".join(markup for markup, _ in parts), [label for _, labels in parts for label in labels]
+def _joined(parts: Sequence[Fragment]) -> Fragment:
+    return "".join(markup for markup, _ in parts), [each for _, labels in parts for each in labels]

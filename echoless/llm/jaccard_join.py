@@ -59,7 +59,7 @@ class JaccardRule:
     max_hashes: int = 128
 
     def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most rows, so the fewest candidates, that reach the recall."""
+        """Bands and rows per band: the most rows, so the fewest candidates, for the recall."""
         if self.gram_words < 1 or not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError(f"impossible rule: {self}")
         if self.threshold == 1:
@@ -97,8 +97,9 @@ def similarity_classes(documents: DataFrame, rule: JaccardRule = JaccardRule())
     schema = "doc_id long, text_hash long, root long, links long"
     summaries = settle(per_group(tiles, _TILE, summarize, schema))
     groups = connected_groups(summaries.select("doc_id", "root").toDF("one", "other"))
+    links = summaries.groupBy(*_IDENTITY).agg(F.sum("links").alias("links"))
     linked_sets = (
-        sets.join(summaries.groupBy(*_IDENTITY).agg(F.sum("links").alias("links")), _IDENTITY, "left")
+        sets.join(links, _IDENTITY, "left")
         .join(groups, F.col("doc_id") == F.col("name"), "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
         .where("n_links > 0 OR group_name IS NOT NULL")
@@ -194,7 +195,8 @@ def _candidate_tiles(
         .agg(first, F.count("*").alias("copies"))
         .select("fingerprint", "first.*", "copies")
     )
-    banded = sets.select(*_IDENTITY, "n_grams", "copies", F.posexplode("buckets").alias("band", "bucket"))
+    each_bucket = F.posexplode("buckets").alias("band", "bucket")
+    banded = sets.select(*_IDENTITY, "n_grams", "copies", each_bucket)
     hubs = settle(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"))

@@ -115,7 +115,8 @@ def train_quality(
 
     def vectors(texts: pa.Array, labels: pa.Array, categories: pa.Array, draws: pa.Array) -> list:
         rows = _vectors(texts, categories)
-        return [to_lists(rows.features, rows.offsets), to_lists(rows.values, rows.offsets), labels, draws]
+        features, values = (to_lists(flat, rows.offsets) for flat in (rows.features, rows.values))
+        return [features, values, labels, draws]
 
     described = documents.select("doc_id", "text", _categories(metadata).alias("categories"))
     examples = labelled_sample(described, labels, sample, "categories")
@@ -142,7 +143,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _categories(metadata: Sequence[str]) -> Column:
-    hashes = (F.hash(F.lit(place), F.expr(item).cast("string")) for place, item in enumerate(metadata))
+    hashes = (F.hash(F.lit(n), F.expr(item).cast("string")) for n, item in enumerate(metadata))
     return F.array(*(F.pmod(h, F.lit(_METADATA_BUCKETS)) for h in hashes)).cast("array<int>")
 
 
@@ -202,7 +203,7 @@ def _fit(rows: SparseRows, labels: np.ndarray, rank: int) -> FactorizationMachin
     random = np.random.default_rng(0)
     seen = np.bincount(rows.features, minlength=_FEATURES) > 0
     factors = (random.normal(0, 0.05, (rank, _FEATURES)) * seen).astype(np.float32)
-    machine = FactorizationMachine(np.zeros((), np.float32), np.zeros(_FEATURES, np.float32), factors)
+    machine = FactorizationMachine(np.zeros((), np.float32), np.zeros_like(factors[0]), factors)
     parameters = machine.bias, machine.weights, machine.factors
     optimizer = Adam(parameters)
     for step in range(_STEPS if len(labels) else 0):

@@ -69,7 +69,8 @@ WITH vectors AS (
     FROM vectors query JOIN vectors candidate ON query.vec_id != candidate.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """
@@ -77,7 +78,8 @@ FROM scores QUALIFY rank <= 5
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words in which it repeats ten words of a benchmark item."""
-    found = find_contamination(_documents(spark, data_dir), read_capture(spark, data_dir, "benchmark"))
+    benchmark = read_capture(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -93,7 +95,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the furniture around it."""
     pages = read_capture(spark, data_dir, "pages")
     extracted = extract_main_text(spread_over_cores(pages), train_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +131,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_BPE_RANKS))
     encoded = byte_bpe.encode(_documents(spark, data_dir), vocabulary, round_trip=True)
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -272,7 +272,7 @@ def _after_first(content: np.ndarray, age: np.ndarray) -> np.ndarray:
 
 
 def _by_window(suspects: DataFrame, anchors: int, rule: RepeatRule) -> DataFrame:
-    """Repeats that a task sees by itself are dealt out by document, and only the rest by content."""
+    """Repeats that a task sees by itself are dealt out by document, only the rest by content."""
     partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, math.ceil(anchors * rule.leads / _WINDOWS_PER_TASK))
 
@@ -294,7 +294,8 @@ def _by_window(suspects: DataFrame, anchors: int, rule: RepeatRule) -> DataFrame
         task = np.where(windows["repeat"], by_document, windows["hash"]) % np.uint64(tasks)
         order = np.argsort(task, kind="stable")
         runs = run_offsets(task[order])
-        return [task[order][runs[:-1]], to_binary(windows[order].tobytes(), runs * _WINDOW.itemsize)]
+        parcels = to_binary(windows[order].tobytes(), runs * _WINDOW.itemsize)
+        return [task[order][runs[:-1]], parcels]
 
     def compare(parcels: pa.RecordBatch) -> list[np.ndarray]:
         windows = np.frombuffer(from_binary(parcels["windows"])[0], _WINDOW)

@@ -37,7 +37,8 @@ def test_the_table_follows_appends_and_rewrites(vocabulary, library, parts):
 def test_odd_rows_are_encoded_like_the_library_does_and_decode_again(spark, vocabulary, library):
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
     decoded = byte_bpe.decode(byte_bpe.encode(documents, vocabulary), vocabulary)
-    assert unordered(decoded.select("doc_id", "token_ids", "decoded", "key").collect()) == unordered(
+    found = decoded.select("doc_id", "token_ids", "decoded", "key").collect()
+    assert unordered(found) == unordered(
         (doc_id, library.encode_ordinary(text or ""), (text or "").encode(), "key")
         for doc_id, text in odd_rows()
     )
@@ -78,4 +79,5 @@ def test_the_corpus_round_trip(spark, corpus_dir, corpus_texts, library):
         ids = library.encode_ordinary(text)
         digests = (sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
-    assert unordered(queries.byte_bpe_round_trip(spark, corpus_dir).collect()) == unordered(expected)
+    found = queries.byte_bpe_round_trip(spark, corpus_dir).collect()
+    assert unordered(found) == unordered(expected)

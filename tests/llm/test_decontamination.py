@@ -59,8 +59,8 @@ def brute_force(documents, items, rule: OverlapRule):
                     pairs = [
                         (place, at)
                         for place, shingle in enumerate(window)
-                        for at in range(origin + place - rule.drift, origin + place + rule.drift + 1)
-                        if max(0, origin) <= at < origin + n
+                        for drift in range(-rule.drift, rule.drift + 1)
+                        if max(0, origin) <= (at := origin + place + drift) < origin + n
                         and tuple(words[at : at + width]) == shingle
                     ]
                     if len(dict(pairs)) >= math.ceil(Fraction(str(rule.containment)) * n):

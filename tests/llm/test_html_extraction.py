@@ -17,12 +17,13 @@ FIRST = "The river rose overnight, and by morning the lower road was under a foo
 SECOND = "Crews from the two nearest towns expect to have the bridge open again before the weekend."
 STORY = f"<h1>Flood closes road</h1><p>{FIRST}</p><p>{SECOND}</p>"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
-COMMENT = "<p>I drove past there this morning and it looked a good deal worse than in the photo.</p>"
+COMMENT = "<p>I drove past there this morning and it looked much worse than in the photo.</p>"
 PAGES = [
     f"<body><header><h1>Gazette</h1>{MENU}</header><main><article>{STORY}</article>"
     f"<aside>{COMMENT}</aside></main><footer>All rights reserved.</footer>",
-    f'<body class="has-sidebar"><div id="cookieNotice">We use cookies.</div><div class="post">{STORY}'
-    f'<div class="ad-slot">Buy boots now!</div><section id="comments"><article>{COMMENT}</article>'
+    '<body class="has-sidebar"><div id="cookieNotice">We use cookies.</div>'
+    f'<div class="post">{STORY}<div class="ad-slot">Buy boots now!</div>'
+    f'<section id="comments"><article>{COMMENT}</article>'
     "</section></div><form><p>Sign up for more.</p><button>Go</button></form>",
     f"<article><header><h1>Flood closes road</h1></header><p>{FIRST}<aside>Read also</aside>"
     f"<p>{SECOND}<footer>Filed under weather</footer></article>",

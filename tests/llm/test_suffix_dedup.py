@@ -52,7 +52,8 @@ def test_sparse_suffixes_find_every_repeated_window(spark, configure, rule):
     # With so few different words, repeats of every length overlap in every way.
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
     rows = [(n, prose(n, 8 * abs(n), vocabulary=2 + n % 2)) for n in range(-5, 40)]
-    assert plain(remove_repeats(documents_of(spark, rows), rule)) == unordered(brute_force(rows, rule))
+    result = remove_repeats(documents_of(spark, rows), rule)
+    assert plain(result) == unordered(brute_force(rows, rule))
 
 
 def test_odd_rows_and_the_threshold(spark):

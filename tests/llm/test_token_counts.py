@@ -12,7 +12,7 @@ NORMAL, UNKNOWN, BYTE = 1, 2, 6
 
 
 def unigram_file(path, scores: dict[str, float], byte_fallback: bool) -> str:
-    """Writes the pieces as a SentencePiece unigram model, so that the library can encode by them."""
+    """Writes the pieces as a SentencePiece unigram model, for the library to encode by."""
 
     def field(tag: bytes, payload: bytes) -> bytes:
         return tag + bytes([len(payload)]) + payload
@@ -40,7 +40,8 @@ def test_counts_equal_the_librarys(spark, tmp_path, given_model, corpus_texts, b
     scores = {piece: round(2 * score) / 2 for piece, score in given_model.scores.items()}
     path = unigram_file(tmp_path / "unigram.model", scores, byte_fallback)
     library, rows = SentencePieceProcessor(model_file=path), [*odd_rows(), *corpus_texts.items()]
-    counted = count_tokens(with_clashing_columns(documents_of(spark, rows)), UnigramModel.read(path))
+    documents = with_clashing_columns(documents_of(spark, rows))
+    counted = count_tokens(documents, UnigramModel.read(path))
     assert unordered(counted.select("doc_id", "n_tokens").collect()) == unordered(
         (doc_id, len(library.encode(text or ""))) for doc_id, text in rows
     )

@@ -32,12 +32,12 @@ def vectors_of(spark, rows, number="long"):
 def test_integer_search_is_exact_however_it_is_tiled(spark, tiling):
     draw = random.Random(1)
     rows = [(n, [draw.randint(-1, 1) for _ in range(4)]) for n in range(-20, 60)]
-    rows += [(70, None), (71, [1, None]), (None, [9] * 4), (72, []), (73, [2]), *rows[:3], (5, [-7])]
+    rows += [(70, None), (71, [1, None]), (None, [9] * 4), (72, []), (73, [2])] + rows[:3]
+    rows += [(5, [-7])]
     rows += [(80, [2**31 + 1, 1]), (81, [2**31 + 1, 0]), (82, [2**62, 5]), (-(2**63), [-(2**62)])]
     query_rows = rows[::9] + rows[-12:]
-    found = top_k(
-        vectors_of(spark, query_rows), with_clashing_columns(vectors_of(spark, rows)), 5, True, tiling
-    )
+    candidates = with_clashing_columns(vectors_of(spark, rows))
+    found = top_k(vectors_of(spark, query_rows), candidates, 5, True, tiling)
     assert unordered(found.collect()) == unordered(brute_force(query_rows, rows, 5, True))
 
 
