@@ -5,6 +5,7 @@ import pyarrow as pa
 
 # The multipliers of the SplitMix64 finalizer.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,6 +57,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def eight_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start, as one integer. The data must end in eight spare bytes."""
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

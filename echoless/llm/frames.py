@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ Kernel = Callable[..., Sequence[np.ndarray | pa.Array]]
 SLICE_BYTES = 1 << 19
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -48,6 +50,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For running kernels. By default, ten thousand texts cross to Python at a time."""
+    return session_setting(spark, _ARROW_BATCH_BYTES, "4m")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Stash the rows in the shared folder, and free the shuffle files that led to them."""
     with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
@@ -126,6 +133,7 @@ def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.A
     sizes = measure(columns[0]).fill_null(0).to_numpy()
     for start, end in pairwise(run_offsets(np.cumsum(sizes) // slice_bytes)):
         yield [column[start:end] for column in columns]
+    pa.default_memory_pool().release_unused()
 
 
 def _record_batch(columns: Sequence[np.ndarray | pa.Array], schema: pa.Schema) -> pa.RecordBatch:

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from echoless.llm.arrays import from_binary, from_lists, to_binary, to_lists
+from echoless.llm.arrays import eight_bytes, from_binary, from_lists, mix, to_binary, to_lists
 
-# Larger slices than usual pay off here, because each is compared with all remembered pieces.
-PIECE_SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
+# Larger slices than usual bring more new pieces at once, which share more of their prefixes.
+PIECE_SLICE_BYTES = 1 << 20
+_MEMO_BYTES, _SLOT_BITS = 80 << 20, 22
 
 # A cut lies between two bytes that share a flag: ASCII white space after a visible character, or a
 # comma or full stop after an ASCII letter.
@@ -28,33 +28,78 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceMemo:
-    """Applies ``compute`` only to pieces that it hasn't met lately, in bounded memory."""
+    """Gives a list of integers for each piece, and asks ``compute`` only about unfamiliar ones.
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array]):
+    A hash of a piece points to the one entry that may hold it, and the bytes are then compared.
+    A memo that has grown too large starts afresh.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], pa.ListArray]):
         self._compute = compute
-        self._pieces = pa.array([], pa.large_binary())
-        self._results = compute([])
-
-    def __call__(self, pieces: pa.LargeBinaryArray) -> pa.Array:
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary
-        in_batch = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(in_batch >= 0)
-        places = np.full(len(distinct), -1)
-        places[in_batch[known]] = known
-
-        new = np.flatnonzero(places < 0)
-        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
-        places[new] = len(self._pieces) + np.arange(len(new))
-        added = distinct.take(new)
-        computed = self._compute(added.to_numpy(zero_copy_only=False).tolist())
-        self._pieces = pa.concat_arrays([self._pieces, added])
-        self._results = pa.concat_arrays([self._results, computed])
-
-        results = self._results.take(places)
-        if self._pieces.nbytes + self._results.nbytes > _MEMO_BYTES:
-            self._pieces, self._results = distinct, results
-        return results.take(coded.indices)
+        self._entry_of_slot: np.ndarray | None = None
+
+    def __call__(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        if self._entry_of_slot is None or self._pieces.nbytes + self._results.nbytes > _MEMO_BYTES:
+            self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+            self._pieces, self._results = _GrowingLists(np.uint8), _GrowingLists(np.int32)
+            self._learn(pa.array([b""], pa.large_binary()))
+        slots = _slots(pieces)
+        entries = self._entry_of_slot[slots]
+        known = self._pieces.as_binary()
+        missed = pc.indices_nonzero(pc.not_equal(known.take(entries), pieces)).to_numpy()
+
+        coded = pieces.take(missed).dictionary_encode()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        entries[missed] = len(known) + np.argsort(order)[coded.indices.to_numpy()]
+        self._entry_of_slot[slots[missed]] = entries[missed]
+        self._learn(coded.dictionary.take(order))
+        return self._results.as_lists().take(entries)
+
+    def _learn(self, new: pa.LargeBinaryArray) -> None:
+        data, offsets = from_binary(new)
+        self._pieces.extend(np.frombuffer(data, np.uint8), offsets)
+        results = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+        self._results.extend(*from_lists(results))
+
+
+class _GrowingLists:
+    """Lists that can be added to, and viewed as Arrow arrays, without being copied."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets, self._count = np.empty(0, dtype), np.zeros(1, np.int32), 0
+
+    @property
+    def nbytes(self) -> int:
+        return 4 * self._count + int(self._offsets[self._count]) * self._values.itemsize
+
+    def extend(self, values: np.ndarray | pa.Array, offsets: np.ndarray) -> None:
+        def written(buffer: np.ndarray, start: int, more: np.ndarray | pa.Array) -> np.ndarray:
+            if (end := start + len(more)) > len(buffer):
+                kept, buffer = buffer[:start], np.empty(2 * end, buffer.dtype)
+                buffer[:start] = kept
+            buffer[start:end] = more
+            return buffer
+
+        used = int(self._offsets[self._count])
+        self._values = written(self._values, used, values)
+        self._offsets = written(self._offsets, self._count, used + offsets)
+        self._count += len(offsets) - 1
+
+    def as_lists(self) -> pa.ListArray:
+        return to_lists(self._values, self._offsets[: self._count + 1])
+
+    def as_binary(self) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+
+def _slots(pieces: pa.LargeBinaryArray) -> np.ndarray:
+    """A hash of each piece's first and last eight bytes."""
+    data, offsets = from_binary(pieces)
+    padded, starts = data.to_pybytes() + bytes(8), offsets[:-1]
+    lengths = np.minimum(np.diff(offsets), 8)
+    head, tail = (eight_bytes(padded, at, lengths) for at in (starts, offsets[1:] - lengths))
+    return (mix(mix(head) + tail) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def cut_texts(

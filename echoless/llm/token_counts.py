@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from echoless.llm.arrays import sums
+from echoless.llm.arrays import sums, to_lists
 from echoless.llm.frames import annotate, text_of
 from echoless.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, cut_texts
 
@@ -60,7 +60,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     def kernel(texts: pa.Array) -> list[np.ndarray]:
         normalized = map(model.normalizer.normalize, texts.cast(pa.binary()).to_pylist())
         pre_tokens, offsets = cut_texts(pa.array(normalized, pa.large_binary()), _before_spaces)
-        return [np.diff(offsets), sums(memo(pre_tokens).to_numpy(), offsets, np.int64)]
+        return [np.diff(offsets), sums(memo(pre_tokens).flatten().to_numpy(), offsets, np.int64)]
 
     schema = "n_pre_tokens long, n_tokens long"
     return annotate(documents, kernel, schema, text_of(), slice_bytes=PIECE_SLICE_BYTES)
@@ -83,7 +83,7 @@ class _TrieCounter:
         endings = (piece[cut:] for piece in model.scores for cut in range(1, len(piece)))
         self._scores = dict.fromkeys(endings, -math.inf) | model.scores
 
-    def __call__(self, pre_tokens: list[bytes]) -> pa.Array:
+    def __call__(self, pre_tokens: list[bytes]) -> pa.ListArray:
         children: dict[int, int] = {}  # by the parent's number and a code point; the root is 0
         forward, counts, unknown, terminals = [0.0], [0], set(), []
         score_of, impossible = self._scores.get, -math.inf
@@ -107,7 +107,7 @@ class _TrieCounter:
                     counts.append(count)
                 path.append(node)
             terminals.append(counts[node])
-        return pa.array(terminals, pa.int32())
+        return to_lists(np.array(terminals, np.int32), np.arange(len(terminals) + 1))
 
     def _unknown_tokens(self, character: str, after_unknown: bool) -> int:
         return len(character.encode()) if self._byte_fallback else int(not after_unknown)

@@ -10,8 +10,10 @@ some documents or some positions skips the other pages, and a read of metadata t
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
+from operator import itemgetter
 from typing import Literal
 
 import numpy as np
@@ -21,17 +23,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from echoless.llm.arrays import from_lists, offsets_of, to_lists
-from echoless.llm.frames import annotate, scan, text_of
-from echoless.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, encode_by_word
+from echoless.llm.frames import annotate, scan, small_arrow_batches, text_of
+from echoless.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, encode_by_word, word_cuts
 from echoless.operators.skew import over_earlier_rows
 from echoless.sources.folders import Folder, input_bytes
 
-_ENCODED = "doc_id long, shard int, n_tokens long, token_ids array<int>"
-_DOCUMENTS = f"{_ENCODED}, shard_offset long"
+_DOCUMENTS = "doc_id long, shard int, n_tokens long, token_ids array<int>, shard_offset long"
 _SHARDS = "shard int, shard_tokens long, shard_start long"
 
 _MIN_SHARD_BYTES = 1 << 20
-_WORDS_PER_CALL = 1000
+_SHARD_BLOCK_BITS = 12
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,19 @@ class Encoder:
         return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
 
     def encode_words(self, words: list[bytes]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        """Words that would be cut apart again are joined, as each call has a high fixed cost."""
+        data, bounds = b"".join(words), offsets_of(np.fromiter(map(len, words), int))
+        continues = np.append(word_cuts(data), False)[bounds]
+        continues[::_WORDS_PER_CALL] = False
+        characters = offsets_of(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[bounds]
+        ids, places = [], [np.empty(0, int)]
+        for first, last in pairwise(np.flatnonzero(~continues)):
+            text = data[bounds[first] : bounds[last]].decode()
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
             ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return to_lists(np.array(ids, np.int32), offsets_of(np.array(lengths, int)))
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), int)
+            places.append(characters[first] + starts.clip(0, len(text) - 1))
+        return to_lists(np.array(ids, np.int32), np.searchsorted(np.concatenate(places), characters))
 
 
 @dataclass(frozen=True)
@@ -104,27 +112,26 @@ class TokenStore:
         empty text as the end id alone, rows without an id first, and rows that share an id in the
         order of their texts' hashes. No rows give an empty store.
         """
-        memo = PieceMemo(encoder.encode_words)
+        memo, written = PieceMemo(encoder.encode_words), Counter()
 
         def encode(texts: pa.Array, doc_ids: pa.Array, shards: pa.Array) -> list:
             lists = encode_by_word(texts, memo) if encoder.by_word else encoder.encode_texts(texts)
             ids, offsets = from_lists(lists)
             ended = np.insert(ids.to_numpy(), offsets[1:], encoder.end_id)
             offsets += np.arange(len(offsets))
-            return [doc_ids, shards, np.diff(offsets), to_lists(ended, offsets)]
+            in_shard = written[shard := shards[0].as_py()] + offsets[:-1]
+            written[shard] += offsets[-1]
+            return [doc_ids, shards, np.diff(offsets), to_lists(ended, offsets), in_shard]
 
-        encoded = scan(_sharded(documents, layout), encode, _ENCODED, PIECE_SLICE_BYTES)
-        writer = encoded.mapInArrow(_with_offsets, _DOCUMENTS).write
-        writer.options(**layout.writer_options()).parquet((self.folder / "documents").path)
+        encoded = scan(_sharded(documents, layout), encode, _DOCUMENTS, PIECE_SLICE_BYTES)
+        with small_arrow_batches(documents.sparkSession):
+            encoded.write.options(**layout.writer_options()).parquet(self._path("documents"))
 
-        totals = self._table("documents", _DOCUMENTS).groupBy("shard").agg(
-            F.sum("n_tokens").alias("shard_tokens")
-        )
-        starts = over_earlier_rows(
-            totals, [], ["shard"], "shard_start", F.sum, F.col("shard_tokens"),
-            block=F.shiftright("shard", 12),
-        )
-        starts.fillna({"shard_start": 0}).write.parquet((self.folder / "shards").path)
+        sizes = self._table("documents", _DOCUMENTS).groupBy("shard")
+        totals = sizes.agg(F.sum("n_tokens").alias("shard_tokens"))
+        tokens, block = F.col("shard_tokens"), F.shiftright("shard", _SHARD_BLOCK_BITS)
+        starts = over_earlier_rows(totals, [], ["shard"], "shard_start", F.sum, tokens, block)
+        starts.fillna({"shard_start": 0}).write.parquet(self._path("shards"))
 
     def read(self) -> DataFrame:
         """``doc_id``, ``start`` (the tokens of all rows before), ``n_tokens`` and ``token_ids``.
@@ -135,12 +142,10 @@ class TokenStore:
 
     def read_range(self, start: int, end: int) -> DataFrame:
         """Like ``read``, with only the tokens at the positions ``[start, end)`` of the store."""
-        shard_start = F.col("shard_start")
-        shards = self._table("shards", _SHARDS).where(
-            F.greatest(shard_start, F.lit(start)) < F.least(shard_start + F.col("shard_tokens"), F.lit(end))
-        )
-        first, last, last_start = shards.agg(F.min("shard"), F.max("shard"), F.max(shard_start)).first()
-        shard = F.col("shard")
+        shard, shard_start = F.col("shard"), F.col("shard_start")
+        overlaps = (shard_start < end) & (shard_start + F.col("shard_tokens") > start)
+        shards = self._table("shards", _SHARDS).where(overlaps)
+        first, last, last_start = shards.agg(F.min(shard), F.max(shard), F.max(shard_start)).first()
         before_end = (shard < F.lit(last)) | (F.col("shard_offset") < end - F.lit(last_start))
         rows = self._table("documents", _DOCUMENTS).where(shard.between(first, last) & before_end)
         low = F.greatest("start", F.lit(start))
@@ -149,8 +154,11 @@ class TokenStore:
         cut = {"start": low, "n_tokens": count, "token_ids": ids}
         return self._placed(rows, shards).where(count > 0).withColumns(cut)
 
+    def _path(self, table: str) -> str:
+        return (self.folder / table).path
+
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
+        return self.folder.spark.read.schema(schema).parquet(self._path(name))
 
     @staticmethod
     def _placed(rows: DataFrame, shards: DataFrame) -> DataFrame:
@@ -179,15 +187,8 @@ def _sharded(documents: DataFrame, layout: Layout) -> DataFrame:
     if (size := input_bytes(documents)) is None:
         ranges = rows.repartitionByRange(*order)
     else:
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, size // _MIN_SHARD_BYTES)
         shards = max(1, busy_cores, math.ceil(size / layout.shard_input_bytes))
         ranges = rows.repartitionByRange(shards, *order)
     return ranges.sortWithinPartitions(*order).select("text", "doc_id", F.spark_partition_id())
-
-
-def _with_offsets(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = 0
-    for batch in shard:
-        offsets = written + offsets_of(batch["n_tokens"].to_numpy())
-        written = offsets[-1]
-        yield batch.append_column("shard_offset", pa.array(offsets[:-1]))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from echoless.llm.arrays import from_binary, mix, offsets_of, ranges, sums
+from echoless.llm.arrays import eight_bytes, from_binary, mix, offsets_of, ranges, sums
 
 # An alphabet maps each byte of a word to the byte it is compared as, and all others to zero.
 # Folded words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
@@ -15,8 +15,6 @@ FOLDED_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Verbatim words are whatever stands between ASCII spaces and control characters.
 VERBATIM = bytes(b if b > 0x20 else 0 for b in range(256))
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 @dataclass(frozen=True)
 class Words:
@@ -46,11 +44,11 @@ class Words:
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first ``max_bytes`` bytes."""
         lengths = (self.ends - self.starts).clip(0, max_bytes)
-        hashes = mix(self._eight_bytes(self.starts, lengths))
+        hashes = mix(eight_bytes(self.letters, self.starts, lengths))
         long = np.flatnonzero(lengths > 8)
         blocks = (lengths[long] - 1) >> 3
         word, skipped = np.repeat(long, blocks), 8 * ranges(1, blocks)
-        rest = self._eight_bytes(self.starts[word] + skipped, lengths[word] - skipped)
+        rest = eight_bytes(self.letters, self.starts[word] + skipped, lengths[word] - skipped)
         hashes[long] += sums(mix(mix(rest) + skipped.view(np.uint64)), offsets_of(blocks))
         return hashes
 
@@ -67,10 +65,6 @@ class Words:
         start = self.text_starts[text]
         return byte - start - np.searchsorted(trailing, byte) + np.searchsorted(trailing, start)
 
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.data), "<u8", self.letters, strides=1)
-        return at_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every word with enough words after it, a hash of the ``width`` words from there on."""

@@ -25,14 +25,17 @@ def test_the_memo_computes_a_piece_once_and_stays_right_when_it_forgets(monkeypa
 
     def lengths(new: list[bytes]) -> pa.Array:
         asked.extend(new)
-        return pa.array(map(len, new), pa.int32())
+        return pa.array([[len(piece)] for piece in new], pa.list_(pa.int32()))
 
     def through(*values: bytes) -> list[int]:
-        return memo(pa.array(values, pa.large_binary())).to_pylist()
+        return memo(pa.array(values, pa.large_binary())).flatten().to_pylist()
 
     memo = pieces.PieceMemo(lengths)
     assert through(b"ccc", b"a", b"ccc") == [3, 1, 3]
-    monkeypatch.setattr(pieces, "_MEMO_BYTES", 0)
     assert through(b"bb", b"a") == [2, 1]
-    assert through(b"ccc", b"bb") == [3, 2]
-    assert asked == [b"a", b"ccc", b"bb", b"ccc"]
+    assert asked == [b"", b"a", b"ccc", b"bb"]
+    for _ in range(2):
+        assert through(b"x" * 17, b"x" * 18, b"x" * 17) == [17, 18, 17]
+    monkeypatch.setattr(pieces, "_MEMO_BYTES", 0)
+    assert through(b"ccc", b"bb") == [3, 2] and asked[-2:] == [b"bb", b"ccc"]
+    assert through() == []
