@@ -8,7 +8,9 @@
    which it collides, so it is reported once.
 
 No bucket is capped, and candidate pairs never become rows. Only the arithmetic grows with the
-square of a group of different texts, and the tiles spread it over the cluster.
+square of a group of different texts, and the tiles spread it over the cluster. Where only classes
+are wanted, a *crowd* of very many blocks avoids that too: neighbouring blocks connect most of it,
+and only the members left outside its main class then meet all others.
 """
 
 import math
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoless.llm.arrays import (
@@ -41,6 +43,7 @@ _TILE = ["hub", "low", "high"]
 # A block holds about this many n-grams or members at most.
 _BLOCK_GRAMS, _BLOCK_MEMBERS = 1 << 19, 1 << 10
 # Groups that would fit in memory are still cut into a few small blocks, to share their work.
+# A group that needs more blocks than that is a crowd.
 _SMALL_BLOCK_MEMBERS, _SMALL_BLOCKS = 128, 12
 _COLUMNS_AT_ONCE = 2048
 
@@ -71,19 +74,21 @@ class JaccardRule:
         raise ValueError(f"{self.max_hashes} hashes can't reach a recall of {self.recall}")
 
 
-def similarity_classes(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, rule: JaccardRule = JaccardRule(), count_links: bool = True
+) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, ``n_links`` and ``representative_id``.
 
     A class is a chain of links and is named by its smallest id. ``n_links`` counts the other rows
-    that this one is linked to, copies included. The representative is the smallest id with the
-    same set of n-grams.
+    that this one is linked to, copies included; without ``count_links`` it is left out. The
+    representative is the smallest id with the same set of n-grams.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A text
     of any length is taken whole; one with too few words is a single n-gram. A text without words,
     such as a null or empty one, is linked to nothing. So is a row without an id, whose class is
     null. Repeated rows are copies. Different texts that share an id share their class.
     """
-    sketches, sets, tiles = _candidate_tiles(documents, rule)
+    candidates = _Candidates.of(documents, rule)
 
     def summarize(tile: pa.RecordBatch) -> list:
         one, other, _ = _verify(tile, rule)
@@ -94,26 +99,35 @@ def similarity_classes(documents: DataFrame, rule: JaccardRule = JaccardRule())
         identity = (tile[name].take(linked) for name in _IDENTITY)
         return [*identity, tile["doc_id"].take(root), links[linked]]
 
-    schema = "doc_id long, text_hash long, root long, links long"
-    summaries = settle(per_group(tiles, _TILE, summarize, schema))
-    groups = connected_groups(summaries.select("doc_id", "root").toDF("one", "other"))
+    def verified(tiles: DataFrame) -> DataFrame:
+        schema = "doc_id long, text_hash long, root long, links long"
+        return settle(per_group(tiles, _TILE, summarize, schema))
+
+    def connected(summaries: DataFrame) -> DataFrame:
+        return connected_groups(summaries.select("doc_id", "root").toDF("one", "other"))
+
+    summaries = verified(candidates.tiles(whole_crowds=count_links))
+    classes = connected(summaries)
+    if not count_links and not candidates.crowds.isEmpty():
+        classes = connected(summaries.union(verified(candidates.tiles_of_outsiders(classes))))
+
     links = summaries.groupBy(*_IDENTITY).agg(F.sum("links").alias("links"))
     linked_sets = (
-        sets.join(links, _IDENTITY, "left")
-        .join(groups, F.col("doc_id") == F.col("name"), "left")
+        candidates.sets.join(links, _IDENTITY, "left")
+        .join(classes, F.col("doc_id") == F.col("name"), "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
         .where("n_links > 0 OR group_name IS NOT NULL")
         .select("fingerprint", F.col("doc_id").alias("representative_id"), "group_name", "n_links")
     )
     unnamed = documents.where(F.col("doc_id").isNull()).select(F.col("doc_id").cast("long"))
     return (
-        sketches.select("doc_id", "fingerprint")
+        candidates.sketches.select("doc_id", "fingerprint")
         .join(settle(linked_sets), "fingerprint", "left")
         .unionByName(unnamed, allowMissingColumns=True)
         .select(
             "doc_id",
             F.coalesce("group_name", "representative_id", "doc_id").alias("class_id"),
-            F.zeroifnull("n_links").alias("n_links"),
+            *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
             F.coalesce("representative_id", "doc_id").alias("representative_id"),
         )
     )
@@ -127,13 +141,13 @@ def similar_pairs(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
         ids = tile["doc_id"].to_numpy()
         return [np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other]), similarity]
 
-    _, _, tiles = _candidate_tiles(documents, rule)
+    tiles = _Candidates.of(documents, rule).tiles()
     return per_group(tiles, _TILE, pairs, "doc_id long, other_id long, similarity double")
 
 
 def drop_near_duplicates(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One unchanged row of each class, that with the smallest id, and all rows without an id."""
-    classes = similarity_classes(documents, rule)
+    classes = similarity_classes(documents, rule, count_links=False)
     later = settle(classes.where("doc_id != class_id").select("doc_id").distinct())
     row = unused_name()
     packed = documents.select("doc_id", F.struct("*").alias(row))
@@ -179,22 +193,75 @@ def _sketch(documents: DataFrame, rule: JaccardRule) -> DataFrame:
     return scan(identified_texts(documents), kernel, schema)
 
 
-def _candidate_tiles(
-    documents: DataFrame, rule: JaccardRule
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sketches of all rows, the distinct sets, and the members of each tile with their texts.
+@dataclass(frozen=True)
+class _Candidates:
+    sketches: DataFrame  # of all rows with an id
+    sets: DataFrame  # the representatives, and the ``copies`` that each stands for
+    members: DataFrame  # those that share a bucket, once for each of their groups, by ``hub``
+    texts: DataFrame  # the same with their texts
+    large_groups: DataFrame  # the hubs with more than one of ``blocks``
+
+    @classmethod
+    def of(cls, documents: DataFrame, rule: JaccardRule) -> "_Candidates":
+        """Equal sets and buckets are aggregated before each shuffle.
+
+        The joins back to them are equi-joins of stored tables, whose hot partitions Spark splits.
+        """
+        sketches = settle(_sketch(documents, rule))
+        first = F.min(F.struct(*_IDENTITY, "n_grams", "buckets")).alias("first")
+        sets = settle(
+            sketches.where("n_grams > 0")
+            .groupBy("fingerprint")
+            .agg(first, F.count("*").alias("copies"))
+            .select("fingerprint", "first.*", "copies")
+        )
+        colliding = settle(_with_hubs(sets, bands=rule.banding()[0]))
+        texts = identified_texts(documents).dropDuplicates(_IDENTITY).join(colliding, _IDENTITY)
+        each_hub = F.explode(F.array_distinct(F.array_compact("hubs")))
+        members = colliding.withColumn("hub", each_hub)
+        small_blocks = F.least(F.ceil(F.count("*") / _SMALL_BLOCK_MEMBERS), F.lit(_SMALL_BLOCKS))
+        blocks = F.greatest(F.ceil(F.sum(_share_of_block())), small_blocks).alias("blocks")
+        large_groups = settle(members.groupBy("hub").agg(blocks).where("blocks > 1"))
+        return cls(sketches, sets, members, texts.withColumn("hub", each_hub), large_groups)
+
+    @property
+    def crowds(self) -> DataFrame:
+        return self.large_groups.where(F.col("blocks") > _SMALL_BLOCKS)
+
+    def tiles(self, whole_crowds: bool = True) -> DataFrame:
+        """All pairs of blocks. Without ``whole_crowds``, a crowd's meet only their neighbours."""
+        blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
+        neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1))
+        meets_all = F.lit(whole_crowds) | (blocks <= _SMALL_BLOCKS)
+        partners = F.when(meets_all, F.sequence(F.lit(0), blocks - 1)).otherwise(neighbours)
+        return _dealt(self.texts.join(self.large_groups, "hub", "left"), _one_of(blocks), partners)
+
+    def tiles_of_outsiders(self, classes: DataFrame) -> DataFrame:
+        """All pairs in a crowd but those within the largest of the ``classes`` known so far."""
+
+        def in_crowds(rows: DataFrame) -> DataFrame:
+            known = rows.join(self.crowds, "hub").join(classes, F.expr("doc_id = name"), "left")
+            return known.withColumn("class_id", F.coalesce("group_name", "doc_id"))
+
+        mixed_crowds = settle(
+            in_crowds(self.members)
+            .groupBy("hub", "class_id")
+            .agg(F.sum(_share_of_block()).alias("share"))
+            .groupBy("hub")
+            .agg(
+                F.max_by("class_id", "share").alias("main_class"),
+                F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
+            )
+            .where("outer_blocks > 0")
+        )
+        is_inside, inner, outer = map(F.expr, ("class_id = main_class", "blocks", "outer_blocks"))
+        block = F.when(is_inside, outer + _one_of(inner)).otherwise(_one_of(outer))
+        partners = F.sequence(F.lit(0), outer + F.when(is_inside, 0).otherwise(inner) - 1)
+        return _dealt(in_crowds(self.texts).join(mixed_crowds, "hub"), block, partners)
 
-    Equal sets and buckets are aggregated before each shuffle. The joins back to them are plain
-    equi-joins of stored tables, whose hot partitions Spark splits.
-    """
-    sketches = settle(_sketch(documents, rule))
-    first = F.min(F.struct(*_IDENTITY, "n_grams", "buckets")).alias("first")
-    sets = settle(
-        sketches.where("n_grams > 0")
-        .groupBy("fingerprint")
-        .agg(first, F.count("*").alias("copies"))
-        .select("fingerprint", "first.*", "copies")
-    )
+
+def _with_hubs(sets: DataFrame, bands: int) -> DataFrame:
+    """The sets that share a bucket, with each band's hub in ``hubs``; null where they are alone."""
     each_bucket = F.posexplode("buckets").alias("band", "bucket")
     banded = sets.select(*_IDENTITY, "n_grams", "copies", each_bucket)
     hubs = settle(
@@ -203,36 +270,28 @@ def _candidate_tiles(
         .where("members > 1")
         .drop("members")
     )
-    all_bands = F.sequence(F.lit(0), F.lit(rule.banding()[0] - 1))
-    members = settle(
+    all_bands = F.sequence(F.lit(0), F.lit(bands - 1))
+    return (
         banded.join(hubs, "bucket")
         .groupBy(*_IDENTITY, "n_grams", "copies")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "hub"))).alias("hubs"))
         .withColumn("hubs", F.transform(all_bands, lambda band: F.try_element_at("hubs", band)))
     )
-    texts = identified_texts(documents).dropDuplicates(_IDENTITY).join(members, _IDENTITY)
-    return sketches, sets, _deal_to_tiles(texts, members)
 
 
-def _deal_to_tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
-    each_hub = F.explode(F.array_distinct(F.array_compact("hubs")))
-    needed = F.greatest(
-        F.ceil(F.sum("n_grams") / _BLOCK_GRAMS),
-        F.ceil(F.count("*") / _BLOCK_MEMBERS),
-        F.least(F.ceil(F.count("*") / _SMALL_BLOCK_MEMBERS), F.lit(_SMALL_BLOCKS)),
-    )
-    large_groups = settle(
-        members.withColumn("hub", each_hub)
-        .groupBy("hub")
-        .agg(F.least(needed, F.count("*")).alias("blocks"))
-        .where("blocks > 1")
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
+def _share_of_block() -> Column:
+    return F.least(F.greatest(F.col("n_grams") / _BLOCK_GRAMS, F.lit(1 / _BLOCK_MEMBERS)), F.lit(1))
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*_IDENTITY), blocks)
+
+
+def _dealt(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each member once for every tile that its block forms with one of the partners."""
     return (
-        texts.withColumn("hub", each_hub)
-        .join(large_groups, "hub", "left")
-        .withColumn("block", F.pmod(F.xxhash64(*_IDENTITY), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*_TILE, "block", *_IDENTITY, "copies", "hubs", "text")
     )

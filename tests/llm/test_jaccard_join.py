@@ -56,6 +56,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, families, either_size
     assert unordered(classes.collect()) == unordered(brute_force(families))
 
 
+def test_classes_alone_need_no_pairs_within_a_crowds_main_class(spark, families, monkeypatch):
+    tile_rows, deal = [], jaccard_join._dealt
+
+    def deal_and_count(*arguments):
+        tile_rows.append((tiles := deal(*arguments)).where("doc_id >= 1000").count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_dealt", deal_and_count)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(jaccard_join, "_SMALL_BLOCKS", 2)
+    texts = families | {n: f"{prose(5, 200)} form{n}" for n in range(1000, 1400)}
+    classes = similarity_classes(documents_of(spark, texts.items()), count_links=False)
+    expected = [row[:2] for row in brute_force(texts)]
+    assert unordered(classes.drop("representative_id").collect()) == unordered(expected)
+    assert len(tile_rows) == 2 and sum(tile_rows) < 400 * 400 / 8 / 4
+
+
 def test_pairs_of_representatives_are_listed_once(spark, families):
     links = all_links(families)
     copies = {other for _, other, similarity in links if similarity == 1}
