@@ -1,3 +1,6 @@
+import re
+from importlib.resources import files
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +55,11 @@ def test_every_stage_takes_effect_and_clean_rows_pass(spark, corpus_of):
 
 def test_an_empty_corpus(spark, corpus_of):
     assert corpus_pipeline.run(spark, corpus_of([])).isEmpty()
+
+
+def test_the_example_in_the_readme_runs(spark, corpus_dir):
+    tables = ("documents", "labels", "benchmark")
+    names = {name: spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in tables}
+    readme = (files("echoless.llm") / "README.md").read_text("utf-8")
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert 100 < names["clean"].count() < names["documents"].count()
