@@ -1,4 +1,4 @@
-"""The command line: run the dedup job, the loader, or one of the plans."""
+"""The command line: run the dedup job, the loader, table upkeep, or one of the plans."""
 
 import argparse
 import inspect
@@ -9,6 +9,8 @@ from pathlib import Path
 from echoless.config import DEFAULT_DEDUP_SETTINGS, ConfigError, DedupConfig, LoaderConfig
 from echoless.plans.catalog import all_plans
 from echoless.session import build_session
+from echoless.sources.folders import Folder
+from echoless.sources.tables import AppendTable
 from echoless.streaming.dedup_job import DedupJob
 from echoless.streaming.delivery import supervise
 from echoless.streaming.loader_job import LoaderJob
@@ -31,6 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job.add_argument("--work-dir", help="folder for checkpoint and state; overrides work_dir")
         job.add_argument("--max-failures", type=int, default=5, help="restarts without progress")
 
+    recluster = commands.add_parser("recluster", help="merge a table's batches by key ranges")
+    recluster.add_argument("table", help="folder of a table that jobs append to")
+    recluster.add_argument("sort_key", nargs="+")
+    recluster.add_argument("--file-mb", type=int, default=128, help="size of the merged files")
+    recluster.set_defaults(run=_recluster)
+
     plan = commands.add_parser("plan", help="run a job or report over a folder of captured data")
     plan.add_argument("name", help="see the command plans")
     plan.add_argument("data_dir")
@@ -59,6 +67,12 @@ def _load(options: argparse.Namespace) -> None:
     supervise(LoaderJob(build_session("echoless-load"), config).start, options.max_failures)
 
 
+def _recluster(options: argparse.Namespace) -> None:
+    folder = Folder(build_session("echoless-recluster"), options.table)
+    for replaced in AppendTable(folder, options.sort_key).recluster(options.file_mb << 20):
+        print(replaced)
+
+
 def _plan(options: argparse.Namespace) -> None:
     plan = all_plans().get(options.name)
     if plan is None:

@@ -207,13 +207,15 @@ def test_two_archivers_take_turns_at_one_archive(spark, work, job):
     assert AppendTable(work / "archive").read().count() == 3
 
 
-def test_a_default_loader_takes_a_backlog_in_bounded_batches(spark, work, job):
+def test_a_default_loader_takes_a_backlog_in_bounded_batches(spark, work, job, capsys):
     job.send("a", *[("k", authorization("A1"))] * 5_001)
     folders = {"tables_dir": work.path, "work_dir": (work / "loader").path}
     settings = {"sources": [job.topic("a")], "routes": {"a": "events"}, "interval": None}
     loader = LoaderJob(spark, LoaderConfig.from_settings(settings | folders))
     loader.start().awaitTermination()
     assert sorted(tuples(loader.load_log.read().select("loaded"))) == [(1,), (5_000,)]
+    cli.main(["recluster", (work / "events").path, "auth_id", "event_time"])
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert loader.tables["events"].read().count() == 5_001
 
 
