@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from echoless.llm.arrays import from_binary, from_lists, offsets_of, sums, to_binary, to_lists
 from echoless.llm.frames import annotate, text_of
-from echoless.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, encode_by_word
+from echoless.llm.pieces import PIECE_SLICE_BYTES, Compute, encode_by_word, shared_memo
 
 # The pattern whose matches are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,7 +135,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     With ``round_trip``, also add ``decoded`` as ``decode`` would, in the same pass. Every row is
     encoded by itself, whatever its id and however long. A null or empty text has no tokens.
     """
-    memo = _word_memo(vocabulary)
+    memo = shared_memo(documents.sparkSession, _word_encoder(vocabulary))
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         ids = encode_by_word(texts, memo)
@@ -163,7 +163,7 @@ def edit(
     edited text. The ids must come from ``encode``; a null list is empty. Positions are clamped to
     the text, a null one is its end, and a null replacement is empty.
     """
-    memo = _word_memo(vocabulary)
+    memo = shared_memo(encoded.sparkSession, _word_encoder(vocabulary))
     tokens = [vocabulary.tokens.get(rank, b"") for rank in range(max(vocabulary.tokens) + 1)]
     characters = np.array([sum(byte & 0xC0 != 0x80 for byte in token) for token in tokens])
     opens_gap = np.array([token[:1] in (b" ", b"\n") for token in tokens])
@@ -197,7 +197,7 @@ def append(encoded: DataFrame, vocabulary: Vocabulary, more: Column) -> DataFram
     return edit(encoded, vocabulary, F.lit(None), F.lit(None), more)
 
 
-def _word_memo(vocabulary: Vocabulary) -> PieceMemo:
+def _word_encoder(vocabulary: Vocabulary) -> Compute:
     """The memo hands over new words in sorted order, so neighbours share table entries."""
     table, pattern = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN)
 
@@ -210,4 +210,4 @@ def _word_memo(vocabulary: Vocabulary) -> PieceMemo:
             offsets.append(len(ids))
         return to_lists(np.array(ids, np.int32), np.array(offsets))
 
-    return PieceMemo(encode_words)
+    return encode_words

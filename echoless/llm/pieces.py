@@ -1,4 +1,4 @@
-"""Tokenize each distinct piece of text once per task, as words repeat far more than texts do."""
+"""Tokenize each distinct piece of text once per worker, as words repeat far more than texts do."""
 
 import os
 from collections.abc import Callable
@@ -6,9 +6,14 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from echoless.llm.arrays import eight_bytes, from_binary, from_lists, mix, to_binary, to_lists
 
+# Both give a list of integers for each piece.
+Compute = Callable[[list[bytes]], pa.ListArray]
+Memo = Callable[[pa.LargeBinaryArray], pa.ListArray]
+
 # Larger slices than usual bring more new pieces at once, which share more of their prefixes.
 PIECE_SLICE_BYTES = 1 << 20
 _MEMO_BYTES, _SLOT_BITS = 80 << 20, 22
@@ -34,7 +39,7 @@ class PieceMemo:
     A memo that has grown too large starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.ListArray]):
+    def __init__(self, compute: Compute):
         self._compute = compute
         self._entry_of_slot: np.ndarray | None = None
 
@@ -62,6 +67,18 @@ class PieceMemo:
         self._results.extend(*from_lists(results))
 
 
+def shared_memo(spark: SparkSession, compute: Compute) -> Memo:
+    """A memo that lasts as long as a Python worker goes on with tasks of the same query."""
+    per_worker = spark.sparkContext.broadcast([])
+
+    def through_memo(pieces: pa.LargeBinaryArray) -> pa.ListArray:
+        if not per_worker.value:
+            per_worker.value.append(PieceMemo(compute))
+        return per_worker.value[0](pieces)
+
+    return through_memo
+
+
 class _GrowingLists:
     """Lists that can be added to, and viewed as Arrow arrays, without being copied."""
 
@@ -129,7 +146,7 @@ def word_cuts(data: bytes) -> np.ndarray:
     return is_cut
 
 
-def encode_by_word(texts: pa.Array, memo: PieceMemo) -> pa.ListArray:
+def encode_by_word(texts: pa.Array, memo: Memo) -> pa.ListArray:
     """Each text's token ids, from a memo that gives those of a word."""
     words, word_offsets = cut_texts(texts, word_cuts)
     ids, id_offsets = from_lists(memo(words))

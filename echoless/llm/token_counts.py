@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from echoless.llm.arrays import sums, to_lists
 from echoless.llm.frames import annotate, text_of
-from echoless.llm.pieces import PIECE_SLICE_BYTES, PieceMemo, cut_texts
+from echoless.llm.pieces import PIECE_SLICE_BYTES, cut_texts, shared_memo
 
 # SentencePiece's sign for a space, and how far it scores an unknown character below all pieces.
 _SPACE = "▁"
@@ -25,7 +25,7 @@ _UNKNOWN_PENALTY = 10.0
 @dataclass(frozen=True)
 class UnigramModel:
     scores: dict[str, float]  # the log probability of each piece
-    byte_fallback: bool  # whether an unknown character becomes its bytes, or a run of them one token
+    byte_fallback: bool  # whether unknown characters become bytes, or a run of them one token
     normalizer: SentencePieceProcessor
 
     @classmethod
@@ -55,7 +55,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     with the longer last piece wins. Every row is counted by itself, whatever its id and however
     long. A null or empty text has no tokens.
     """
-    memo = PieceMemo(_TrieCounter(model))
+    memo = shared_memo(documents.sparkSession, _TrieCounter(model))
 
     def kernel(texts: pa.Array) -> list[np.ndarray]:
         normalized = map(model.normalizer.normalize, texts.cast(pa.binary()).to_pylist())

@@ -72,7 +72,8 @@ class Encoder:
             ids += encoding.ids
             starts = np.fromiter(map(itemgetter(0), encoding.offsets), int)
             places.append(characters[first] + starts.clip(0, len(text) - 1))
-        return to_lists(np.array(ids, np.int32), np.searchsorted(np.concatenate(places), characters))
+        offsets = np.searchsorted(np.concatenate(places), characters)
+        return to_lists(np.array(ids, np.int32), offsets)
 
 
 @dataclass(frozen=True)
