@@ -27,6 +27,7 @@ from echoless.llm.frames import (
     scan,
     settle,
     span_total,
+    split_by_ids,
     text_of,
     unused_name,
 )
@@ -93,7 +94,8 @@ def drop_contaminated(
     _, _, matches = _join(documents, benchmark, rule)
     name = unused_name()
     contaminated = settle(matches.select(F.col("document").alias(name)).distinct())
-    return documents.join(contaminated, document_key() == F.col(name), "left_anti")
+    doubtful, others = split_by_ids(documents, contaminated.select(f"{name}.doc_id"))
+    return others.union(doubtful.join(contaminated, document_key() == F.col(name), "left_anti"))
 
 
 def _join(

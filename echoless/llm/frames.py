@@ -23,6 +23,9 @@ Kernel = Callable[..., Sequence[np.ndarray | pa.Array]]
 # Kernels get about this much text at a time, or one longer text. That bounds their memory.
 SLICE_BYTES = 1 << 19
 
+# The most rows that a bitmap of ids has, with two longs each.
+_ID_CELLS = 1 << 20
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -61,6 +64,20 @@ def settle(rows: DataFrame) -> DataFrame:
         return stash(rows)
 
 
+def split_by_ids(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be among the ``listed``, and those whose id surely isn't.
+
+    This keeps most texts out of the shuffle of an exact join. The ids are folded into a bitmap of
+    fixed size, so the more there are, the more documents remain in doubt. Null counts as an id.
+    """
+    cell = F.pmod(F.shiftright(F.zeroifnull("doc_id"), 6), F.lit(_ID_CELLS))
+    bit = F.expr("shiftleft(1L, int(zeroifnull(doc_id) & 63))")
+    cells, bits = unused_name(), unused_name()
+    bitmap = F.broadcast(listed.groupBy(cell.alias(cells)).agg(F.bit_or(bit).alias(bits)))
+    is_marked = (cell == F.col(cells)) & (F.col(bits).bitwiseAND(bit) != 0)
+    return documents.join(bitmap, is_marked, "semi"), documents.join(bitmap, is_marked, "anti")
+
+
 def annotate(
     rows: DataFrame, kernel: Kernel, schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -32,7 +32,7 @@ from echoless.llm.arrays import (
     sums,
     to_lists,
 )
-from echoless.llm.frames import identified_texts, per_group, scan, settle, unused_name
+from echoless.llm.frames import identified_texts, per_group, scan, settle, split_by_ids, unused_name
 from echoless.llm.words import Words, gram_hashes
 from echoless.operators.components import connected_groups, smallest_connected
 from echoless.operators.skew import first_per_key
@@ -148,12 +148,17 @@ def similar_pairs(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
 def drop_near_duplicates(documents: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One unchanged row of each class, that with the smallest id, and all rows without an id."""
     classes = similarity_classes(documents, rule, count_links=False)
-    later = settle(classes.where("doc_id != class_id").select("doc_id").distinct())
+    affected = settle(
+        classes.groupBy("doc_id")
+        .agg(F.expr("any(doc_id != class_id) AS is_later"), F.count("*").alias("rows"))
+        .where("is_later OR rows > 1")
+    )
     row = unused_name()
     packed = documents.select("doc_id", F.struct("*").alias(row))
-    firsts = packed.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti")
+    doubtful, others = split_by_ids(packed.where("doc_id IS NOT NULL"), affected)
+    firsts = doubtful.join(affected.where("is_later"), "doc_id", "left_anti")
     once = first_per_key(firsts, ["doc_id"], [F.xxhash64(F.col(row)["text"])])
-    return once.unionByName(packed.where("doc_id IS NULL")).select(f"{row}.*")
+    return others.union(once).union(packed.where("doc_id IS NULL")).select(f"{row}.*")
 
 
 def _gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +221,8 @@ class _Candidates:
             .select("fingerprint", "first.*", "copies")
         )
         colliding = settle(_with_hubs(sets, bands=rule.banding()[0]))
-        texts = identified_texts(documents).dropDuplicates(_IDENTITY).join(colliding, _IDENTITY)
+        doubtful, _ = split_by_ids(documents, colliding)
+        texts = identified_texts(doubtful).dropDuplicates(_IDENTITY).join(colliding, _IDENTITY)
         each_hub = F.explode(F.array_distinct(F.array_compact("hubs")))
         members = colliding.withColumn("hub", each_hub)
         small_blocks = F.least(F.ceil(F.count("*") / _SMALL_BLOCK_MEMBERS), F.lit(_SMALL_BLOCKS))
