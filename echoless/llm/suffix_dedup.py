@@ -45,6 +45,7 @@ from echoless.llm.frames import (
     scan,
     settle,
     span_total,
+    split_by_ids,
     text_of,
     unused_name,
 )
@@ -52,6 +53,7 @@ from echoless.llm.words import VERBATIM, Words, gram_hashes
 
 _IDENTITY = ["doc_id", "text_hash"]
 _SPANS = "doc_id long, text_hash long, start long, end long"
+_REMOVED = "array<struct<start: long, end: long>>"
 _SUFFIXES = (
     "seed long, suffix binary, before binary, doc_id long, text_hash long, position int, "
     "min_lead int, max_lead int"
@@ -102,16 +104,17 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
     """
     key, spans, old = unused_name(), unused_name(), unused_name()
     repeats = settle(merge_spans(_repeated_spans(documents, rule))).toDF(key, spans)
-    marked = documents.join(repeats, document_key() == F.col(key), "left")
+    doubtful, others = split_by_ids(documents, repeats.select(f"{key}.doc_id"))
+    marked = doubtful.join(repeats, document_key() == F.col(key), "left")
     marked = marked.withColumn(old, F.col("text"))
-    schema = "text string, removed array<struct<start: long, end: long>>"
-    affected = F.when(F.col(spans).isNotNull(), text_of()).otherwise("")
-    return (
-        annotate(marked, _cut, schema, affected, F.col(spans))
+    cut = (
+        annotate(marked, _cut, f"text string, removed {_REMOVED}", text_of(), F.col(spans))
         .withColumn("text", F.when(F.col(spans).isNull(), F.col(old)).otherwise(F.col("text")))
         .withColumn("n_removed_words", F.zeroifnull(span_total(spans)))
         .drop(key, spans, old)
     )
+    nothing_cut = {"removed": F.array().cast(_REMOVED), "n_removed_words": F.lit(0).cast("long")}
+    return others.withColumns(nothing_cut).union(cut)
 
 
 def _repeated_spans(documents: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -127,7 +130,7 @@ def _repeated_spans(documents: DataFrame, rule: RepeatRule) -> DataFrame:
     anchors = seeds.select(*_IDENTITY, F.posexplode("seeds").alias("anchor", "seed"))
     repeated = settle(anchors.groupBy("seed").count().where("count > 1"))
     is_frequent = F.col("count") > rule.frequent_seed
-    chosen = (
+    chosen = settle(
         anchors.join(repeated, "seed")
         .groupBy(*_IDENTITY)
         .agg(
@@ -135,7 +138,8 @@ def _repeated_spans(documents: DataFrame, rule: RepeatRule) -> DataFrame:
             F.collect_set(F.when(is_frequent, F.col("anchor"))).alias("frequent"),
         )
     )
-    suspects = settle(texts.join(settle(chosen), _IDENTITY))
+    doubtful, _ = split_by_ids(documents, chosen)
+    suspects = settle(identified_texts(doubtful).join(chosen, _IDENTITY))
 
     spans = _by_suffix(suspects.where("size(rare) > 0"), rule)
     if frequent := repeated.where(is_frequent).agg(F.sum("count")).first()[0]:

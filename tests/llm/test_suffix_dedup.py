@@ -63,6 +63,7 @@ def test_odd_rows_and_the_threshold(spark):
         *((n, f"😀 {prose(n, 9)}\n{passage}\n\nend{n}") for n in range(100, 130)),
         *[(99, f" {passage} ")] * 2,
         (None, passage),
+        (100 + 2**26, None),
         (200, passage.replace(" ", "\n ")),
         (200, passage.partition(" ")[2]),
         (201, f"{prose(0, 60_000)[-900:]} tail"),
