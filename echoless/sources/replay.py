@@ -135,16 +135,24 @@ class Replay:
     def run_to_pause(self, start_job: Callable[[], StreamingQuery]) -> None:
         self._run_before(self._pause, start_job)
 
+    def skip_to_pause(self) -> None:
+        """Release all that precedes the pause at once, as the history that a new job finds."""
+        while self._waiting[1] < self._pause:
+            self._release(self._waiting.pop(0))
+        self._release(self._waiting[0])
+
     def _run_before(self, stop: float, start_job: Callable[[], StreamingQuery]) -> None:
         while self._waiting and self._waiting[0] < stop:
-            number = self._waiting[0]
-            for feed in self._feeds:
-                part = self._folder / f"waiting/segment={number}/feed={feed}"
-                if part.exists():
-                    part.move_to(self._folder / f"topics/{feed}/segment-{number:09d}")
+            self._release(self._waiting[0])
             start_job().awaitTermination()
             self._waiting.pop(0)
 
+    def _release(self, segment: int) -> None:
+        for feed in self._feeds:
+            part = self._folder / f"waiting/segment={segment}/feed={feed}"
+            if part.exists():
+                part.move_to(self._folder / f"topics/{feed}/segment-{segment:09d}")
+
 
 def bytes_per_batch(spark: SparkSession) -> int:
     """How many stored bytes make a micro-batch that the cluster can hold comfortably."""
