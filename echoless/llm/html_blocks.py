@@ -57,6 +57,8 @@ _TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|hidden|style", re.IGNORE
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OPEN_SIBLING_DEPTH = 16
+# Eight digits are beyond all code points already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -85,7 +87,7 @@ def page_blocks(html: str) -> list[Block]:
     parts = _MARKUP.split(html) + [None, "/html", ""]
     for text, tag, attributes in zip(parts[::4], parts[2::4], parts[3::4]):
         if text and not paths[-1] & UNSHOWN:
-            pieces.append(text := unescape(text))
+            pieces.append(text := _decoded(text))
             if text and not text.isspace():
                 path &= paths[-1]
                 length += len(text)
@@ -111,6 +113,10 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _open_sibling(tags: list[str], tag: str) -> str:
     for outer in reversed(tags[-_OPEN_SIBLING_DEPTH:]):
         if outer in _SIBLINGS[tag]:

@@ -7,6 +7,7 @@ may lack, such as comments inside the article or nothing but unnamed ``div`` ele
 import random
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 from html import escape
 
 from echoless.llm.html_blocks import CONTENT_NAMES, CONTENT_TAGS, FURNITURE_NAMES, FURNITURE_TAGS
@@ -81,11 +82,13 @@ class Layouts:
 
     def _furniture(self, named: bool, may_be_unnamed: bool) -> Fragment:
         """Where nothing names the furniture, only links and brevity give it away."""
-        kinds = [self._links, self._links, self._notice] + [self._remarks] * 2 * named
+        has_name = named and not (may_be_unnamed and self._chance(0.3))
+        remarks = [partial(self._remarks, like_content=has_name)] * 2 * named
+        kinds = [self._links, self._links, self._notice, *remarks]
         parts = [self._random.choice(kinds)() for _ in range(self._random.choice([1, 1, 2]))]
         if named and self._chance(0.3):
             parts.insert(0, self._leaf(f"h{self._random.randint(1, 4)}", self._words(5), False))
-        if not named or (may_be_unnamed and self._chance(0.3)):
+        if not has_name:
             return self._inside(self._unnamed(), *parts)
         if self._chance(0.5):
             return self._inside(self._random.choice(FURNITURE_TAGS), *parts)
@@ -102,8 +105,9 @@ class Layouts:
         link = f" <a>{self._words(2)}</a>" * self._chance(0.3)
         return f"{self._words(14)}{link}<br>", [False]
 
-    def _remarks(self) -> Fragment:
-        tag = self._random.choice(["article", 'div class="content"', "li", self._unnamed()])
+    def _remarks(self, like_content: bool) -> Fragment:
+        tags = ["li", self._unnamed()] + ["article", 'div class="content"'] * like_content
+        tag = self._random.choice(tags)
         remarks = self._several(lambda: self._inside(tag, self._leaf("p", self._words(), False)))
         return _joined(remarks)
 

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from echoless.llm import queries
 from echoless.llm.byte_bpe import Vocabulary
 from echoless.llm.pieces import tokenizer_file
-from echoless.llm.queries import BYTE_BPE_RANKS
 from tests.llm.support import documents_of, odd_rows, prose, unordered, with_clashing_columns
 
 ITEM, PASSAGE = prose(-1000, 20), prose(-2000, 60)
@@ -21,7 +21,7 @@ def corpus_of(spark, tmp_path):
         is_toxic = F.col("text").contains("grumblewort").cast("int").alias("toxic")
         tables = {
             "documents": with_clashing_columns(documents),
-            "labels": documents.select("doc_id", is_toxic),
+            "labels": documents.select("doc_id", is_toxic, F.lit(1).alias("quality")),
             "benchmark": documents_of(spark, [(1, ITEM)], "item_id"),
         }
         for name, table in tables.items():
@@ -44,7 +44,7 @@ def test_every_stage_takes_effect_and_clean_rows_pass(spark, corpus_of):
     quoting = (500, f"{prose(500, 30)}\n{PASSAGE}\nThe end.")
     result = corpus_pipeline.run(spark, corpus_of([*clean, *doomed, quoting])).collect()
 
-    tokens = Vocabulary.read(tokenizer_file(BYTE_BPE_RANKS)).tokens
+    tokens = Vocabulary.read(tokenizer_file(queries.BYTE_BPE_RANKS)).tokens
     found = [(r.doc_id, b"".join(map(tokens.get, r.token_ids)).decode(), r.n_chars) for r in result]
     expected = [*clean, (500, f"{prose(500, 30)}\nThe end.")]
     assert unordered(found) == unordered(
@@ -63,3 +63,17 @@ def test_the_example_in_the_readme_runs(spark, corpus_dir):
     readme = (files("echoless.llm") / "README.md").read_text("utf-8")
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
     assert 100 < names["clean"].count() < names["documents"].count()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.unigram_token_counts,
+        queries.quality_scores,
+        queries.token_store_round_trip,
+    ],
+)
+def test_a_corpus_of_only_null_and_empty_texts(spark, corpus_of, query):
+    result = query(spark, corpus_of([(1, None), (2, ""), (3, "")]))
+    assert sorted(row.doc_id for row in result.collect()) == [1, 2, 3]

@@ -36,13 +36,14 @@ PAGES = [
     [
         ("a <b>bo</b>ld\n move<br>next", ["a bold move", "next"]),
         ("<p>&lt;x&gt; &amp &#233;&nbsp;&am</p><p>&nbsp;</p>", ["<x> & é &am"]),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"]),
         ('<title>t</title><SCRIPT>a="</p>"</script ><style>p{}</style>x<!-- <p>y -->z', ["xz"]),
         ("<a title='a>b' href=/x>1 < 2</a><img alt=\"<p>\">", ["1 < 2"]),
         ('<p hidden>a</p><div style="display: none"><p>b</div><svg><text>c</svg><svg/>d', ["d"]),
         ("<ul><li hidden>a<li>b</ul></div></p>c<!-- cut off", ["b", "c"]),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000 + '<a b="' * 50_001, ["deep"]),
     ],
-    ids=["inline", "references", "raw", "quotes", "hidden", "unclosed", "huge"],
+    ids=["inline", "references", "long numbers", "raw", "quotes", "hidden", "unclosed", "huge"],
 )
 def test_blocks(markup, texts):
     assert [block.text for block in page_blocks(markup)] == texts
