@@ -6,7 +6,7 @@ window are duplicates and don't extend it. The first row at or after its end sur
 Each survivor depends on the one before, which no built-in window or ``dropDuplicates`` expresses.
 There are two exact plans, chosen per key:
 
-* Ordinary keys are shuffled once, sorted, and scanned in Arrow batches.
+* Ordinary keys are shuffled once and sorted, and their times are scanned in Arrow batches.
 * The rows of a hot key never meet in one task. ``window_openings`` finds, in parallel, the
   instants at which their windows open, and these are joined back to the rows where they lie.
 """
@@ -124,10 +124,11 @@ def _survivor_mask(walk: WindowWalk, batch: pa.RecordBatch, clock: str) -> np.nd
 def _scan_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None) -> DataFrame:
     clock, ttl_ms, columns = rule.clock, rule.ttl_ms, rows.columns
 
-    def keep_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def survives(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         walk = WindowWalk(ttl_ms)
         for batch in batches:
-            yield batch.select(columns).filter(_survivor_mask(walk, batch, clock))
+            yield pa.array(_survivor_mask(walk, pa.RecordBatch.from_struct_array(batch), clock))
 
     order = [clock, *rule.tie_break]
     if carried is not None:
@@ -142,8 +143,9 @@ def _scan_survivors(rows: DataFrame, rule: DedupRule, carried: DataFrame | None)
             .withColumn("_closed_until", F.max("_closed_until").over(so_far))
             .where(F.col("_is_row") & ~(F.col(clock) < F.col("_closed_until")).eqNullSafe(True))
         )
-    ordered = in_key_order(rows, rule.keys, order).select(*columns, "_starts_key")
-    return ordered.mapInArrow(keep_survivors, ordered.select(*columns).schema)
+    # The walk must see every row. Unlike a filter, a generator keeps later filters from passing it.
+    kept = F.when(survives(F.struct(clock, "_starts_key")), F.array(F.struct(*columns)))
+    return in_key_order(rows, rule.keys, order).select(F.inline(kept))
 
 
 def _scan_labels(described: DataFrame, rule: DedupRule) -> DataFrame:

@@ -87,13 +87,14 @@ class UnmirroredRecords:
     """Records whose key doesn't appear on the other feed within ``reach_ms`` before or after.
 
     Only records that the slowest partition can still reach are carried between batches: as possible
-    mirrors of what comes next, and once more as ``waiting`` if they have no mirror yet.
+    mirrors of what comes next, and once more as ``waiting`` if they have no mirror yet. Say how
+    many ``partitions`` the feeds have together if one of them may begin late.
     """
 
-    def __init__(self, work: Folder, reach_ms: int = MINUTE_MS):
+    def __init__(self, work: Folder, reach_ms: int = MINUTE_MS, partitions: int = 1):
         self.findings = AppendTable(work / "unmirrored")
         self.recent = SnapshotTable(work / "recent")
-        self._clock = PartitionClock(work)
+        self._clock = PartitionClock(work, partitions=partitions)
         self._work, self._reach_ms = work, reach_ms
 
     def start(

@@ -11,6 +11,7 @@ from echoless.operators.payments import is_declined, sum_charged
 from echoless.sources.folders import Folder
 from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable
 from echoless.streaming.delivery import fan_out
+from echoless.streaming.partition_clock import PartitionClock
 
 
 class WindowTotals:
@@ -36,7 +37,8 @@ class WindowTotals:
 class DeclineSpikes:
     """Alerts on sliding windows in which nearly all of a merchant's authorizations are declined.
 
-    Each alert is written once, in the batch that moves the clock past the end of its window.
+    Each alert is written once, when the slowest partition has passed the end of its window, so a
+    lagging feed still counts. Say how many ``partitions`` there are if one of them may begin late.
     """
 
     def __init__(
@@ -46,9 +48,11 @@ class DeclineSpikes:
         slide_ms: int = 5 * MINUTE_MS,
         min_declined: int = 5,
         min_percent: int = 80,
+        partitions: int = 1,
     ):
         self.alerts = AppendTable(folder / "alerts")
         self.open_counts = SnapshotTable(folder / "open_counts")
+        self._clock = PartitionClock(folder / "alert_progress", partitions=partitions)
         self._window_ms, self._slide_ms = window_ms, slide_ms
         declined = F.col("declined")
         self._is_spike = (declined >= min_declined) & (
@@ -65,7 +69,7 @@ class DeclineSpikes:
             .agg(*_counts())
         )
         counts = _add_up(self.open_counts.with_earlier(fresh, batch), "window_start", "merchant_id")
-        clock = survivors.select(F.max("arrival_time")).scalar()
+        clock = self._clock.advance(survivors, batch)
         complete = (plus_millis("window_start", self._window_ms) <= clock).eqNullSafe(True)
         fan_out(
             lambda rows, batch: self.alerts.append(rows.where(complete & self._is_spike), batch),

@@ -163,3 +163,14 @@ def test_survivors_are_counted_for_several_ttls_at_once(spark, either_size):
     rows = frame(spark, numbered([("k", seconds) for seconds in range(200)] * 2))
     counted = count_survivors(rows, ["key"], "time", [0, 1_000, 1_001, 60_000, 1_000])
     assert tuples(counted) == [("k", 400, [400, 200, 100, 4, 200])]
+
+
+def test_payloads_stay_out_of_python_and_later_filters_change_no_decision(spark):
+    sent = [("k", at(0), "first"), ("k", at(1_000), "second"), ("k", at(1_500), "repeat")]
+    rows = spark.createDataFrame(sent, "key string, time timestamp, payload string")
+    survivors = deduplicate(rows, DedupRule(("key",), "time", ttl_ms=1_000))
+    assert survivors.schema == rows.schema
+    assert tuples(survivors.where("payload != 'second'")) == sent[:1]
+    plan = survivors._jdf.queryExecution().optimizedPlan().toString()
+    [python_step] = [line for line in plan.splitlines() if "Arrow" in line]
+    assert "payload" not in python_step

@@ -1,5 +1,6 @@
 """Replays keep their order, and stateful jobs don't depend on where batches are cut."""
 
+import json
 from collections import Counter
 from itertools import pairwise
 from operator import itemgetter
@@ -17,7 +18,8 @@ from echoless.sources.replay import Replay
 from echoless.sources.tables import AppendTable
 from echoless.streaming.batch_limits import BatchLimits
 from echoless.streaming.delivery import start_batches
-from echoless.streaming.feed_monitors import RetryBursts
+from echoless.streaming.feed_monitors import RetryBursts, UnmirroredRecords
+from echoless.streaming.payment_monitors import DeclineSpikes
 from tests.support.capture import Capture, grouped
 from tests.support.checking import check_plan
 from tests.support.odd_capture import write_odd_capture
@@ -86,6 +88,42 @@ def test_bursts_on_a_feed_that_is_ten_minutes_behind(spark, work, monkeypatch):
     assert monitor.open_runs.read().where("record_key = 'k'").isEmpty()
 
 
+def authorization(merchant: str, status: str, arrival_ms: int) -> tuple[str, str, int]:
+    # Made up for the test.
+    texts = dict.fromkeys(["authId", "dc", "currency", "country", "cardBin"], "x")
+    numbers = {"eventTime": 1_741_564_800_000, "amount": 1, "riskScore": 1}
+    payload = texts | numbers | {"merchantId": merchant, "status": status}
+    return "k", json.dumps(payload), arrival_ms
+
+
+def test_decline_spikes_wait_for_a_feed_that_is_behind(spark, work):
+    def sent(merchant: str, status: str, count: int, arrival_ms: int = 0) -> list:
+        return [authorization(merchant, status, arrival_ms)] * count
+
+    an_hour_later = sent("other", "APPROVED", 2, 3_600_000)
+    feeds = {
+        "a": sent("failing", "DECLINED", 3) + sent("busy", "DECLINED", 5) + an_hour_later,
+        "b": sent("failing", "DECLINED", 3) + sent("busy", "APPROVED", 5) + an_hour_later,
+    }
+    monitor = DeclineSpikes(work, partitions=2)
+    for batch, (feed, rows) in enumerate(feeds.items()):
+        monitor.add(readable_records({feed: messages(spark, rows)}), batch)
+    alerts = sorted(tuples(monitor.alerts.read()))
+    assert alerts == [(at(-300_000), "failing", 6, 6), (at(0), "failing", 6, 6)]
+    assert monitor.open_counts.read().where("merchant_id != 'other'").isEmpty()
+
+
+def test_mirrors_on_a_feed_that_begins_late_are_found(spark, work):
+    later = [("later", "{}", 200_000)] * 2
+    steady = [("mirrored", "{}", 0), ("alone", "{}", 0), *later]
+    feeds = {"a": messages(spark, steady), "b": messages(spark, [steady[0], *later])}
+    monitor = UnmirroredRecords(work, partitions=2)
+    with Replay.in_arrival_order(feeds, pause_at=at(500_000), delays_ms={"b": 600_000}) as replay:
+        streams = [readable_records({feed: sent}) for feed, sent in replay.streams().items()]
+        replay.run(lambda: monitor.start(*streams))
+    assert column(monitor.findings.read(), "record_key") == ["alone"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
