@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +26,7 @@ SLICE_BYTES = 1 << 19
 _ID_CELLS = 1 << 20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -53,11 +52,6 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """For running kernels. By default, ten thousand texts cross to Python at a time."""
-    return session_setting(spark, _ARROW_BATCH_BYTES, "4m")
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Stash the rows in the shared folder, and free the shuffle files that led to them."""
     with session_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
@@ -85,6 +79,7 @@ def annotate(
 
     Only the ``inputs`` reach Python. The first is the large one: a text or a list.
     """
+    _limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -102,6 +97,7 @@ def annotate(
 
 def scan(rows: DataFrame, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Any number of rows that the kernel makes of all columns. The first column is the text."""
+    _limit_arrow_batches(rows.sparkSession)
     arrow_schema = arrow_schema_of(schema)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +141,15 @@ def span_total(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """By default ten thousand texts cross to Python at a time, in several copies outside the heap.
+
+    Spark reads the limit when a plan runs, so it has to stay set. A session's own choice is kept.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+
 def _slices(columns: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
     measure = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
     sizes = measure(columns[0]).fill_null(0).to_numpy()
