@@ -42,7 +42,7 @@ class Vocabulary:
             if len(token) > 1:
                 self._halves[rank] = self._last_merge(token)
                 self.ranks[token] = rank
-        self._by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
+        self.by_id = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -66,14 +66,6 @@ class Vocabulary:
                 return True
         return False
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._by_id)))
-        tokens = self._by_id.take(pc.if_else(in_range, ids, None))
-        data, byte_offsets = from_binary(tokens.fill_null(b"") if tokens.null_count else tokens)
-        unknown = sums(tokens.is_null().to_numpy(zero_copy_only=False), offsets)
-        return pc.if_else(unknown, None, to_binary(data, byte_offsets[offsets]))
-
     def _last_merge(self, token: bytes) -> tuple[int, int]:
         for cut in range(1, len(token)):
             halves = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
@@ -135,11 +127,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     With ``round_trip``, also add ``decoded`` as ``decode`` would, in the same pass. Every row is
     encoded by itself, whatever its id and however long. A null or empty text has no tokens.
     """
-    memo = shared_memo(documents.sparkSession, _word_encoder(vocabulary))
+    memo, by_id = shared_memo(documents.sparkSession, _word_encoder(vocabulary)), vocabulary.by_id
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         ids = encode_by_word(texts, memo)
-        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
+        return [ids, _decode(ids, by_id)] if round_trip else [ids]
 
     schema = "token_ids array<int>" + (", decoded binary" if round_trip else "")
     return annotate(documents, kernel, schema, text_of(), slice_bytes=PIECE_SLICE_BYTES)
@@ -150,8 +142,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They are empty for a null list, and null for a list with a null or unknown id.
     """
-    ids = F.col("token_ids")
-    return annotate(encoded, lambda lists: [vocabulary.decode(lists)], "decoded binary", ids)
+    ids, by_id = F.col("token_ids"), vocabulary.by_id
+    return annotate(encoded, lambda lists: [_decode(lists, by_id)], "decoded binary", ids)
 
 
 def edit(
@@ -197,6 +189,15 @@ def append(encoded: DataFrame, vocabulary: Vocabulary, more: Column) -> DataFram
     return edit(encoded, vocabulary, F.lit(None), F.lit(None), more)
 
 
+def _decode(lists: pa.ListArray, by_id: pa.Array) -> pa.Array:
+    ids, offsets = from_lists(lists)
+    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(by_id)))
+    tokens = by_id.take(pc.if_else(in_range, ids, None))
+    data, byte_offsets = from_binary(tokens.fill_null(b"") if tokens.null_count else tokens)
+    unknown = sums(tokens.is_null().to_numpy(zero_copy_only=False), offsets)
+    return pc.if_else(unknown, None, to_binary(data, byte_offsets[offsets]))
+
+
 def _word_encoder(vocabulary: Vocabulary) -> Compute:
     """The memo hands over new words in sorted order, so neighbours share table entries."""
     table, pattern = PrefixTable(vocabulary), regex.compile(SPLIT_PATTERN)

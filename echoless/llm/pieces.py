@@ -6,6 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from echoless.llm.arrays import eight_bytes, from_binary, from_lists, mix, to_binary, to_lists
@@ -68,13 +69,16 @@ class PieceMemo:
 
 
 def shared_memo(spark: SparkSession, compute: Compute) -> Memo:
-    """A memo that lasts as long as a Python worker goes on with tasks of the same query."""
-    per_worker = spark.sparkContext.broadcast([])
+    """A memo that lasts as long as a Python worker goes on with tasks of the same query.
+
+    ``compute`` holds a vocabulary, so it too is unpacked once per worker and not by every task.
+    """
+    per_worker = spark.sparkContext.broadcast({"compute": cloudpickle.dumps(compute)})
 
     def through_memo(pieces: pa.LargeBinaryArray) -> pa.ListArray:
-        if not per_worker.value:
-            per_worker.value.append(PieceMemo(compute))
-        return per_worker.value[0](pieces)
+        if "memo" not in (held := per_worker.value):
+            held["memo"] = PieceMemo(cloudpickle.loads(held["compute"]))
+        return held["memo"](pieces)
 
     return through_memo
 
