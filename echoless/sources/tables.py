@@ -12,9 +12,11 @@ from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echoless.sources.folders import Folder, OwnFolder, input_bytes
+from echoless.sources.key_ranges import in_sorted_ranges
 
 # The number for rows that are there before a stream's first batch.
 BEFORE_FIRST_BATCH = -1
@@ -62,13 +64,15 @@ class _BatchFolders:
             reader = reader.schema(schema)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _commit(self, rows: DataFrame, batch: int, marks: Sequence[str] = ()) -> OwnFolder | None:
+    def _commit(
+        self, rows: DataFrame, batch: int, marks: Sequence[str] = (), is_sorted: bool = False
+    ) -> OwnFolder | None:
         """Store the rows and empty ``marks`` in a new folder; None if the batch is there."""
         self._schema = rows.schema
         target = self._home / f"batch={batch}"
         if target.exists():
             return None
-        if self.sort_key:
+        if self.sort_key and not is_sorted:
             rows = rows.sortWithinPartitions(*self.sort_key)
         pending = self._home.new_child(".pending")
         try:
@@ -131,9 +135,9 @@ class AppendTable(_BatchFolders):
         files = max(1, math.ceil(input_bytes(rows) / file_bytes))
         ranges = _joined([*self._replaced(), *((writer, n, n) for writer, n in current)])
         with writing_as(_UPKEEP):
-            clustered = rows.repartitionByRange(files, *self.sort_key, "_metadata.row_index")
+            clustered = in_sorted_ranges(rows, files, self.sort_key, F.col("_metadata.row_index"))
             marks = [f"_replaces/{writer},{first},{last}" for writer, first, last in ranges]
-            if not self._add(clustered, self.next_batch(), marks):
+            if not self._add(clustered, self.next_batch(), marks, is_sorted=True):
                 raise OSError(f"another job is merging {self.folder.path}")
         for own in current.keys() & self._written.keys():
             self._written.pop(own).remove()
@@ -154,8 +158,10 @@ class AppendTable(_BatchFolders):
     def _home(self) -> Folder:
         return self.folder / f"writer={_writer.get()}"
 
-    def _add(self, rows: DataFrame, batch: int, marks: Sequence[str] = ()) -> bool:
-        if folder := self._commit(rows, batch, marks):
+    def _add(
+        self, rows: DataFrame, batch: int, marks: Sequence[str] = (), is_sorted: bool = False
+    ) -> bool:
+        if folder := self._commit(rows, batch, marks, is_sorted):
             self._written[_writer.get(), batch] = folder
         return folder is not None
 

@@ -1,6 +1,8 @@
 """Tables, workspaces and the database writer."""
 
+import math
 import uuid
+from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -11,9 +13,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from echoless.sources import captures, tables
+from echoless.sources import captures, key_ranges, tables
 from echoless.sources.database import DatabaseTable, append_rows, execute, read_rows
-from echoless.sources.folders import Folder, new_workspace
+from echoless.sources.folders import Folder, input_bytes, new_workspace
 from echoless.sources.tables import AppendTable, MergeTable, SnapshotTable, writing_as
 from tests.support.rows import tuples
 
@@ -58,6 +60,58 @@ def test_reclustering_keeps_each_row_once_in_separate_ranges(spark, work, monkey
     assert other_job.read().count() == 3_002
 
 
+def test_no_task_sorts_a_whole_file_of_rows_that_compress_well(spark, work, monkeypatch):
+    rows = spark.range(20_000).selectExpr("id * 7 % 20000 AS key", "repeat('x', 10000) AS text")
+    table = AppendTable(work / "table", ["key"])
+    table.append_next(rows)
+    sort, sorted_at_once = type(rows).sortWithinPartitions, []
+
+    def count_and_sort(unsorted, *key):
+        per_task = unsorted.groupBy(F.spark_partition_id()).count()
+        sorted_at_once.extend(count for _, count in per_task.collect())
+        return sort(unsorted, *key)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", count_and_sort)
+    table.recluster()
+    assert max(sorted_at_once) < 10_000
+    assert len(table.read().inputFiles()) == 1
+    in_place = "key = _metadata.row_index AND text = repeat('x', 10000)"
+    assert table.read().where(in_place).count() == table.read().count() == 20_000
+
+
+def test_sorting_in_slices_keeps_values_order_and_file_size(spark, work, monkeypatch, configure):
+    monkeypatch.setattr(key_ranges, "SORT_BYTES", 30_000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    # The bytes that are no UTF-8 are made up for the test.
+    rows = spark.range(1_500, numPartitions=2).selectExpr(
+        "CASE WHEN id % 50 = 0 THEN NULL WHEN id % 3 = 0 THEN 'é' ELSE md5(string(id)) END AS key",
+        "timestamp_micros(id * 100000000000001 - 62000000000000000) AS time",
+        "double(array('NaN', '-0.0', '-inf', NULL)[int(id % 4)]) AS `amount.net`",
+        "if(id % 7 = 0, NULL, named_struct('tags', map('a', array(id, NULL)))) AS nested",
+        "string(X'FF00') AS broken",
+        "X'80' AS raw",
+    )
+    table = AppendTable(work / "table", ["key"])
+    for batch in range(2):
+        table.append(rows, batch)
+    table.recluster(file_bytes=math.ceil(input_bytes(table.read()) / 3))
+
+    stored = table.read()
+    assert stored.dtypes == rows.dtypes
+    exact = [F.hex(F.col(f"`{name}`").cast("string")) for name in rows.columns]
+    assert Counter(stored.select(exact).collect()) == Counter(2 * rows.select(exact).collect())
+    places = sorted(stored.select("_metadata.file_name", "_metadata.row_index", "key").collect())
+    keys = [place.key or "" for place in places]
+    assert keys == sorted(keys)
+    assert len({place.file_name for place in places}) == 3
+
+
+def test_a_table_without_rows_can_be_reclustered(spark, work):
+    table = AppendTable(work / "table", ["id"])
+    table.append_next(spark.range(0))
+    assert table.recluster() == [] and table.read().count() == 0
+
+
 def test_a_failed_merge_leaves_the_earlier_table(spark, work):
     table = MergeTable(work / "table", lambda rows: rows.distinct())
     table.merge(spark.range(2), 0)
